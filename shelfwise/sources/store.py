@@ -1,0 +1,207 @@
+"""An output folder whose Parquet tables change together or not at all.
+
+Every write goes to a folder of its own, and a small numbered marker, written last, lists the
+folders that make up each table::
+
+    precios/load=w3f.../feed_date=2025-04-01/part-....parquet
+    _versions/0000000007.json
+
+Readers follow the highest marker, so a job that stops halfway leaves nothing that they can see
+and nothing that a restart must clear away. Published files are never changed or removed. One job
+at a time may write to a folder.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfwise.functions.names import quoted
+from shelfwise.plans.partitions import clustered
+from shelfwise.plans.scratch import new_folder, stage
+from shelfwise.sources.folders import Folder
+
+LOAD = "load"
+BUCKET = "bucket"
+
+_MARKERS = "_versions"
+
+# Small row groups and pages give a lookup in a clustered table more to skip.
+_LOOKUP_LAYOUT = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2000}
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """The folders of one table. A split table has one or more folders per value of ``split_by``."""
+
+    name: str
+    schema: StructType
+    split_by: str | None
+    folders: list[str]
+
+    def split_values(self) -> list[str]:
+        """The values of ``split_by`` that have rows, as their folders spell them."""
+        return sorted({folder.rpartition("=")[2] for folder in self.folders})
+
+    def only(self, values: Iterable) -> StoredTable:
+        """The part of a split table that has one of these values."""
+        endings = tuple(f"/{self.split_by}={value}" for value in values)
+        return replace(self, folders=[folder for folder in self.folders if folder.endswith(endings)])
+
+    def without(self, values: Iterable) -> StoredTable:
+        return replace(self, folders=sorted(set(self.folders) - set(self.only(values).folders)))
+
+    def split(self, value: Any) -> StoredTable:
+        """The rows of one value as a table of their own, without the splitting column."""
+        schema = StructType([column for column in self.schema if column.name != self.split_by])
+        return StoredTable(self.name, schema, None, self.only([value]).folders)
+
+    def plus(self, other: StoredTable) -> StoredTable:
+        """Both parts as one table. A column that one of them lacks reads as null there."""
+        added = [column for column in other.schema if column.name not in self.schema.names]
+        return replace(self, schema=StructType([*self.schema, *added]), folders=self.folders + other.folders)
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a store held after one publication. Version 0 is the empty store."""
+
+    store: Store
+    number: int = 0
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise LookupError(f"No table {name} has been published in {self.store.path}.")
+        return self.store.read(self.tables[name])
+
+
+class Store:
+    """An output folder. Without a path it lies in scratch and ends with the application."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark = spark
+        self._folder = Folder(spark, path) if path else new_folder(spark, "output")
+        self.path = self._folder.path
+
+    def current(self) -> Version:
+        markers = [name for name in self._folder.names(_MARKERS) if name.endswith(".json")]
+        if not markers:
+            return Version(self)
+        marker = json.loads(self._folder.read_text(f"{_MARKERS}/{markers[-1]}"))
+        tables = {
+            name: StoredTable(name, StructType.fromJson(entry["schema"]), entry["split_by"], entry["folders"])
+            for name, entry in marker["tables"].items()
+        }
+        return Version(self, marker["number"], tables, marker["notes"])
+
+    def draft(self) -> Draft:
+        """Start the next version from the current one."""
+        return Draft(self.current())
+
+    def read(self, table: StoredTable) -> DataFrame:
+        if not table.folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.path}/{table.name}")
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in table.folders])
+        return rows.selectExpr(*map(quoted, table.schema.names))
+
+    def write(
+        self, name: str, rows: DataFrame, split_by: str | None = None, cluster_by: str | None = None
+    ) -> StoredTable:
+        """Write files that no reader sees until a version lists them.
+
+        ``split_by`` names a date or integer column without nulls; ``cluster_by`` one to look rows up by.
+        """
+        folder = f"{name}/{LOAD}=w{uuid4().hex}"
+        splits = [split_by] if split_by else []
+        if cluster_by:
+            writer = clustered(rows, *splits, cluster_by).write.options(**_LOOKUP_LAYOUT)
+        else:
+            # Rebalancing gives a small split one file and shares a large one between tasks.
+            writer = (rows.hint("rebalance", split_by) if split_by else rows).write
+        writer.partitionBy(splits).parquet(f"{self.path}/{folder}")
+        if not split_by:
+            return StoredTable(name, rows.schema, None, [folder])
+        parts = [part for part in self._folder.names(folder) if part.startswith(f"{split_by}=")]
+        return StoredTable(name, rows.schema, split_by, [f"{folder}/{part}" for part in parts])
+
+    def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Publish ``rows`` in place of whatever the table held, and return them as stored."""
+        draft = self.draft()
+        draft.put(self.write(name, rows, cluster_by=cluster_by))
+        return draft.publish().read(name)
+
+    def mark_published(self, version: Version) -> None:
+        """Write a version's marker. This fails if another job has published that number."""
+        tables = {
+            name: {"schema": table.schema.jsonValue(), "split_by": table.split_by, "folders": table.folders}
+            for name, table in version.tables.items()
+        }
+        marker = json.dumps({"number": version.number, "tables": tables, "notes": version.notes})
+        self._folder.create_text(f"{_MARKERS}/{version.number:010d}.json", marker, f"{_MARKERS}/{uuid4().hex}.draft")
+
+
+class Draft:
+    """Changes to a store that become visible together, on ``publish``."""
+
+    def __init__(self, base: Version):
+        self.store = base.store
+        self.tables = dict(base.tables)
+        self.notes = dict(base.notes)
+        self._number = base.number + 1
+
+    def read(self, name: str, splits: Iterable | None = None) -> DataFrame:
+        """A table as this draft has it, or only some of its splits."""
+        table = self.tables[name]
+        return self.store.read(table if splits is None else table.only(splits))
+
+    def put(self, table: StoredTable) -> None:
+        """Let written files be the whole table."""
+        self.tables[table.name] = table
+
+    def add(self, part: StoredTable, replacing: Iterable = ()) -> None:
+        """Add written files to their table, in place of the splits named by ``replacing``."""
+        earlier = self.tables.get(part.name)
+        self.put(earlier.without(replacing).plus(part) if earlier else part)
+
+    def merge(self, name: str, updates: DataFrame, split_by: str, combine: Callable[[DataFrame], DataFrame]) -> list:
+        """Upsert into a split table, rewriting only the splits that the updates touch; returns those.
+
+        ``combine`` reduces rows to one per key and keeps their columns. It is applied to the
+        updates, and then to them together with the stored rows.
+        """
+        if name not in self.tables:
+            self.put(self.store.write(name, combine(updates), split_by))
+            return self.tables[name].split_values()
+        staged = stage(combine(updates), splits=F.collect_set(F.col(split_by).cast("string")))
+        touched = list(staged.figures["splits"])
+        if touched:
+            merged = combine(self.read(name, touched).unionByName(staged.rows))
+            self.add(self.store.write(name, merged, split_by), replacing=touched)
+        staged.release()
+        return touched
+
+    def bucket_of(self, keys: list[str]) -> Column:
+        """A hash bucket to split by, for tables without a date.
+
+        The number of buckets is fixed when the store is first written: ``spark.shelfwise.buckets``,
+        or else the number of cores in the cluster.
+        """
+        spark = self.store.spark
+        wanted = int(spark.conf.get("spark.shelfwise.buckets", str(spark.sparkContext.defaultParallelism)))
+        return F.pmod(F.xxhash64(*keys), F.lit(self.notes.setdefault("buckets", wanted))).cast("int")
+
+    def publish(self, **notes: Any) -> Version:
+        version = Version(self.store, self._number, dict(self.tables), self.notes | notes)
+        self.store.mark_published(version)
+        return version
