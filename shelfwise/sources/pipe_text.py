@@ -95,7 +95,8 @@ def staged_blocks(blocks: DataFrame) -> DataFrame:
 
 def gravest_fault() -> Column:
     """Aggregate: the gravest ``fault`` of a group of blocks, or null."""
-    return F.element_at(F.lit(FAULTS), F.min(F.array_position(F.lit(FAULTS), F.col("fault"))).cast("int"))
+    # Not element_at: on a literal array it answers a null index with the last element.
+    return F.get(F.lit(FAULTS), F.min(F.array_position(F.lit(FAULTS), F.col("fault"))).cast("int") - 1)
 
 
 def without_faults(blocks: DataFrame, unit: Sequence[str]) -> DataFrame:
