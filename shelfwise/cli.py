@@ -1,49 +1,51 @@
 """The command line: ``python -m shelfwise --help``."""
 
 import argparse
-import importlib
-import inspect
-import json
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise import queries
-from shelfwise.operators import compare, inspection, search, snapshots
+from shelfwise import jobs
+from shelfwise.operators import compare, search, snapshots
+from shelfwise.plans.literals import literal_table
+from shelfwise.queries import downloads, extraction
 from shelfwise.session import build_session
-from shelfwise.sources.landing import archives_in
-from shelfwise.sources.pipe_text import DEFAULT_ENCODING
+from shelfwise.sources.text_blocks import DEFAULT_OPTIONS, ReadOptions
+from shelfwise.sources.warehouse import Warehouse
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of ``shelfwise.queries`` that run over a folder of tables, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "shelfwise.queries.")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
-    }
-
-
-def _snapshot(spark: SparkSession, folder: str) -> snapshots.Snapshot:
-    if snapshot := snapshots.open_snapshot(spark, folder):
-        return snapshot
-    raise SystemExit(f"No snapshot has been published in {folder}.")
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or save its result."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    try:
+        result = args.action(SparkSession.getActiveSession() or build_session(), args)
+    except (LookupError, ValueError) as error:
+        raise SystemExit(str(error)) from error
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.show, truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    current = snapshots.refresh_snapshot(spark, args.archives, args.feed_date, args.snapshot, args.encoding)
-    if current is None or current.feed_date != args.feed_date:
+    warehouse = Warehouse(spark, args.snapshot)
+    before = warehouse.current().number
+    options = ReadOptions(encoding=args.encoding)
+    current = snapshots.refresh_snapshot(spark, args.archives, args.feed_date, args.snapshot, options)
+    if current is None or current.version.number == before:
         raise SystemExit(f"No archive in {args.archives} was accepted; nothing was published.")
-    return snapshots.describe(spark, {"current": current}).drop("label")
+    return snapshots.describe(warehouse, [current])
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return inspection.audit(archives_in(spark, args.archives))
+    return downloads.folder_audit(spark, args.archives)
+
+
+def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return extraction.folder_scan(spark, args.files)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,75 +62,68 @@ def _product(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compare.product_detail(snapshot.prices, snapshot.retailers, args.ean)
 
 
-def _parameter(text: str, default: object) -> object:
-    """Read a parameter as the type of its default."""
-    if isinstance(default, date | datetime):
-        return type(default).fromisoformat(text)
-    if isinstance(default, tuple):
-        return text.split(",") if text else []
-    return json.loads(text) if isinstance(default, int | float) else text
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.output)
+    for name in warehouse.current().tables:
+        warehouse.compact(name)
+    return literal_table(spark, [(folder,) for folder in warehouse.superseded_folders()], "superseded_folder string")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = available_jobs()[args.job]
-    defaults = {name: found.default for name, found in list(inspect.signature(job).parameters.items())[2:]}
-    given = dict(setting.partition("=")[::2] for setting in args.parameters)
-    if unknown := given.keys() - defaults.keys():
-        raise SystemExit(f"{args.job} has no parameter {', '.join(unknown)}; it has: {', '.join(defaults) or 'none'}.")
-    return job(spark, args.tables, **{name: _parameter(text, defaults[name]) for name, text in given.items()})
+    job = jobs.available_jobs()[args.job]
+    return job(spark, args.tables, **jobs.parse_parameters(job, args.parameters))
+
+
+def _snapshot(spark: SparkSession, folder: str) -> snapshots.Snapshot:
+    if snapshot := snapshots.open_snapshot(spark, folder):
+        return snapshot
+    raise LookupError(f"No snapshot has been published in {folder}.")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwise", description="Load supermarket price feeds and compare prices.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, summary: str, **options) -> Callable:
-        added = commands.add_parser(name, help=summary, description=summary, **options)
-        added.set_defaults(action=action)
-        added.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
-        added.add_argument("--show", type=int, default=50, metavar="N", help="rows to print otherwise (default: 50)")
-        return added.add_argument
-
-    argument = command("load", _load, "replace the snapshot by one day's archives")
-    argument("archives", help="folder with the day's ZIP files")
-    argument("feed_date", type=date.fromisoformat, help="the day, as YYYY-MM-DD")
-    argument("snapshot", help="folder to publish in")
-    argument("--encoding", default=DEFAULT_ENCODING, choices=[DEFAULT_ENCODING, "ISO-8859-1"])
-
-    argument = command("audit", _audit, "check that the downloads in a folder open")
-    argument("archives")
-
-    argument = command("search", _search, "find products in the snapshot by text")
-    argument("snapshot")
-    argument("text")
-    argument("--limit", type=int, default=search.DEFAULT_LIMIT)
-
-    argument = command("basket", _basket, "rank the snapshot's chains for a basket")
-    argument("snapshot")
-    argument("eans", nargs="*", metavar="ean")
-
-    argument = command("product", _product, "show each chain's best price for a product")
-    argument("snapshot")
-    argument("ean")
-
-    jobs = available_jobs()
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items()))
-    layout = {"epilog": f"jobs:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
-    argument = command("run", _run, "run any job over a folder of tables", **layout)
-    argument("job", choices=jobs, metavar="job")
-    argument("tables", help="folder with the input tables")
-    argument("parameters", nargs="*", metavar="name=value", help="the job's parameters; lists are comma-separated")
-    return parser
+    def add_command(name: str, action: Callable, summary: str, **layout) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary, **layout)
+        command.set_defaults(action=action)
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
+        command.add_argument("--show", type=int, default=50, metavar="N", help="rows to print otherwise (default: 50)")
+        return command
 
+    load = add_command("load", _load, "replace the snapshot by one day's archives")
+    load.add_argument("archives", help="folder with the day's ZIP files")
+    load.add_argument("feed_date", type=date.fromisoformat, help="the day, as YYYY-MM-DD")
+    load.add_argument("snapshot", help="folder to publish in")
+    load.add_argument("--encoding", default=DEFAULT_OPTIONS.encoding, choices=["utf-8", "latin-1", "cp1252"])
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    try:
-        result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except ValueError as error:
-        raise SystemExit(str(error)) from error
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=False)
+    audit = add_command("audit", _audit, "check that the downloads in a folder open")
+    audit.add_argument("archives", help="folder with ZIP files")
+
+    scan = add_command("scan", _scan, "stack the loose price files in a folder by column name")
+    scan.add_argument("files", help="folder with pipe-delimited files")
+
+    find = add_command("search", _search, "find products in the snapshot by text")
+    find.add_argument("snapshot")
+    find.add_argument("text")
+    find.add_argument("--limit", type=int, default=search.DEFAULT_LIMIT)
+
+    basket = add_command("basket", _basket, "rank the snapshot's chains for a basket")
+    basket.add_argument("snapshot")
+    basket.add_argument("eans", nargs="*", metavar="ean")
+
+    product = add_command("product", _product, "show each chain's best price for a product")
+    product.add_argument("snapshot")
+    product.add_argument("ean")
+
+    compact = add_command("compact", _compact, "merge an output's small appends, and list the folders left unused")
+    compact.add_argument("output", help="output folder that no job is writing to")
+
+    available = jobs.available_jobs()
+    listing = "\n".join(f"  {name}\n      {jobs.summary(job)}" for name, job in sorted(available.items()))
+    layout = {"epilog": f"jobs:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
+    run = add_command("run", _run, "run any job over a folder of tables", **layout)
+    run.add_argument("job", choices=available, metavar="job")
+    run.add_argument("tables", help="folder with the input tables")
+    run.add_argument("parameters", nargs="*", metavar="name=value", help="lists are comma-separated")
+    return parser

@@ -19,6 +19,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(utc_day(instant))
 
 
+def weekday_name(day: Column) -> Column:
+    """A date's weekday, as one of ``WEEKDAYS``."""
+    return F.get(F.lit(WEEKDAYS), F.weekday(day))
+
+
 def archive_name(feed_date: Column, prefix: str) -> Column:
     """The name under which a day's archive is published, such as ``precios_lunes.zip``."""
-    return F.concat(F.lit(prefix), F.get(F.lit(WEEKDAYS), F.weekday(feed_date)), F.lit(".zip"))
+    return F.concat(F.lit(prefix), weekday_name(feed_date), F.lit(".zip"))

@@ -1,8 +1,10 @@
 """Identifiers: repairing the ones that went through a float, and checking barcodes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, StringType
+from pyspark.sql.types import FractionalType, StringType, StructField
 
 from shelfwise.columns import ID_COLUMNS
 
@@ -10,6 +12,10 @@ from shelfwise.columns import ID_COLUMNS
 FLOAT_SUFFIX = ".0"
 MISSING_ID = "nan"
 
+# Barcodes have 8, 12, 13 or 14 digits, and the shorter kinds stand for the longest with zeros in front.
+_BARCODE = r"\A(?:[0-9]{8}|[0-9]{12,14})\z"
+BARCODE_DIGITS = 14
+
 
 def number_to_text(number: Column) -> Column:
     """Render a number as an identifier: plain digits if it is whole, and null for NaN.
@@ -20,53 +26,54 @@ def number_to_text(number: Column) -> Column:
     return F.when(whole == number, whole.cast("string")).when(~F.isnan(number), number.cast("string"))
 
 
-def id_to_text(value: Column, data_type: DataType) -> Column:
-    """Render an identifier of any type as text."""
-    if isinstance(data_type, StringType):
-        return value
-    return number_to_text(value) if isinstance(data_type, FractionalType) else value.cast("string")
-
+def strip_float_suffix(name: str) -> Column:
+    """A text column without one final ``.0``. ``1.00`` stays as it is, and ``1.0.0`` becomes ``1.0``."""
+    shortened = f"left({name}, length({name}) - {len(FLOAT_SUFFIX)})"
+    return F.expr(f"if(endswith({name}, '{FLOAT_SUFFIX}'), {shortened}, {name})")
 
-def strip_float_suffix(text: Column) -> Column:
-    """Drop one final ``.0``. ``1.00`` stays as it is, and ``1.0.0`` becomes ``1.0``."""
-    shortened = F.left(text, F.length(text) - len(FLOAT_SUFFIX))
-    return F.when(text.endswith(FLOAT_SUFFIX), shortened).otherwise(text)
 
+def nan_to_null(name: str) -> Column:
+    """A text column with null for the exact text ``nan``."""
+    return F.nullif(name, F.lit(MISSING_ID))
 
-def nan_to_null(text: Column) -> Column:
-    """Turn the exact text ``nan`` into null."""
-    return F.nullif(text, F.lit(MISSING_ID))
 
-
-def clean_id(text: Column) -> Column:
-    """Repair an identifier. Nothing is trimmed or padded, so leading zeros survive."""
-    return nan_to_null(strip_float_suffix(text))
+def clean_id(name: str) -> Column:
+    """``strip_float_suffix`` and then ``nan_to_null``. Nothing is trimmed or padded, so leading zeros survive."""
+    return F.when(F.expr(f"{name} NOT IN {raw_spellings([MISSING_ID])}"), strip_float_suffix(name))
 
 
 def clean_ids(table: DataFrame) -> DataFrame:
-    """Repair whichever identifier columns the table has and leave its other columns alone.
+    """Repair whichever identifier columns the table has, of any type, and leave its other columns alone.
 
     Apply it once: a second pass would take another ``.0`` off ``1.0.0``.
     """
-    fields = [field for field in table.schema if field.name in ID_COLUMNS]
-    return table.withColumns({field.name: clean_id(id_to_text(table[field.name], field.dataType)) for field in fields})
+    ids = [column for column in table.schema if column.name in ID_COLUMNS]
+    if not_text := {column.name: _as_text(column) for column in ids if not isinstance(column.dataType, StringType)}:
+        table = table.withColumns(not_text)
+    return table.withColumns({column.name: clean_id(column.name) for column in ids})
 
 
-def raw_spellings(clean: list[str]) -> list[str]:
+def raw_spellings(clean: Iterable[str | None]) -> tuple[str, ...]:
     """Every text that may clean to one of these identifiers.
 
     A filter on the raw spellings reaches the Parquet scan; one on the cleaned column cannot.
     """
-    return [text + suffix for text in clean if text is not None for suffix in ("", FLOAT_SUFFIX)]
+    return tuple(text + suffix for text in clean if text is not None for suffix in ("", FLOAT_SUFFIX))
 
 
 def barcode_verdict(ean: Column) -> Column:
     """Judge a barcode as ``missing``, ``malformed``, ``bad_check_digit`` or ``valid`` by the GTIN rules."""
-    padded = F.lpad(ean, 14, "0")
-    weighted = sum(F.substring(padded, place, 1).cast("int") * (3 if place % 2 else 1) for place in range(1, 15))
+    padded = F.lpad(ean, BARCODE_DIGITS, "0")
+    places = range(1, BARCODE_DIGITS + 1)
+    weighted = sum(F.substring(padded, place, 1).try_cast("int") * (3 if place % 2 else 1) for place in places)
     return (
         F.when(ean.isNull(), "missing")
-        .when(~ean.rlike(r"\A(?:[0-9]{8}|[0-9]{12,14})\z"), "malformed")
+        .when(~ean.rlike(_BARCODE), "malformed")
         .when(weighted % 10 != 0, "bad_check_digit")
         .otherwise("valid")
     )
+
+
+def _as_text(column: StructField) -> Column:
+    value = F.col(column.name)
+    return number_to_text(value) if isinstance(column.dataType, FractionalType) else value.cast("string")

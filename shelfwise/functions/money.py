@@ -12,13 +12,14 @@ _PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
 _SCIENTIFIC_NUMBER = rf"\A *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"
 
 
-def parse_price(text: Column) -> Column:
-    """Read a price written with ``.`` as its mark. Other text, or too large a number, gives null."""
-    price = text.try_cast(MONEY)
+def parse_price(name: str) -> Column:
+    """Read a text column of prices with ``.`` as their mark. Other text, or too large a number, gives null."""
+    price = f"try_cast({name} AS {MONEY})"
     # An exponent such as e-99999999 would make the decimal cast build an enormous power of ten.
-    vanishing = F.abs(text.try_cast("double")) < 1e-9
-    return F.when(text.rlike(_PLAIN_NUMBER), price).when(
-        text.rlike(_SCIENTIFIC_NUMBER), F.when(vanishing, F.lit(0).cast(MONEY)).otherwise(price)
+    unless_vanishing = f"if(abs(try_cast({name} AS double)) < 1e-9, 0, {price})"
+    text = F.col(name)
+    return F.when(text.rlike(_PLAIN_NUMBER), F.expr(price)).when(
+        text.rlike(_SCIENTIFIC_NUMBER), F.expr(unless_vanishing)
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfwise.columns import BRAND, DESCRIPTION, EAN
 from shelfwise.functions.text import words
 from shelfwise.operators.catalog import NO_BRAND
-from shelfwise.operators.offers import having
 from shelfwise.operators.search import distinct_products
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import most_voted
 from shelfwise.plans.scratch import lookup_table, stage
@@ -24,13 +24,13 @@ def stated_brand() -> Column:
 
 def known_brands(prices: DataFrame) -> DataFrame:
     """Per barcode, ``known_brand``: the brand stated on most of its rows, or null."""
-    votes = having(prices, EAN).groupBy(EAN, stated_brand().alias("brand")).agg(F.count("*").alias("n"))
+    votes = where_not_null(prices, EAN).groupBy(EAN, stated_brand().alias("brand")).agg(F.count("*").alias("n"))
     return votes.groupBy(EAN).agg(most_voted(F.col("brand"), F.col("n")).alias("known_brand"))
 
 
 def product_words(prices: DataFrame) -> DataFrame:
     """The distinct words of each barcode's descriptions."""
-    spellings = spread(distinct_products(prices), EAN, DESCRIPTION)
+    spellings = spread(distinct_products(prices))
     return spellings.select(EAN, F.explode(words(F.col(DESCRIPTION))).alias("word")).distinct()
 
 
@@ -40,7 +40,7 @@ def fit(vocabulary: DataFrame, labels: DataFrame) -> DataFrame:
     The weight is the squared share of the word's products that have that brand, shrunk for rare
     words. A brand's name is near 1; ``leche`` is near 0.
     """
-    labelled = vocabulary.join(having(labels, "known_brand"), EAN)
+    labelled = vocabulary.join(where_not_null(labels, "known_brand"), EAN)
     counts = labelled.groupBy("word", "known_brand").agg(F.count("*").alias("n"))
     pointers = counts.groupBy("word").agg(
         most_voted(F.col("known_brand"), F.col("n")).alias("brand"), (F.max("n") / (F.sum("n") + 1)).alias("share")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import DESCRIPTION, EAN
 from shelfwise.functions.text import words
 from shelfwise.models.brands import stated_brand
-from shelfwise.operators.offers import having
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import most_voted
 from shelfwise.plans.scratch import lookup_table, stage
@@ -30,9 +30,9 @@ _ALIAS_SHARE = 0.25
 
 def categorize(prices: DataFrame) -> DataFrame:
     """Per barcode, its ``category`` and that category's ``category_size``. Without any words both are null."""
-    described = having(prices, EAN).groupBy(EAN, DESCRIPTION).agg(F.max(stated_brand()).alias("brand"))
+    described = where_not_null(prices, EAN).groupBy(EAN, DESCRIPTION).agg(F.max(stated_brand()).alias("brand"))
     spellings = stage(
-        spread(described, EAN, DESCRIPTION)
+        spread(described)
         .select(EAN, words(F.col(DESCRIPTION)).alias("words"), words(F.col("brand")).alias("brand_words"))
         .withColumn("spelling", F.monotonically_increasing_id())
     ).rows

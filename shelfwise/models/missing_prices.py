@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, LIST_PRICE, POSITION, RETAILER
-from shelfwise.operators.offers import having, usable_prices
+from shelfwise.operators.offers import usable_prices
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.medians import price_summaries
 from shelfwise.plans.ranking import numbered
 from shelfwise.plans.scratch import lookup_table, stage
@@ -23,7 +24,7 @@ _MAX_LOG_DEVIATION = math.log(2)
 
 def price_cells(prices: DataFrame) -> DataFrame:
     """Per retailer and barcode, the median price. A fixed fifth of the cells is ``held_out`` to measure errors."""
-    medians = price_summaries(having(usable_prices(prices), RETAILER), [RETAILER, EAN], LIST_PRICE)
+    medians = price_summaries(where_not_null(usable_prices(prices), RETAILER), [RETAILER, EAN], LIST_PRICE)
     held_out = F.crc32(F.concat_ws("|", RETAILER, EAN)) % 5 == 0
     return medians.select(RETAILER, EAN, F.col("median_price").alias("actual_price"), held_out.alias("held_out"))
 
@@ -48,7 +49,8 @@ def estimate_prices(prices: DataFrame) -> DataFrame:
     cells = stage(price_cells(prices), typical=F.avg(F.when(~F.col("held_out"), F.log("actual_price"))))
     logged = cells.rows.withColumn("log_price", F.when(~F.col("held_out"), F.log("actual_price")))
 
-    fitted = cells.rows.select(RETAILER).distinct().join(fit_markups(having(logged, "log_price")), RETAILER, "left")
+    markups = fit_markups(where_not_null(logged, "log_price"))
+    fitted = cells.rows.select(RETAILER).distinct().join(markups, RETAILER, "left")
     retailers = stage(numbered(fitted.fillna(0.0, "markup"), [], [RETAILER]))
     level = F.coalesce(F.median(F.col("log_price") - F.col("markup")), F.lit(round(cells.figures["typical"] or 0.0, 6)))
     levels = logged.join(retailers.for_join(), RETAILER).groupBy(EAN).agg(level.alias("level"))

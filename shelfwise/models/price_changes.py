@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.columns import FEED_DATE, LIST_PRICE, LISTING, RETAILER
 from shelfwise.functions.money import ratio
-from shelfwise.operators.history import counted_days, date_range, listing_by_day
+from shelfwise.operators.history import counted_days, date_range, listing_by_day, price_the_day_before
 from shelfwise.plans.scratch import lookup_table, stage
 
 # From coarse to fine; each level adds one feature to those before it.
@@ -24,13 +24,8 @@ _JUMP_FACTOR = 3
 
 def cases(history: DataFrame) -> DataFrame:
     """Each listing's days that follow another counted day: whether it ``changed``, and features from before it."""
-    window = listing_by_day()
     days = counted_days(history).withColumns(
-        {
-            "follows": F.lag(FEED_DATE).over(window) == F.date_sub(FEED_DATE, 1),
-            "yesterday": F.lag(LIST_PRICE).over(window),
-            "before": F.lag(LIST_PRICE, 2).over(window),
-        }
+        {"yesterday": price_the_day_before(), "before": F.lag(LIST_PRICE, 2).over(listing_by_day())}
     )
     step = ratio("yesterday", "before")
     last_move = (
@@ -39,7 +34,7 @@ def cases(history: DataFrame) -> DataFrame:
         .when(step < 1, "fall")
         .otherwise("none")
     )
-    return days.where("follows").select(
+    return days.where(F.isnotnull("yesterday")).select(
         *LISTING,
         FEED_DATE,
         (F.col(LIST_PRICE) != F.col("yesterday")).alias("changed"),

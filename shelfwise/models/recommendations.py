@@ -34,8 +34,8 @@ def fit(training: DataFrame) -> tuple[Staged, DataFrame]:
     counts = items.groupBy(EAN).agg(F.count("*").alias("n"), F.count_if(F.col("index") == 0).alias("n_first"))
     popularity = stage(counts.select(EAN, "n", (F.col("n") / counts.agg(F.sum("n_first")).scalar()).alias("share")))
 
-    contexts = F.transform("eans", lambda ean, at: F.struct(ean.alias("a"), F.slice("eans", at + 2, _CONTEXT).alias("b")))
-    near = training.select(F.inline(contexts)).select("a", F.explode("b").alias("b"))
+    contexts = F.transform("eans", lambda ean, at: F.struct(ean, F.slice("eans", at + 2, _CONTEXT)))
+    near = training.select(F.inline(contexts).alias("a", "following")).select("a", F.explode("following").alias("b"))
     pairs = near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("both"))
     directed = pairs.where("both > 1").selectExpr(f"stack(2, a, b, b, a) AS (shown, {EAN})", "both")
     measured = directed.join(popularity.for_join().selectExpr(f"{EAN} AS shown", "n"), "shown").join(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, LIST_PRICE, LISTING, PROMO_1, PROMO_2, STORE
-from shelfwise.operators.offers import having
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.scratch import lookup_table, stage
 
 FEATURES = ["log_products", "relative_price", "promo_share"]
@@ -30,12 +30,12 @@ _NOISE = 1e-12
 
 def store_features(prices: DataFrame) -> DataFrame:
     """Per store with a price: the log of its range, its prices against other stores', and its share of promotions."""
-    listings = having(prices, *LISTING).groupBy(*LISTING)
+    listings = where_not_null(prices, *LISTING).groupBy(*LISTING)
     summarised = listings.agg(
         F.log(F.min(F.when(F.col(LIST_PRICE) > 0, F.col(LIST_PRICE)))).alias("log_price"),
         (F.count_if(F.greatest(PROMO_1, PROMO_2) > 0) > 0).alias("promoted"),
     )
-    priced = stage(having(summarised, "log_price")).rows
+    priced = stage(where_not_null(summarised, "log_price")).rows
     usual = lookup_table(priced.groupBy(EAN).agg(F.avg("log_price").alias("usual")))
     return (
         priced.join(usual, EAN)

@@ -13,7 +13,8 @@ from shelfwise.functions.money import MONEY_SUM, round_money
 from shelfwise.models.categories import CATEGORY, categorize
 from shelfwise.operators.baskets import BASKET, as_sets, items_of
 from shelfwise.operators.catalog import PLACEHOLDER_EAN, with_pack_size
-from shelfwise.operators.offers import best_prices, having
+from shelfwise.operators.offers import best_prices
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import first_by, most_voted
 from shelfwise.plans.scratch import lookup_table, stage
@@ -40,17 +41,17 @@ def propose_substitutes(
 
     at_chain = Window.partitionBy(BASKET, CHAIN)
     total = F.when(F.count("*").over(at_chain) == F.col("n_items"), round_money(F.sum("cost").over(at_chain)))
-    proposals = having(supplied.withColumn(TOTAL, total), "reason")
+    proposals = where_not_null(supplied.withColumn(TOTAL, total), "reason")
     return proposals.select(BASKET, CHAIN, EAN, "reason", BEST_PRICE, "substitute_ean", "n_packs", "cost", TOTAL)
 
 
 def _products(prices: DataFrame) -> DataFrame:
     """Each real barcode with its category and the pack size that most of its rows state."""
     real = prices.where(F.col(EAN) != PLACEHOLDER_EAN)
-    sized = having(with_pack_size(real.groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))), "measure")
+    sized = where_not_null(with_pack_size(real.groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))), "measure")
     votes = sized.groupBy(EAN, F.struct("measure", "quantity").alias("pack")).agg(F.sum("n").alias("n"))
     packs = votes.groupBy(EAN).agg(most_voted(F.col("pack"), F.col("n")).alias("pack")).select(EAN, "pack.*")
-    return packs.join(having(categorize(real), CATEGORY), EAN).select(EAN, *_PACK)
+    return packs.join(where_not_null(categorize(real), CATEGORY), EAN).select(EAN, *_PACK)
 
 
 def _supply_options(asked: DataFrame, prices: DataFrame, retailers: DataFrame, min_saving: float) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.columns import BANNER, BEST_PRICE, CHAIN, EAN, FEED_DATE, FOUND, LIST_PRICE, PROMO_1, PROMO_2, TOTAL
+from shelfwise.columns import BEST_PRICE, CHAIN, EAN, FEED_DATE, FOUND, LIST_PRICE, PROMO_1, PROMO_2, TOTAL
 from shelfwise.functions.dates import utc_day
 from shelfwise.functions.money import round_money
 from shelfwise.operators.compare import cheapest_first
@@ -48,22 +48,6 @@ def items_of(baskets: DataFrame) -> DataFrame:
     return sized.select(*[name for name in sized.columns if name != "eans"], F.posexplode("eans").alias("index", EAN))
 
 
-def _covering_totals(offers: DataFrame, **more_totals: str) -> DataFrame:
-    """Sum the offers for each basket's items per chain, and keep the chains that have every item."""
-    totals = [round_money(F.sum(price)).alias(name) for name, price in ({TOTAL: BEST_PRICE} | more_totals).items()]
-    summed = offers.groupBy(BASKET, "n_items", CHAIN).agg(*totals, F.count("*").alias(FOUND))
-    return summed.where(F.col(FOUND) == F.col("n_items")).drop("n_items")
-
-
-def _totals(baskets: DataFrame, best: DataFrame) -> DataFrame:
-    return _covering_totals(items_of(comparable(baskets)).join(best, EAN))
-
-
-def _winners(totals: DataFrame) -> DataFrame:
-    won = totals.groupBy(BASKET).agg(F.count("*").alias("n_chains"), first_by(TOTAL, CHAIN).alias("won"))
-    return won.select(BASKET, "n_chains", f"won.{CHAIN}", f"won.{TOTAL}")
-
-
 def compare_baskets(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """For every basket, the chains that stock all of it, cheapest first."""
     return cheapest_first(_totals(baskets, lookup_table(best_prices(prices, retailers))), [BASKET])
@@ -84,6 +68,13 @@ def quote_baskets(requests: DataFrame, best: DataFrame) -> DataFrame:
     return answered.withColumn("status", status).fillna(0, "n_chains")
 
 
+def with_quantities(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Every covered basket's cheapest chain when a repeated barcode means a further pack and nulls are ignored."""
+    lists = baskets.select(BASKET, F.array_compact("eans").alias("eans")).distinct()
+    offers = items_of(spread(lists, BASKET)).join(lookup_table(best_prices(prices, retailers)), EAN)
+    return _winners(_covering_totals(offers), keep=[FOUND]).withColumnRenamed(FOUND, "n_packs")
+
+
 def break_down(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """Every item of every covered basket at its cheapest chain, beside the item's lowest price in any chain."""
     lowest = F.min(BEST_PRICE).over(Window.partitionBy(EAN))
@@ -152,9 +143,14 @@ def prices_as_known(history: DataFrame, retailers: DataFrame) -> DataFrame:
 
     At any moment that is the lowest price received so far for the latest feed date received so far.
     """
-    first_seen = usable_prices(history).groupBy(*BANNER, EAN, FEED_DATE, LIST_PRICE).agg(F.min("received_at").alias("at"))
-    staleness = F.struct((-F.unix_date(F.col(FEED_DATE))).alias("age"), LIST_PRICE)
-    sightings = with_chains(first_seen, retailers).select(CHAIN, EAN, "at", staleness.alias("rank"))
+    first_seen = (
+        with_chains(usable_prices(history), retailers)
+        .groupBy(CHAIN, EAN, FEED_DATE, LIST_PRICE)
+        .agg(F.min("received_at").alias("at"))
+    )
+    # A sighting changes what is known if its date is newer, or its price lower for the same date.
+    rank = F.struct((-F.unix_date(F.col(FEED_DATE))).alias("age"), LIST_PRICE)
+    sightings = first_seen.select(CHAIN, EAN, "at", rank.alias("rank"))
     return running_lows(sightings, [CHAIN, EAN], ["at"], "rank").select(
         CHAIN,
         EAN,
@@ -186,3 +182,20 @@ def price_as_of(baskets: DataFrame, history: DataFrame, retailers: DataFrame) ->
         "known_from <= created_at AND (known_until IS NULL OR created_at < known_until)"
     )
     return _winners(_covering_totals(offers))
+
+
+def _covering_totals(offers: DataFrame, **more_totals: str) -> DataFrame:
+    """Sum the offers for each basket's items per chain, and keep the chains that have every item."""
+    totals = [round_money(F.sum(price)).alias(name) for name, price in ({TOTAL: BEST_PRICE} | more_totals).items()]
+    summed = offers.groupBy(BASKET, "n_items", CHAIN).agg(*totals, F.count("*").alias(FOUND))
+    return summed.where(F.col(FOUND) == F.col("n_items")).drop("n_items")
+
+
+def _totals(baskets: DataFrame, best: DataFrame) -> DataFrame:
+    return _covering_totals(items_of(comparable(baskets)).join(best, EAN))
+
+
+def _winners(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per basket, how many chains cover it and which is cheapest."""
+    won = totals.groupBy(BASKET, *keep).agg(F.count("*").alias("n_chains"), first_by(TOTAL, CHAIN).alias("won"))
+    return won.select(BASKET, *keep, "n_chains", f"won.{CHAIN}", f"won.{TOTAL}")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfwise.columns import BEST_PRICE, BRAND, DESCRIPTION, EAN, LIST_PRICE, PRODUCT_CODE, RETAILER
 from shelfwise.functions.pack_sizes import last_size, read_size
 from shelfwise.functions.text import is_filled
-from shelfwise.operators.offers import having, usable_prices
+from shelfwise.operators.offers import usable_prices
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.components import connected_components, links_through
 from shelfwise.plans.ranking import most_voted
 from shelfwise.plans.scratch import lookup_table, stage
@@ -19,7 +20,7 @@ PLACEHOLDER_EAN = "0"
 def canonical_catalog(prices: DataFrame) -> DataFrame:
     """Per barcode, the description and the brand on the most rows, and how widely it is listed."""
     brand = F.col(BRAND)
-    stated = having(prices, EAN).select(
+    stated = where_not_null(prices, EAN).select(
         EAN,
         RETAILER,
         F.when(is_filled(F.col(DESCRIPTION)), F.col(DESCRIPTION)).alias(DESCRIPTION),
@@ -45,7 +46,8 @@ def with_pack_size(products: DataFrame) -> DataFrame:
 
 def unit_prices(prices: DataFrame) -> DataFrame:
     """Per barcode and description, the lowest price and what that is per kilogram, litre or piece."""
-    lowest = having(usable_prices(prices), DESCRIPTION).groupBy(EAN, DESCRIPTION).agg(F.min(LIST_PRICE).alias(BEST_PRICE))
+    described = where_not_null(usable_prices(prices), DESCRIPTION)
+    lowest = described.groupBy(EAN, DESCRIPTION).agg(F.min(LIST_PRICE).alias(BEST_PRICE))
     unit_price = F.try_divide(F.col(BEST_PRICE).cast("double"), "quantity")
     return with_pack_size(lowest).withColumn("unit_price", unit_price)
 
@@ -56,15 +58,14 @@ def identity_clusters(prices: DataFrame) -> DataFrame:
     Two barcodes are linked by a retailer's own product code or by an identical description, and a
     cluster is everything connected by links. It is named after its smallest barcode.
     """
-    code, description = F.col(PRODUCT_CODE), F.col(DESCRIPTION)
-    # A clue is a product code within its retailer's scope, or a description within no scope.
-    by_code = F.when(F.isnotnull(RETAILER) & code.isNotNull(), F.array(RETAILER, code))
-    by_description = F.when(is_filled(description), F.array(description))
-    real = prices.where(F.col(EAN) != PLACEHOLDER_EAN)
-    clues = stage(real.select(EAN, F.explode(F.array(by_code, by_description)).alias("clue")).distinct()).rows
+    # A clue is a product code within the scope of its retailer, or a description within that of the whole feed.
+    by_code = F.when(F.isnotnull(RETAILER), F.col(PRODUCT_CODE)), F.concat(F.lit("retailer "), RETAILER)
+    by_description = F.when(is_filled(F.col(DESCRIPTION)), F.col(DESCRIPTION)), F.lit("feed")
+    both_clues = F.stack(F.lit(2), *by_code, *by_description).alias("clue", "scope")
+    clues = stage(prices.where(F.col(EAN) != PLACEHOLDER_EAN).select(EAN, both_clues).distinct()).rows
 
-    components = connected_components(links_through(having(clues, "clue"), EAN, ["clue"])).toDF(EAN, "component")
-    linked = stage(components).rows
+    links = links_through(where_not_null(clues, "clue"), EAN, ["clue", "scope"])
+    linked = stage(connected_components(links).toDF(EAN, "component")).rows
     clusters = linked.groupBy("component").agg(F.min(EAN).alias("cluster_ean"), F.count("*").alias("cluster_size"))
     labelled = clues.select(EAN).distinct().join(linked.join(lookup_table(clusters), "component"), EAN, "left")
     return labelled.select(

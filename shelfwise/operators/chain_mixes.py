@@ -134,6 +134,5 @@ def head_to_head(prices: DataFrame, retailers: DataFrame) -> DataFrame:
     counts = ["n_common", "n_a_cheaper", "n_b_cheaper", "n_equal"]
     schema = f"chain_a string, chain_b string, {' bigint, '.join(counts)} bigint, log_ratio double"
     tallies = _offers_by_product(prices, retailers).select("offers").mapInArrow(_pair_tallies, schema)
-    return tallies.groupBy("chain_a", "chain_b").agg(
-        *[F.sum(name).alias(name) for name in counts], F.exp(F.sum("log_ratio") / F.sum("n_common")).alias("price_ratio")
-    )
+    price_ratio = F.exp(F.sum("log_ratio") / F.sum("n_common")).alias("price_ratio")
+    return tallies.groupBy("chain_a", "chain_b").agg(*[F.sum(name).alias(name) for name in counts], price_ratio)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.columns import BEST_PRICE, CHAIN, DESCRIPTION, EAN, FOUND, LIST_PRICE, POSITION, STORE, TOTAL
 from shelfwise.functions.money import round_money
 from shelfwise.functions.text import matches_search
-from shelfwise.operators.offers import best_prices, having, of_products, store_prices
+from shelfwise.operators.offers import best_prices, of_products, store_prices
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.ranking import most_voted, numbered, numbered_small
 from shelfwise.plans.scratch import stage
 
@@ -67,14 +68,15 @@ def compare_basket_by_store(prices: DataFrame, eans: Sequence[str]) -> DataFrame
     )
     ranked = numbered(covering(totals, len(eans)).drop(FOUND), [], [TOTAL, *STORE])
     cheapest = ranked.agg(F.min(TOTAL)).scalar()
-    return ranked.select(POSITION, *STORE, TOTAL, round_money(F.col(TOTAL) - cheapest).alias("above_cheapest"))
+    above_cheapest = round_money(F.col(TOTAL) - cheapest).alias("above_cheapest")
+    return ranked.select(POSITION, *STORE, TOTAL, above_cheapest).orderBy(POSITION)
 
 
 def product_detail(prices: DataFrame, retailers: DataFrame, ean: str) -> DataFrame:
     """Each chain's best price for one product, cheapest first, once per description that the chain uses."""
     best = best_prices(of_products(prices, [ean]), retailers, by=[DESCRIPTION])
-    ranked = numbered_small(best, [], [BEST_PRICE, CHAIN, DESCRIPTION])
-    return ranked.select(POSITION, CHAIN, DESCRIPTION, BEST_PRICE).orderBy(POSITION)
+    ranked = numbered(best, [], [BEST_PRICE, CHAIN, DESCRIPTION])
+    return ranked.select(F.col(POSITION).cast("int"), CHAIN, DESCRIPTION, BEST_PRICE).orderBy(POSITION)
 
 
 def all_product_details(prices: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def compare_shopping_list(prices: DataFrame, retailers: DataFrame, phrases: Sequ
     """
     matched = F.array(*[F.when(matches_search(F.col(DESCRIPTION), phrase), phrase) for phrase in phrases])
     mentions = prices.select(F.explode(matched.cast("array<string>")).alias("phrase"), EAN)
-    candidates = stage(having(mentions, "phrase", EAN).distinct()).for_join()
+    candidates = stage(where_not_null(mentions, "phrase", EAN).distinct()).for_join()
 
     offers = stage(best_prices(prices.join(candidates, EAN), retailers, by=["phrase", EAN])).rows
     reach = offers.groupBy("phrase", EAN).agg(F.count("*").alias("n_chains"))

@@ -1,4 +1,4 @@
-"""What shoppers ask for: popular products, and products that are asked for together."""
+"""What shoppers ask for: popular products, products that go together, and barcodes that nobody sells."""
 
 import math
 from fractions import Fraction
@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN
+from shelfwise.functions.ids import strip_float_suffix
+from shelfwise.functions.text import fold
 from shelfwise.operators.baskets import as_sets
 from shelfwise.plans.partitions import full_width
-from shelfwise.plans.scratch import stage
-
-
-def _at_least(share: float, total: int) -> int:
-    """The smallest count that is ``share`` of ``total``, free of floating-point error."""
-    return math.ceil(Fraction(str(share)) * total)
+from shelfwise.plans.ranking import most_voted
+from shelfwise.plans.scratch import lookup_table, stage
 
 
 def popular_products(baskets: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -52,3 +50,27 @@ def frequent_sets(baskets: DataFrame, min_share: float = 0.01, min_baskets: int
         F.col("freq").alias("n_baskets"),
         (F.col("freq") / sets.n_rows).alias("support"),
     )
+
+
+def unknown_barcodes(baskets: DataFrame, prices: DataFrame) -> DataFrame:
+    """The barcodes that baskets ask for and no price row has. One of them leaves its whole basket unanswered.
+
+    ``intended_ean`` is the most listed barcode that differs only in surrounding white space, case,
+    a final ``.0`` or leading zeros, and null if there is none.
+    """
+    asked = as_sets(baskets).select(F.explode("eans").alias(EAN)).groupBy(EAN).agg(F.count("*").alias("n_baskets"))
+    listed = stage(prices.groupBy(EAN).agg(F.count("*").alias("n_rows"))).rows
+    most_listed = most_voted(F.col(EAN), F.col("n_rows")).alias("intended_ean")
+    intended = _with_bare_form(listed).groupBy("bare").agg(most_listed)
+    unknown = _with_bare_form(asked.join(listed, EAN, "left_anti"))
+    return unknown.join(lookup_table(intended), "bare", "left").select(EAN, "n_baskets", "intended_ean")
+
+
+def _with_bare_form(barcodes: DataFrame) -> DataFrame:
+    unpadded = F.nullif(F.ltrim(strip_float_suffix("bare"), F.lit("0")), F.lit(""))
+    return barcodes.withColumn("bare", fold(F.col(EAN))).withColumn("bare", unpadded)
+
+
+def _at_least(share: float, total: int) -> int:
+    """The smallest count that is ``share`` of ``total``, free of floating-point error."""
+    return math.ceil(Fraction(str(share)) * total)

@@ -4,7 +4,7 @@
 filtered out: footers, repeats and senseless prices stay, and the queries decide what counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from shelfwise.columns import CATALOG_COLUMNS, MONEY_COLUMNS, PRICE_COLUMNS, RETAILER_COLUMNS, STORE_COLUMNS
 from shelfwise.functions.ids import clean_ids
 from shelfwise.functions.money import parse_price
-from shelfwise.functions.names import PRICES_ROLE, RETAILER_ROLE, ROLES, STORES_ROLE, quoted
-from shelfwise.plans.reporting import log, report
+from shelfwise.functions.names import PRICES_ROLE, RETAILER_ROLE, STORES_ROLE, quoted
+from shelfwise.plans.reporting import log
 from shelfwise.plans.scratch import stage
 from shelfwise.sources import pipe_text
 from shelfwise.sources.archives import ARCHIVE, BUNDLE
-from shelfwise.sources.store import LOAD
-
-TABLE_NAMES = ["comercios", "sucursales", "precios"]
-MISSING_ROLE = "missing_role"
+from shelfwise.sources.schemas import FEED_TABLES, PRICES, RETAILERS, STORES
+from shelfwise.sources.warehouse import LOAD
 
 # Beyond this the headers are noise, and a table with a column for each would be unusable.
 MAX_RETAILER_COLUMNS = 2000
@@ -28,60 +26,20 @@ MAX_RETAILER_COLUMNS = 2000
 _SOURCE_NAME = "source_name"
 
 
-def findings(blocks: DataFrame) -> DataFrame:
-    """Everything that is wrong with the archives, and whether it ``rejects`` the archive.
-
-    An archive is rejected whole if it or one of its bundles does not open, a role file is damaged,
-    or some role is in none of its bundles. A single bundle that lacks a role is only a warning.
-    """
-    places = [*ARCHIVE, "bundle_pos", "bundle", "role", "member"]
-    of_files = (
-        blocks.where(F.isnotnull("fault") | F.isnull("member"))
-        .groupBy(*places)
-        .agg(pipe_text.gravest_fault().alias("fault"))
-        .withColumn("rejects", F.isnotnull("fault"))
-    )
-    of_archives = (
-        blocks.where(F.isnotnull("role"))
-        .groupBy(*ARCHIVE, "role")
-        .agg((F.count("member") == 0).alias("rejects"))
-        .where("rejects")
-    )
-    return of_files.unionByName(of_archives, allowMissingColumns=True).fillna(MISSING_ROLE, "fault")
-
-
-def screen(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Report the ``findings``; return the blocks of the accepted archives, and the findings."""
-    found = stage(findings(blocks))
-    if found.n_rows:
-        report("Archive finding", found.rows)
-    rejected = found.for_join().where("rejects").select("archive_id")
-    return blocks.join(rejected, "archive_id", "left_anti"), found.rows
-
-
-def _role_records(
-    blocks: DataFrame, role: str, keep: Sequence[str], columns: Sequence[str], names: Sequence[str] = ()
-) -> DataFrame:
-    return clean_ids(pipe_text.records(blocks.where(F.col("role") == role), keep, columns, names))
-
-
 def retailers(blocks: DataFrame, keep: Sequence[str] = BUNDLE) -> DataFrame:
     """The retailer records, with one column for every column name found in any of their files.
 
     A name that the load needs for itself, such as ``row_no``, gets the prefix ``source_``.
     """
-    headers = blocks.where(F.col("role") == RETAILER_ROLE).select(F.explode("columns").alias("name")).distinct()
-    found = {row["name"] for row in headers.take(MAX_RETAILER_COLUMNS + 1)}
-    if len(found) > MAX_RETAILER_COLUMNS:
-        raise ValueError(f"The retailer files name more than {MAX_RETAILER_COLUMNS} different columns.")
-
-    reserved = {"", "row_no", LOAD, *ARCHIVE, *BUNDLE, *keep}
+    found = _column_names(blocks, RETAILER_ROLE)
+    clashing = found & {"", "row_no", LOAD, *ARCHIVE, *BUNDLE, *keep}
     names = {column: column for column in RETAILER_COLUMNS + sorted(found)}
-    for column in sorted(found & reserved):
+    for column in clashing:
         while names[column] in found:
             names[column] = f"source_{names[column]}"
+
     table = _role_records(blocks, RETAILER_ROLE, keep, list(names), list(names.values()))
-    for column in found & reserved:
+    for column in clashing:
         table = table.withMetadata(names[column], {_SOURCE_NAME: column})
     return table
 
@@ -115,14 +73,32 @@ def prices(blocks: DataFrame, keep: Sequence[str] = BUNDLE) -> DataFrame:
     """
     texts = _role_records(blocks, PRICES_ROLE, keep, PRICE_COLUMNS)
     given = {f"_had_{name}": F.isnotnull(name) for name in MONEY_COLUMNS}
-    typed = texts.withColumns(given | {name: parse_price(F.col(name)) for name in MONEY_COLUMNS})
+    typed = texts.withColumns(given | {name: parse_price(name) for name in MONEY_COLUMNS})
     parsed = stage(typed, **{name: F.expr(f"count_if(_had_{name} AND {name} IS NULL)") for name in MONEY_COLUMNS})
+
     counts = ", ".join(f"{name}={count}" for name, count in parsed.figures.items())
-    (log.warning if any(parsed.figures.values()) else log.info)("Unreadable prices: %s", counts)
+    announce = log.warning if any(parsed.figures.values()) else log.info
+    announce("Unreadable prices: %s", counts)
     return parsed.rows.drop(*given)
 
 
-def feed_tables(blocks: DataFrame, keep: Sequence[str], names: Sequence[str] = TABLE_NAMES) -> dict[str, DataFrame]:
-    """The tables to store, by name, each with the ``keep`` columns of its blocks in front."""
-    extractors = dict(zip(TABLE_NAMES, (retailers, stores, prices)))
-    return {name: extractors[name](blocks, keep).drop("row_no") for name in names}
+def feed_tables(
+    blocks: DataFrame, keep: Sequence[str], names: Sequence[str] = FEED_TABLES
+) -> Iterator[tuple[str, DataFrame]]:
+    """The tables to store and their names, one after another, each with the ``keep`` columns in front."""
+    extractors = {RETAILERS: retailers, STORES: stores, PRICES: prices}
+    return ((name, extractors[name](blocks, keep).drop("row_no")) for name in names)
+
+
+def _role_records(
+    blocks: DataFrame, role: str, keep: Sequence[str], columns: Sequence[str], names: Sequence[str] = ()
+) -> DataFrame:
+    return clean_ids(pipe_text.records(blocks.where(F.col("role") == role), keep, columns, names))
+
+
+def _column_names(blocks: DataFrame, role: str) -> set[str]:
+    names = blocks.where(F.col("role") == role).select(F.explode("columns").alias("name")).distinct()
+    found = {row["name"] for row in names.take(MAX_RETAILER_COLUMNS + 1)}
+    if len(found) > MAX_RETAILER_COLUMNS:
+        raise ValueError(f"The {role} files name more than {MAX_RETAILER_COLUMNS} different columns.")
+    return found

@@ -23,31 +23,52 @@ from shelfwise.columns import (
     STORE_ID,
     TOTAL,
 )
-from shelfwise.functions.dates import utc_date
+from shelfwise.functions.dates import utc_date, weekday_name
 from shelfwise.functions.money import MONEY, is_discount, ratio
 from shelfwise.operators.compare import rank_chains
-from shelfwise.operators.offers import best_prices, having, of_products, with_valid_price
-from shelfwise.plans.scratch import scratch_scope, stage
-from shelfwise.sources.store import BUCKET, Store
+from shelfwise.operators.offers import best_prices, of_products, with_valid_price
+from shelfwise.operators.shaping import where_not_null
 
-LISTING_DAYS = "listing_days"
-PRICE_PERIODS = "price_periods"
+ARRIVAL = "arrival"
 
+# Sorting by a hash first settles nearly every comparison without reading four long texts.
+_LISTING_HASH = "listing_hash"
 
-def last_rows(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the ``values`` of the row with the latest feed date, arrival time and row id."""
-    order = [name for name in (FEED_DATE, "received_at", "row_id") if name not in keys]
-    last = having(history, *LISTING).groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("last"))
-    return last.select(*keys, "last.*")
+
+def listing_rows(history: DataFrame) -> DataFrame:
+    """The rows that name a whole listing, with ``arrival``: one number that orders them by time and then row id.
+
+    Choosing by a number rather than by a struct lets Spark aggregate in a hash table, without sorting.
+    """
+    arrival = F.expr(f"cast(unix_micros(received_at) AS decimal(18, 0)) * {2**64} + row_id")
+    return where_not_null(history, *LISTING).withColumn(ARRIVAL, arrival)
+
+
+def last_of_each_day(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Of ``listing_rows``, per listing and feed date the last to arrive: its list price and ``extra`` columns."""
+    values = [F.max_by(name, ARRIVAL).alias(name) for name in (LIST_PRICE, *extra)]
+    return rows.groupBy(*LISTING, FEED_DATE).agg(F.max(ARRIVAL).alias(ARRIVAL), *values)
 
 
 def counted_days(history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Per listing and feed date the last row received, if its list price is above zero."""
-    return with_valid_price(last_rows(history, [*LISTING, FEED_DATE], [LIST_PRICE, *extra]))
+    return with_listing_hash(with_valid_price(last_of_each_day(listing_rows(history), extra)).drop(ARRIVAL))
+
+
+def with_listing_hash(rows: DataFrame) -> DataFrame:
+    """Prepare rows for the window ``listing_by_day``."""
+    return rows.withColumn(_LISTING_HASH, F.xxhash64(*LISTING))
 
 
 def listing_by_day() -> WindowSpec:
-    return Window.partitionBy(*LISTING).orderBy(FEED_DATE)
+    """Each listing's ``counted_days``, oldest first."""
+    return Window.partitionBy(_LISTING_HASH, *LISTING).orderBy(FEED_DATE)
+
+
+def price_the_day_before() -> Column:
+    """Over ``counted_days``: the listing's price on the calendar day before, or null if that day does not count."""
+    window = listing_by_day()
+    return F.when(F.lag(FEED_DATE).over(window) == F.date_sub(FEED_DATE, 1), F.lag(LIST_PRICE).over(window))
 
 
 def date_range(history: DataFrame) -> Column:
@@ -58,7 +79,7 @@ def date_range(history: DataFrame) -> Column:
 def delivery_gaps(history: DataFrame) -> DataFrame:
     """For every retailer and calendar day: whether its rows came ``on_time``, all ``late`` or were ``missing``."""
     per_store = (
-        having(history, RETAILER)
+        where_not_null(history, RETAILER)
         .groupBy(*STORE, FEED_DATE)
         .agg(
             F.count("*").alias("n_rows"),
@@ -94,16 +115,15 @@ def delivery_gaps(history: DataFrame) -> DataFrame:
 
 def daily_changes(history: DataFrame) -> DataFrame:
     """Per retailer and day, the listings added, dropped, raised, lowered and unchanged since the day before."""
-    window = listing_by_day()
     today, tomorrow = F.col(FEED_DATE), F.date_add(FEED_DATE, 1)
-    before = F.when(F.lag(today).over(window) == F.date_sub(today, 1), F.lag(LIST_PRICE).over(window))
+    before = price_the_day_before()
     change = (
         F.when(before.isNull(), "added")
         .when(F.col(LIST_PRICE) > before, "raised")
         .when(F.col(LIST_PRICE) < before, "lowered")
         .otherwise("same")
     )
-    stays = F.lead(today).over(window).eqNullSafe(tomorrow)
+    stays = F.lead(today).over(listing_by_day()).eqNullSafe(tomorrow)
     days = counted_days(history).select(RETAILER, FEED_DATE, change.alias("change"), stays.alias("stays"))
     events = days.select(
         RETAILER,
@@ -111,7 +131,7 @@ def daily_changes(history: DataFrame) -> DataFrame:
     )
     kinds = ["added", "dropped", "raised", "lowered", "same"]
     counts = (
-        having(events, "change")
+        where_not_null(events, "change")
         .groupBy(FEED_DATE, RETAILER)
         .agg(*[F.count_if(F.col("change") == kind).alias(f"n_{kind}") for kind in kinds])
     )
@@ -164,49 +184,31 @@ def inflated_promotions(history: DataFrame) -> DataFrame:
     )
 
 
-def price_periods(history: DataFrame) -> DataFrame:
-    """One row for each run of days in which a listing kept its price. Skipped days do not end a run."""
-    window = listing_by_day()
-    days = counted_days(history).withColumns(
-        {
-            "previous_price": F.lag(LIST_PRICE).over(window),
-            "day_no": F.row_number().over(window),
-            "days_in_all": F.count("*").over(Window.partitionBy(*LISTING)),
-        }
-    )
-    starts = days.where(~F.col("previous_price").eqNullSafe(F.col(LIST_PRICE)))
-    next_start = F.coalesce(F.lead("day_no").over(window), F.col("days_in_all") + 1)
-    return starts.select(
-        *LISTING,
-        F.col(FEED_DATE).alias("valid_from"),
-        F.lead(FEED_DATE).over(window).alias("valid_to"),
-        LIST_PRICE,
-        "previous_price",
-        (next_start - F.col("day_no")).alias("n_days"),
+def promotion_spells(history: DataFrame) -> DataFrame:
+    """One row per run of a listing's counted days on promotion, with its dates and its deepest discount."""
+    promoted = is_discount(F.col(PROMO_1), F.col(LIST_PRICE))
+    # The days of one spell have the same number of ordinary days before them.
+    days = counted_days(history, [PROMO_1]).withColumn("spell", F.count_if(~promoted).over(listing_by_day()))
+    return (
+        days.where(promoted)
+        .groupBy(_LISTING_HASH, *LISTING, "spell")
+        .agg(
+            F.min(FEED_DATE).alias("first_date"),
+            F.max(FEED_DATE).alias("last_date"),
+            F.count("*").alias("n_days"),
+            F.max(1 - ratio(PROMO_1, LIST_PRICE)).alias("deepest_discount"),
+        )
+        .drop(_LISTING_HASH, "spell")
     )
 
 
-def merge_price_periods(new_rows: DataFrame, store: Store) -> DataFrame:
-    """Merge newly received rows into a store's ``price_periods``, and return that table.
-
-    A late or corrected row can split, join or reopen periods, and the periods alone do not say
-    which row stood for which day. So the store also keeps each batch's last row per listing and
-    day. Only the listings that the new rows mention are rebuilt, and only their buckets rewritten.
-    """
-    draft = store.draft()
-    bucket = draft.bucket_of(STORE)
-    new_days = last_rows(new_rows, [*LISTING, FEED_DATE], [LIST_PRICE]).withColumn(BUCKET, bucket)
-    written = store.write(LISTING_DAYS, new_days, split_by=BUCKET)
-    touched = written.split_values()
-    draft.add(written)
-
-    with scratch_scope(store.spark):
-        days = draft.read(LISTING_DAYS, touched)
-        if PRICE_PERIODS in draft.tables:
-            mentioned = stage(store.read(written).select(*LISTING).distinct()).for_join()
-            untouched = draft.read(PRICE_PERIODS, touched).drop(BUCKET).join(mentioned, LISTING, "left_anti")
-            periods = price_periods(days.join(mentioned, LISTING, "left_semi")).unionByName(untouched)
-        else:
-            periods = price_periods(days)
-        draft.add(store.write(PRICE_PERIODS, periods.withColumn(BUCKET, bucket), split_by=BUCKET), replacing=touched)
-    return draft.publish().read(PRICE_PERIODS).drop(BUCKET)
+def repricing_weekdays(history: DataFrame) -> DataFrame:
+    """Per retailer and weekday: of the listings also priced the day before, how many went up or down."""
+    price, before = F.col(LIST_PRICE), F.col("price_before")
+    days = where_not_null(counted_days(history).withColumn("price_before", price_the_day_before()), "price_before")
+    return days.groupBy(RETAILER, weekday_name(F.col(FEED_DATE)).alias("weekday")).agg(
+        F.count("*").alias("n_compared"),
+        F.count_if(price > before).alias("n_raised"),
+        F.count_if(price < before).alias("n_lowered"),
+        F.avg((price != before).cast("int")).alias("change_share"),
+    )

@@ -1,6 +1,6 @@
 """Looking at downloads without loading them: do they open, what is inside, and what has changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.columns import FEED_DATE
@@ -11,6 +11,7 @@ from shelfwise.plans.ranking import first_by
 from shelfwise.plans.scratch import lookup_table, stage
 from shelfwise.sources import pipe_text
 from shelfwise.sources.archives import BUNDLE, ROLE_FILE, bundles, directories, role_file_blocks, routes, unpack
+from shelfwise.sources.text_blocks import ReadOptions
 
 # From the narrowest type to the widest; a column has the widest type of any of its values.
 VALUE_TYPES = ["empty", "integer", "decimal", "text"]
@@ -20,10 +21,8 @@ _SENDER = r"comercio-([0-9]+)\.zip\z"
 
 def audit(archives: DataFrame) -> DataFrame:
     """Whether each archive opens and how many entries it has. A failure is a row, never an error."""
-    sized = archives.select("archive_id", "file_name", F.length("content").cast("bigint").alias("n_bytes"), "content")
-    return directories(sized).select(
-        "archive_id", "file_name", "n_bytes", F.isnull("error").alias("ok"), "n_entries", "error"
-    )
+    opens = F.isnull("error").alias("ok")
+    return directories(archives).select("archive_id", "file_name", "n_bytes", opens, "n_entries", "error")
 
 
 def manifest(archives: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def preview(archives: DataFrame, n_records: int = 2, role: str = PRICES_ROLE) ->
     """The first records of every bundle's file of one role, cell by cell. The rest is not unpacked."""
     if n_records < 1:
         raise ValueError(f"A preview needs at least one record, not {n_records}.")
-    blocks = role_file_blocks(archives, [role], max_records=n_records)
+    blocks = role_file_blocks(archives, [role], ReadOptions(max_records=n_records))
     sound = blocks.withColumn("n_faults", F.count("fault").over(Window.partitionBy(*BUNDLE))).where("n_faults = 0")
     return pipe_text.cells(sound, BUNDLE)
 
@@ -75,24 +74,28 @@ def preview(archives: DataFrame, n_records: int = 2, role: str = PRICES_ROLE) ->
 def schema_profile(archives: DataFrame) -> DataFrame:
     """Every column of every undamaged role file: its header, how often it is filled and its values' type."""
     blocks = pipe_text.without_faults(unpack(archives), ROLE_FILE)
-    column = [*ROLE_FILE, "column_pos", "header"]
-    # One valueless row per column keeps files that have a header and no records.
-    headers = blocks.where("n_records = 0").select(*ROLE_FILE, F.posexplode("header").alias("index", "header"))
-    cells = pipe_text.cells(blocks, ROLE_FILE).unionByName(
-        headers.selectExpr(*ROLE_FILE, "index + 1 AS column_pos", "header"), allowMissingColumns=True
+    column = [*ROLE_FILE, "index"]
+    headers = (
+        blocks.select(*ROLE_FILE, "n_records", F.posexplode("header").alias("index", "header"))
+        .groupBy(*column, "header")
+        .agg(F.sum("n_records").alias("n_records"))
     )
-    value = F.col("field_value")
-    width = (
-        F.when(value.isNull(), VALUE_TYPES.index("empty"))
-        .when(~value.rlike(r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"), VALUE_TYPES.index("text"))
-        .when(value.contains("."), VALUE_TYPES.index("decimal"))
-        .otherwise(VALUE_TYPES.index("integer"))
+    values = (
+        pipe_text.field_lists(blocks, ROLE_FILE)
+        .select(*ROLE_FILE, F.posexplode("fields").alias("index", "field"))
+        .where(pipe_text.value_of(F.col("field")).isNotNull())
+        .groupBy(*column)
+        .agg(F.count("*").alias("n_filled"), F.max(_type_number(F.col("field"))).alias("widest_type"))
     )
-    return cells.groupBy(*column).agg(
+    profiled = headers.join(values, column, "left").fillna({"n_filled": 0, "widest_type": VALUE_TYPES.index("empty")})
+    return profiled.select(
+        *ROLE_FILE,
+        (F.col("index") + 1).alias("column_pos"),
+        "header",
         fold(F.col("header")).alias("column_name"),
-        F.count("row_no").alias("n_records"),
-        F.count(value).alias("n_filled"),
-        F.get(F.lit(VALUE_TYPES), F.max(width)).alias("inferred_type"),
+        "n_records",
+        "n_filled",
+        F.get(F.lit(VALUE_TYPES), "widest_type").alias("inferred_type"),
     )
 
 
@@ -115,3 +118,12 @@ def schema_drift(archives: DataFrame) -> DataFrame:
     return compared.withColumn("column_name", F.explode(changed)).select(
         *delivery, "column_name", "previous_date", change.alias("change")
     )
+
+
+def _type_number(value: Column) -> Column:
+    """The place in ``VALUE_TYPES`` of the narrowest type that holds a non-null value."""
+    return (
+        F.when(~value.rlike(r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"), VALUE_TYPES.index("text"))
+        .when(value.contains("."), VALUE_TYPES.index("decimal"))
+        .otherwise(VALUE_TYPES.index("integer"))
+    )

@@ -5,85 +5,97 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.columns import FEED_DATE, LIST_PRICE
+from shelfwise.columns import EAN, FEED_DATE, LIST_PRICE, RETAILER
 from shelfwise.functions.money import MONEY_SUM
 from shelfwise.operators import extract
+from shelfwise.operators.screening import FINDINGS, screen
 from shelfwise.operators.shaping import stack
-from shelfwise.operators.snapshots import FINDINGS, write_feed_table
+from shelfwise.operators.snapshots import LOOKUP_COLUMNS
 from shelfwise.plans.scratch import lookup_table, scratch_scope, stage
 from shelfwise.sources import pipe_text
-from shelfwise.sources.archives import ARCHIVE, BUNDLE, bundles, unpack
-from shelfwise.sources.store import Draft, Store, Version
+from shelfwise.sources.archives import BUNDLE, bundles, unpack
+from shelfwise.sources.schemas import FEED_TABLES, PRICES, RETAILERS, STORES
+from shelfwise.sources.warehouse import Draft, Version, Warehouse
 
 LEDGER = "archives"
 BUNDLES = "bundles"
 QUARANTINE = "quarantine"
 
-ROW_COUNTS = {"comercios": "n_retailer_rows", "sucursales": "n_store_rows", "precios": "n_price_rows"}
+ROW_COUNTS = {RETAILERS: "n_retailer_rows", STORES: "n_store_rows", PRICES: "n_price_rows"}
 
 
-def load_dated(archives: DataFrame, store: Store, tables: Sequence[str] = extract.TABLE_NAMES) -> Version:
-    """Replace the named tables by the records of all accepted archives, split by feed date."""
-    draft = store.draft()
-    with scratch_scope(store.spark):
-        accepted, _ = extract.screen(unpack(archives))
-        for name, rows in extract.feed_tables(accepted, [FEED_DATE], tables).items():
-            draft.put(write_feed_table(store, name, rows, split_by=FEED_DATE))
+def load_dated(archives: DataFrame, warehouse: Warehouse, tables: Sequence[str] = FEED_TABLES) -> Version:
+    """Replace the named tables by the records of all accepted archives, partitioned by feed date."""
+    draft = warehouse.draft()
+    with scratch_scope(warehouse.spark):
+        for name, rows in extract.feed_tables(screen(unpack(archives)).blocks, [FEED_DATE], tables):
+            draft.replace(name, rows, partition_by=FEED_DATE, cluster_by=LOOKUP_COLUMNS.get(name))
     return draft.publish()
 
 
-def append_archives(draft: Draft, archives: DataFrame, tables: Sequence[str] = extract.TABLE_NAMES) -> bool:
-    """Add the archives that a store has not seen to its dated tables; return whether the draft changed.
+def append_archives(archives: DataFrame, draft: Draft, tables: Sequence[str] = FEED_TABLES) -> bool:
+    """Add the archives that a warehouse has not seen to its dated tables; return whether the draft changed.
 
     Each archive joins its own feed date as new files, so earlier rows and other dates are not
     touched. The ledger of seen archives is part of the same draft, which is why a repeated or
     restarted load adds nothing twice. Rejected archives are entered too, with their findings.
     """
-    has_ledger = LEDGER in draft.tables
-    listed = archives.select(*ARCHIVE)
-    new = stage(listed.join(draft.read(LEDGER), "archive_id", "left_anti") if has_ledger else listed)
-    if has_ledger and not new.n_rows:
-        return False
-    accepted, findings = extract.screen(unpack(archives.join(new.for_join(), "archive_id", "left_semi")))
-    rejected = findings.where("rejects").select("archive_id", F.lit(False).alias("accepted")).distinct()
-    ledger = new.rows.join(rejected, "archive_id", "left").fillna(True, "accepted")
-    loaded = extract.feed_tables(accepted, [FEED_DATE, "archive_id"], tables)
-    for name, rows in (loaded | {FINDINGS: findings, LEDGER: ledger}).items():
-        draft.add(draft.store.write(name, rows, split_by=FEED_DATE))
+    if LEDGER in draft.tables:
+        unseen = stage(archives.select("archive_id").join(draft.read(LEDGER), "archive_id", "left_anti"))
+        if not unseen.n_rows:
+            return False
+        archives = archives.join(unseen.for_join(), "archive_id", "left_semi")
+
+    screened = screen(unpack(archives))
+    for name, rows in extract.feed_tables(screened.blocks, [FEED_DATE, "archive_id"], tables):
+        draft.append(name, rows, partition_by=FEED_DATE)
+    draft.append(FINDINGS, screened.findings)
+    draft.append(LEDGER, screened.verdicts)
     return True
 
 
-def backfill_prices(archives: DataFrame, store: Store) -> Version:
-    """Keep every day's prices: add unseen archives to the table ``precios``, which is split by feed date."""
-    draft = store.draft()
-    with scratch_scope(store.spark):
-        changed = append_archives(draft, archives, ["precios"])
-    return draft.publish() if changed else store.current()
+def backfill_prices(archives: DataFrame, warehouse: Warehouse) -> Version:
+    """Keep every day's prices: add unseen archives to the table ``precios``, which is partitioned by feed date."""
+    draft = warehouse.draft()
+    with scratch_scope(warehouse.spark):
+        changed = append_archives(archives, draft, [PRICES])
+    return draft.publish() if changed else warehouse.current()
 
 
-def load_tolerantly(archives: DataFrame, store: Store) -> Version:
+def summarize_dated_prices(dated_prices: DataFrame) -> DataFrame:
+    """Per feed date and retailer: the stored rows, the archives they came from, their barcodes and price sum."""
+    return dated_prices.groupBy(FEED_DATE, RETAILER).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("archive_id").alias("n_archives"),
+        F.count_distinct(EAN).alias("n_eans"),
+        F.sum(LIST_PRICE).cast(MONEY_SUM).alias("price_sum"),
+    )
+
+
+def load_tolerantly(archives: DataFrame, warehouse: Warehouse) -> Version:
     """Load every faultless bundle, whatever its neighbours hold, and put the others in quarantine.
 
     The table ``bundles`` lists all of them with their fault, if any. The table ``quarantine`` keeps
     the faulty ones' bytes, so that they can be sent back or mended.
     """
-    draft = store.draft()
-    with scratch_scope(store.spark):
+    draft = warehouse.draft()
+    with scratch_scope(warehouse.spark):
         blocks = unpack(archives)
-        draft.put(store.write(BUNDLES, blocks.groupBy(*BUNDLE).agg(pipe_text.gravest_fault().alias("fault"))))
+        draft.replace(BUNDLES, blocks.groupBy(*BUNDLE).agg(pipe_text.gravest_fault().alias("fault")))
         faulty = lookup_table(draft.read(BUNDLES).where(F.isnotnull("fault")))
+        for name, rows in extract.feed_tables(blocks.join(faulty, BUNDLE, "left_anti"), [FEED_DATE, *BUNDLE]):
+            draft.replace(name, rows, cluster_by=LOOKUP_COLUMNS.get(name))
         salvaged = bundles(archives.join(faulty, "archive_id", "left_semi"), with_content=True, salvage=True)
-        tables = extract.feed_tables(blocks.join(faulty, BUNDLE, "left_anti"), [FEED_DATE, *BUNDLE])
-        for name, rows in (tables | {QUARANTINE: salvaged.drop("members").join(faulty, BUNDLE)}).items():
-            draft.put(write_feed_table(store, name, rows))
+        draft.replace(QUARANTINE, salvaged.drop("members").join(faulty, BUNDLE))
     return draft.publish()
 
 
-def stored_counts(version: Version, keys: Sequence[str]) -> DataFrame:
-    """Per key, the number of rows in each of the three stored tables, and the sum of the list prices."""
+def with_stored_counts(listed: DataFrame, version: Version, keys: Sequence[str]) -> DataFrame:
+    """Add to each listed archive or bundle its number of rows in each stored table, and its ``price_sum``."""
     rows = stack(
-        version.read(name).select(*keys, F.lit(name).alias("table_name"), *([LIST_PRICE] if name == "precios" else []))
+        version.read(name).select(*keys, F.lit(name).alias("table_name"), *([LIST_PRICE] if name == PRICES else []))
         for name in ROW_COUNTS
     )
     counts = [F.count_if(F.col("table_name") == name).alias(count) for name, count in ROW_COUNTS.items()]
-    return rows.groupBy(*keys).agg(*counts, F.sum(LIST_PRICE).cast(MONEY_SUM).alias("price_sum"))
+    counted = rows.groupBy(*keys).agg(*counts, F.sum(LIST_PRICE).cast(MONEY_SUM).alias("price_sum"))
+    return listed.join(counted, list(keys), "left").fillna(0, list(ROW_COUNTS.values()))

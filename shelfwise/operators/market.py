@@ -19,7 +19,8 @@ from shelfwise.columns import (
     STORE_TYPE,
 )
 from shelfwise.functions.money import is_discount, ratio
-from shelfwise.operators.offers import having, store_prices, usable_prices, with_chains, with_valid_price
+from shelfwise.operators.offers import store_prices, usable_prices, with_chains, with_valid_price
+from shelfwise.operators.shaping import stack, where_not_null
 from shelfwise.plans.medians import price_summaries
 from shelfwise.plans.scratch import lookup_table
 
@@ -57,7 +58,7 @@ def assortment_counts(prices: DataFrame) -> DataFrame:
     """
     identities = {"approx_products": [EAN], "approx_stores": STORE}
     sketches = [F.hll_sketch_agg(F.xxhash64(*key), _HLL_LOG_REGISTERS).alias(name) for name, key in identities.items()]
-    banners = having(prices, *LISTING).groupBy(*BANNER).agg(F.count("*").alias("n_rows"), *sketches)
+    banners = where_not_null(prices, *LISTING).groupBy(*BANNER).agg(F.count("*").alias("n_rows"), *sketches)
     levels = banners.rollup(*BANNER).agg(
         F.sum("n_rows").alias("n_rows"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in identities],
@@ -69,8 +70,8 @@ def assortment_counts(prices: DataFrame) -> DataFrame:
 def store_type_gaps(prices: DataFrame, retailers: DataFrame, stores: DataFrame) -> DataFrame:
     """Per chain and type of store, how far shelf prices lie above the chain's best price.
 
-    Prices are summed per type before the best price is looked up, so a product's window has one
-    row per type rather than one per store. Rows without a store id only count towards the best price.
+    ``gap`` is the geometric mean of shelf price over best price, and ``n_at_best`` counts the shelf
+    prices that equal it. Rows without a store id only count towards the best price.
     """
     store_type = F.min(F.nullif(F.lower(F.trim(STORE_TYPE)), F.lit("")))
     types = lookup_table(stores.groupBy(*STORE).agg(store_type.alias("store_type")))
@@ -80,28 +81,34 @@ def store_type_gaps(prices: DataFrame, retailers: DataFrame, stores: DataFrame)
 
     usable = usable_prices(prices)
     shelves = placed(usable.groupBy(*LISTING).agg(F.min(LIST_PRICE).alias("price")))
-    group = [CHAIN, EAN, "store_type", "in_store"]
-    per_price = shelves.withColumn("in_store", F.isnotnull(STORE_ID)).groupBy(*group, "price").count()
-    per_type = per_price.groupBy(*group).agg(
-        F.sum("count").alias("n"),
-        F.sum(F.log("price") * F.col("count")).alias("log_sum"),
-        F.min("price").alias("lowest"),
-        F.min_by("count", "price").alias("n_lowest"),
-    )
-    gaps = (
-        per_type.withColumn("best", F.min("lowest").over(Window.partitionBy(CHAIN, EAN)))
-        .where("in_store")
-        .selectExpr(CHAIN, "store_type", "n", "if(lowest = best, n_lowest, 0) AS at_best", "log_sum - n * ln(best) AS gap")
-    )
-    priced_stores = placed(having(usable, STORE_ID).select(*STORE).distinct()).select(CHAIN, "store_type", STORE_ID)
+    priced_stores = placed(where_not_null(usable, STORE_ID).select(*STORE).distinct())
     return (
-        gaps.unionByName(priced_stores, allowMissingColumns=True)
+        stack([_gaps_per_product(shelves), priced_stores])
         .groupBy(CHAIN, "store_type")
         .agg(
             F.count(STORE_ID).alias("n_stores"),
             F.sum("n").alias("n_prices"),
-            F.sum("at_best").alias("n_at_best"),
-            F.exp(F.sum("gap") / F.sum("n")).alias("gap"),
+            F.sum("n_at_best").alias("n_at_best"),
+            F.exp(F.sum("log_gaps") / F.sum("n")).alias("gap"),
+        )
+    )
+
+
+def price_uniformity(prices: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Per chain, over the products that several of its stores sell: how far one price holds for all of them.
+
+    ``n_uniform`` counts the products with a single price, and ``modal_share`` is the share of store
+    prices that equal their product's most common one.
+    """
+    per_price = with_chains(store_prices(prices), retailers).groupBy(CHAIN, EAN, LIST_PRICE).count()
+    products = per_price.groupBy(CHAIN, EAN).agg(F.sum("count").alias("n_stores"), F.max("count").alias("n_at_mode"))
+    return (
+        products.where("n_stores > 1")
+        .groupBy(CHAIN)
+        .agg(
+            F.count("*").alias("n_products"),
+            F.count_if(F.col("n_at_mode") == F.col("n_stores")).alias("n_uniform"),
+            (F.sum("n_at_mode") / F.sum("n_stores")).alias("modal_share"),
         )
     )
 
@@ -126,3 +133,19 @@ def promotion_depth(prices: DataFrame, retailers: DataFrame) -> DataFrame:
             F.try_divide(F.sum("discounts"), F.sum("n_discounted")).alias("mean_discount"),
         )
     )
+
+
+def _gaps_per_product(shelves: DataFrame) -> DataFrame:
+    """Sum the prices per type before looking for the best, so that a product's window has no row per store."""
+    group = [CHAIN, EAN, "store_type", "in_store"]
+    per_price = shelves.withColumn("in_store", F.isnotnull(STORE_ID)).groupBy(*group, "price").count()
+    per_type = per_price.groupBy(*group).agg(
+        F.sum("count").alias("n"),
+        F.sum(F.log("price") * F.col("count")).alias("log_sum"),
+        F.min("price").alias("lowest"),
+        F.min_by("count", "price").alias("n_lowest"),
+    )
+    compared = per_type.withColumn("best", F.min("lowest").over(Window.partitionBy(EAN, CHAIN))).where("in_store")
+    return compared.selectExpr(
+        CHAIN, "store_type", "n", "if(lowest = best, n_lowest, 0) AS n_at_best", "log_sum - n * ln(best) AS log_gaps"
+    )

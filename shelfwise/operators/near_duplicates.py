@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from shelfwise.columns import DESCRIPTION, EAN
-from shelfwise.functions.text import letters_and_digits
-from shelfwise.operators.offers import having
+from shelfwise.functions.text import letters_and_digits, substrings
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import most_voted
 from shelfwise.plans.scratch import Staged, lookup_table, stage
@@ -52,14 +52,14 @@ def _minhash_buckets(hashed_trigrams: pa.Array) -> pa.Array:
 
 def near_duplicates(prices: DataFrame) -> DataFrame:
     """For each barcode that has one, another barcode whose usual description is at least 80% similar."""
-    votes = having(prices, EAN, DESCRIPTION).groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))
+    votes = where_not_null(prices, EAN, DESCRIPTION).groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))
     usual = votes.groupBy(EAN).agg(most_voted(F.col(DESCRIPTION), F.col("n")).alias(DESCRIPTION))
     products = stage(usual.select(EAN, letters_and_digits(F.col(DESCRIPTION)).alias("text"))).rows
     products = products.where(F.length("text") >= 3)
 
     # A text goes by its smallest barcode.
     distinct = products.groupBy("text").agg(F.min(EAN).alias("id"), F.max(EAN).alias("last_ean"))
-    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?=(...))."), 1))
+    trigrams = substrings(F.col("text"), 3)
     buckets = _minhash_buckets(F.transform("trigrams", lambda trigram: F.xxhash64(trigram)))
     texts = stage(spread(distinct, "id").withColumn("trigrams", trigrams).withColumn("buckets", buckets))
 

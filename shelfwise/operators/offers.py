@@ -22,6 +22,7 @@ from shelfwise.columns import (
     STORE_NAME,
     STORE_TYPE,
 )
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.ranking import first_by
 from shelfwise.plans.scratch import lookup_table
 
@@ -31,14 +32,9 @@ def with_valid_price(prices: DataFrame) -> DataFrame:
     return prices.where(F.col(LIST_PRICE) > 0)
 
 
-def having(rows: DataFrame, *names: str) -> DataFrame:
-    """Rows in which none of the named columns is null. Unlike ``dropna`` this reaches the scan."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
-
-
 def usable_prices(prices: DataFrame) -> DataFrame:
     """Rows with a barcode and a list price above zero."""
-    return having(with_valid_price(prices), EAN)
+    return where_not_null(with_valid_price(prices), EAN)
 
 
 def of_products(prices: DataFrame, eans: Sequence[str]) -> DataFrame:
@@ -63,18 +59,16 @@ def best_prices(
 ) -> DataFrame:
     """Each chain's lowest list price, ``precio_minimo``, for every combination of the ``by`` columns.
 
-    ``others`` names further amounts to take the lowest of. Stores are reduced to banners first, so
-    the join never sees single price rows.
+    ``others`` names further amounts to take the lowest of. The minimum is taken on each task's rows
+    first, so the one shuffle carries no single price rows.
     """
-    amounts = {BEST_PRICE: F.col(LIST_PRICE)} | others
-    lowest = [F.min(name).alias(name) for name in amounts]
-    per_banner = usable_prices(prices).withColumns(amounts).groupBy(*within, *BANNER, *by).agg(*lowest)
-    return with_chains(per_banner, retailers, within).groupBy(*within, CHAIN, *by).agg(*lowest)
+    lowest = [F.min(amount).alias(name) for name, amount in ({BEST_PRICE: F.col(LIST_PRICE)} | others).items()]
+    return with_chains(usable_prices(prices), retailers, within).groupBy(*within, CHAIN, *by).agg(*lowest)
 
 
 def store_prices(prices: DataFrame) -> DataFrame:
     """One row per fully identified listing, with its lowest list price."""
-    return having(with_valid_price(prices), *LISTING).groupBy(*LISTING).agg(F.min(LIST_PRICE).alias(LIST_PRICE))
+    return where_not_null(with_valid_price(prices), *LISTING).groupBy(*LISTING).agg(F.min(LIST_PRICE).alias(LIST_PRICE))
 
 
 def best_prices_with_reach(prices: DataFrame, retailers: DataFrame) -> DataFrame:

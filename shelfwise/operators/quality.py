@@ -1,23 +1,36 @@
 """Checks on a loaded feed: which rows never reach a comparison, and which would distort one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.columns import BANNER, BEST_PRICE, EAN, LIST_PRICE, LISTING, PRODUCT_CODE, RETAILER, STORE
+from shelfwise.columns import (
+    BANNER,
+    BEST_PRICE,
+    DESCRIPTION,
+    EAN,
+    LIST_PRICE,
+    LISTING,
+    MEASURE_PRICE,
+    PRODUCT_CODE,
+    RETAILER,
+    STORE,
+)
 from shelfwise.functions.ids import barcode_verdict, clean_ids, number_to_text, strip_float_suffix
-from shelfwise.operators.offers import having, usable_prices, with_valid_price
-from shelfwise.operators.shaping import stack
+from shelfwise.functions.money import ratio
+from shelfwise.operators.catalog import with_pack_size
+from shelfwise.operators.offers import usable_prices, with_valid_price
+from shelfwise.operators.shaping import stack, where_not_null
 from shelfwise.plans.medians import price_summaries
 from shelfwise.plans.ranking import most_voted
 from shelfwise.plans.scratch import lookup_table
-from shelfwise.sources.store import Store, Version
+from shelfwise.sources.schemas import PRICES
+from shelfwise.sources.warehouse import Version, Warehouse
 
 OK = "ok"
+QUARANTINE = "quarantine"
 
-
-def _mark_known_banners(rows: DataFrame, retailers: DataFrame, flag: str) -> DataFrame:
-    known = retailers.select(*BANNER).distinct().withColumn(flag, F.lit(True))
-    return rows.join(known, BANNER, "left").fillna(False, flag)
+OUTLIER_FACTOR = 10
+MIN_PRICES = 5
 
 
 def with_verdicts(prices: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -33,22 +46,28 @@ def with_verdicts(prices: DataFrame, retailers: DataFrame) -> DataFrame:
     return _mark_known_banners(prices, retailers, "_known").select(*prices.columns, verdict.alias("verdict"))
 
 
-def separate_valid_prices(prices: DataFrame, retailers: DataFrame, store: Store) -> Version:
+def separate_valid_prices(prices: DataFrame, retailers: DataFrame, warehouse: Warehouse) -> Version:
     """Publish the ``ok`` rows as ``precios`` and all others as ``quarantine``, each with its verdict."""
     judged = with_verdicts(prices, retailers)
-    draft = store.draft()
-    draft.put(store.write("precios", judged.where(F.col("verdict") == OK)))
-    draft.put(store.write("quarantine", judged.where(F.col("verdict") != OK)))
+    draft = warehouse.draft()
+    draft.replace(PRICES, judged.where(F.col("verdict") == OK))
+    draft.replace(QUARANTINE, judged.where(F.col("verdict") != OK))
     return draft.publish()
 
 
+def count_verdicts(separated: Version) -> DataFrame:
+    """Per retailer and verdict, the rows that ``separate_valid_prices`` has stored."""
+    judged = separated.read(PRICES).unionByName(separated.read(QUARANTINE))
+    return judged.groupBy(RETAILER, "verdict").agg(F.count("*").alias("n_rows"))
+
+
 def reconcile_stores(prices: DataFrame, stores: DataFrame, retailers: DataFrame) -> DataFrame:
     """Every store that has prices or is listed: which of the two it is, and whether its banner is known."""
     mentions = stack(
         table.select(*STORE, F.lit(is_price).alias("is_price")) for table, is_price in ((prices, True), (stores, False))
     )
     counted = (
-        having(mentions, *STORE)
+        where_not_null(mentions, *STORE)
         .groupBy(*STORE)
         .agg(F.count_if("is_price").alias("n_price_rows"), F.count_if(~F.col("is_price")).alias("n_store_rows"))
     )
@@ -70,20 +89,22 @@ def id_cleaning_gain(raw_prices: DataFrame, raw_retailers: DataFrame) -> DataFra
         "n_gained": "clean AND NOT raw",
         "n_lost": "raw AND NOT clean",
     }
-    return after.groupBy(RETAILER).agg(*[F.expr(f"sum(if({when}, n, 0)) AS {name}") for name, when in conditions.items()])
+    counts = [F.expr(f"sum(if({condition}, n, 0)) AS {name}") for name, condition in conditions.items()]
+    return after.groupBy(RETAILER).agg(*counts)
 
 
 def restore_numeric_barcodes(rows: DataFrame) -> DataFrame:
     """Render barcodes that were read as numbers, and compare them with the text that was sent, ``raw_ean``."""
     counted = rows.groupBy("raw_ean", EAN).agg(F.count("*").alias("n_rows"))
     restored = counted.select("raw_ean", number_to_text(F.col(EAN)).alias("ean_text"), "n_rows")
-    zeros_lost = F.col("ean_text") != strip_float_suffix(F.col("raw_ean"))
+    zeros_lost = F.col("ean_text") != strip_float_suffix("raw_ean")
     return restored.withColumn("zeros_lost", F.coalesce(zeros_lost, F.lit(False)))
 
 
 def conflicting_prices(prices: DataFrame) -> DataFrame:
     """Listings that one feed gives at more than one list price."""
-    counted = having(with_valid_price(prices), *LISTING).groupBy(*LISTING, LIST_PRICE).agg(F.count("*").alias("n"))
+    listed = where_not_null(with_valid_price(prices), *LISTING)
+    counted = listed.groupBy(*LISTING, LIST_PRICE).agg(F.count("*").alias("n"))
     return (
         counted.groupBy(*LISTING)
         .agg(
@@ -106,7 +127,8 @@ def check_barcodes(prices: DataFrame) -> DataFrame:
 
 def recover_barcodes(prices: DataFrame) -> DataFrame:
     """For each product code with rows that lack a barcode, the barcode that its retailer gives it most often."""
-    votes = having(prices, RETAILER, PRODUCT_CODE).groupBy(RETAILER, PRODUCT_CODE, EAN).agg(F.count("*").alias("n"))
+    coded = where_not_null(prices, RETAILER, PRODUCT_CODE)
+    votes = coded.groupBy(RETAILER, PRODUCT_CODE, EAN).agg(F.count("*").alias("n"))
     return (
         votes.groupBy(RETAILER, PRODUCT_CODE)
         .agg(
@@ -118,14 +140,54 @@ def recover_barcodes(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(prices: DataFrame, factor: int = 10, min_prices: int = 5) -> DataFrame:
-    """Rows priced at least ``factor`` times above or below their product's median, as a misplaced mark would."""
-    usable = usable_prices(prices).select(*LISTING, LIST_PRICE)
+def check_unit_price_labels(prices: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Per retailer and ``verdict``, the priced rows whose stated price per measure fits their pack size, or not.
+
+    The verdict is ``no_label``, ``no_size`` if the description states none, ``too_low`` or ``too_high``
+    beyond the relative ``tolerance``, and otherwise ``agrees``.
+    """
+    columns = [RETAILER, DESCRIPTION, LIST_PRICE, MEASURE_PRICE]
+    labels = with_pack_size(with_valid_price(prices).groupBy(*columns).agg(F.count("*").alias("n")))
+    stated_over_true = ratio(MEASURE_PRICE, LIST_PRICE) * F.col("quantity")
+    verdict = (
+        F.when(F.isnull(MEASURE_PRICE), "no_label")
+        .when(F.isnull("quantity"), "no_size")
+        .when(stated_over_true < 1 - tolerance, "too_low")
+        .when(stated_over_true > 1 + tolerance, "too_high")
+        .otherwise("agrees")
+    )
+    return labels.groupBy(RETAILER, verdict.alias("verdict")).agg(F.sum("n").alias("n_rows"))
+
+
+def price_outliers(prices: DataFrame, factor: int = OUTLIER_FACTOR, min_prices: int = MIN_PRICES) -> DataFrame:
+    """Rows priced at least ``factor`` times above or below their product's median, as a misplaced mark would.
+
+    Products with fewer than ``min_prices`` rows have no median to trust, and so no outliers.
+    """
+    outliers = where_not_null(_mark_outliers(prices, factor, min_prices), "direction")
+    return outliers.select(*LISTING, LIST_PRICE, "median_price", "direction")
+
+
+def without_outliers(prices: DataFrame, factor: int = OUTLIER_FACTOR, min_prices: int = MIN_PRICES) -> DataFrame:
+    """The usable price rows that are not ``price_outliers``."""
+    return _mark_outliers(prices, factor, min_prices).where(F.isnull("direction")).select(prices.columns)
+
+
+def _mark_outliers(prices: DataFrame, factor: int, min_prices: int) -> DataFrame:
     median = F.col("median_price")
+
+    def direction(highest: str, lowest: str) -> Column:
+        return F.when(F.col(highest) >= median * factor, "high").when(F.col(lowest) * factor <= median, "low")
+
+    usable = usable_prices(prices)
+    # Only the few products that have an outlier at all need to be looked up.
     suspects = price_summaries(usable, [EAN], LIST_PRICE).where(
-        (F.col("n_prices") >= min_prices)
-        & ((F.col("highest") >= median * factor) | (F.col("lowest") * factor <= median))
+        (F.col("n_prices") >= min_prices) & direction("highest", "lowest").isNotNull()
     )
-    direction = F.when(F.col(LIST_PRICE) >= median * factor, "high").when(F.col(LIST_PRICE) * factor <= median, "low")
-    judged = usable.join(lookup_table(suspects.select(EAN, median)), EAN)
-    return having(judged.select(*LISTING, LIST_PRICE, median, direction.alias("direction")), "direction")
+    judged = usable.join(lookup_table(suspects.select(EAN, median)), EAN, "left")
+    return judged.withColumn("direction", direction(LIST_PRICE, LIST_PRICE))
+
+
+def _mark_known_banners(rows: DataFrame, retailers: DataFrame, flag: str) -> DataFrame:
+    known = retailers.select(*BANNER).distinct().withColumn(flag, F.lit(True))
+    return rows.join(lookup_table(known), BANNER, "left").fillna(False, flag)

@@ -10,20 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.columns import DESCRIPTION, EAN, POSITION, RETAILER
-from shelfwise.functions.text import contains_phrase, fold, wildcard_pattern, words
-from shelfwise.operators.offers import having
+from shelfwise.functions.text import contains_phrase, fold, substrings, wildcard_pattern, words
 from shelfwise.operators.search import DEFAULT_LIMIT, distinct_products
+from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.blocking import candidates_by_rarest_key
 from shelfwise.plans.partitions import spread
-from shelfwise.plans.ranking import leading
+from shelfwise.plans.ranking import Order, leading
 from shelfwise.plans.reporting import report
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 SEARCH_TEXT = "search_text"
 
-# Lengths, in bytes, of the fragments that texts are looked up by. A text uses the longest that fits
-# between its wildcards; one made only of wildcards uses the empty fragment, which is everywhere.
-_FRAGMENT_SIZES = [8, 4, 2, 1, 0]
+# Lengths of the fragments that texts are looked up by. A text uses the longest that fits between
+# its wildcards; one made only of wildcards uses the empty fragment, which is everywhere.
+_FRAGMENT_SIZES = [7, 3, 1, 0]
 
 
 def with_search_text(searches: DataFrame) -> DataFrame:
@@ -31,105 +31,100 @@ def with_search_text(searches: DataFrame) -> DataFrame:
     return searches.withColumn(SEARCH_TEXT, fold(F.col("texto"))).where(F.col(SEARCH_TEXT) != "")
 
 
+def answer_searches(searches: DataFrame, prices: DataFrame) -> DataFrame:
+    """``search.search_products`` for every logged search. A negative limit is reported and finds nothing."""
+    report("Search with a negative limit", searches.where("limite < 0").select("search_id", "limite"))
+    asked = with_search_text(_wanting_results(searches))
+    texts, matches = _phrase_matches(asked, prices)
+    return _answers(asked, texts, matches, order=[DESCRIPTION, EAN], columns=[EAN, DESCRIPTION])
+
+
+def hit_counts(searches: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per searched text: how often it was asked, and how many spellings and barcodes it finds."""
+    texts, matches = _phrase_matches(with_search_text(searches), prices)
+    per_product = matches.groupBy("probe", EAN).agg(F.count("*").alias("n"))
+    hits = per_product.groupBy("probe").agg(F.sum("n").alias("n_hits"), F.count("*").alias("n_products"))
+    return texts.rows.join(hits, "probe", "left").select(SEARCH_TEXT, "n_searches", "n_hits", "n_products").fillna(0)
+
+
+def answer_by_words(searches: DataFrame, prices: DataFrame) -> DataFrame:
+    """Answer every search by whole words, in any order and without accents, most widely sold products first.
+
+    A product matches if a single one of its descriptions has all the words.
+    """
+    word_set = F.array_join(F.sort_array(F.array_distinct(words(F.col("texto")))), " ")
+    worded = stage(_wanting_results(searches).select("search_id", "limite", word_set.alias(SEARCH_TEXT))).rows
+    asked = worded.where(F.col(SEARCH_TEXT) != "")
+    texts = stage(_distinct_texts(asked).withColumn("needed", F.split(SEARCH_TEXT, " ")), most=F.max("most"))
+    catalog = _catalog(prices, words=F.array_distinct(words(F.col(DESCRIPTION))))
+
+    tried = _candidates(texts, F.col("needed"), catalog, F.col("words"))
+    found = tried.where(F.size(F.array_except("needed", "words")) == 0).select("probe", EAN).distinct()
+    reach = where_not_null(prices, EAN).groupBy(EAN).agg(F.count_distinct(RETAILER).alias("n_retailers"))
+    matches = found.join(lookup_table(reach), EAN)
+    return _answers(asked, texts, matches, order=[F.desc("n_retailers"), EAN], columns=[EAN, "n_retailers"])
+
+
 def _wanting_results(searches: DataFrame) -> DataFrame:
     return searches.withColumn("limite", F.coalesce("limite", F.lit(DEFAULT_LIMIT))).where("limite > 0")
 
 
 def _distinct_texts(searches: DataFrame) -> DataFrame:
+    """Each text once, under the short id ``probe``, with the ``most`` results that any search wants of it."""
     return searches.groupBy(SEARCH_TEXT).agg(
         F.min("search_id").alias("probe"), F.max("limite").alias("most"), F.count("*").alias("n_searches")
     )
 
 
 def _catalog(prices: DataFrame, **derived: Column) -> Staged:
-    """The distinct products under short ids, so that no join carries a description once per fragment."""
-    products = spread(having(distinct_products(prices), DESCRIPTION), EAN, DESCRIPTION)
+    """The distinct products under the short id ``entry``, so that no join carries a description per fragment."""
+    products = spread(where_not_null(distinct_products(prices), DESCRIPTION))
     return stage(products.withColumns(derived).withColumn("entry", F.monotonically_increasing_id()))
 
 
-def _fragments(data: Column, size: int | Column, last_start: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), last_start), lambda start: F.xxhash64(F.substring(data, start, size)))
-
-
-def _fragment_postings(catalog: DataFrame, sizes: Iterable[int]) -> DataFrame:
-    data = F.col("data")
-    keys = F.concat(*[_fragments(data, size, F.length(data) if size else F.lit(1)) for size in sizes])
-    lowered = catalog.select("entry", F.col("lowered").cast("binary").alias("data"))
-    return lowered.select("entry", F.explode(F.array_distinct(keys)).alias("key"))
+def _candidates(texts: Staged, needed_keys: Column, catalog: Staged, offered_keys: Column) -> DataFrame:
+    """Each text beside every product that offers the rarest of the keys that the text needs."""
+    needs = texts.rows.select("probe", F.explode(needed_keys).alias("key"))
+    postings = catalog.rows.select("entry", F.explode(offered_keys).alias("key"))
+    return candidates_by_rarest_key(needs, postings).join(texts.for_join(), "probe").join(catalog.for_join(), "entry")
 
 
 def _phrase_matches(searches: DataFrame, prices: DataFrame) -> tuple[Staged, DataFrame]:
     """The distinct texts, and one row per text and product whose description contains it."""
-    pieces = F.split(SEARCH_TEXT, "[%_]").cast("array<binary>")
-    longest = F.array_max(F.transform(pieces, F.length))
-    size = F.coalesce(*[F.when(F.col("longest") >= size, size) for size in _FRAGMENT_SIZES])
+    phrase = F.col(SEARCH_TEXT)
+    prepared = {"fragments": _literal_fragments(phrase), "pattern": wildcard_pattern(phrase)}
     texts = stage(
-        _distinct_texts(searches)
-        .withColumns({"longest": longest, "pattern": wildcard_pattern(F.col(SEARCH_TEXT))})
-        .withColumn("size", size),
-        sizes=F.collect_set("size"),
+        _distinct_texts(searches).withColumns(prepared),
+        sizes=F.collect_set(F.length(F.get("fragments", 0))),
         most=F.max("most"),
     )
-    last_start = F.length("piece") - F.col("size") + 1
-    needs = (
-        texts.rows.select("probe", "size", F.explode(pieces).alias("piece"))
-        .where(last_start > 0)
-        .select("probe", F.explode(_fragments(F.col("piece"), F.col("size"), last_start)).alias("key"))
-    )
     catalog = _catalog(prices, lowered=F.lower(DESCRIPTION))
-    candidates = candidates_by_rarest_key(needs, _fragment_postings(catalog.rows, list(texts.figures["sizes"]) or [0]))
-    tried = candidates.join(texts.for_join(), "probe").join(catalog.for_join(), "entry")
-    return texts, tried.where(contains_phrase(F.col("lowered"), F.col(SEARCH_TEXT), F.col("pattern")))
+    offered = _all_fragments(F.col("lowered"), texts.figures["sizes"])
+    tried = _candidates(texts, F.col("fragments"), catalog, offered)
+    return texts, tried.where(contains_phrase(F.col("lowered"), phrase, F.col("pattern")))
+
 
+def _literal_fragments(phrase: Column) -> Column:
+    """A phrase's fragments without a wildcard, of the longest size of which it has any."""
+    options = [substrings(phrase, size, of_characters="[^%_]") for size in _FRAGMENT_SIZES]
+    return F.get(F.filter(F.array(*options), lambda fragments: F.size(fragments) > 0), 0)
 
-def _answer(searches: DataFrame, texts: Staged, matches: DataFrame, order: list, columns: list[str]) -> DataFrame:
+
+def _all_fragments(text: Column, sizes: Iterable[int]) -> Column:
+    return F.flatten(F.array(*[substrings(text, size) for size in sizes]).cast("array<array<string>>"))
+
+
+def _answers(searches: DataFrame, texts: Staged, matches: DataFrame, order: Order, columns: list[str]) -> DataFrame:
     """Rank each text's matches once, and give every search as many of them as its own limit allows."""
     ranked = leading(matches.select("probe", *columns), ["probe"], order, texts.figures["most"] or 0)
     wanted = ranked.join(texts.for_join(), "probe").where(F.col(POSITION) <= F.col("most"))
 
     # Joining on a position's number of digits keeps one greedy search from making the others skim its results.
-    def digits(number: str) -> Column:
-        return F.length(F.col(number).cast("string"))
-
-    results = lookup_table(wanted.select(SEARCH_TEXT, digits(POSITION).alias("digits"), POSITION, *columns))
-    asking = searches.withColumn("digits", F.explode(F.sequence(F.lit(1), digits("limite"))))
-    answers = asking.join(results, [SEARCH_TEXT, "digits"]).where(F.col(POSITION) <= F.col("limite"))
+    results = wanted.select(SEARCH_TEXT, _n_digits(POSITION).alias("digits"), POSITION, *columns)
+    asking = searches.withColumn("digits", F.explode(F.sequence(F.lit(1), _n_digits("limite"))))
+    answers = asking.join(lookup_table(results), [SEARCH_TEXT, "digits"]).where(F.col(POSITION) <= F.col("limite"))
     return answers.select("search_id", POSITION, *columns)
 
 
-def answer_searches(searches: DataFrame, prices: DataFrame) -> DataFrame:
-    """``search.search_products`` for every logged search. A negative limit is reported and finds nothing."""
-    report("Search with a negative limit", searches.where("limite < 0").select("search_id", "limite"))
-    asked = with_search_text(_wanting_results(searches))
-    texts, matches = _phrase_matches(asked, prices)
-    return _answer(asked, texts, matches, [DESCRIPTION, EAN], [EAN, DESCRIPTION])
-
-
-def hit_counts(searches: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per searched text: how often it was asked, and how many spellings and barcodes it finds."""
-    texts, matches = _phrase_matches(with_search_text(searches), prices)
-    per_product = matches.groupBy("probe", EAN).agg(F.count("*").alias("n"))
-    hits = per_product.groupBy("probe").agg(F.sum("n").alias("n_hits"), F.count("*").alias("n_products"))
-    return texts.rows.join(hits, "probe", "left").select(SEARCH_TEXT, "n_searches", "n_hits", "n_products").fillna(0)
-
-
-def answer_by_words(searches: DataFrame, prices: DataFrame) -> DataFrame:
-    """Answer every search by whole words, in any order and without accents, most widely sold products first.
-
-    A product matches if a single one of its descriptions has all the words.
-    """
-    word_set = F.array_join(F.sort_array(F.array_distinct(words(F.col("texto")))), " ")
-    asked = stage(_wanting_results(searches).select("search_id", "limite", word_set.alias(SEARCH_TEXT))).rows
-    asked = asked.where(F.col(SEARCH_TEXT) != "")
-    texts = stage(_distinct_texts(asked).withColumn("needed", F.split(SEARCH_TEXT, " ")), most=F.max("most"))
-    catalog = _catalog(prices, words=F.array_distinct(words(F.col(DESCRIPTION))))
-
-    candidates = candidates_by_rarest_key(
-        texts.rows.select("probe", F.explode("needed").alias("key")),
-        catalog.rows.select("entry", F.explode("words").alias("key")),
-    )
-    tried = candidates.join(texts.for_join(), "probe").join(catalog.for_join(), "entry")
-    found = tried.where(F.size(F.array_except("needed", "words")) == 0).select("probe", EAN).distinct()
-    reach = having(prices, EAN).groupBy(EAN).agg(F.count_distinct(RETAILER).alias("n_retailers"))
-    matches = found.join(lookup_table(reach), EAN)
-    return _answer(asked, texts, matches, [F.desc("n_retailers"), EAN], [EAN, "n_retailers"])
+def _n_digits(number: str) -> Column:
+    return F.length(F.col(number).cast("string"))

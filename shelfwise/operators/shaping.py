@@ -1,4 +1,4 @@
-"""Bringing tables whose layouts differ into one shape."""
+"""Bringing tables into shape: their headers, their columns and the rows that are complete."""
 
 from collections import Counter
 from collections.abc import Iterable
@@ -35,3 +35,8 @@ def conform(table: DataFrame, schema: StructType | str) -> DataFrame:
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack a few tables by column name, with nulls in the gaps. Repeated rows stay."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def where_not_null(table: DataFrame, *names: str) -> DataFrame:
+    """Keep the rows in which none of the named columns is null. Unlike ``dropna`` this reaches the scan."""
+    return table.where(" AND ".join(f"{name} IS NOT NULL" for name in names))

@@ -1,30 +1,30 @@
 """The daily load: a day's archives replace the retailer, store and price tables, all three at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, FEED_DATE, LIST_PRICE, RETAILER
 from shelfwise.functions.ids import clean_ids
-from shelfwise.functions.money import MONEY, MONEY_SUM
+from shelfwise.functions.money import MONEY_SUM
 from shelfwise.operators import extract
-from shelfwise.operators.shaping import conform, normalize_headers
+from shelfwise.operators.screening import FINDINGS, screen
+from shelfwise.operators.shaping import conform, normalize_headers, stack
+from shelfwise.plans.literals import literal_table
 from shelfwise.plans.reporting import log
 from shelfwise.plans.scratch import scratch_scope
 from shelfwise.sources.archives import unpack
 from shelfwise.sources.landing import archives_in
-from shelfwise.sources.pipe_text import DEFAULT_ENCODING
-from shelfwise.sources.schemas import SCHEMAS, STORED_PRICES
-from shelfwise.sources.store import Store, StoredTable, Version
+from shelfwise.sources.schemas import FEED_TABLES, PRICES, RETAILERS, SCHEMAS, STORED_PRICES, STORES
+from shelfwise.sources.text_blocks import DEFAULT_OPTIONS, ReadOptions
+from shelfwise.sources.warehouse import StoredTable, Version, Warehouse
 
-FINDINGS = "findings"
-
-Progress = Callable[[str], None]
+# The column by which a stored table is looked up, and so laid out.
+LOOKUP_COLUMNS = {PRICES: EAN}
 
 
 @dataclass(frozen=True)
@@ -35,110 +35,123 @@ class Snapshot:
 
     @property
     def feed_date(self) -> date:
+        """The day that the tables came from."""
         return date.fromisoformat(self.version.notes[FEED_DATE])
 
     @property
     def retailers(self) -> DataFrame:
-        return self.version.read("comercios")
+        """The banners with their chain names, and every other column that a retailer sent."""
+        return self._table(RETAILERS)
 
     @property
     def stores(self) -> DataFrame:
-        return self.version.read("sucursales")
+        """The stores with their names, types and addresses."""
+        return self._table(STORES)
 
     @property
     def prices(self) -> DataFrame:
         """The prices, laid out so that a filter on barcodes reads little of them."""
-        return self.version.read("precios")
+        return self._table(PRICES)
+
+    @property
+    def findings(self) -> DataFrame:
+        """What was wrong with the day's archives, if the snapshot was loaded from archives."""
+        return self._table(FINDINGS)
+
+    def _table(self, name: str) -> DataFrame:
+        return self.version.read(name).drop(FEED_DATE)
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     """The current snapshot of a folder, or ``None`` if none has been published. Reading changes nothing."""
-    version = Store(spark, folder).current()
+    version = Warehouse(spark, folder).current()
     return Snapshot(version) if FEED_DATE in version.notes else None
 
 
 def refresh_snapshot(
-    spark: SparkSession, archives: DataFrame | str, feed_date: date, output: str, encoding: str = DEFAULT_ENCODING
+    spark: SparkSession,
+    archives: DataFrame | str,
+    feed_date: date,
+    output: str,
+    options: ReadOptions = DEFAULT_OPTIONS,
+    on_written: Callable[[str], None] | None = None,
 ) -> Snapshot | None:
     """Load one day and return the snapshot that is current afterwards.
 
     ``archives`` is a table of downloads, of which the rows of ``feed_date`` are used, or a folder
     with that day's ZIP files. It is only read. Rejected archives and bundles that lack a role are
-    logged, and stored as the snapshot's table ``findings``. If no archive is accepted, the previous
+    logged, and stored as the snapshot's ``findings``. If no archive is accepted, the previous
     snapshot stays. If the load fails, the error is raised and the previous snapshot stays as well.
+    ``on_written`` is told the name of each table once it is written.
     """
     if not isinstance(archives, DataFrame):
         archives = archives_in(spark, archives, feed_date)
     with scratch_scope(spark):
-        blocks = unpack(archives.where(F.col(FEED_DATE) == feed_date), encoding)
-        load_days(blocks, Store(spark, output))
+        blocks = unpack(archives.where(F.col(FEED_DATE) == feed_date), options)
+        load_days(blocks, Warehouse(spark, output), on_written)
     return open_snapshot(spark, output)
 
 
-def load_days(blocks: DataFrame, store: Store, progress: Progress | None = None) -> dict[date, Snapshot | None]:
+def load_days(
+    blocks: DataFrame, warehouse: Warehouse, on_written: Callable[[str], None] | None = None
+) -> dict[date, Snapshot | None]:
     """Run the load for each feed date in the unpacked archives, oldest first; return what each left current.
 
     However many days there are to catch up on, every table is parsed and written in one pass,
-    split by date. Each day is then published as a snapshot of its own. ``progress`` is told the
-    name of each table once it is written.
+    partitioned by date. Each day is then published as a snapshot of its own.
     """
-    accepted, findings = extract.screen(blocks)
+    screened = screen(blocks)
     written = []
-    for name, rows in (extract.feed_tables(accepted, [FEED_DATE]) | {FINDINGS: findings}).items():
-        written.append(write_feed_table(store, name, rows, FEED_DATE))
-        if progress:
-            progress(name)
-
-    current = {}
-    for day, usable in usable_days(blocks, findings).items():
+    if any(screened.usable_days.values()):
+        for name, rows in extract.feed_tables(screened.blocks, [FEED_DATE]):
+            written.append(_write(warehouse, name, rows))
+            if on_written:
+                on_written(name)
+        written.append(_write(warehouse, FINDINGS, screened.findings))
+
+    current, after_each_day = open_snapshot(warehouse.spark, warehouse.path), {}
+    for day, usable in screened.usable_days.items():
         if usable:
-            _publish(store, [table.split(day) for table in written], day)
+            current = _publish(warehouse, written, day)
         else:
             log.warning("No archive of %s was accepted; the previous snapshot stays current.", day)
-        current[day] = open_snapshot(store.spark, store.path)
-    return current
-
-
-def usable_days(blocks: DataFrame, findings: DataFrame) -> dict[date, bool]:
-    """Each feed date, ascending, and whether any of its archives is accepted."""
-    verdicts = blocks.select(FEED_DATE, "archive_id", F.lit(False).alias("rejects")).unionByName(
-        findings.select(FEED_DATE, "archive_id", "rejects")
-    )
-    archives = verdicts.groupBy(FEED_DATE, "archive_id").agg((~F.bool_or("rejects")).alias("accepted"))
-    return dict(sorted(map(tuple, archives.groupBy(FEED_DATE).agg(F.bool_or("accepted")).collect())))
+        after_each_day[day] = current
+    return after_each_day
 
 
 def replace_snapshot(
-    store: Store, retailers: DataFrame, stores: DataFrame, prices: DataFrame, feed_date: date
+    warehouse: Warehouse, retailers: DataFrame, stores: DataFrame, prices: DataFrame, feed_date: date
 ) -> Snapshot:
     """Publish tables that were parsed elsewhere, and are not cleaned yet, as the snapshot of ``feed_date``."""
-    shaped = [
-        normalize_headers(retailers),
-        conform(normalize_headers(stores), SCHEMAS["sucursales"]),
-        conform(normalize_headers(prices), STORED_PRICES),
-    ]
-    written = [write_feed_table(store, name, clean_ids(rows)) for name, rows in zip(extract.TABLE_NAMES, shaped)]
-    return _publish(store, written, feed_date)
-
-
-def describe(spark: SparkSession, labelled: dict[str, Snapshot | None]) -> DataFrame:
-    """Per ``label`` and table of a few snapshots: its day, rows, retailers and the sum of its list prices."""
-    listed = [
-        (label, name, snapshot and snapshot.feed_date)
-        for label, snapshot in labelled.items()
-        for name in extract.TABLE_NAMES
-    ]
-    schema = pa.schema({"label": pa.string(), "table_name": pa.string(), "snapshot_date": pa.date32()})
-    # One placeholder row per table keeps the tables that are empty.
-    placeholders = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in listed], schema))
-    parts = [placeholders.selectExpr("*", "0 AS n", f"string(NULL) AS {RETAILER}", f"cast(NULL AS {MONEY}) AS price")]
-    for label, name, day in listed:
-        if day:
-            price = F.col(LIST_PRICE) if name == "precios" else F.lit(None)
-            parts.append(labelled[label].version.read(name).select(*map(F.lit, (label, name, day, 1)), RETAILER, price))
+    shaped = {
+        RETAILERS: normalize_headers(retailers),
+        STORES: conform(normalize_headers(stores), SCHEMAS[STORES]),
+        PRICES: conform(normalize_headers(prices), STORED_PRICES),
+    }
+    dated = {name: clean_ids(rows).withColumn(FEED_DATE, F.lit(feed_date)) for name, rows in shaped.items()}
+    return _publish(warehouse, [_write(warehouse, name, rows) for name, rows in dated.items()], feed_date)
+
+
+def describe(warehouse: Warehouse, snapshots: Iterable[Snapshot]) -> DataFrame:
+    """Read back snapshots of different days: per ``table_name`` and ``snapshot_date``, what the table holds.
+
+    That is ``n_rows``, ``n_retailers`` and, for the prices, ``price_sum``. Each table is scanned
+    once, however many snapshots there are.
+    """
+    versions = {snapshot.feed_date: snapshot.version for snapshot in snapshots}
+    # A row that counts for nothing keeps a table in the result when it is empty.
+    placeholders = [(name, day, None, None, 0) for name in FEED_TABLES for day in versions]
+    schema = f"table_name string, snapshot_date date, {RETAILER} string, price {MONEY_SUM}, n int"
+    parts = [literal_table(warehouse.spark, placeholders, schema)]
+    for name in FEED_TABLES if versions else []:
+        rows = warehouse.read(reduce(StoredTable.plus, [version.tables[name] for version in versions.values()]))
+        price = [f"{LIST_PRICE} AS price"] if name == PRICES else []
+        parts.append(
+            rows.selectExpr(f"'{name}' AS table_name", f"{FEED_DATE} AS snapshot_date", RETAILER, *price, "1 AS n")
+        )
     return (
-        reduce(DataFrame.union, parts)
-        .groupBy(schema.names)
+        stack(parts)
+        .groupBy("table_name", "snapshot_date")
         .agg(
             F.sum("n").alias("n_rows"),
             F.count_distinct(RETAILER).alias("n_retailers"),
@@ -147,12 +160,12 @@ def describe(spark: SparkSession, labelled: dict[str, Snapshot | None]) -> DataF
     )
 
 
-def write_feed_table(store: Store, name: str, rows: DataFrame, split_by: str | None = None) -> StoredTable:
-    """Write one table of a load. Prices are laid out for lookups by barcode."""
-    return store.write(name, rows, split_by, cluster_by=EAN if name == "precios" else None)
+def _write(warehouse: Warehouse, name: str, rows: DataFrame) -> StoredTable:
+    return warehouse.write(name, rows, partition_by=FEED_DATE, cluster_by=LOOKUP_COLUMNS.get(name))
 
 
-def _publish(store: Store, tables: list[StoredTable], feed_date: date) -> Snapshot:
-    draft = store.draft()
-    draft.tables = {table.name: table for table in tables}
+def _publish(warehouse: Warehouse, written: list[StoredTable], feed_date: date) -> Snapshot:
+    draft = warehouse.draft()
+    draft.tables.pop(FINDINGS, None)
+    draft.tables.update({table.name: table.only([feed_date]) for table in written})
     return Snapshot(draft.publish(feed_date=feed_date.isoformat()))

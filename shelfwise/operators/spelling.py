@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.columns import DESCRIPTION
 from shelfwise.functions.text import words
+from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import first_by
-from shelfwise.plans.scratch import stage
+from shelfwise.plans.scratch import lookup_table, stage
 
 MAX_DISTANCE = 2
 
@@ -62,22 +63,20 @@ def suggest_spellings(searches: DataFrame, prices: DataFrame) -> DataFrame:
 
     Ties go to the word in more descriptions. Beyond two edits there is no suggestion.
     """
-    known = _word_counts(prices.select(DESCRIPTION).distinct(), DESCRIPTION, "weight")
-    vocabulary = stage(known.withColumn("entry", F.monotonically_increasing_id()))
+    known = _word_counts(spread(prices.select(DESCRIPTION).distinct()), DESCRIPTION, "weight")
+    vocabulary = stage(spread(known).withColumn("entry", F.monotonically_increasing_id()))
     searched = _word_counts(searches, "texto", "n_searches").join(vocabulary.for_join(), "word", "left_anti")
     unknown = stage(searched.withColumn("probe", F.monotonically_increasing_id()))
 
-    word = F.col("word")
-    pairs = (
-        vocabulary.rows.select("entry", F.explode(_catalog_keys(word)).alias("key"))
-        .join(unknown.rows.select("probe", F.explode(_searched_keys(word)).alias("key")).hint("merge"), "key")
-        .select("probe", "entry")
-        .distinct()
-    )
-    measured = (
+    offered = vocabulary.rows.select("entry", F.explode(_catalog_keys(F.col("word"))).alias("key"))
+    needed = unknown.rows.select("probe", F.explode(_searched_keys(F.col("word"))).alias("key"))
+    pairs = offered.join(lookup_table(needed), "key").select("probe", "entry").distinct()
+    nearest = (
         pairs.join(unknown.for_join(), "probe")
         .join(vocabulary.for_join().withColumnRenamed("word", "suggestion"), "entry")
         .withColumns({"distance": F.levenshtein("word", "suggestion", MAX_DISTANCE), "rarity": -F.col("weight")})
+        .where("distance >= 0")
+        .groupBy("probe")
+        .agg(first_by("distance", "rarity", "suggestion").alias("best"))
     )
-    nearest = measured.where("distance >= 0").groupBy("probe").agg(first_by("distance", "rarity", "suggestion").alias("best"))
     return unknown.rows.join(nearest, "probe", "left").select("word", "n_searches", "best.suggestion", "best.distance")

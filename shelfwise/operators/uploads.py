@@ -8,8 +8,8 @@ nothing, and the order of merges does not matter. Only the buckets of stores tha
 mentions are rewritten.
 """
 
+import io
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +18,32 @@ from shelfwise.columns import LIST_PRICE, LISTING, STORE, STORE_COLUMNS, STORE_D
 from shelfwise.functions.ids import clean_ids
 from shelfwise.functions.money import parse_price
 from shelfwise.functions.names import PRICES_ROLE, STORES_ROLE, has_role
-from shelfwise.operators.offers import having, store_prices, with_valid_price
-from shelfwise.operators.shaping import conform
+from shelfwise.operators.offers import store_prices, with_valid_price
+from shelfwise.operators.shaping import conform, where_not_null
 from shelfwise.plans.ranking import first_by
 from shelfwise.plans.reporting import report
 from shelfwise.plans.scratch import scratch_scope, stage
 from shelfwise.plans.workers import flat_map
-from shelfwise.sources import pipe_text, unzip
-from shelfwise.sources.store import BUCKET, Store
+from shelfwise.sources import pipe_text
+from shelfwise.sources.text_blocks import BLOCK_SCHEMA, DEFAULT_OPTIONS, ReadOptions, cut
+from shelfwise.sources.warehouse import BUCKET, Warehouse
 
 LISTING_PRICES = "listing_prices"
 CURRENT_STORES = "current_stores"
 
 
-def upload_blocks(files: DataFrame, encoding: str = pipe_text.DEFAULT_ENCODING, **cutting) -> DataFrame:
-    """The files as judged text blocks."""
+def upload_blocks(files: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The files as text blocks, each with its ``fault`` if it has one."""
     contents = files.select("file_id", "file_path", "landed_at", F.col("content").cast("binary"))
-    raw = flat_map(contents, partial(unzip.file_blocks, **cutting), ["content"], pipe_text.RAW_BLOCK)
-    return pipe_text.judged(raw, encoding)
+    blocks = flat_map(contents, lambda content: cut(io.BytesIO(content), options), ["content"], BLOCK_SCHEMA)
+    return pipe_text.with_column_names(blocks)
 
 
 def read_uploads(
-    files: DataFrame, role: str, columns: Sequence[str], encoding: str = pipe_text.DEFAULT_ENCODING, **cutting
+    files: DataFrame, role: str, columns: Sequence[str], options: ReadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Stack the records of all files of one role by column name, as text. A damaged file is reported and skipped."""
-    chosen = files.where(has_role(F.col("file_path"), role))
-    blocks = pipe_text.staged_blocks(upload_blocks(chosen, encoding, **cutting))
+    blocks = pipe_text.staged_blocks(upload_blocks(files.where(has_role(F.col("file_path"), role)), options))
     faulty = blocks.where(F.isnotnull("fault"))
     damaged = stage(faulty.groupBy("file_id", "file_path").agg(pipe_text.gravest_fault().alias("fault")))
     if damaged.n_rows:
@@ -52,52 +52,57 @@ def read_uploads(
     return pipe_text.records(blocks, ["file_id", "landed_at"], columns)
 
 
-def start_prices(prices: DataFrame, store: Store) -> None:
+def start_prices(prices: DataFrame, warehouse: Warehouse) -> None:
     """Write the table that price uploads are merged into: each listing at its lowest list price."""
-    _start(store, LISTING_PRICES, store_prices(prices).withColumn("previous_price", F.col(LIST_PRICE)))
+    _start(warehouse, LISTING_PRICES, store_prices(prices).withColumn("previous_price", F.col(LIST_PRICE)))
 
 
-def merge_prices(files: DataFrame, store: Store) -> DataFrame:
-    """Upsert price uploads; per listing the latest file wins, with its lowest price. Returns the merged table."""
+def merge_prices(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Upsert price uploads; per listing the latest file wins, with its lowest price. Returns the merged table.
 
-    def latest(rows: DataFrame) -> DataFrame:
-        version = F.struct("landed_at", "file_id", (-F.col(LIST_PRICE)).alias("negated"), LIST_PRICE)
-        won = rows.groupBy(BUCKET, *LISTING).agg(
-            F.max(version).alias("won"), F.max("previous_price").alias("previous_price")
-        )
-        return won.select(BUCKET, *LISTING, "previous_price", "won.*").drop("negated")
-
-    with scratch_scope(store.spark):
+    Beside its price each listing has ``previous_price``, the one it started with; ``file_id``, the
+    winning upload; and ``action``, which is ``kept``, ``inserted``, ``confirmed`` or ``updated``.
+    """
+    with scratch_scope(warehouse.spark):
         records = clean_ids(read_uploads(files, PRICES_ROLE, [*LISTING, LIST_PRICE]))
-        priced = with_valid_price(records.withColumn(LIST_PRICE, parse_price(F.col(LIST_PRICE))))
-        merged = _merge(store, LISTING_PRICES, having(priced, *LISTING), latest)
-    action = _action(F.isnull("previous_price"), F.col(LIST_PRICE) == F.col("previous_price"))
+        priced = with_valid_price(records.withColumn(LIST_PRICE, parse_price(LIST_PRICE)))
+        merged = _merge(warehouse, LISTING_PRICES, where_not_null(priced, *LISTING), _latest_prices)
+    action = _action(is_new=F.isnull("previous_price"), is_unchanged=F.col(LIST_PRICE) == F.col("previous_price"))
     return merged.select(*LISTING, LIST_PRICE, "previous_price", "file_id", action)
 
 
-def start_stores(stores: DataFrame, store: Store) -> None:
+def start_stores(stores: DataFrame, warehouse: Warehouse) -> None:
     """Write the table that store uploads are merged into: of several rows for a store, the first by its details."""
-    firsts = having(stores, *STORE).groupBy(*STORE).agg(first_by(*STORE_DETAILS).alias("first"))
+    firsts = where_not_null(stores, *STORE).groupBy(*STORE).agg(first_by(*STORE_DETAILS).alias("first"))
     details = firsts.select(*STORE, *[f"first.{name}" for name in STORE_DETAILS])
-    _start(store, CURRENT_STORES, details.withColumns({"row_no": F.lit(0).cast("bigint"), "start": _details()}))
-
+    origin = {"row_no": F.lit(0).cast("bigint"), "start": F.struct(*STORE_DETAILS)}
+    _start(warehouse, CURRENT_STORES, details.withColumns(origin))
 
-def merge_stores(files: DataFrame, store: Store) -> DataFrame:
-    """Upsert store uploads; per store the last record replaces all details. Returns the merged table."""
 
-    def latest(rows: DataFrame) -> DataFrame:
-        version = F.struct("landed_at", "file_id", "row_no", *STORE_DETAILS)
-        won = rows.groupBy(BUCKET, *STORE).agg(F.max(version).alias("won"), F.max("start").alias("start"))
-        return won.select(BUCKET, *STORE, "start", "won.*")
+def merge_stores(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Upsert store uploads; per store the last record replaces all details. Returns the merged table.
 
-    with scratch_scope(store.spark):
+    ``file_id`` and ``action`` are as in ``merge_prices``.
+    """
+    with scratch_scope(warehouse.spark):
         records = clean_ids(read_uploads(files, STORES_ROLE, STORE_COLUMNS))
-        merged = _merge(store, CURRENT_STORES, having(records, *STORE), latest)
-    return merged.select(*STORE_COLUMNS, "file_id", _action(F.isnull("start"), F.col("start") == _details()))
+        merged = _merge(warehouse, CURRENT_STORES, where_not_null(records, *STORE), _latest_stores)
+    action = _action(is_new=F.isnull("start"), is_unchanged=F.col("start") == F.struct(*STORE_DETAILS))
+    return merged.select(*STORE_COLUMNS, "file_id", action)
+
+
+def _latest_prices(rows: DataFrame) -> DataFrame:
+    precedence = F.struct("landed_at", "file_id", (-F.col(LIST_PRICE)).alias("cheapness"), LIST_PRICE)
+    won = rows.groupBy(*LISTING, BUCKET).agg(
+        F.max(precedence).alias("won"), F.max("previous_price").alias("previous_price")
+    )
+    return won.select(*LISTING, BUCKET, "previous_price", "won.*").drop("cheapness")
 
 
-def _details() -> Column:
-    return F.struct(*STORE_DETAILS)
+def _latest_stores(rows: DataFrame) -> DataFrame:
+    precedence = F.struct("landed_at", "file_id", "row_no", *STORE_DETAILS)
+    won = rows.groupBy(*STORE, BUCKET).agg(F.max(precedence).alias("won"), F.max("start").alias("start"))
+    return won.select(*STORE, BUCKET, "start", "won.*")
 
 
 def _action(is_new: Column, is_unchanged: Column) -> Column:
@@ -105,17 +110,17 @@ def _action(is_new: Column, is_unchanged: Column) -> Column:
     return action.otherwise("updated").alias("action")
 
 
-def _start(store: Store, name: str, rows: DataFrame) -> None:
-    draft = store.draft()
+def _start(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    draft = warehouse.draft()
     not_uploaded = {"landed_at": F.lit(None).cast("timestamp"), "file_id": F.lit(None).cast("bigint")}
-    draft.put(store.write(name, rows.withColumns(not_uploaded | {BUCKET: draft.bucket_of(STORE)}), split_by=BUCKET))
+    draft.replace(name, rows.withColumns(not_uploaded | {BUCKET: draft.bucket_of(STORE)}), partition_by=BUCKET)
     draft.publish()
 
 
-def _merge(store: Store, name: str, records: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    draft = store.draft()
+def _merge(warehouse: Warehouse, name: str, records: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    draft = warehouse.draft()
     if name not in draft.tables:
-        raise LookupError(f"Write the starting table {name} in {store.path} before merging into it.")
-    updates = conform(records.withColumn(BUCKET, draft.bucket_of(STORE)), draft.tables[name].schema.toNullable())
+        raise LookupError(f"Write the starting table {name} in {warehouse.path} before merging into it.")
+    updates = conform(records.withColumn(BUCKET, draft.bucket_of(STORE)), draft.tables[name].schema)
     draft.merge(name, updates, BUCKET, latest)
     return draft.publish().read(name)

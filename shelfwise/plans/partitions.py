@@ -1,6 +1,6 @@
 """Placing rows in partitions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -9,12 +9,13 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that costs far more than its input's size suggests.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition distinct rows, by ``keys`` if given, ahead of a step that costs far more than their size suggests.
 
-    The explicit count stops adaptive execution from merging the small partitions into one.
+    The explicit count stops adaptive execution from merging the small partitions into one. Spark
+    ignores it when the rows were just grouped by the same keys, so leave the keys out in that case.
     """
-    return rows.repartition(full_width(rows.sparkSession), *keys)
+    return rows.repartition(full_width(rows.sparkSession), *(keys or [F.xxhash64(*rows.columns)]))
 
 
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.columns import POSITION
 from shelfwise.plans.partitions import full_width
-from shelfwise.plans.scratch import stage
+from shelfwise.plans.scratch import lookup_table, stage
 
 Order = Sequence[str | Column]
 
-
-def _sort_keys(order: Order) -> list[Column]:
-    return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
+_MAX_GROUP_ROWS = 100_000
 
 
 def sortable(*names: str) -> Column:
@@ -45,20 +43,24 @@ def numbered_small(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFr
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``position`` (bigint), from 1 within each group of any size. Keys must not be null.
 
-    A range sort cuts a large group into slices. Rows count up within their slice, and only one
-    row per slice is needed to tell where that slice starts in its group.
+    The groups are measured first. Those with more rows than ``spark.shelfwise.maxGroupRows`` are
+    numbered by many tasks together, and all others by a plain window.
     """
-    sort_keys = _sort_keys([*keys, *order])
-    in_order = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    sliced = stage(in_order.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    so_far = Window.partitionBy(*keys).orderBy("_slice")
-    shifts = (
-        sliced.rows.groupBy(*keys, "_slice")
-        .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-        .select(*keys, "_slice", (F.sum("_size").over(so_far) - F.col("_last_id")).alias("_shift"))
-    )
-    placed = sliced.rows.join(shifts, [*keys, "_slice"])
-    return placed.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(POSITION))
+    max_rows = int(rows.sparkSession.conf.get("spark.shelfwise.maxGroupRows", str(_MAX_GROUP_ROWS)))
+
+    def by_window(small_groups: DataFrame) -> DataFrame:
+        return numbered_small(small_groups, keys, order).withColumn(POSITION, F.col(POSITION).cast("bigint"))
+
+    staged = stage(rows)
+    if staged.n_rows <= max_rows:
+        return by_window(staged.rows)
+    if not keys:
+        return _numbered_in_slices(staged.rows, keys, order)
+    large = stage(staged.rows.groupBy(*keys).count().where(F.col("count") > max_rows))
+    if not large.n_rows:
+        return by_window(staged.rows)
+    in_large, in_small = (staged.rows.join(large.for_join(), list(keys), how) for how in ("left_semi", "left_anti"))
+    return by_window(in_small).unionByName(_numbered_in_slices(in_large, keys, order)).select(*rows.columns, POSITION)
 
 
 def leading(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -84,3 +86,22 @@ def running_lows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], val
         rows = rows.withColumn("previous_low", F.min(value).over(earlier))
         rows = rows.where(F.isnull("previous_low") | (F.col(value) < F.col("previous_low")))
     return rows
+
+
+def _numbered_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """A range sort cuts the groups into slices. Rows count up within a slice, shifted by the slices before it."""
+    sort_keys = _sort_keys([*keys, *order])
+    in_order = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    sliced = stage(in_order.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    so_far = Window.partitionBy(*keys).orderBy("_slice")
+    shifts = (
+        sliced.rows.groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+        .select(*keys, "_slice", (F.sum("_size").over(so_far) - F.col("_last_id")).alias("_shift"))
+    )
+    placed = sliced.rows.join(lookup_table(shifts), [*keys, "_slice"])
+    return placed.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(POSITION))
+
+
+def _sort_keys(order: Order) -> list[Column]:
+    return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]

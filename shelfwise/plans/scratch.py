@@ -25,11 +25,11 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
     return context.getCheckpointDir()
@@ -78,8 +78,9 @@ class Staged:
         Otherwise each side gets a shuffle of its own, the shape in which adaptive execution
         splits a hot key over many tasks.
         """
-        small = self.n_rows <= MAX_BROADCAST_ROWS and self.folder.size() <= _broadcast_bytes(self.rows.sparkSession)
-        return F.broadcast(self.rows) if small else self.rows
+        if self.folder.size() > _broadcast_bytes(self.rows.sparkSession):
+            return self.rows
+        return self.rows.hint("broadcast" if self.n_rows <= MAX_BROADCAST_ROWS else "merge")
 
     def release(self) -> None:
         """Free the storage early. Nothing may read ``rows`` afterwards."""

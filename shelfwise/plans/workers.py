@@ -1,6 +1,6 @@
-"""Running a small Python generator over rows that hold large binary values."""
+"""Running a small Python generator over rows that hold whole files."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,18 +22,22 @@ def flat_map(rows: DataFrame, generate: Callable[..., Iterator[dict]], inputs: S
     schema = StructType([*kept, *StructType.fromDDL(adds)])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size = [], 0
+    def generated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for index in range(batch.num_rows):
-                (row,) = batch.slice(index, 1).to_pylist()
-                for generated in generate(*[row.pop(name) for name in inputs]):
-                    ready.append(row | generated)
-                    size += _ROW_OVERHEAD_BYTES + sum(len(v) for v in generated.values() if isinstance(v, bytes))
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(ready, arrow_schema)
-                        ready, size = [], 0
-        if ready:
-            yield pa.RecordBatch.from_pylist(ready, arrow_schema)
-
-    return rows.mapInArrow(run, schema)
+            for row in batch.to_pylist():
+                arguments = [row.pop(name) for name in inputs]
+                yield from (row | generated for generated in generate(*arguments))
+
+    return rows.mapInArrow(lambda batches: _in_batches(generated_rows(batches), arrow_schema), schema)
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    ready, size = [], 0
+    for row in rows:
+        ready.append(row)
+        size += _ROW_OVERHEAD_BYTES + sum(len(value) for value in row.values() if isinstance(value, bytes | str))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(ready, schema)
+            ready, size = [], 0
+    if ready:
+        yield pa.RecordBatch.from_pylist(ready, schema)

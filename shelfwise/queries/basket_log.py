@@ -12,7 +12,7 @@ from shelfwise.sources.tables import Tables
 
 def _baskets_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
-    return tables.raw("baskets"), tables.prices(), tables.retailers()
+    return tables.baskets(), tables.prices(), tables.retailers()
 
 
 def batch_compare_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def baskets_with_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.with_promotions(*_baskets_and_feed(spark, data_dir))
 
 
+def baskets_with_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every basket's cheapest chain, reading a repeated barcode as a further pack."""
+    return baskets.with_quantities(*_baskets_and_feed(spark, data_dir))
+
+
 def chain_win_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how often each chain can fill a basket, how often it is cheapest and by how much it loses."""
     return baskets.win_shares(*_baskets_and_feed(spark, data_dir))
@@ -58,23 +63,29 @@ def cheaper_substitutes(spark: SparkSession, data_dir: str, min_saving: float =
 def basket_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every basket's cheapest chain by the prices that were known when it was asked."""
     tables = Tables(spark, data_dir)
-    return baskets.price_as_of(tables.raw("baskets"), tables.history(), tables.retailers())
+    return baskets.price_as_of(tables.baskets(), tables.history(), tables.retailers())
 
 
 def approx_popular_products(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find the products that baskets ask for most often."""
-    return demand.popular_products(Tables(spark, data_dir).raw("baskets"), min_share)
+    return demand.popular_products(Tables(spark, data_dir).baskets(), min_share)
+
+
+def unknown_basket_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the barcodes in baskets that no retailer has, and what the badly formatted ones were meant to be."""
+    tables = Tables(spark, data_dir)
+    return demand.unknown_barcodes(tables.baskets(), tables.prices())
 
 
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_share: float = 0.01, min_baskets: int = 5
 ) -> DataFrame:
     """Find the sets of products that are often asked for together."""
-    return demand.frequent_sets(Tables(spark, data_dir).raw("baskets"), min_share, min_baskets)
+    return demand.frequent_sets(Tables(spark, data_dir).baskets(), min_share, min_baskets)
 
 
 def basket_recommendations(
     spark: SparkSession, data_dir: str, train_before: datetime = defaults.LOG_CUTOFF, count: int = 5
 ) -> DataFrame:
     """Recommend products for the later baskets from the earlier ones, and tell whether the hidden one is hit."""
-    return recommendations.evaluate_recommendations(Tables(spark, data_dir).raw("baskets"), train_before, count)
+    return recommendations.evaluate_recommendations(Tables(spark, data_dir).baskets(), train_before, count)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.columns import EAN
-from shelfwise.operators import compare, offers
+from shelfwise.operators import compare, offers, quality
 from shelfwise.queries import defaults
-from shelfwise.sources.store import Store
 from shelfwise.sources.tables import Tables
+from shelfwise.sources.warehouse import Warehouse
 
 
 def compare_basket(spark: SparkSession, data_dir: str, eans: Sequence[str] = defaults.BASKET) -> DataFrame:
@@ -17,6 +17,14 @@ def compare_basket(spark: SparkSession, data_dir: str, eans: Sequence[str] = def
     return compare.compare_basket(tables.prices(eans), tables.retailers(), eans)
 
 
+def compare_basket_without_outliers(
+    spark: SparkSession, data_dir: str, eans: Sequence[str] = defaults.BASKET
+) -> DataFrame:
+    """Rank the chains for a basket without the prices that look like a misplaced decimal mark."""
+    tables = Tables(spark, data_dir)
+    return compare.compare_basket(quality.without_outliers(tables.prices(eans)), tables.retailers(), eans)
+
+
 def product_detail(spark: SparkSession, data_dir: str, ean: str = defaults.PRODUCT) -> DataFrame:
     """Show each chain's best price for one product, cheapest first."""
     tables = Tables(spark, data_dir)
@@ -50,11 +58,11 @@ def min_price_per_chain_product(spark: SparkSession, data_dir: str, output: str
     """Publish ``best_prices``, each chain's best price for every product, laid out for lookups by barcode."""
     tables = Tables(spark, data_dir)
     best = offers.best_prices_with_reach(tables.prices(), tables.retailers())
-    return Store(spark, output).replace("best_prices", best, cluster_by=EAN)
+    return Warehouse(spark, output).replace("best_prices", best, cluster_by=EAN)
 
 
 def priced_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``offers``, every usable price with its chain and store details."""
     tables = Tables(spark, data_dir)
     wide = offers.priced_offers(tables.prices(), tables.retailers(), tables.stores())
-    return Store(spark, output).replace("offers", wide)
+    return Warehouse(spark, output).replace("offers", wide)

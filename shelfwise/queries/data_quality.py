@@ -3,34 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.columns import ID_COLUMNS, RETAILER
+from shelfwise.columns import ID_COLUMNS
 from shelfwise.functions.ids import clean_ids
 from shelfwise.operators import quality
-from shelfwise.operators.extract import TABLE_NAMES
 from shelfwise.operators.shaping import stack
-from shelfwise.sources.store import Store
+from shelfwise.sources.schemas import FEED_TABLES, PRICES, RETAILERS
 from shelfwise.sources.tables import Tables
+from shelfwise.sources.warehouse import Warehouse
 
 
 def clean_id_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the repaired identifiers of every row of the three feed tables."""
     tables = Tables(spark, data_dir)
-    cleaned = stack(clean_ids(tables.raw(name)).withColumn("source_table", F.lit(name)) for name in TABLE_NAMES)
+    cleaned = stack(clean_ids(tables.raw(name)).withColumn("source_table", F.lit(name)) for name in FEED_TABLES)
     return cleaned.select("source_table", *ID_COLUMNS)
 
 
 def id_cleaning_join_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per retailer, how many prices would miss their chain if identifiers were not repaired."""
     tables = Tables(spark, data_dir)
-    return quality.id_cleaning_gain(tables.raw("precios"), tables.raw("comercios"))
+    return quality.id_cleaning_gain(tables.raw(PRICES), tables.raw(RETAILERS))
 
 
 def price_row_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the usable price rows and a quarantine of the rest, and count the verdicts per retailer."""
     tables = Tables(spark, data_dir)
-    stored = quality.separate_valid_prices(tables.prices(), tables.retailers(), Store(spark, output))
-    judged = stored.read("precios").unionByName(stored.read("quarantine"))
-    return judged.groupBy(RETAILER, "verdict").agg(F.count("*").alias("n_rows"))
+    stored = quality.separate_valid_prices(tables.prices(), tables.retailers(), Warehouse(spark, output))
+    return quality.count_verdicts(stored)
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +53,13 @@ def recover_missing_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.recover_barcodes(Tables(spark, data_dir).prices())
 
 
-def price_outliers(spark: SparkSession, data_dir: str, factor: int = 10, min_prices: int = 5) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, data_dir: str, factor: int = quality.OUTLIER_FACTOR, min_prices: int = quality.MIN_PRICES
+) -> DataFrame:
     """Flag the list prices that are far from their product's median."""
     return quality.price_outliers(Tables(spark, data_dir).prices(), factor, min_prices)
+
+
+def unit_price_label_check(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
+    """Tell, per retailer, whether the stated prices per kilogram, litre or piece fit the pack sizes."""
+    return quality.check_unit_price_labels(Tables(spark, data_dir).prices(), tolerance)

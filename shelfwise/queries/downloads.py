@@ -10,7 +10,7 @@ from shelfwise.sources.tables import Tables
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every downloaded archive opens, and count its entries."""
-    return inspection.audit(Tables(spark, data_dir).raw("feed_archives"))
+    return inspection.audit(Tables(spark, data_dir).archives())
 
 
 def folder_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,34 +20,34 @@ def folder_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every member of every bundle."""
-    return inspection.manifest(Tables(spark, data_dir).raw("feed_archives"))
+    return inspection.manifest(Tables(spark, data_dir).archives())
 
 
 def member_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which member of each bundle serves as its retailer, store and price file."""
-    return inspection.routing(Tables(spark, data_dir).raw("feed_archives"))
+    return inspection.routing(Tables(spark, data_dir).archives())
 
 
 def weekday_feed_name(spark: SparkSession, data_dir: str, prefix: str = defaults.ARCHIVE_PREFIX) -> DataFrame:
     """Flag the downloads that do not carry the name of their feed date's weekday."""
-    return inspection.check_names(Tables(spark, data_dir).raw("feed_archives"), prefix)
+    return inspection.check_names(Tables(spark, data_dir).archives(), prefix)
 
 
 def repeated_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the downloads that repeat an earlier one byte for byte, and so hold stale prices."""
-    return inspection.repeats(Tables(spark, data_dir).raw("feed_archives"))
+    return inspection.repeats(Tables(spark, data_dir).archives())
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n_records: int = 2) -> DataFrame:
     """Show the first records of every bundle's price file under their real headers."""
-    return inspection.preview(Tables(spark, data_dir).raw("feed_archives"), n_records)
+    return inspection.preview(Tables(spark, data_dir).archives(), n_records)
 
 
 def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the column names and value types of every file in the feed."""
-    return inspection.schema_profile(Tables(spark, data_dir).raw("feed_archives"))
+    return inspection.schema_profile(Tables(spark, data_dir).archives())
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns that each retailer added or dropped since its previous delivery."""
-    return inspection.schema_drift(Tables(spark, data_dir).raw("feed_archives"))
+    return inspection.schema_drift(Tables(spark, data_dir).archives())

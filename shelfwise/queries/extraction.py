@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.columns import MONEY_COLUMNS
 from shelfwise.functions.names import PRICES_ROLE
 from shelfwise.operators import extract, uploads
+from shelfwise.operators.screening import screen
 from shelfwise.sources import pipe_text
 from shelfwise.sources.archives import ROLE_FILE, unpack
 from shelfwise.sources.landing import files_in
-from shelfwise.sources.schemas import PRODUCT_FILE_TEXT_COLUMNS
-from shelfwise.sources.store import Store
+from shelfwise.sources.schemas import PRODUCT_FILE_TEXT_COLUMNS, RETAILERS
 from shelfwise.sources.tables import Tables
+from shelfwise.sources.warehouse import Warehouse
 
 
 def _accepted_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, _ = extract.screen(unpack(Tables(spark, data_dir).raw("feed_archives")))
-    return accepted
+    return screen(unpack(Tables(spark, data_dir).archives())).blocks
 
 
 def nested_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def nested_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_retailers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``comercios`` with a column for every name in any retailer file, and return it in a fixed shape."""
-    table = Store(spark, output).replace("comercios", extract.retailers(_accepted_blocks(spark, data_dir)))
+    table = Warehouse(spark, output).replace(RETAILERS, extract.retailers(_accepted_blocks(spark, data_dir)))
     return extract.fold_extra_columns(table)
 
 
@@ -50,7 +50,7 @@ def _scan_price_files(files: DataFrame) -> DataFrame:
 
 def pipe_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the uploaded price files by column name, with every value as text."""
-    return _scan_price_files(Tables(spark, data_dir).raw("feed_files"))
+    return _scan_price_files(Tables(spark, data_dir).uploads())
 
 
 def folder_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,9 @@ from shelfwise.streaming.replay import replay
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archives as they land, and count what is stored of each."""
-    stored = replay(Tables(spark, data_dir).raw("feed_archives"), "landed_at", archives.ingest_archives, output)
+    stored = replay(Tables(spark, data_dir).archives(), "landed_at", archives.ingest_archives, output)
     ledger = stored.read(loads.LEDGER).select("archive_id", FEED_DATE, "accepted")
-    counted = ledger.join(loads.stored_counts(stored, ["archive_id"]), "archive_id", "left")
-    return counted.fillna(0, list(loads.ROW_COUNTS.values()))
+    return loads.with_stored_counts(ledger, stored, ["archive_id"])
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,10 +52,10 @@ def stream_basket_quotes(spark: SparkSession, data_dir: str, output: str | None
     """Answer each basket request once, with its cheapest chain or the reason why there is none."""
     tables = Tables(spark, data_dir)
     job = partial(shoppers.quote_requests, prices=tables.prices(), retailers=tables.retailers())
-    return replay(tables.raw("baskets"), "created_at", job, output).read(shoppers.QUOTES).drop(shoppers.REQUEST_DATE)
+    return replay(tables.baskets(), "created_at", job, output).read(shoppers.QUOTES).drop(shoppers.REQUEST_DATE)
 
 
 def stream_top_searches(spark: SparkSession, data_dir: str, count: int = 10, output: str | None = None) -> DataFrame:
     """Keep each day's most searched texts up to date while searches are logged."""
     job = partial(shoppers.track_top_searches, count=count)
-    return replay(Tables(spark, data_dir).raw("searches"), "searched_at", job, output).read(shoppers.TOP_SEARCHES)
+    return replay(Tables(spark, data_dir).searches(), "search_id", job, output).read(shoppers.TOP_SEARCHES)

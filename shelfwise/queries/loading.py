@@ -6,129 +6,98 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.columns import EAN, FEED_DATE, FOUND, LIST_PRICE, PRICE_COLUMNS, RETAILER
-from shelfwise.functions.money import MONEY_SUM
-from shelfwise.operators import compare, extract, loads, offers, snapshots, uploads
-from shelfwise.operators.shaping import stack
-from shelfwise.plans.reporting import log
+from shelfwise.columns import EAN, FEED_DATE, FOUND, PRICE_COLUMNS
+from shelfwise.operators import compare, loads, offers, restart_drill, snapshots, uploads
+from shelfwise.plans.literals import literal_table
+from shelfwise.plans.scratch import scratch_scope
 from shelfwise.queries import defaults
 from shelfwise.sources.archives import BUNDLE, unpack
-from shelfwise.sources.store import Store
+from shelfwise.sources.schemas import FEED_TABLES, PRICES, RETAILERS
 from shelfwise.sources.tables import Tables
-
-
-class RehearsedStop(Exception):
-    """Raised inside a load to rehearse what happens when one dies while writing."""
+from shelfwise.sources.warehouse import Warehouse
 
 
 def refresh_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily load for every feed date in turn, and describe the snapshot that each one leaves current."""
-    current = snapshots.load_days(unpack(Tables(spark, data_dir).raw("feed_archives")), Store(spark, output))
-    figures = snapshots.describe(spark, {str(day): snapshot for day, snapshot in current.items() if snapshot})
-    return figures.withColumn("label", F.to_date("label")).withColumnRenamed("label", FEED_DATE)
+    warehouse = Warehouse(spark, output)
+    with scratch_scope(spark):
+        after_each_day = snapshots.load_days(unpack(Tables(spark, data_dir).archives()), warehouse)
+    current = {day: snapshot for day, snapshot in after_each_day.items() if snapshot}
+    days = [(day, snapshot.feed_date) for day, snapshot in current.items()]
+    runs = literal_table(spark, days, f"{FEED_DATE} date, snapshot_date date")
+    figures = snapshots.describe(warehouse, current.values())
+    return runs.join(figures, "snapshot_date").select(FEED_DATE, *figures.columns)
 
 
 def refresh_snapshot_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a load that stops after two of its tables, and show what readers see then and after restarts."""
-    blocks = unpack(Tables(spark, data_dir).raw("feed_archives"))
-    days = [day for day, usable in snapshots.usable_days(blocks, extract.findings(blocks)).items() if usable]
-    store = Store(spark, output)
-
-    def load(day: date, progress: snapshots.Progress | None = None) -> snapshots.Snapshot | None:
-        try:
-            snapshots.load_days(blocks.where(F.col(FEED_DATE) == day), store, progress)
-        except RehearsedStop as stop:
-            log.error("The load of %s failed: %s", day, stop)
-        return snapshots.open_snapshot(spark, store.path)
-
-    def stop_after_second_table(name: str) -> None:
-        if name == extract.TABLE_NAMES[1]:
-            raise RehearsedStop(f"stopped after writing {name}")
-
-    seen = {}
-    if len(days) > 1:
-        load(days[-2])
-    if days:
-        seen["stopped"] = load(days[-1], stop_after_second_table)
-        seen["restarted"] = load(days[-1])
-        seen["repeated"] = load(days[-1])
-    return snapshots.describe(spark, seen).selectExpr("label AS phase", "table_name", "snapshot_date", "n_rows")
+    return restart_drill.rehearse_restart(Tables(spark, data_dir).archives(), Warehouse(spark, output))
 
 
 def feed_to_basket_ranking(
     spark: SparkSession, data_dir: str, eans: Sequence[str] = defaults.BASKET, output: str | None = None
 ) -> DataFrame:
     """Store each day's retailers and prices from the archives, and rank the chains for a basket on each day."""
-    stored = loads.load_dated(Tables(spark, data_dir).raw("feed_archives"), Store(spark, output), ["comercios", "precios"])
-    wanted = offers.of_products(stored.read("precios"), eans)
-    best = offers.best_prices(wanted, stored.read("comercios"), within=[FEED_DATE])
+    stored = loads.load_dated(Tables(spark, data_dir).archives(), Warehouse(spark, output), [RETAILERS, PRICES])
+    wanted = offers.of_products(stored.read(PRICES), eans)
+    best = offers.best_prices(wanted, stored.read(RETAILERS), within=[FEED_DATE])
     return compare.rank_chains(best, len(eans), within=[FEED_DATE]).drop(FOUND)
 
 
 def bundle_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all faultless bundles and quarantine the rest; per bundle, give its fault or its row counts."""
-    stored = loads.load_tolerantly(Tables(spark, data_dir).raw("feed_archives"), Store(spark, output))
-    counts = loads.stored_counts(stored, BUNDLE).drop("price_sum")
-    return stored.read(loads.BUNDLES).join(counts, BUNDLE, "left").fillna(0, list(loads.ROW_COUNTS.values()))
+    stored = loads.load_tolerantly(Tables(spark, data_dir).archives(), Warehouse(spark, output))
+    return loads.with_stored_counts(stored.read(loads.BUNDLES), stored, BUNDLE).drop("price_sum")
 
 
 def backfill_dated_prices(
     spark: SparkSession, data_dir: str, first_run_at: datetime = defaults.LANDING_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Build the dated price table from what had landed by a first run, then from the rest, twice; summarise it."""
-    archives, store = Tables(spark, data_dir).raw("feed_archives"), Store(spark, output)
+    archives, warehouse = Tables(spark, data_dir).archives(), Warehouse(spark, output)
     early = F.col("landed_at") < first_run_at
     for landed in (early, ~early, ~early):
-        loads.backfill_prices(archives.where(landed), store)
-    return (
-        store.current()
-        .read("precios")
-        .groupBy(FEED_DATE, RETAILER)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("archive_id").alias("n_archives"),
-            F.count_distinct(EAN).alias("n_eans"),
-            F.sum(LIST_PRICE).cast(MONEY_SUM).alias("price_sum"),
-        )
-    )
+        loads.backfill_prices(archives.where(landed), warehouse)
+    return loads.summarize_dated_prices(warehouse.current().read(PRICES))
 
 
 def merge_price_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feed's prices, upsert the uploaded price files and tell what happened to each listing."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    uploads.start_prices(tables.prices(), store)
-    return uploads.merge_prices(tables.raw("feed_files"), store)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output)
+    uploads.start_prices(tables.prices(), warehouse)
+    return uploads.merge_prices(tables.uploads(), warehouse)
 
 
 def merge_store_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feed's stores, upsert the uploaded store files and tell what happened to each store."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    uploads.start_stores(tables.stores(), store)
-    return uploads.merge_stores(tables.raw("feed_files"), store)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output)
+    uploads.start_stores(tables.stores(), warehouse)
+    return uploads.merge_stores(tables.uploads(), warehouse)
 
 
 def clustered_price_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the whole price table, laid out for lookups by barcode, and return it as stored."""
     prices = Tables(spark, data_dir).prices().select(PRICE_COLUMNS)
-    return Store(spark, output).replace("precios", prices, cluster_by=EAN)
-
-
-def _publish_parsed_feed(spark: SparkSession, data_dir: str, feed_date: date, output: str | None) -> str:
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    snapshots.replace_snapshot(store, *map(tables.raw, extract.TABLE_NAMES), feed_date)
-    return store.path
+    return Warehouse(spark, output).replace(PRICES, prices, cluster_by=EAN)
 
 
 def snapshot_replace(
     spark: SparkSession, data_dir: str, feed_date: date = defaults.PARSED_FEED_DATE, output: str | None = None
 ) -> DataFrame:
     """Publish the three parsed tables as a snapshot, and describe it."""
-    snapshot = snapshots.open_snapshot(spark, _publish_parsed_feed(spark, data_dir, feed_date, output))
-    return snapshots.describe(spark, {"current": snapshot}).drop("label")
+    warehouse = _publish_parsed_feed(Tables(spark, data_dir), feed_date, output)
+    return snapshots.describe(warehouse, [snapshots.open_snapshot(spark, warehouse.path)])
 
 
 def snapshot_scan(
     spark: SparkSession, data_dir: str, feed_date: date = defaults.PARSED_FEED_DATE, output: str | None = None
 ) -> DataFrame:
     """Publish the three parsed tables as a snapshot, and return its prices as a new reader sees them."""
-    return snapshots.open_snapshot(spark, _publish_parsed_feed(spark, data_dir, feed_date, output)).prices
+    warehouse = _publish_parsed_feed(Tables(spark, data_dir), feed_date, output)
+    return snapshots.open_snapshot(spark, warehouse.path).prices
+
+
+def _publish_parsed_feed(tables: Tables, feed_date: date, output: str | None) -> Warehouse:
+    warehouse = Warehouse(tables.spark, output)
+    snapshots.replace_snapshot(warehouse, *map(tables.raw, FEED_TABLES), feed_date)
+    return warehouse

@@ -35,6 +35,12 @@ def store_type_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.store_type_gaps(tables.prices(), tables.retailers(), tables.stores())
 
 
+def uniform_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each chain charges the same in all stores, and so how well one price speaks for it."""
+    tables = Tables(spark, data_dir)
+    return market.price_uniformity(tables.prices(), tables.retailers())
+
+
 def promotion_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how often and how deeply each chain discounts, and how many promotions are no discount."""
     tables = Tables(spark, data_dir)

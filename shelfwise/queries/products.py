@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.columns import EAN
 from shelfwise.models import brands, categories
 from shelfwise.operators import catalog, near_duplicates
-from shelfwise.sources.store import Store
 from shelfwise.sources.tables import Tables
+from shelfwise.sources.warehouse import Warehouse
 
 
 def canonical_product_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``catalog``: one row per barcode, with its most common description and brand."""
     entries = catalog.canonical_catalog(Tables(spark, data_dir).prices())
-    return Store(spark, output).replace("catalog", entries, cluster_by=EAN)
+    return Warehouse(spark, output).replace("catalog", entries, cluster_by=EAN)
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,22 +23,22 @@ def search_with_best_price(spark: SparkSession, data_dir: str, text: str | None
 def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search, each up to its own limit."""
     tables = Tables(spark, data_dir)
-    return search_log.answer_searches(tables.raw("searches"), tables.prices())
+    return search_log.answer_searches(tables.searches(), tables.prices())
 
 
 def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each searched text finds, to expose popular searches that find nothing or too much."""
     tables = Tables(spark, data_dir)
-    return search_log.hit_counts(tables.raw("searches"), tables.prices())
+    return search_log.hit_counts(tables.searches(), tables.prices())
 
 
 def word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search by whole words, whatever their order and accents."""
     tables = Tables(spark, data_dir)
-    return search_log.answer_by_words(tables.raw("searches"), tables.prices())
+    return search_log.answer_by_words(tables.searches(), tables.prices())
 
 
 def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a catalogue word for each searched word that no product has."""
     tables = Tables(spark, data_dir)
-    return spelling.suggest_spellings(tables.raw("searches"), tables.raw("precios"))
+    return spelling.suggest_spellings(tables.searches(), tables.raw("precios"))

@@ -77,6 +77,27 @@ spellings AS (
     SELECT DISTINCT productos_ean, productos_descripcion FROM clean_prices WHERE productos_ean IS NOT NULL
 )
 
+pack_sizes AS (
+    SELECT productos_descripcion,
+           CASE WHEN size.unit[1] IN ('k', 'g') THEN 'kg' WHEN size.unit[1] = 'u' THEN 'un' ELSE 'l' END AS measure,
+           try_cast(replace(size.amount, ',', '.') AS DOUBLE)
+               / if(size.unit IN ('g', 'gr', 'grs', 'ml', 'cc'), 1000, 1) AS quantity
+    FROM (SELECT DISTINCT productos_descripcion, regexp_extract(
+              ' ' || lower(regexp_replace(productos_descripcion, '[^ -~]', '?', 'g')) || ' ',
+              '.*[^a-z0-9.,]([0-9]+(?:[.,][0-9]+)?) *(kg|k|g|gr|grs|l|lt|lts|ml|cc|u|un|unid)[^a-z0-9]',
+              ['amount', 'unit']) AS size
+          FROM precios)
+    WHERE quantity > 0
+)
+
+prices_against_median AS (
+    SELECT *, CASE WHEN productos_precio_lista >= median_price::DECIMAL(28, 4) * 10 THEN 'high'
+                   WHEN productos_precio_lista::DECIMAL(28, 4) * 10 <= median_price THEN 'low' END AS direction
+    FROM usable_prices
+    LEFT JOIN (SELECT productos_ean, list_sort(list(productos_precio_lista))[(count(*) + 1) // 2] AS median_price
+               FROM usable_prices GROUP BY productos_ean HAVING count(*) >= 5) USING (productos_ean)
+)
+
 search_texts AS (
     SELECT *, lower(regexp_replace(texto, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g')) AS search_text
     FROM searches WHERE search_text != ''

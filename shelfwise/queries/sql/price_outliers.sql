@@ -1,9 +1,2 @@
-SELECT id_comercio, id_bandera, id_sucursal, productos_ean, productos_precio_lista, median_price,
-       CASE WHEN productos_precio_lista >= median_price::DECIMAL(28, 4) * 10 THEN 'high'
-            WHEN productos_precio_lista::DECIMAL(28, 4) * 10 <= median_price THEN 'low' END AS direction
-FROM usable_prices
-JOIN (
-    SELECT productos_ean, list_sort(list(productos_precio_lista))[(count(*) + 1) // 2] AS median_price
-    FROM usable_prices GROUP BY productos_ean HAVING count(*) >= 5
-) USING (productos_ean)
-WHERE direction IS NOT NULL
+SELECT id_comercio, id_bandera, id_sucursal, productos_ean, productos_precio_lista, median_price, direction
+FROM prices_against_median WHERE direction IS NOT NULL

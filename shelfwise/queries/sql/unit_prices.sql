@@ -1,17 +1,7 @@
-WITH sized AS (
-    SELECT productos_ean, productos_descripcion, min(productos_precio_lista) AS precio_minimo,
-           regexp_extract(
-               ' ' || lower(regexp_replace(productos_descripcion, '[^ -~]', '?', 'g')) || ' ',
-               '.*[^a-z0-9.,]([0-9]+(?:[.,][0-9]+)?) *(kg|k|g|gr|grs|l|lt|lts|ml|cc|u|un|unid)[^a-z0-9]',
-               ['amount', 'unit']) AS size
-    FROM usable_prices WHERE productos_descripcion IS NOT NULL GROUP BY productos_ean, productos_descripcion
-), measured AS (
-    SELECT *, nullif(try_cast(replace(size.amount, ',', '.') AS DOUBLE), 0)
-                  / if(size.unit IN ('g', 'gr', 'grs', 'ml', 'cc'), 1000, 1) AS quantity
-    FROM sized
+SELECT productos_ean, productos_descripcion, precio_minimo, measure, quantity,
+       precio_minimo::DOUBLE / quantity AS unit_price
+FROM (
+    SELECT productos_ean, productos_descripcion, min(productos_precio_lista) AS precio_minimo
+    FROM usable_prices WHERE productos_descripcion IS NOT NULL GROUP BY ALL
 )
-SELECT productos_ean, productos_descripcion, precio_minimo,
-       CASE WHEN quantity IS NULL THEN NULL WHEN size.unit[1] IN ('k', 'g') THEN 'kg'
-            WHEN size.unit[1] = 'u' THEN 'un' ELSE 'l' END AS measure,
-       quantity, precio_minimo::DOUBLE / quantity AS unit_price
-FROM measured
+LEFT JOIN pack_sizes USING (productos_descripcion)

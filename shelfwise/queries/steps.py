@@ -22,13 +22,14 @@ _SHOWN = [*LISTING, DESCRIPTION, LIST_PRICE]
 def name_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which roles the name of each uploaded file gives it."""
     roles = [names.has_role(F.col("file_path"), role).alias(f"is_{role}") for role in names.ROLES]
-    return Tables(spark, data_dir).raw("feed_files").select("file_id", "file_path", *roles)
+    return Tables(spark, data_dir).uploads().select("file_id", "file_path", *roles)
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling of a header in the uploaded files, the column name that it means and its files."""
-    first_blocks = uploads.upload_blocks(Tables(spark, data_dir).raw("feed_files")).where("first_row = 1")
-    spellings = first_blocks.select("file_id", F.inline(F.arrays_zip("header", "columns")).alias("header", "column_name"))
+    first_blocks = uploads.upload_blocks(Tables(spark, data_dir).uploads()).where("first_row = 1")
+    pairs = F.inline(F.arrays_zip("header", "columns")).alias("header", "column_name")
+    spellings = first_blocks.select("file_id", pairs)
     return spellings.groupBy("header", "column_name").agg(F.count_distinct("file_id").alias("n_files"))
 
 
@@ -43,9 +44,9 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return shaping.stack([tables.prices(), tables.history()])
 
 
-def _changed_ids(spark: SparkSession, data_dir: str, repair: Callable[[Column], Column]) -> DataFrame:
+def _changed_ids(spark: SparkSession, data_dir: str, repair: Callable[[str], Column]) -> DataFrame:
     cells = Tables(spark, data_dir).raw("precios").unpivot([], ID_COLUMNS, "column_name", "raw_id")
-    changed = cells.withColumn("repaired_id", repair(F.col("raw_id"))).where("raw_id IS DISTINCT FROM repaired_id")
+    changed = cells.withColumn("repaired_id", repair("raw_id")).where("raw_id IS DISTINCT FROM repaired_id")
     return changed.groupBy(changed.columns).agg(F.count("*").alias("n_rows"))
 
 
@@ -61,7 +62,7 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the phrase that each logged search looks for and, if it has wildcards, its regular expression."""
-    searches = search_log.with_search_text(Tables(spark, data_dir).raw("searches"))
+    searches = search_log.with_search_text(Tables(spark, data_dir).searches())
     phrase = F.col(search_log.SEARCH_TEXT)
     return searches.select("search_id", phrase, wildcard_pattern(phrase).alias("pattern"))
 
@@ -73,7 +74,7 @@ def description_match(spark: SparkSession, data_dir: str, text: str | None = def
 
 def ean_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the price rows that have a barcode."""
-    return offers.having(Tables(spark, data_dir).prices(), EAN).select(_SHOWN)
+    return shaping.where_not_null(Tables(spark, data_dir).prices(), EAN).select(_SHOWN)
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:

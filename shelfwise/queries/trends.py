@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.models import price_changes
-from shelfwise.operators import history
+from shelfwise.operators import history, price_periods
 from shelfwise.queries import defaults
-from shelfwise.sources.store import Store
 from shelfwise.sources.tables import Tables
+from shelfwise.sources.warehouse import Warehouse
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,29 @@ def inflated_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.inflated_promotions(Tables(spark, data_dir).history())
 
 
+def promotion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every promotion of every listing, with how long it ran and how deep it went."""
+    return history.promotion_spells(Tables(spark, data_dir).history())
+
+
+def repricing_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on which weekdays each retailer changes its prices, and so when a snapshot ages fastest."""
+    return history.repricing_weekdays(Tables(spark, data_dir).history())
+
+
+def stale_price_lists(spark: SparkSession, data_dir: str, min_days: int = 14) -> DataFrame:
+    """Find the stores whose prices have stopped changing, which makes them look cheaper than they are."""
+    return price_periods.stale_shares(price_periods.price_periods(Tables(spark, data_dir).history()), min_days)
+
+
 def price_validity_intervals(
     spark: SparkSession, data_dir: str, first_run_at: datetime = defaults.LOG_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Build the table of price periods from the rows received by a first run, then merge in the rest."""
-    rows, store = Tables(spark, data_dir).history(), Store(spark, output)
+    rows, warehouse = Tables(spark, data_dir).history(), Warehouse(spark, output)
     early = F.col("received_at") < first_run_at
-    history.merge_price_periods(rows.where(early), store)
-    return history.merge_price_periods(rows.where(~early), store)
+    price_periods.merge_price_periods(rows.where(early), warehouse)
+    return price_periods.merge_price_periods(rows.where(~early), warehouse)
 
 
 def price_change_forecast(spark: SparkSession, data_dir: str, test_days: int = 7) -> DataFrame:

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the aggregation that follows needs a new shuffle for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and streams run the same plans again and again; the default cache is too small to keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression triples the time to build a plan.

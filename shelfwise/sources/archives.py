@@ -1,7 +1,8 @@
 """Nested archives: a ZIP file per download that holds a ZIP file, a *bundle*, per retailer delivery.
 
 ``archives`` is a DataFrame with ``archive_id``, ``file_name``, ``feed_date`` and the bytes in
-``content``: a table of downloads, or ``landing.archives_in`` over a folder.
+``content``: a table of downloads, or ``landing.archives_in`` over a folder. Archives that are too
+large to travel as values have ``uri`` and ``n_bytes`` in place of ``content``.
 """
 
 from collections.abc import Sequence
@@ -15,17 +16,24 @@ from shelfwise.functions.names import ROLES, has_role
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.workers import flat_map
 from shelfwise.sources import pipe_text, unzip
+from shelfwise.sources.text_blocks import BLOCK_SCHEMA, DEFAULT_OPTIONS, ReadOptions
 
 ARCHIVE = ["archive_id", "file_name", FEED_DATE]
 BUNDLE = ["archive_id", "bundle_pos"]
 ROLE_FILE = [*BUNDLE, "role"]
 
-_BUNDLE_ROW = "bundle_pos int, bundle string, members array<struct<name: string, n_bytes: bigint>>"
+_DIRECTORY_SCHEMA = "n_entries bigint, n_bundles int, error string"
+_BUNDLE_SCHEMA = "bundle_pos int, bundle string, members array<struct<name: string, n_bytes: bigint>>"
 
 
 def directories(archives: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``n_entries``, or by ``error`` where the archive does not open."""
-    return flat_map(archives, unzip.archive_directory, ["content"], "n_entries bigint, error string")
+    """Per archive its ``n_bytes``, ``n_entries`` and ``n_bundles``, or the ``error`` if it does not open."""
+    if "content" in archives.columns:
+        n_bytes = F.length("content").cast("bigint").alias("n_bytes")
+        sources = archives.select(*ARCHIVE, n_bytes, F.col("content").alias("source"))
+    else:
+        sources = archives.select(*ARCHIVE, "n_bytes", "uri", F.col("uri").alias("source"))
+    return flat_map(sources, unzip.archive_directory, ["source"], _DIRECTORY_SCHEMA)
 
 
 def bundles(archives: DataFrame, with_content: bool = False, salvage: bool = False) -> DataFrame:
@@ -34,9 +42,15 @@ def bundles(archives: DataFrame, with_content: bool = False, salvage: bool = Fal
     An archive that does not open or holds no bundle gets one row, with ``bundle_pos`` 0. With
     ``salvage``, a row whose own bytes cannot be had gets those of the whole archive as ``content``.
     """
-    adds = f"{_BUNDLE_ROW}, content binary" if with_content else _BUNDLE_ROW
-    split = partial(unzip.archive_bundles, salvage=salvage)
-    return flat_map(archives.select(*ARCHIVE, "content"), split, ["content"], adds)
+    adds = f"{_BUNDLE_SCHEMA}, content binary" if with_content else _BUNDLE_SCHEMA
+    read = partial(unzip.archive_bundles, salvage=salvage)
+    if "content" in archives.columns:
+        return flat_map(archives.select(*ARCHIVE, "content"), read, ["content"], adds)
+
+    # One task reads a stored archive's directory, and each bundle is then fetched by a task of its own.
+    positions = F.sequence(F.least("n_bundles", F.lit(1)), "n_bundles")
+    listed = directories(archives).select(*ARCHIVE, "uri", F.explode(positions).alias("position"))
+    return flat_map(spread(listed), read, ["uri", "position"], adds)
 
 
 def routes(roles: Sequence[str] = ROLES) -> Column:
@@ -51,25 +65,25 @@ def routes(roles: Sequence[str] = ROLES) -> Column:
 
 
 def role_file_blocks(
-    archives: DataFrame, roles: Sequence[str] = ROLES, encoding: str = pipe_text.DEFAULT_ENCODING, **cutting
+    archives: DataFrame, roles: Sequence[str] = ROLES, options: ReadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """The role files of all bundles as judged text blocks.
+    """The role files of all bundles as text blocks, each with its ``fault`` if it has one.
 
     Bundles are shuffled, still packed, so that one large archive occupies many tasks. Whatever
     cannot be read leaves a row too: a missing role has no ``member``, and an archive or bundle that
-    does not open has no ``role`` and says so in ``fault``.
+    does not open has no ``role``.
     """
     routed = bundles(archives, with_content=True).withColumn("routes", routes(roles)).drop("members")
-    raw = flat_map(
+    blocks = flat_map(
         spread(routed, *BUNDLE),
-        partial(unzip.bundle_blocks, **cutting),
+        partial(unzip.bundle_blocks, options=options),
         ["content", "routes"],
-        f"role string, member string, {pipe_text.RAW_BLOCK}",
+        f"role string, member string, {BLOCK_SCHEMA}",
     )
-    fault = F.when(F.col("bundle_pos") == 0, "archive").when(F.isnull("role"), "zip").otherwise(F.col("fault"))
-    return pipe_text.judged(raw, encoding).withColumn("fault", fault)
+    unopened = F.when(F.col("bundle_pos") == unzip.NO_BUNDLE, "archive").when(F.isnull("role"), "zip")
+    return pipe_text.with_column_names(blocks.withColumn("fault", unopened.otherwise(F.col("fault"))))
 
 
-def unpack(archives: DataFrame, encoding: str = pipe_text.DEFAULT_ENCODING, **cutting) -> DataFrame:
+def unpack(archives: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Unpack all role files once, into a staged table of ``role_file_blocks``."""
-    return pipe_text.staged_blocks(role_file_blocks(archives, ROLES, encoding, **cutting))
+    return pipe_text.staged_blocks(role_file_blocks(archives, ROLES, options))

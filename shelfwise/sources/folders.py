@@ -10,41 +10,44 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._file_system = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _at(self, name: str = ""):
-        return self._to_path(f"{self.path}/{name}")
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._file_system.exists(self._at(name))
 
     def names(self, inside: str = "") -> list[str]:
         """The sorted names in this folder or in one of its subfolders; none if that does not exist."""
-        folder = self._at(inside)
-        if not self._fs.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
+        entries = self._file_system.listStatus(self._at(inside)) if self.has(inside) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """Bytes in all files below this folder."""
-        return self._fs.getContentSummary(self._at()).getLength()
+        return self._file_system.getContentSummary(self._at()).getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
+        """The content of a small file."""
+        stream = self._file_system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft_name: str) -> None:
-        """Write a new file under ``draft_name`` and rename it, so that it appears whole or not at all."""
-        stream = self._fs.create(self._at(draft_name), False)
+    def create_text(self, name: str, text: str) -> None:
+        """Write a new file under a temporary name and rename it, so that it appears whole or not at all."""
+        temporary = self._at(f"{name}.{uuid4().hex}.tmp")
+        stream = self._file_system.create(temporary, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(self._at(name)) or not self._fs.rename(self._at(draft_name), self._at(name)):
+        if self.has(name) or not self._file_system.rename(temporary, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _at(self, name: str = ""):
+        return self._to_path(f"{self.path}/{name}")
+
 
 class ScratchFolder(Folder):
     """A folder with a fresh random name inside ``parent``: the only kind that this library removes."""
@@ -53,8 +56,10 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
 
     def remove(self) -> None:
-        self._fs.delete(self._at(), True)
+        """Remove the folder now."""
+        self._file_system.delete(self._at(), True)
 
     def remove_on_exit(self) -> None:
-        self._fs.mkdirs(self._at())
-        self._fs.deleteOnExit(self._at())
+        """Create the folder, and have it removed when the application ends."""
+        self._file_system.mkdirs(self._at())
+        self._file_system.deleteOnExit(self._at())

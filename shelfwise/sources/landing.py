@@ -2,42 +2,62 @@
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.columns import FEED_DATE
 from shelfwise.functions.dates import utc_date
 from shelfwise.functions.names import base_name
+from shelfwise.plans.literals import literal_table
 
-
-def _plain_path(uri: str) -> Column:
-    return F.url_decode(F.regexp_replace(F.regexp_replace(uri, ":///", ":/"), r"\+", "%2B"))
+# An archive up to this size is read by one task. Beyond it, tasks fetch single bundles.
+MAX_WHOLE_ARCHIVE_BYTES = 128 << 20
 
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: ``file_id``, ``file_path``, ``landed_at`` and the bytes in ``content``.
+    """Every file below a folder: ``file_id``, ``file_path``, ``uri``, ``landed_at``, ``n_bytes`` and ``content``.
 
     The id follows from path and modification time, so it is the same on every run and a name that
     is used again a week later is a new file. Spark's reader skips empty files; they are added back
-    from its listing, without a time. A file may have up to 2 GiB.
+    from its listing, without a time. ``content`` can be selected for files of up to 2 GiB.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     filled = found.select(
-        _plain_path("_metadata.file_path").alias("file_path"), F.col("modificationTime").alias("landed_at"), "content"
+        _full_uri("_metadata.file_path").alias("uri"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("length").alias("n_bytes"),
+        "content",
     )
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    empty = listing.select(_plain_path("uri").alias("file_path")).join(filled, "file_path", "left_anti")
-    files = filled.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return files.select(F.xxhash64("file_path", "landed_at").alias("file_id"), *files.columns)
+    listing = literal_table(spark, [(uri,) for uri in found.inputFiles()], "uri string")
+    empty = listing.select(_full_uri("uri").alias("uri")).join(filled, "uri", "left_anti")
+    nothing = {"n_bytes": F.lit(0), "content": F.lit(b"")}
+    files = filled.unionByName(empty.withColumns(nothing), allowMissingColumns=True)
+    plain_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return files.select(F.xxhash64("uri", "landed_at").alias("file_id"), plain_path.alias("file_path"), *files.columns)
 
 
-def archives_in(spark: SparkSession, folder: str, feed_date: date | None = None) -> DataFrame:
-    """Every file below a folder as a download for ``feed_date``, or else for the UTC date it landed on."""
-    return files_in(spark, folder).select(
+def archives_in(
+    spark: SparkSession, folder: str, feed_date: date | None = None, max_whole_bytes: int = MAX_WHOLE_ARCHIVE_BYTES
+) -> DataFrame:
+    """Every file below a folder as a download for ``feed_date``, or else for the UTC date it landed on.
+
+    If any file is larger than ``max_whole_bytes``, the archives are passed on by ``uri`` and have no
+    size limit. The workers then read them through Arrow's file systems: a mount, HDFS, S3, GCS or Azure.
+    """
+    files = files_in(spark, folder)
+    if files.where(F.col("n_bytes") > max_whole_bytes).isEmpty():
+        source = ["content"]
+    else:
+        source = [F.regexp_replace("uri", "^s3a:", "s3:").alias("uri"), "n_bytes"]
+    return files.select(
         F.col("file_id").alias("archive_id"),
         base_name(F.col("file_path")).alias("file_name"),
         (F.lit(feed_date) if feed_date else utc_date(F.col("landed_at"))).alias(FEED_DATE),
         "landed_at",
-        "content",
+        *source,
     )
+
+
+def _full_uri(name: str) -> Column:
+    """Spell ``file:/data`` as ``file:///data``; Spark uses both."""
+    return F.regexp_replace(name, r"^(\w+):/(?!/)", "$1:///")

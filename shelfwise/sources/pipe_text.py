@@ -2,11 +2,11 @@
 
 Spark's CSV reader binds columns by position and reads neither archive members nor table cells.
 Here every file names its own columns, in its own order. A file arrives as *blocks* of whole
-records (see ``unzip.record_blocks``), so one huge file is parsed by many tasks.
+records (see ``text_blocks``), so one huge file is parsed by many tasks.
 
-The dialect: UTF-8, lines end in LF or CRLF, empty lines are skipped and values are not trimmed. A
-field that starts with ``"`` is quoted and may hold ``|``, line breaks and ``""``; anywhere else a
-quote is an ordinary character. A short record has nulls for the fields it lacks.
+The dialect: lines end in LF or CRLF, empty lines are skipped and values are not trimmed. A field
+that starts with ``"`` is quoted and may hold ``|``, line breaks and ``""``; anywhere else a quote
+is an ordinary character. A short record has nulls for the fields it lacks.
 """
 
 from collections.abc import Sequence
@@ -18,78 +18,53 @@ from shelfwise.functions.text import fold
 from shelfwise.plans.scratch import lookup_table, stage
 
 # Fields that mean null in every column, quoted or not.
-NULL_TOKENS = (
-    "|NA|N/A|n/a|NULL|null|None|NaN|nan|-NaN|-nan|<NA>|#NA|#N/A|#N/A N/A|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN"
-).split("|")
+NULL_TOKENS = [
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+]
 
 # What can be wrong, gravest first: an archive or a bundle does not open; a file's bytes cannot be
 # unpacked or decoded; it has no header; it names a column twice; a record is too long or left open.
 FAULTS = ["archive", "zip", "encoding", "empty", "header", "record"]
 
-DEFAULT_ENCODING = "UTF-8"
-
-RAW_BLOCK = (
-    "unpacked boolean, header binary, first_row bigint, n_records bigint, "
-    "most_fields int, open_quote boolean, body binary"
-)
-
-_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^|\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
-_FIELD = rf'\|((?:"{_INSIDE_QUOTES}"?)?+[^|]*+)'
-_QUOTED_START = f'^"({_INSIDE_QUOTES})"'
-
 # Row groups are what later tasks divide among themselves, so they are kept small.
-_BLOCK_LAYOUT = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 8}
-
-
-def _records(body: Column) -> Column:
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, r"\|"))
-
-
-def _unquoted_sql(field: str) -> str:
-    inside = f"""replace(regexp_extract({field}, '{_QUOTED_START}', 1), '""', '"')"""
-    after = f"regexp_replace({field}, '{_QUOTED_START}', '')"
-    return f"""if(startswith({field}, '"'), concat({inside}, {after}), {field})"""
-
-
-def _value_sql(field: str) -> str:
-    """A raw field's value: unquoted, and null for a null token."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return f"if({_unquoted_sql(field)} IN ({tokens}), NULL, {_unquoted_sql(field)})"
+_BLOCK_LAYOUT = {
+    "parquet.block.size": 2 << 20,
+    "parquet.page.size.row.check.min": 8,
+    "parquet.page.size.row.check.max": 32,
+    "parquet.enable.dictionary#body": False,
+}
 
 
-def judged(raw_blocks: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Decode raw blocks and add ``header`` (as written), ``columns`` (its folded names) and ``fault``."""
-
-    def decoded(name: str) -> Column:
-        if encoding.upper() == DEFAULT_ENCODING:
-            return F.try_validate_utf8(F.col(name).cast("string"))
-        return F.decode(name, encoding)
-
-    fault = (
-        F.when(F.isnull("unpacked"), None)
-        .when(F.isnull("body") | (F.col("has_header") & F.isnull("header")), "encoding")
-        .when(~F.col("has_header"), "empty")
-        .when(F.size(F.array_distinct("columns")) < F.size("columns"), "header")
-        .when(F.col("open_quote") | (F.col("most_fields") > F.size("columns")), "record")
-    )
-    header_fields = _fields(F.get(_records(decoded("header")), 0))
+def with_column_names(blocks: DataFrame) -> DataFrame:
+    """Split each block's ``header``, add its folded names as ``columns``, and fault a name that comes twice."""
+    repeats_a_name = F.size(F.array_distinct("columns")) < F.size("columns")
     return (
-        raw_blocks.withColumns({"has_header": F.isnotnull("header"), "header": header_fields, "body": decoded("body")})
-        .withColumn("header", F.expr(f"transform(header, field -> {_unquoted_sql('field')})"))
+        blocks.withColumn("header", _fields(F.col("header")))
         .withColumn("columns", F.transform("header", fold))
-        .withColumn("fault", fault)
-        .drop("unpacked", "has_header", "most_fields", "open_quote")
+        .withColumn("fault", F.when(repeats_a_name, "header").otherwise(F.col("fault")))
     )
 
 
 def staged_blocks(blocks: DataFrame) -> DataFrame:
-    """Store judged blocks, so that verdicts read no text and the parsing spreads over the cluster."""
+    """Store blocks, so that verdicts read no text and the parsing spreads over the cluster."""
     return stage(blocks, _BLOCK_LAYOUT).rows
 
 
@@ -105,11 +80,18 @@ def without_faults(blocks: DataFrame, unit: Sequence[str]) -> DataFrame:
     return blocks.join(faulty, list(unit), "left_anti")
 
 
-def raw_records(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record: the ``keep`` columns, ``row_no`` and ``fields``, still quoted, in header order."""
-    records = blocks.select(*keep, "first_row", F.posexplode(_records(F.col("body"))).alias("_offset", "_record"))
-    row_no = F.col("first_row") + F.col("_offset")
-    return records.select(*keep, row_no.alias("row_no"), _fields(F.col("_record")).alias("fields"))
+def field_lists(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record: the ``keep`` columns, ``row_no`` and the unquoted ``fields``, in header order."""
+    # Splitting inside the generator keeps later filters from being pushed down into copies of the split.
+    split_records = F.transform(F.split("body", "\n"), _fields)
+    exploded = blocks.select(*keep, "first_row", F.posexplode(split_records).alias("offset", "fields"))
+    return exploded.select(*keep, (F.col("first_row") + F.col("offset")).alias("row_no"), "fields")
+
+
+def value_of(field: Column) -> Column:
+    """A field's text, or null for a null token."""
+    tokens = F.expr(f"array{tuple(NULL_TOKENS)}")
+    return F.when(~F.array_contains(tokens, field), field)
 
 
 def records(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
@@ -118,26 +100,30 @@ def records(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], name
     This is a union by name of any number of layouts in one plan: each column is looked up in the
     header once per block. ``names``, if given, are what to call the columns in the result.
     """
-    slots = [f"_field_{index}" for index in range(len(columns))]
-    located = blocks.withColumns({slot: F.array_position("columns", name) for slot, name in zip(slots, columns)})
-    picked = raw_records(located, [*keep, *slots]).selectExpr(
-        *keep, "row_no", *[f"get(fields, int({slot}) - 1) AS {slot}" for slot in slots]
-    )
-    values = [F.expr(_value_sql(slot)).alias(name) for slot, name in zip(slots, names or columns)]
-    return picked.select(*keep, "row_no", *values)
+    places = {f"_place_{n}": F.array_position("columns", column).cast("int") - 1 for n, column in enumerate(columns)}
+    values = [value_of(F.get("fields", place)).alias(name) for place, name in zip(places, names or columns)]
+    return field_lists(blocks.withColumns(places), [*keep, *places]).select(*keep, "row_no", *values)
 
 
 def cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record and header column: ``row_no``, ``column_pos``, ``header`` and ``field_value``."""
-    by_column = raw_records(blocks, [*keep, "header"]).select(
-        *keep, "row_no", "fields", F.posexplode("header").alias("_index", "header")
-    )
-    return by_column.withColumn("_field", F.get("fields", "_index")).selectExpr(
-        *keep, "row_no", "_index + 1 AS column_pos", "header", f"{_value_sql('_field')} AS field_value"
+    by_column = field_lists(blocks, [*keep, "header"]).select(
+        *keep, "row_no", "fields", F.posexplode("header").alias("index", "header")
     )
+    value = value_of(F.get("fields", "index")).alias("field_value")
+    return by_column.select(*keep, "row_no", (F.col("index") + 1).alias("column_pos"), "header", value)
 
 
 def value_lists(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record, with no layout imposed: ``column_names``, and as many ``field_values`` as it has."""
-    values = f"transform(fields, field -> {_value_sql('field')}) AS field_values"
-    return raw_records(blocks, [*keep, "columns"]).selectExpr(*keep, "row_no", "columns AS column_names", values)
+    values = F.transform("fields", value_of).alias("field_values")
+    names = F.col("columns").alias("column_names")
+    return field_lists(blocks, [*keep, "columns"]).select(*keep, "row_no", names, values)
+
+
+def _fields(line: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        return F.when(field.startswith('"'), F.url_decode(F.btrim(field, F.lit('"')))).otherwise(field)
+
+    fields = F.split(line, r"\|")
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(fields)

@@ -16,6 +16,12 @@ from shelfwise.columns import (
 )
 from shelfwise.functions.money import MONEY
 
+# The three tables of a day's feed.
+RETAILERS = "comercios"
+STORES = "sucursales"
+PRICES = "precios"
+FEED_TABLES = [RETAILERS, STORES, PRICES]
+
 PRODUCT_FILE_TEXT_COLUMNS = [*STORE, EAN, PRODUCT_CODE, DESCRIPTION, BRAND]
 
 
@@ -26,9 +32,9 @@ def _typed(names: list[str], data_type: str) -> str:
 SCHEMAS = {
     "feed_archives": "archive_id bigint, file_name string, feed_date date, landed_at timestamp, content binary",
     "feed_files": "file_id bigint, file_path string, landed_at timestamp, content string",
-    "comercios": _typed([*RETAILER_COLUMNS, "comercio_razon_social", "comercio_ultima_actualizacion"], "string"),
-    "sucursales": _typed(STORE_COLUMNS, "string"),
-    "precios": f"{_typed(PRODUCT_FILE_TEXT_COLUMNS, 'string')}, {_typed(MONEY_COLUMNS, MONEY)}",
+    RETAILERS: _typed([*RETAILER_COLUMNS, "comercio_razon_social", "comercio_ultima_actualizacion"], "string"),
+    STORES: _typed(STORE_COLUMNS, "string"),
+    PRICES: f"{_typed(PRODUCT_FILE_TEXT_COLUMNS, 'string')}, {_typed(MONEY_COLUMNS, MONEY)}",
     "price_history": (
         "row_id bigint, feed_date date, received_at timestamp, "
         f"{_typed(LISTING, 'string')}, {_typed([LIST_PRICE, PROMO_1], MONEY)}"

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN
 from shelfwise.functions.ids import clean_ids, raw_spellings
-from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.schemas import PRICES, RETAILERS, SCHEMAS, STORES
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables of one folder. All methods but ``raw`` return clean identifiers."""
+    """Reads the tables of one folder."""
 
     spark: SparkSession
     folder: str
@@ -22,20 +22,38 @@ class Tables:
         """A table exactly as stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def archives(self) -> DataFrame:
+        """The downloaded archives, with their bytes."""
+        return self.raw("feed_archives")
+
+    def uploads(self) -> DataFrame:
+        """The loose files that retailers uploaded, with their text."""
+        return self.raw("feed_files")
+
+    def baskets(self) -> DataFrame:
+        """The log of basket requests, with the barcodes as shoppers sent them."""
+        return self.raw("baskets")
+
+    def searches(self) -> DataFrame:
+        """The log of product searches."""
+        return self.raw("searches")
+
     def retailers(self) -> DataFrame:
-        return clean_ids(self.raw("comercios"))
+        """The banners and their chain names, with clean identifiers."""
+        return clean_ids(self.raw(RETAILERS))
 
     def stores(self) -> DataFrame:
-        return clean_ids(self.raw("sucursales"))
+        """The stores, with clean identifiers."""
+        return clean_ids(self.raw(STORES))
 
     def prices(self, eans: Sequence[str] | None = None) -> DataFrame:
-        """The price table. Naming the barcodes that matter lets the scan skip most other rows."""
-        return self._products("precios", eans)
+        """The prices, with clean identifiers. Naming the barcodes that matter lets the scan skip most other rows."""
+        return self._product_rows(PRICES, eans)
 
     def history(self, eans: Sequence[str] | None = None) -> DataFrame:
-        """The daily price rows. Naming the barcodes that matter lets the scan skip most other rows."""
-        return self._products("price_history", eans)
+        """The daily price rows, with clean identifiers. ``eans`` is as for ``prices``."""
+        return self._product_rows("price_history", eans)
 
-    def _products(self, name: str, eans: Sequence[str] | None) -> DataFrame:
+    def _product_rows(self, name: str, eans: Sequence[str] | None) -> DataFrame:
         rows = self.raw(name)
-        return clean_ids(rows if eans is None else rows.where(F.col(EAN).isin(raw_spellings(list(eans)))))
+        return clean_ids(rows if eans is None else rows.where(F.col(EAN).isin(*raw_spellings(eans))))

@@ -1,21 +1,25 @@
-"""The steps of reading an archive that Spark has no function for. They run in Python workers.
+"""Opening ZIP files, which Spark has no reader for. These functions run in Python workers.
 
-They only unpack bytes and cut them between records. Routing, decoding, field splitting, typing
-and every verdict are Spark expressions in ``archives`` and ``pipe_text``.
+An archive's ``source`` is either its bytes or its URI. Through a URI only the parts that are
+asked for are read, so many tasks can share one archive of any size.
 """
 
-import codecs
 import io
 import lzma
-import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+
+from shelfwise.sources.text_blocks import ReadOptions, cut
 
 BUNDLE_SUFFIX = ".zip"
-BLOCK_BYTES = 256 << 10
+
+# The position under which an archive is listed that does not open or holds no bundle.
+NO_BUNDLE = 0
 
 # What the zipfile module raises for bytes that are broken, encrypted or packed in an unknown way.
 _BROKEN = (
@@ -30,42 +34,60 @@ _BROKEN = (
     ValueError,
 )
 
-_QUOTED_FIELD = re.compile(rb'"(?<![^|\n]")[^"]*(?:""[^"]*)*("?)')
-_LINE = re.compile(rb"[^\n]+(?:\n(?:\r?\n)*)?")
-_EMPTY_LINES = re.compile(rb"(?:\r?\n)*")
+
+class StorageError(Exception):
+    """Storage failed to deliver bytes. That fails the task, to be retried, and says nothing about the archive."""
+
+
+class _StoredFile:
+    """A file on shared storage whose read errors cannot be mistaken for a broken archive."""
+
+    def __init__(self, uri: str):
+        # Spark leaves accented letters in a URI as they are, which Arrow does not accept.
+        file_system, path = FileSystem.from_uri(quote(uri, safe="%:/@"))
+        self._file = file_system.open_input_file(path)
+        self.seek, self.seekable, self.tell = self._file.seek, self._file.seekable, self._file.tell
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._file.size() - self.tell(), 0)
+        try:
+            return self._file.read(left if size < 0 else min(size, left))
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
-def archive_directory(content: bytes) -> Iterator[dict]:
-    """One row: the number of entries of a ZIP file, or why it does not open."""
+def archive_directory(source: bytes | str) -> Iterator[dict]:
+    """One row: an archive's numbers of entries and of bundles, or why it does not open."""
+    file = _as_file(source)
     try:
-        yield {"n_entries": len(zipfile.ZipFile(io.BytesIO(content)).infolist())}
+        archive = zipfile.ZipFile(file)
     except _BROKEN as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
+        yield {"n_bundles": 0, "error": f"{type(error).__name__}: {error}"}
+    else:
+        yield {"n_bundles": len(_bundle_entries(archive)), "n_entries": len(archive.infolist())}
 
 
-def archive_bundles(content: bytes, salvage: bool = False) -> Iterator[dict]:
-    """One row per bundle, without ``members`` if it does not open. No bundles at all give ``bundle_pos`` 0."""
-    fallback = content if salvage else None
+def archive_bundles(source: bytes | str, only: int | None = None, salvage: bool = False) -> Iterator[dict]:
+    """One row per bundle, or for the one at position ``only``. A bundle that does not open has no ``members``.
+
+    With ``salvage``, a row whose own bytes cannot be had gets the archive's, if they are at hand.
+    """
+    fallback = source if salvage and isinstance(source, bytes) else None
+    file = _as_file(source)
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [entry for entry in archive.infolist() if entry.filename.endswith(BUNDLE_SUFFIX)]
+        archive = zipfile.ZipFile(file)
+        entries = _bundle_entries(archive)
     except _BROKEN:
         entries = []
     if not entries:
-        yield {"bundle_pos": 0, "content": fallback}
+        yield {"bundle_pos": NO_BUNDLE, "content": fallback}
     for position, entry in enumerate(entries, 1):
-        row = {"bundle_pos": position, "bundle": entry.filename, "content": fallback}
-        try:
-            row["content"] = archive.read(entry)
-            members = zipfile.ZipFile(io.BytesIO(row["content"])).infolist()
-            row["members"] = [{"name": member.filename, "n_bytes": member.file_size} for member in members]
-        except _BROKEN:
-            row["members"] = None
-        yield row
+        if only in (None, position):
+            yield {"bundle_pos": position, "bundle": entry.filename, "content": fallback} | _opened(archive, entry)
 
 
-def bundle_blocks(content: bytes | None, routes: list[dict] | None, **cutting) -> Iterator[dict]:
-    """The ``record_blocks`` of each routed member. A missing role, or a bundle without routes, gives a bare row."""
+def bundle_blocks(content: bytes | None, routes: list[dict] | None, options: ReadOptions) -> Iterator[dict]:
+    """The text blocks of each routed member. A missing role, or a bundle without routes, gives a bare row."""
     if not routes:
         yield {}
         return
@@ -74,56 +96,29 @@ def bundle_blocks(content: bytes | None, routes: list[dict] | None, **cutting) -
         if route["member"] is None:
             yield route
             continue
+        # Opening by name would pick the last of several entries that share it.
         entry = next(entry for entry in bundle.infolist() if entry.filename == route["member"])
         try:
             with bundle.open(entry) as stream:
-                yield from (route | block for block in record_blocks(stream, **cutting))
+                yield from (route | block for block in cut(stream, options))
         except _BROKEN:
-            yield route | {"unpacked": False}
+            yield route | {"fault": "encoding"}
 
 
-def file_blocks(content: bytes, **cutting) -> Iterator[dict]:
-    """The ``record_blocks`` of a loose file."""
-    return record_blocks(io.BytesIO(content), **cutting)
+def _as_file(source: bytes | str) -> io.BytesIO | _StoredFile:
+    return _StoredFile(source) if isinstance(source, str) else io.BytesIO(source)
 
 
-def record_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES, max_records: int | None = None) -> Iterator[dict]:
-    """Cut pipe-delimited text into blocks of whole records that any task can parse on its own.
+def _bundle_entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [entry for entry in archive.infolist() if entry.filename.endswith(BUNDLE_SUFFIX)]
 
-    Each block repeats the header and knows its first row number. ``max_records`` ends a preview early.
-    """
-    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    header, first_row, more = None, 1, True
-    while more:
-        wanted = max(block_bytes, len(pending))
-        chunk = stream.read(wanted)
-        more = len(chunk) == wanted
-        pending += chunk
-        pending = pending[_EMPTY_LINES.match(pending).end() :]
-        # With closed quoted fields blotted out, every line is a record and every "|" a separator.
-        lines = _LINE.findall(_QUOTED_FIELD.sub(_blot, pending))
-        if more:
-            del lines[-1:]
-        last_line = lines[-1:]
-        if header is None and lines:
-            size = len(lines.pop(0))
-            header, pending = pending[:size], pending[size:]
-        if max_records is not None and first_row + len(lines) > max_records:
-            lines, more = lines[: max_records - first_row + 1], False
-            last_line = lines[-1:]
-        size = sum(map(len, lines))
-        if lines or not more:
-            yield {
-                "unpacked": True,
-                "header": header,
-                "first_row": first_row,
-                "n_records": len(lines),
-                "most_fields": max((line.count(b"|") + 1 for line in lines), default=0),
-                "open_quote": any(map(_QUOTED_FIELD.search, last_line)),
-                "body": pending[:size],
-            }
-        pending, first_row = pending[size:], first_row + len(lines)
-
-
-def _blot(field: re.Match) -> bytes:
-    return (b"x" if field[1] else b'"') * len(field[0])
+
+def _opened(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
+    """As much of a bundle's ``content`` and ``members`` as can be read."""
+    found = {}
+    try:
+        found["content"] = archive.read(entry)
+        members = zipfile.ZipFile(io.BytesIO(found["content"])).infolist()
+    except _BROKEN:
+        return found
+    return found | {"members": [{"name": member.filename, "n_bytes": member.file_size} for member in members]}

@@ -13,4 +13,4 @@ def ingest_archives(archives: DataFrame, output: str) -> DataStreamWriter:
     A rejected archive does not stop the stream. The table ``archives`` tells which were accepted,
     and ``findings`` names the failing member or role of the others.
     """
-    return publishing(archives, output, lambda batch, draft: append_archives(draft, batch))
+    return publishing(archives, output, append_archives)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.columns import BANNER, BEST_PRICE, CHAIN, EAN, FEED_DATE, LIST_PRICE, LISTING, PROMO_1, RETAILER, STORE
+from shelfwise.columns import BEST_PRICE, CHAIN, EAN, FEED_DATE, LIST_PRICE, LISTING, PROMO_1, RETAILER, STORE
 from shelfwise.functions.ids import clean_ids
 from shelfwise.operators.compare import compare_basket
-from shelfwise.operators.history import last_rows
-from shelfwise.operators.offers import having, of_products, usable_prices, with_chains, with_valid_price
+from shelfwise.operators.offers import of_products, usable_prices, with_chains, with_valid_price
+from shelfwise.operators.shaping import stack, where_not_null
 from shelfwise.plans.ranking import running_lows
 from shelfwise.plans.scratch import stage
-from shelfwise.sources.store import BUCKET, Draft, Version
+from shelfwise.sources.warehouse import BUCKET, Draft, Version
 from shelfwise.streaming.sink import publishing
 
 LATEST_ROWS = "latest_rows"
@@ -22,10 +22,8 @@ RANKING = "ranking"
 LOWS = "lows"
 ALERTS = "alerts"
 
-
-def _upsert_latest(batch: DataFrame, draft: Draft) -> None:
-    rows = batch.withColumn(BUCKET, draft.bucket_of(STORE))
-    draft.merge(LATEST_ROWS, rows, BUCKET, lambda both: last_rows(both, [BUCKET, *LISTING], [LIST_PRICE, PROMO_1]))
+_ARRIVAL = ["received_at", "row_id"]
+_RETAILER_PRODUCT = [RETAILER, EAN]
 
 
 def track_current_prices(rows: DataFrame, output: str) -> DataStreamWriter:
@@ -33,7 +31,7 @@ def track_current_prices(rows: DataFrame, output: str) -> DataStreamWriter:
 
     A row that withdraws a listing is stored too, so that a late, older row cannot revive it.
     """
-    return publishing(clean_ids(rows), output, _upsert_latest)
+    return publishing(clean_ids(rows), output, _upsert_latest_rows)
 
 
 def current_prices(version: Version) -> DataFrame:
@@ -45,25 +43,18 @@ def track_basket_ranking(rows: DataFrame, output: str, retailers: DataFrame, ean
     """Publish the table ``ranking`` after every batch: the chains for one basket, by current prices."""
 
     def rank(batch: DataFrame, draft: Draft) -> None:
-        _upsert_latest(batch, draft)
-        draft.put(draft.store.write(RANKING, compare_basket(draft.read(LATEST_ROWS), retailers, eans)))
+        _upsert_latest_rows(batch, draft)
+        draft.replace(RANKING, compare_basket(draft.read(LATEST_ROWS), retailers, eans))
 
     return publishing(of_products(clean_ids(rows), eans), output, rank)
 
 
 def track_chain_minimums(rows: DataFrame, output: str, retailers: DataFrame) -> DataStreamWriter:
     """Keep the table ``chain_minimums``: per feed date, chain and barcode the lowest price and the row count."""
-
-    def combined(partial: DataFrame, owner: Sequence[str] = (CHAIN,)) -> DataFrame:
-        return partial.groupBy(FEED_DATE, *owner, EAN).agg(
-            F.min(BEST_PRICE).alias(BEST_PRICE), F.sum("n_rows").alias("n_rows")
-        )
-
-    def revise(batch: DataFrame, draft: Draft) -> None:
-        singles = batch.withColumns({BEST_PRICE: F.col(LIST_PRICE), "n_rows": F.lit(1)})
-        draft.merge(CHAIN_MINIMUMS, with_chains(combined(singles, BANNER), retailers), FEED_DATE, combined)
-
-    return publishing(usable_prices(clean_ids(rows)).select(FEED_DATE, *BANNER, EAN, LIST_PRICE), output, revise)
+    singles = with_chains(usable_prices(clean_ids(rows)), retailers).select(
+        FEED_DATE, CHAIN, EAN, F.col(LIST_PRICE).alias(BEST_PRICE), F.lit(1).alias("n_rows")
+    )
+    return publishing(singles, output, lambda batch, draft: draft.merge(CHAIN_MINIMUMS, batch, FEED_DATE, _minimums))
 
 
 def alert_on_new_lows(rows: DataFrame, output: str) -> DataStreamWriter:
@@ -71,25 +62,36 @@ def alert_on_new_lows(rows: DataFrame, output: str) -> DataStreamWriter:
 
     Rows must reach the stream in order of arrival; within a batch their order is restored.
     """
-    key, arrival = [RETAILER, EAN], ["received_at", "row_id"]
-
-    def alert(batch: DataFrame, draft: Draft) -> None:
-        # Of the many stores that send one price, only the first can set a low.
-        firsts = batch.groupBy(*key, LIST_PRICE).agg(F.min(F.struct(*arrival)).alias("first"))
-        new = stage(
-            firsts.select(*key, LIST_PRICE, "first.*", draft.bucket_of([RETAILER]).alias(BUCKET)),
-            buckets=F.collect_set(BUCKET),
-        )
-        touched, known = list(new.figures["buckets"]), new.rows
-        if LOWS in draft.tables:
-            # Stored lows have no arrival time, which sorts them before the whole batch.
-            known = known.unionByName(draft.read(LOWS, touched), allowMissingColumns=True)
-        lows = stage(running_lows(known, key, arrival, LIST_PRICE)).rows
-
-        alerts = having(lows, "previous_low").select("row_id", "received_at", *key, LIST_PRICE, "previous_low")
-        draft.add(draft.store.write(ALERTS, alerts))
-        lowest = lows.groupBy(BUCKET, *key).agg(F.min(LIST_PRICE).alias(LIST_PRICE))
-        draft.add(draft.store.write(LOWS, lowest, split_by=BUCKET), replacing=touched)
-
-    usable = having(usable_prices(clean_ids(rows)), RETAILER)
-    return publishing(usable.select(*arrival, *key, LIST_PRICE), output, alert)
+    usable = where_not_null(usable_prices(clean_ids(rows)), RETAILER)
+    return publishing(usable.select(*_ARRIVAL, *_RETAILER_PRODUCT, LIST_PRICE), output, _alert)
+
+
+def _upsert_latest_rows(batch: DataFrame, draft: Draft) -> None:
+    rows = where_not_null(batch, *LISTING).withColumn(BUCKET, draft.bucket_of(STORE))
+    draft.merge(LATEST_ROWS, rows, BUCKET, _latest_rows)
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(FEED_DATE, *_ARRIVAL, LIST_PRICE, PROMO_1))
+    return rows.groupBy(EAN, *STORE, BUCKET).agg(latest.alias("latest")).select(*LISTING, BUCKET, "latest.*")
+
+
+def _minimums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(FEED_DATE, CHAIN, EAN).agg(F.min(BEST_PRICE).alias(BEST_PRICE), F.sum("n_rows").alias("n_rows"))
+
+
+def _alert(batch: DataFrame, draft: Draft) -> None:
+    # Of the many stores that send one price, only the first can set a low.
+    firsts = batch.groupBy(LIST_PRICE, *_RETAILER_PRODUCT).agg(F.min(F.struct(*_ARRIVAL)).alias("first"))
+    bucketed = firsts.select(*_RETAILER_PRODUCT, LIST_PRICE, "first.*", draft.bucket_of([RETAILER]).alias(BUCKET))
+    new = stage(bucketed, buckets=F.collect_set(BUCKET))
+    touched = new.figures["buckets"]
+
+    # Stored lows have no arrival time, which sorts them before the whole batch.
+    stored = [draft.read(LOWS, touched)] if LOWS in draft.tables else []
+    lows = stage(running_lows(stack([new.rows, *stored]), _RETAILER_PRODUCT, _ARRIVAL, LIST_PRICE)).rows
+
+    alerts = where_not_null(lows, "previous_low")
+    draft.append(ALERTS, alerts.select("row_id", "received_at", *_RETAILER_PRODUCT, LIST_PRICE, "previous_low"))
+    lowest = lows.groupBy(BUCKET, *_RETAILER_PRODUCT).agg(F.min(LIST_PRICE).alias(LIST_PRICE))
+    draft.append(LOWS, lowest, partition_by=BUCKET, replacing=touched)

@@ -7,27 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.sources.store import Store, Version
+from shelfwise.plans.scratch import new_folder
+from shelfwise.sources.warehouse import Version, Warehouse
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
-def replay(log: DataFrame, time_column: str, job: StreamJob, output: str | None = None, sessions: int = 2) -> Version:
-    """Deliver every row of ``log`` to ``job`` in order of time, and return what it has published at the end.
+def replay(log: DataFrame, order_by: str, job: StreamJob, output: str | None = None, sessions: int = 2) -> Version:
+    """Deliver every row of ``log`` to ``job``, and return what it has published at the end.
 
-    The log's time span is cut into ``sessions`` parts. Each lands in a folder that the stream
-    watches; the stream works it off and stops, and is restarted from its checkpoint for the next.
+    The range of ``order_by``, a time or a serial number without nulls, is cut into ``sessions``
+    parts. Each lands in a folder that the stream watches; the stream works it off and stops, and
+    is restarted from its checkpoint for the next.
     """
     spark = log.sparkSession
-    store = Store(spark, output)
-    if store.current().number:
-        raise FileExistsError(f"A replay needs an unused output folder, but {store.path} holds tables.")
-    landing = f"{store.path}/_landing"
-    instant = F.unix_micros(F.col(time_column))
-    first, last = (bound or 0 for bound in log.select(F.min(instant), F.max(instant)).first())
-    for start, end in pairwise(first + (last + 1 - first) * part // sessions for part in range(sessions + 1)):
-        since, until = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))
-        log.where((F.col(time_column) >= since) & (F.col(time_column) < until)).write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(log.schema).parquet(landing)
-        job(stream, store.path).trigger(availableNow=True).start().awaitTermination()
-    return store.current()
+    warehouse = Warehouse(spark, output)
+    if warehouse.current().number:
+        raise FileExistsError(f"A replay needs an unused output folder, but {warehouse.path} holds tables.")
+
+    place = F.col(order_by).cast("bigint")
+    first, last = (bound or 0 for bound in log.select(F.min(place), F.max(place)).first())
+    cuts = [first + (last + 1 - first) * part // sessions for part in range(sessions + 1)]
+    landing = new_folder(spark, "landing")
+    for start, end in pairwise(cuts):
+        log.where(place.between(start, end - 1)).write.mode("append").parquet(landing.path)
+        stream = spark.readStream.schema(log.schema).parquet(landing.path)
+        job(stream, warehouse.path).trigger(availableNow=True).start().awaitTermination()
+    landing.remove()
+    return warehouse.current()

@@ -11,7 +11,7 @@ from shelfwise.operators.offers import best_prices
 from shelfwise.operators.search_log import SEARCH_TEXT, with_search_text
 from shelfwise.plans.ranking import leading
 from shelfwise.plans.scratch import lookup_table, stage
-from shelfwise.sources.store import Draft
+from shelfwise.sources.warehouse import Draft
 from shelfwise.streaming.sink import publishing
 
 QUOTES = "quotes"
@@ -30,30 +30,31 @@ def quote_requests(requests: DataFrame, output: str, prices: DataFrame, retailer
     best = lookup_table(best_prices(prices, retailers))
 
     def answer(batch: DataFrame, draft: Draft) -> None:
-        dated = batch.select(BASKET, utc_date(F.col("created_at")).alias(REQUEST_DATE), "eans").distinct()
-        arrived = stage(dated, dates=F.collect_set(F.col(REQUEST_DATE).cast("string")))
+        arrived = stage(batch.distinct(), dates=F.collect_set(REQUEST_DATE))
         new = arrived.rows
         if QUOTES in draft.tables:
             new = new.join(draft.read(QUOTES, arrived.figures["dates"]), BASKET, "left_anti")
         quotes = quote_baskets(new, best).select(BASKET, "status", "n_chains", CHAIN, TOTAL, REQUEST_DATE)
-        draft.add(draft.store.write(QUOTES, quotes, split_by=REQUEST_DATE))
+        draft.append(QUOTES, quotes, partition_by=REQUEST_DATE)
 
-    return publishing(requests, output, answer)
+    dated = requests.select(BASKET, utc_date(F.col("created_at")).alias(REQUEST_DATE), "eans")
+    return publishing(dated, output, answer)
 
 
 def track_top_searches(searches: DataFrame, output: str, count: int = 10) -> DataStreamWriter:
     """Keep the table ``top_searches``: each UTC date's most searched texts, revised when late searches come."""
 
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(SEARCH_DATE, SEARCH_TEXT).agg(F.sum("n_searches").alias("n_searches"))
-
     def revise(batch: DataFrame, draft: Draft) -> None:
-        dates = draft.merge(SEARCH_COUNTS, batch, SEARCH_DATE, summed)
+        dates = draft.merge(SEARCH_COUNTS, batch, SEARCH_DATE, _summed_counts)
         top = leading(draft.read(SEARCH_COUNTS, dates), [SEARCH_DATE], [F.desc("n_searches"), SEARCH_TEXT], count)
         ranking = top.select(SEARCH_DATE, POSITION, SEARCH_TEXT, "n_searches")
-        draft.add(draft.store.write(TOP_SEARCHES, ranking, split_by=SEARCH_DATE), replacing=dates)
+        draft.append(TOP_SEARCHES, ranking, partition_by=SEARCH_DATE, replacing=dates)
 
     singles = with_search_text(searches).select(
         utc_date(F.col("searched_at")).alias(SEARCH_DATE), SEARCH_TEXT, F.lit(1).alias("n_searches")
     )
     return publishing(singles, output, revise)
+
+
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(SEARCH_DATE, SEARCH_TEXT).agg(F.sum("n_searches").alias("n_searches"))

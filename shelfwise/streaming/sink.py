@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.plans.scratch import scratch_scope
-from shelfwise.sources.store import Draft, Store
+from shelfwise.sources.warehouse import Draft, Warehouse
 
 
 def publishing(stream: DataFrame, output: str, apply_batch: Callable[[DataFrame, Draft], object]) -> DataStreamWriter:
@@ -19,11 +19,11 @@ def publishing(stream: DataFrame, output: str, apply_batch: Callable[[DataFrame,
 
     The batch's number is published together with its changes. If the stream stops between that and
     its own checkpoint, Spark delivers the batch again and it is skipped. The checkpoint lies in the
-    output folder, so that the two are kept or lost together.
+    output folder, so that the two are kept or lost together; each stream needs a folder of its own.
     """
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        draft = Store(batch.sparkSession, output).draft()
+        draft = Warehouse(batch.sparkSession, output).draft()
         if batch_id > draft.notes.get("batch_id", -1):
             with scratch_scope(batch.sparkSession):
                 apply_batch(batch, draft)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.cli import available_jobs
+from shelfwise.jobs import available_jobs
 from shelfwise.queries.sql import statement, statement_names
 from tests.support.results import assert_matches_sql
 
