@@ -1,3 +1,5 @@
+"""The session and the input tables that the tests share."""
+
 import os
 from contextlib import contextmanager
 
@@ -12,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tables are too small for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a date taken in the session's zone shows up as a failure.
@@ -36,11 +40,20 @@ def settings(spark):
             yield
         finally:
             for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
     return changed
 
 
+@pytest.fixture
+def output(tmp_path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

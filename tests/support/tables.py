@@ -94,7 +94,8 @@ def _retailer_row(rng: random.Random) -> tuple:
 
 def _store_row(rng: random.Random) -> tuple:
     kind = rng.choice(["Hiper", " hiper ", "EXPRÉS", "", " ", None])
-    details = rng.choice(["Centro", "centro", None]), kind, rng.choice(["Sur", None]), rng.choice(["450.0", "S/N", None])
+    details = rng.choice(["Centro", "centro", None]), kind, rng.choice(["Sur", None])
+    details += (rng.choice(["450.0", "S/N", None]),)
     return rng.choice(RETAILERS), rng.choice(BANNERS), rng.choice(STORES), *details
 
 
@@ -137,7 +138,8 @@ def _bundle(rng: random.Random) -> bytes:
         "sucursales": ["sucursales.csv", "comercio_sucursales.csv"],
         "precios": ["productos.csv", "comercio-1/Productos.txt"],
     }
-    members = [(rng.choice(names[table]), _feed_text(rng, table, 0.04).encode()) for table in names if rng.random() < 0.9]
+    sent = (table for table in names if rng.random() < 0.9)
+    members = [(rng.choice(names[table]), _feed_text(rng, table, 0.04).encode()) for table in sent]
     if members and rng.random() < 0.08:
         members[-1] = members[-1][0], members[-1][1] + b"\ncaf\xe9"
     rng.shuffle(members)

@@ -75,7 +75,8 @@ def test_preview(spark, data_dir):
     for archive, bundle in read_bundles(data_dir):
         file = read_file(bundle.contents.get("prices"), max_records=2)
         for row_no, row in enumerate([] if file.fault else file.rows, 1):
-            expected += [(archive.id, bundle.position, row_no, at, *cell) for at, cell in enumerate(zip(file.header, row), 1)]
+            cells = enumerate(zip(file.header, row), 1)
+            expected += [(archive.id, bundle.position, row_no, column_pos, *cell) for column_pos, cell in cells]
     assert_same_rows(downloads.preview_rows(spark, data_dir), expected)
 
 
@@ -135,7 +136,7 @@ def test_extracts(spark, data_dir, query, role, columns):
 def test_retailer_extract_keeps_every_column(spark, data_dir):
     expected = []
     for place, values in records(data_dir, "retailer"):
-        others = [f"{name}={value}" for name, value in values.items() if name not in RETAILER_COLUMNS and value is not None]
+        others = [f"{name}={values[name]}" for name in values.keys() - RETAILER_COLUMNS if values[name] is not None]
         expected.append((*place, *map(values.get, RETAILER_COLUMNS), sorted(others)))
     assert_same_rows(extraction.extract_retailers(spark, data_dir), expected)
 
@@ -147,7 +148,8 @@ def test_daily_loads(spark, data_dir):
             for table, role in TABLE_ROLES.items():
                 rows = [values for _, values in records(data_dir, role, shown)]
                 price_sum = total(row.get(LIST_PRICE) for row in rows) if role == "prices" else None
-                expected.append((day, table, shown, len(rows), n_distinct(row.get(RETAILER) for row in rows), price_sum))
+                n_retailers = n_distinct(row.get(RETAILER) for row in rows)
+                expected.append((day, table, shown, len(rows), n_retailers, price_sum))
     assert_same_rows(loading.refresh_snapshot(spark, data_dir), expected)
 
 

@@ -22,7 +22,8 @@ DESCRIBED = f"{EAN} string, {DESCRIPTION} string, {BRAND} string"
 def expected_clusters(rows):
     rows = [row for row in rows if row[EAN] not in (None, "0")]
     clues = [(("self", row[EAN]), row[EAN]) for row in rows]
-    clues += [(("code", r[RETAILER], r[PRODUCT_CODE]), r[EAN]) for r in rows if None not in (r[RETAILER], r[PRODUCT_CODE])]
+    codes = [(("code", row[RETAILER], row[PRODUCT_CODE]), row[EAN]) for row in rows]
+    clues += [(code, ean) for code, ean in codes if None not in code]
     clues += [(("text", row[DESCRIPTION]), row[EAN]) for row in rows if (row[DESCRIPTION] or "").strip(" ")]
     return [(ean, min(cluster), len(cluster)) for ean, cluster in components(grouped(clues).values()).items()]
 

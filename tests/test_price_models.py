@@ -98,7 +98,8 @@ def test_an_unconverged_fit_is_an_error(spark):
 
 def test_store_features(spark, data_dir):
     prices = store_prices(data_dir)
-    usual = {ean: statistics.geometric_mean(seen) for ean, seen in grouped((e, p) for (_, e), p in prices.items()).items()}
+    by_product = grouped((ean, price) for (_, ean), price in prices.items())
+    usual = {ean: statistics.geometric_mean(seen) for ean, seen in by_product.items()}
     rows = clean_rows(data_dir, "precios")
     promoted = {(key(row, STORE), row[EAN]) for row in rows if (row[PROMO_1] or 0) > 0 or (row[PROMO_2] or 0) > 0}
     expected = [
@@ -141,7 +142,8 @@ def test_price_estimates_fill_the_whole_grid(spark, data_dir):
     cells = grouped((key(r, [RETAILER, EAN]), r[LIST_PRICE]) for r in usable_rows(data_dir) if r[RETAILER] is not None)
     actual = {cell: statistics.median_low(prices) for cell, prices in cells.items()}
     grid = [(retailer, ean) for retailer in {cell[0] for cell in cells} for ean in {cell[1] for cell in cells}]
-    expected = [(*cell, actual.get(cell), cell in cells and zlib.crc32("|".join(cell).encode()) % 5 == 0) for cell in grid]
+    held_out = {cell for cell in cells if zlib.crc32("|".join(cell).encode()) % 5 == 0}
+    expected = [(*cell, actual.get(cell), cell in held_out) for cell in grid]
     estimates = market_reports.missing_price_estimates(spark, data_dir).toArrow()
     assert_same_rows(estimates.drop_columns("predicted_price"), expected)
     assert all(0 < price < math.inf for price in estimates["predicted_price"].to_pylist())
@@ -160,7 +162,8 @@ def test_held_out_prices_do_not_reach_the_model(spark, awkward_dir):
     prices = Tables(spark, awkward_dir).prices()
     held_out = (F.crc32(F.concat_ws("|", RETAILER, EAN)) % 5 == 0) & (F.col(LIST_PRICE) > 0)
     altered = prices.withColumn(LIST_PRICE, F.when(held_out, 777).otherwise(F.col(LIST_PRICE)))
-    assert_same_rows(estimate_prices(altered).drop("actual_price"), rows_of(estimate_prices(prices).drop("actual_price")))
+    expected = rows_of(estimate_prices(prices).drop("actual_price"))
+    assert_same_rows(estimate_prices(altered).drop("actual_price"), expected)
 
 
 def change_cases(folder):
