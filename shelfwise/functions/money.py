@@ -7,6 +7,9 @@ MONEY = "decimal(18,4)"
 MONEY_SUM = "decimal(28,4)"
 MONEY_TOTAL = "decimal(28,2)"
 
+# Where decimals are not supported, a price is held exactly as a whole number of these units.
+UNITS_PER_PESO = 10_000
+
 _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
 _SCIENTIFIC_NUMBER = rf"\A *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"
@@ -28,6 +31,16 @@ def round_money(amount: Column) -> Column:
     return F.round(amount, 2).cast(MONEY_TOTAL)
 
 
+def to_units(price: Column) -> Column:
+    """A price as a whole number of ten-thousandths."""
+    return (price * UNITS_PER_PESO).cast("bigint")
+
+
+def from_units(units: Column) -> Column:
+    """The price that ``to_units`` made these units of."""
+    return (units.cast("decimal(18,0)") / UNITS_PER_PESO).cast(MONEY)
+
+
 def ratio(numerator: str, denominator: str) -> Column:
     """Divide two money columns in floating point; decimal division would cut the quotient short."""
     return F.col(numerator).cast("double") / F.col(denominator).cast("double")

@@ -47,11 +47,9 @@ def matches_search(description: Column, text: str | None) -> Column:
     return (phrase != "") & contains_phrase(F.lower(description), phrase, wildcard_pattern(phrase))
 
 
-def substrings(text: Column, size: int, of_characters: str = ".") -> Column:
-    """A text's distinct runs of ``size`` characters, which may overlap. ``of_characters`` is a character class."""
-    if size == 0:
-        return F.array(F.lit(""))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=({of_characters}{{{size}}}))."), 1))
+def substrings(text: Column, size: int) -> Column:
+    """A text's distinct runs of ``size`` characters, which may overlap."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
 
 
 @F.arrow_udf(StringType())

@@ -6,7 +6,7 @@ at most one cell per retailer, so its groups are small whatever the number of st
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, LIST_PRICE, POSITION, RETAILER
@@ -18,13 +18,34 @@ from shelfwise.plans.scratch import lookup_table, stage
 
 _SWEEPS = 3
 
-# A cell this far from its product's median is a data error and says nothing about a markup.
+# A cell this far from its product's median is a data error and says nothing about levels or markups.
 _MAX_LOG_DEVIATION = math.log(2)
 
 
+def estimate_prices(prices: DataFrame) -> DataFrame:
+    """A ``predicted_price`` for every priced barcode at every retailer with prices, beside the actual one if any.
+
+    A product without a training cell gets the geometric mean of all training cells as its level.
+    """
+    log_price = F.when(~F.col("held_out"), F.log("actual_price"))
+    cells = stage(price_cells(prices).withColumn("log_price", log_price), typical=F.round(F.avg("log_price"), 6))
+
+    markups = fit_markups(where_not_null(cells.rows, "log_price"))
+    fitted = cells.rows.select(RETAILER).distinct().join(markups, RETAILER, "left").fillna(0.0, "markup")
+    retailers = stage(numbered(fitted, [], [RETAILER]))
+    levels = fit_levels(cells.rows.join(retailers.for_join(), RETAILER)).fillna(cells.figures["typical"] or 0, "level")
+
+    # The result is the full grid. Each product counts through the retailers' numbers to fill its line of it.
+    grid = levels.withColumn(POSITION, F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(retailers.n_rows))))
+    predicted = grid.join(retailers.for_join(), POSITION).join(cells.for_join(), [RETAILER, EAN], "left")
+    return predicted.fillna(False, "held_out").select(
+        RETAILER, EAN, "actual_price", "held_out", F.exp(F.col("level") + F.col("markup")).alias("predicted_price")
+    )
+
+
 def price_cells(prices: DataFrame) -> DataFrame:
     """Per retailer and barcode, the median price. A fixed fifth of the cells is ``held_out`` to measure errors."""
-    medians = price_summaries(where_not_null(usable_prices(prices), RETAILER), [RETAILER, EAN], LIST_PRICE)
+    medians = price_summaries(where_not_null(usable_prices(prices), RETAILER), [EAN, RETAILER], LIST_PRICE)
     held_out = F.crc32(F.concat_ws("|", RETAILER, EAN)) % 5 == 0
     return medians.select(RETAILER, EAN, F.col("median_price").alias("actual_price"), held_out.alias("held_out"))
 
@@ -33,7 +54,7 @@ def fit_markups(training: DataFrame) -> DataFrame:
     """Each retailer's log ``markup``, by alternating least squares over the products that several retailers sell."""
     product = Window.partitionBy(EAN)
     centred = training.select(RETAILER, EAN, (F.col("log_price") - F.median("log_price").over(product)).alias("excess"))
-    plausible = centred.where(F.abs("excess") < _MAX_LOG_DEVIATION)
+    plausible = centred.where(_is_plausible(F.col("excess")))
     shared = stage(plausible.withColumn("n", F.count("*").over(product)).where("n > 1")).rows
 
     markups = shared.groupBy(RETAILER).agg(F.avg("excess").alias("markup"))
@@ -44,20 +65,13 @@ def fit_markups(training: DataFrame) -> DataFrame:
     return markups
 
 
-def estimate_prices(prices: DataFrame) -> DataFrame:
-    """A ``predicted_price`` for every priced barcode at every retailer with prices, beside the actual one if any."""
-    cells = stage(price_cells(prices), typical=F.avg(F.when(~F.col("held_out"), F.log("actual_price"))))
-    logged = cells.rows.withColumn("log_price", F.when(~F.col("held_out"), F.log("actual_price")))
+def fit_levels(cells_with_markups: DataFrame) -> DataFrame:
+    """Each product's log ``level``: the mean of its plausible training cells net of markups, or else their median."""
+    net = F.col("log_price") - F.col("markup")
+    centred = cells_with_markups.withColumn("median", F.median(net).over(Window.partitionBy(EAN)))
+    trimmed_mean = F.avg(F.when(_is_plausible(net - F.col("median")), net))
+    return centred.groupBy(EAN).agg(F.coalesce(trimmed_mean, F.max("median")).alias("level"))
 
-    markups = fit_markups(where_not_null(logged, "log_price"))
-    fitted = cells.rows.select(RETAILER).distinct().join(markups, RETAILER, "left")
-    retailers = stage(numbered(fitted.fillna(0.0, "markup"), [], [RETAILER]))
-    level = F.coalesce(F.median(F.col("log_price") - F.col("markup")), F.lit(round(cells.figures["typical"] or 0.0, 6)))
-    levels = logged.join(retailers.for_join(), RETAILER).groupBy(EAN).agg(level.alias("level"))
 
-    # The result is the full grid. Each product counts through the retailers' numbers to fill its line of it.
-    grid = levels.withColumn(POSITION, F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(retailers.n_rows))))
-    predicted = grid.join(retailers.for_join(), POSITION).join(cells.for_join(), [RETAILER, EAN], "left")
-    return predicted.fillna(False, "held_out").select(
-        RETAILER, EAN, "actual_price", "held_out", F.exp(F.col("level") + F.col("markup")).alias("predicted_price")
-    )
+def _is_plausible(log_deviation: Column) -> Column:
+    return F.abs(log_deviation) < _MAX_LOG_DEVIATION

@@ -26,72 +26,83 @@ def store_price_levels(prices: DataFrame, max_steps: int = 2000) -> DataFrame:
     Stores connected through shared products form a group, whose levels have a geometric mean of 1.
     Raises if the fit has not converged after ``max_steps``; well-connected feeds need about ten.
     """
-    listings = stage(store_prices(prices)).rows
+    listings = stage(store_prices(prices).withColumn("log_price", F.log(LIST_PRICE)).drop(LIST_PRICE)).rows
     counted = listings.groupBy(*STORE).agg(F.count("*").alias("n_products"))
     stores = stage(counted.withColumn("store", F.monotonically_increasing_id()))
-    logged = listings.join(stores.for_join(), STORE).select("store", EAN, F.log(LIST_PRICE).alias("log_price"))
+    numbered = listings.join(stores.for_join(), STORE)
 
-    # A product that only one store sells is fitted exactly by its own effect and can be left out.
-    products = logged.groupBy(EAN).agg(
-        F.count("*").alias("n_stores"), F.avg("log_price").alias("mean"), F.min("store").alias("hub")
-    )
-    shared = products.where("n_stores > 1").withColumn("product", F.monotonically_increasing_id())
-    cells = stage(
-        logged.join(lookup_table(shared), EAN).selectExpr(
-            "store", "product", "hub", "log_price - mean AS excess", "1 - 1 / n_stores AS leverage"
-        )
-    ).rows
+    products = stage(_shared_products(numbered))
+    shared = numbered.join(products.for_join(), EAN)
+    cells = stage(shared.selectExpr("store", "product", "hub", "log_price - mean AS excess")).rows
 
     groups = connected_components(cells.selectExpr("store AS a", "hub AS b")).toDF("store", "group")
-    effects = stage(_solve(cells, max_steps).join(groups, "store")).rows
+    effects = stage(_solve(cells, products, max_steps).join(groups, "store")).rows
     centres = lookup_table(effects.groupBy("group").agg(F.avg("effect").alias("centre")))
     levels = effects.join(centres, "group").selectExpr("store", "exp(effect - centre) AS price_level")
     return stores.rows.join(levels, "store", "left").drop("store").fillna(1.0, "price_level")
 
 
-def _solve(cells: DataFrame, max_steps: int) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, in the form of Chronopoulos and Gear (1989).
+def _shared_products(listings: DataFrame) -> DataFrame:
+    """The products of several stores. One that a single store sells is fitted exactly and can be left out.
+
+    A product links its stores through a ``hub``. Taking the store with the widest range makes most
+    products choose the same few hubs, which leaves few distinct links.
+    """
+    products = listings.groupBy(EAN).agg(
+        F.count("*").alias("n_stores"), F.avg("log_price").alias("mean"), F.max_by("store", "n_products").alias("hub")
+    )
+    return products.where("n_stores > 1").withColumn("product", F.monotonically_increasing_id())
+
+
+def _solve(cells: DataFrame, products: Staged, max_steps: int) -> DataFrame:
+    """Conjugate gradients, preconditioned by each store's size, in the form of Chronopoulos and Gear (1989).
 
     That form needs its two inner products at the same moment, so both are taken while the step's
     vectors are staged.
     """
-    state = cells.groupBy("store").agg(F.sum("leverage").alias("diagonal"), F.sum("excess").alias("residual"))
+    state = cells.groupBy("store").agg(F.count("*").alias("n_cells"), F.sum("excess").alias("residual"))
     state = state.withColumns({name: F.lit(0.0) for name in ("effect", "direction", "direction_image")})
     current = stage(state, error=F.sum(F.abs("residual")))
     tolerance = max(_RESIDUAL_TOLERANCE, (current.figures["error"] or 0) * _RELATIVE_PRECISION)
     state, length, energy = current.for_join(), 1.0, float("inf")
 
     for _ in range(max_steps):
-        previous, current = current, _with_image(state, cells)
+        previous, current = current, _with_image(state, cells, products)
         previous.release()
         if (current.figures["error"] or 0) <= tolerance:
             return current.rows.select("store", "effect")
         turn, energy = current.figures["energy"] / energy, current.figures["energy"]
         length = energy / (current.figures["curvature"] - turn * energy / length)
-        direction = F.col("residual") / F.col("diagonal") + turn * F.col("direction")
-        image = F.col("image") + turn * F.col("direction_image")
-        state = current.for_join().select(
-            "store",
-            "diagonal",
-            (F.col("residual") - length * image).alias("residual"),
-            (F.col("effect") + length * direction).alias("effect"),
-            direction.alias("direction"),
-            image.alias("direction_image"),
-        )
+        state = _advanced(current.for_join(), turn, length)
     raise RuntimeError(f"The store effects did not converge in {max_steps} steps.")
 
 
-def _with_image(state: DataFrame, cells: DataFrame) -> Staged:
+def _advanced(state: DataFrame, turn: float, length: float) -> DataFrame:
+    """Move the effects ``length`` along a new direction that keeps ``turn`` of the old one."""
+    direction = F.col("residual") / F.col("n_cells") + turn * F.col("direction")
+    image = F.col("image") + turn * F.col("direction_image")
+    return state.select(
+        "store",
+        "n_cells",
+        (F.col("residual") - length * image).alias("residual"),
+        (F.col("effect") + length * direction).alias("effect"),
+        direction.alias("direction"),
+        image.alias("direction_image"),
+    )
+
+
+def _with_image(state: DataFrame, cells: DataFrame, products: Staged) -> Staged:
     """Apply the system's matrix to the scaled residual: how far each store would stand out on its own products."""
-    scaled = F.col("residual") / F.col("diagonal")
+    scaled = F.col("residual") / F.col("n_cells")
     by_product = cells.join(state.select("store", scaled.alias("scaled")), "store").groupBy("product")
-    means = stage(by_product.agg(F.avg("scaled").alias("mean")))
-    pulls = cells.join(means.for_join(), "product").groupBy("store").agg(F.sum("mean").alias("pull"))
-    stepped = stage(
+    means = by_product.agg(F.avg("scaled").alias("mean"))
+    # There is one mean per product, so the measured table of products bounds their size.
+    means = F.broadcast(means) if products.is_small else lookup_table(means)
+    pulls = cells.join(means, "product").groupBy("store").agg(F.sum("mean").alias("pull"))
+    # The image is n_cells * scaled - pull, and the first term is the residual again.
+    return stage(
         pulls.join(state, "store").withColumn("image", F.col("residual") - F.col("pull")).drop("pull"),
         error=F.sum(F.abs("residual")),
         energy=F.sum(scaled * F.col("residual")),
         curvature=F.sum(scaled * F.col("image")),
     )
-    means.release()
-    return stepped

@@ -40,8 +40,9 @@ def canonical_catalog(prices: DataFrame) -> DataFrame:
 
 def with_pack_size(products: DataFrame) -> DataFrame:
     """Add the ``measure`` (kg, l or un) and ``quantity`` of the last size that the description states."""
-    sized = products.withColumn("_size", last_size(F.col(DESCRIPTION))).withColumn("_size", read_size(F.col("_size")))
-    return sized.select(*products.columns, "_size.*")
+    sized = products.withColumn("_size", last_size(F.col(DESCRIPTION)))
+    # A generator keeps a later filter from being pushed down to where it would parse every price row.
+    return sized.select(*products.columns, F.inline_outer(F.array(read_size(F.col("_size")))))
 
 
 def unit_prices(prices: DataFrame) -> DataFrame:

@@ -17,19 +17,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwise.columns import BEST_PRICE, CHAIN, EAN
-from shelfwise.functions.money import MONEY_SUM, MONEY_TOTAL
+from shelfwise.functions.money import MONEY_SUM, MONEY_TOTAL, UNITS_PER_PESO, to_units
 from shelfwise.operators.baskets import BASKET, as_sets, comparable, items_of
 from shelfwise.operators.offers import best_prices
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.scratch import lookup_table
 
 # Matrices hold prices exactly, as whole ten-thousandths of a peso, and 0 where a chain has none.
-_UNITS_PER_PESO = 10_000
-_UNITS_PER_CENT = 100
+_UNITS_PER_CENT = UNITS_PER_PESO // 100
 
 
 def _offers_by_product(prices: DataFrame, retailers: DataFrame) -> DataFrame:
-    offer = F.struct(F.col(CHAIN).alias("chain"), (F.col(BEST_PRICE) * _UNITS_PER_PESO).cast("bigint").alias("units"))
+    offer = F.struct(F.col(CHAIN).alias("chain"), to_units(F.col(BEST_PRICE)).alias("units"))
     return best_prices(prices, retailers).groupBy(EAN).agg(F.collect_list(offer).alias("offers"))
 
 
@@ -65,7 +64,7 @@ def _solve_each(baskets: DataFrame, offers: DataFrame, solve: Callable[..., Iter
 
 def _safe_to_sum(matrix: np.ndarray) -> np.ndarray:
     """Switch to Python's integers when absurd prices could overflow 64 bits."""
-    return matrix if (int(matrix.max()) + _UNITS_PER_PESO) * len(matrix) ** 2 < 2**62 else matrix.astype(object)
+    return matrix if (int(matrix.max()) + UNITS_PER_PESO) * len(matrix) ** 2 < 2**62 else matrix.astype(object)
 
 
 def _best_pair(matrix: np.ndarray, chains: list, n_items: int) -> Iterator[tuple]:
@@ -73,7 +72,7 @@ def _best_pair(matrix: np.ndarray, chains: list, n_items: int) -> Iterator[tuple
         return
     # A missing price costs more than any complete basket can, so incomplete choices never win.
     dearest = matrix.max() * n_items
-    filled = np.where(matrix > 0, matrix, dearest + _UNITS_PER_PESO)
+    filled = np.where(matrix > 0, matrix, dearest + UNITS_PER_PESO)
     cents = (sum(np.minimum.outer(row, row) for row in filled) + _UNITS_PER_CENT // 2) // _UNITS_PER_CENT
     most_cents = dearest // _UNITS_PER_CENT + 1
     single = cents.diagonal().min()
@@ -97,7 +96,7 @@ def _greedy_stops(matrix: np.ndarray, chains: list, n_open: int) -> Iterator[tup
         widest = np.flatnonzero(counts == counts.max())
         choice = widest[sums[widest].argmin()]
         stop_no, n_open = stop_no + 1, n_open - int(counts[choice])
-        yield stop_no, chains[choice], int(counts[choice]), Decimal(int(sums[choice])) / _UNITS_PER_PESO, n_open
+        yield stop_no, chains[choice], int(counts[choice]), Decimal(int(sums[choice])) / UNITS_PER_PESO, n_open
         matrix = matrix[matrix[:, choice] == 0]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import BEST_PRICE, CHAIN, DESCRIPTION, EAN, FOUND, LIST_PRICE, POSITION, STORE, TOTAL
 from shelfwise.functions.money import round_money
 from shelfwise.functions.text import matches_search
-from shelfwise.operators.offers import best_prices, of_products, store_prices
+from shelfwise.operators.offers import best_prices, best_prices_of, of_products, store_prices
 from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.ranking import most_voted, numbered, numbered_small
 from shelfwise.plans.scratch import stage
@@ -93,9 +93,9 @@ def compare_shopping_list(prices: DataFrame, retailers: DataFrame, phrases: Sequ
     """
     matched = F.array(*[F.when(matches_search(F.col(DESCRIPTION), phrase), phrase) for phrase in phrases])
     mentions = prices.select(F.explode(matched.cast("array<string>")).alias("phrase"), EAN)
-    candidates = stage(where_not_null(mentions, "phrase", EAN).distinct()).for_join()
+    candidates = stage(where_not_null(mentions, "phrase", EAN).distinct())
 
-    offers = stage(best_prices(prices.join(candidates, EAN), retailers, by=["phrase", EAN])).rows
+    offers = stage(best_prices_of(candidates, prices, retailers)).rows
     reach = offers.groupBy("phrase", EAN).agg(F.count("*").alias("n_chains"))
     chosen = reach.groupBy("phrase").agg(most_voted(F.col(EAN), F.col("n_chains")).alias(EAN))
 

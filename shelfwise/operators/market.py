@@ -18,7 +18,7 @@ from shelfwise.columns import (
     STORE_ID,
     STORE_TYPE,
 )
-from shelfwise.functions.money import is_discount, ratio
+from shelfwise.functions.money import from_units, is_discount, ratio, to_units
 from shelfwise.operators.offers import store_prices, usable_prices, with_chains, with_valid_price
 from shelfwise.operators.shaping import stack, where_not_null
 from shelfwise.plans.medians import price_summaries
@@ -27,8 +27,8 @@ from shelfwise.plans.scratch import lookup_table
 # A HyperLogLog sketch of 2**14 registers has a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact for up to as many prices; beyond, ranks are off by about 0.1%.
+_KLL_SIZE = 1000
 
 
 def price_spread(prices: DataFrame) -> DataFrame:
@@ -45,10 +45,17 @@ def price_spread(prices: DataFrame) -> DataFrame:
 
 
 def price_quantiles(prices: DataFrame) -> DataFrame:
-    """Per barcode a cheap, a typical and a dear price (``p10``, ``p50``, ``p90``), from a mergeable sketch."""
-    sketch = F.percentile_approx(LIST_PRICE, [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
-    sketched = usable_prices(prices).groupBy(EAN).agg(F.count("*").alias("n_prices"), sketch.alias("q"))
-    return sketched.selectExpr(EAN, "n_prices", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
+    """Per barcode a cheap, a typical and a dear price (``p10``, ``p50``, ``p90``), from a mergeable sketch.
+
+    The sketch holds whole numbers, so each estimate is a real price, however large.
+    """
+    sketch = F.kll_sketch_agg_bigint(to_units(F.col(LIST_PRICE)), _KLL_SIZE)
+    sketched = usable_prices(prices).groupBy(EAN).agg(F.count("*").alias("n_prices"), sketch.alias("sketch"))
+    quantiles = [
+        from_units(F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))).alias(f"p{percent}")
+        for percent in (10, 50, 90)
+    ]
+    return sketched.select(EAN, "n_prices", *quantiles)
 
 
 def assortment_counts(prices: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from shelfwise.columns import (
 )
 from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.ranking import first_by
-from shelfwise.plans.scratch import lookup_table
+from shelfwise.plans.scratch import Staged, lookup_table
 
 
 def with_valid_price(prices: DataFrame) -> DataFrame:
@@ -66,6 +66,17 @@ def best_prices(
     return with_chains(usable_prices(prices), retailers, within).groupBy(*within, CHAIN, *by).agg(*lowest)
 
 
+def best_prices_of(products: Staged, prices: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Each row of ``products`` once per chain that prices its barcode, with that chain's best price.
+
+    A short list of products filters the price rows as they are read. A long one meets only their
+    minimums, so that the rows of a widely sold product are never shuffled to one task.
+    """
+    if products.is_small:
+        prices = prices.join(products.for_join(), EAN, "left_semi")
+    return best_prices(prices, retailers).join(products.for_join(), EAN)
+
+
 def store_prices(prices: DataFrame) -> DataFrame:
     """One row per fully identified listing, with its lowest list price."""
     return where_not_null(with_valid_price(prices), *LISTING).groupBy(*LISTING).agg(F.min(LIST_PRICE).alias(LIST_PRICE))

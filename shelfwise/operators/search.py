@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.columns import BEST_PRICE, CHAIN, DESCRIPTION, EAN, POSITION
 from shelfwise.functions.text import matches_search
-from shelfwise.operators.offers import best_prices
+from shelfwise.operators.offers import best_prices_of
 from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.ranking import first_by, leading
 from shelfwise.plans.scratch import stage
@@ -41,7 +41,7 @@ def search_products(prices: DataFrame, text: str | None, limit: int = DEFAULT_LI
 def search_with_best_price(prices: DataFrame, retailers: DataFrame, text: str | None) -> DataFrame:
     """Every product ``matching`` a text, with its lowest price under any spelling and the chain that offers it."""
     found = stage(where_not_null(matching(prices, text), EAN).groupBy(EAN).agg(F.min(DESCRIPTION).alias(DESCRIPTION)))
-    offers = best_prices(prices.join(found.for_join(), EAN, "left_semi"), retailers)
+    offers = best_prices_of(found, prices, retailers)
     cheapest = offers.groupBy(EAN).agg(F.count("*").alias("n_chains"), first_by(BEST_PRICE, CHAIN).alias("best"))
     return found.rows.join(cheapest, EAN, "left").select(
         EAN, DESCRIPTION, F.coalesce("n_chains", F.lit(0)).alias("n_chains"), f"best.{BEST_PRICE}", f"best.{CHAIN}"

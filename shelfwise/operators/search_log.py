@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.columns import DESCRIPTION, EAN, POSITION, RETAILER
-from shelfwise.functions.text import contains_phrase, fold, substrings, wildcard_pattern, words
+from shelfwise.functions.text import contains_phrase, fold, wildcard_pattern, words
 from shelfwise.operators.search import DEFAULT_LIMIT, distinct_products
 from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.blocking import candidates_by_rarest_key
@@ -21,8 +21,8 @@ from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 SEARCH_TEXT = "search_text"
 
-# Lengths of the fragments that texts are looked up by. A text uses the longest that fits between
-# its wildcards; one made only of wildcards uses the empty fragment, which is everywhere.
+# Lengths, in bytes, of the fragments that texts are looked up by. A text uses the longest that fits
+# between its wildcards; one made only of wildcards uses the empty fragment, which is everywhere.
 _FRAGMENT_SIZES = [7, 3, 1, 0]
 
 
@@ -58,7 +58,9 @@ def answer_by_words(searches: DataFrame, prices: DataFrame) -> DataFrame:
     texts = stage(_distinct_texts(asked).withColumn("needed", F.split(SEARCH_TEXT, " ")), most=F.max("most"))
     catalog = _catalog(prices, words=F.array_distinct(words(F.col(DESCRIPTION))))
 
-    tried = _candidates(texts, F.col("needed"), catalog, F.col("words"))
+    needs = texts.rows.select("probe", F.explode("needed").alias("key"))
+    postings = catalog.rows.select("entry", F.explode("words").alias("key"))
+    tried = _candidates(texts, needs, catalog, postings)
     found = tried.where(F.size(F.array_except("needed", "words")) == 0).select("probe", EAN).distinct()
     reach = where_not_null(prices, EAN).groupBy(EAN).agg(F.count_distinct(RETAILER).alias("n_retailers"))
     matches = found.join(lookup_table(reach), EAN)
@@ -82,36 +84,38 @@ def _catalog(prices: DataFrame, **derived: Column) -> Staged:
     return stage(products.withColumns(derived).withColumn("entry", F.monotonically_increasing_id()))
 
 
-def _candidates(texts: Staged, needed_keys: Column, catalog: Staged, offered_keys: Column) -> DataFrame:
-    """Each text beside every product that offers the rarest of the keys that the text needs."""
-    needs = texts.rows.select("probe", F.explode(needed_keys).alias("key"))
-    postings = catalog.rows.select("entry", F.explode(offered_keys).alias("key"))
+def _candidates(texts: Staged, needs: DataFrame, catalog: Staged, postings: DataFrame) -> DataFrame:
+    """Each text beside every product that has the rarest of the keys that the text needs."""
     return candidates_by_rarest_key(needs, postings).join(texts.for_join(), "probe").join(catalog.for_join(), "entry")
 
 
 def _phrase_matches(searches: DataFrame, prices: DataFrame) -> tuple[Staged, DataFrame]:
     """The distinct texts, and one row per text and product whose description contains it."""
     phrase = F.col(SEARCH_TEXT)
-    prepared = {"fragments": _literal_fragments(phrase), "pattern": wildcard_pattern(phrase)}
-    texts = stage(
-        _distinct_texts(searches).withColumns(prepared),
-        sizes=F.collect_set(F.length(F.get("fragments", 0))),
-        most=F.max("most"),
-    )
+    pieces = F.split(phrase, "[%_]").cast("array<binary>")
+    longest_piece = F.array_max(F.transform(pieces, F.length))
+    size = F.array_max(F.filter(F.lit(_FRAGMENT_SIZES), lambda size: size <= longest_piece))
+    prepared = {"pieces": pieces, "size": size, "pattern": wildcard_pattern(phrase)}
+    texts = stage(_distinct_texts(searches).withColumns(prepared), sizes=F.collect_set("size"), most=F.max("most"))
     catalog = _catalog(prices, lowered=F.lower(DESCRIPTION))
-    offered = _all_fragments(F.col("lowered"), texts.figures["sizes"])
-    tried = _candidates(texts, F.col("fragments"), catalog, offered)
+
+    postings = _offered_fragments(catalog.rows, texts.figures["sizes"])
+    tried = _candidates(texts, _needed_fragments(texts.rows), catalog, postings)
     return texts, tried.where(contains_phrase(F.col("lowered"), phrase, F.col("pattern")))
 
 
-def _literal_fragments(phrase: Column) -> Column:
-    """A phrase's fragments without a wildcard, of the longest size of which it has any."""
-    options = [substrings(phrase, size, of_characters="[^%_]") for size in _FRAGMENT_SIZES]
-    return F.get(F.filter(F.array(*options), lambda fragments: F.size(fragments) > 0), 0)
+def _needed_fragments(texts: DataFrame) -> DataFrame:
+    pieces = texts.select("probe", "size", F.explode("pieces").alias("piece")).where("length(piece) >= size")
+    starts = pieces.withColumn("start", F.expr("explode(sequence(1, length(piece) - size + 1))"))
+    return starts.selectExpr("probe", "xxhash64(substring(piece, start, size)) AS key")
 
 
-def _all_fragments(text: Column, sizes: Iterable[int]) -> Column:
-    return F.flatten(F.array(*[substrings(text, size) for size in sizes]).cast("array<array<string>>"))
+def _offered_fragments(catalog: DataFrame, sizes: Iterable[int]) -> DataFrame:
+    """Every description's fragments of these sizes. The start just past its end gives the empty one."""
+    data = catalog.select("entry", F.col("lowered").cast("binary").alias("data"))
+    starts = data.withColumn("start", F.expr("explode(sequence(1, length(data) + 1))"))
+    keys = [F.expr(f"xxhash64(substring(data, start, {size}))") for size in sorted(set(sizes) - {0}) or [1]]
+    return starts.select("entry", F.explode(F.array(*keys)).alias("key"))
 
 
 def _answers(searches: DataFrame, texts: Staged, matches: DataFrame, order: Order, columns: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.plans.partitions import spread
 from shelfwise.plans.scratch import lookup_table, stage
 
 
@@ -10,7 +11,7 @@ def candidates_by_rarest_key(needs: DataFrame, postings: DataFrame) -> DataFrame
     """The pairs ``(probe, entry)`` that may match. No true match is lost, and no pair comes twice.
 
     ``needs`` lists as ``(probe, key)`` the keys that an entry must all have to match a probe;
-    ``postings`` lists as ``(entry, key)`` the distinct keys of each entry. Any one needed key is a
+    ``postings`` lists as ``(entry, key)`` the keys of each entry. Any one needed key is a
     safe filter, so each probe joins on its rarest.
     """
     needed = stage(needs)
@@ -20,4 +21,5 @@ def candidates_by_rarest_key(needs: DataFrame, postings: DataFrame) -> DataFrame
         .groupBy("probe")
         .agg(F.min_by("key", F.coalesce("n", F.lit(0))).alias("key"))
     )
-    return postings.join(lookup_table(rarest), "key").select("probe", "entry")
+    pairs = postings.join(lookup_table(rarest), "key").select("probe", "entry")
+    return spread(pairs, "probe", "entry").distinct()

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -71,16 +72,26 @@ class Staged:
     figures: dict[str, Any]
     folder: ScratchFolder
 
+    @cached_property
+    def n_bytes(self) -> int:
+        """The size of the files."""
+        return self.folder.size()
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast: their measured size is within the session's broadcast threshold."""
+        return self.n_rows <= MAX_BROADCAST_ROWS and self.n_bytes <= _broadcast_bytes(self.rows.sparkSession)
+
     def for_join(self) -> DataFrame:
         """The rows as one side of a join.
 
-        They are broadcast if their measured size is within the session's broadcast threshold.
-        Otherwise each side gets a shuffle of its own, the shape in which adaptive execution
-        splits a hot key over many tasks.
+        They are broadcast if they are small. Otherwise each side gets a shuffle of its own, the
+        shape in which adaptive execution splits a hot key over many tasks.
         """
-        if self.folder.size() > _broadcast_bytes(self.rows.sparkSession):
-            return self.rows
-        return self.rows.hint("broadcast" if self.n_rows <= MAX_BROADCAST_ROWS else "merge")
+        if self.is_small:
+            return F.broadcast(self.rows)
+        only_looks_small = self.n_bytes <= _broadcast_bytes(self.rows.sparkSession)
+        return self.rows.hint("merge") if only_looks_small else self.rows
 
     def release(self) -> None:
         """Free the storage early. Nothing may read ``rows`` afterwards."""

@@ -13,6 +13,8 @@ from shelfwise.plans.literals import literal_table
 # An archive up to this size is read by one task. Beyond it, tasks fetch single bundles.
 MAX_WHOLE_ARCHIVE_BYTES = 128 << 20
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: ``file_id``, ``file_path``, ``uri``, ``landed_at``, ``n_bytes`` and ``content``.
@@ -22,18 +24,11 @@ def files_in(spark: SparkSession, folder: str) -> DataFrame:
     from its listing, without a time. ``content`` can be selected for files of up to 2 GiB.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    filled = found.select(
-        _full_uri("_metadata.file_path").alias("uri"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("length").alias("n_bytes"),
-        "content",
-    )
+    filled = _described(found)
     listing = literal_table(spark, [(uri,) for uri in found.inputFiles()], "uri string")
     empty = listing.select(_full_uri("uri").alias("uri")).join(filled, "uri", "left_anti")
     nothing = {"n_bytes": F.lit(0), "content": F.lit(b"")}
-    files = filled.unionByName(empty.withColumns(nothing), allowMissingColumns=True)
-    plain_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return files.select(F.xxhash64("uri", "landed_at").alias("file_id"), plain_path.alias("file_path"), *files.columns)
+    return _identified(filled.unionByName(empty.withColumns(nothing), allowMissingColumns=True))
 
 
 def archives_in(
@@ -45,10 +40,34 @@ def archives_in(
     size limit. The workers then read them through Arrow's file systems: a mount, HDFS, S3, GCS or Azure.
     """
     files = files_in(spark, folder)
-    if files.where(F.col("n_bytes") > max_whole_bytes).isEmpty():
-        source = ["content"]
-    else:
-        source = [F.regexp_replace("uri", "^s3a:", "s3:").alias("uri"), "n_bytes"]
+    return _as_archives(files, feed_date, by_uri=not files.where(F.col("n_bytes") > max_whole_bytes).isEmpty())
+
+
+def archives_landing_in(spark: SparkSession, folder: str, by_uri: bool = False) -> DataFrame:
+    """A stream of the files that appear below a folder, each as a download for the UTC date it landed on.
+
+    Files must appear whole, as by a rename. Choose ``by_uri`` if they are large; see ``archives_in``.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    return _as_archives(_identified(_described(reader.load(str(folder)))), None, by_uri)
+
+
+def _described(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
+        _full_uri("_metadata.file_path").alias("uri"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("length").alias("n_bytes"),
+        "content",
+    )
+
+
+def _identified(files: DataFrame) -> DataFrame:
+    plain_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return files.select(F.xxhash64("uri", "landed_at").alias("file_id"), plain_path.alias("file_path"), *files.columns)
+
+
+def _as_archives(files: DataFrame, feed_date: date | None, by_uri: bool) -> DataFrame:
+    source = [F.regexp_replace("uri", "^s3a:", "s3:").alias("uri"), "n_bytes"] if by_uri else ["content"]
     return files.select(
         F.col("file_id").alias("archive_id"),
         base_name(F.col("file_path")).alias("file_name"),

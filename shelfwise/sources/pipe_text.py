@@ -82,7 +82,6 @@ def without_faults(blocks: DataFrame, unit: Sequence[str]) -> DataFrame:
 
 def field_lists(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record: the ``keep`` columns, ``row_no`` and the unquoted ``fields``, in header order."""
-    # Splitting inside the generator keeps later filters from being pushed down into copies of the split.
     split_records = F.transform(F.split("body", "\n"), _fields)
     exploded = blocks.select(*keep, "first_row", F.posexplode(split_records).alias("offset", "fields"))
     return exploded.select(*keep, (F.col("first_row") + F.col("offset")).alias("row_no"), "fields")
@@ -102,7 +101,9 @@ def records(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], name
     """
     places = {f"_place_{n}": F.array_position("columns", column).cast("int") - 1 for n, column in enumerate(columns)}
     values = [value_of(F.get("fields", place)).alias(name) for place, name in zip(places, names or columns)]
-    return field_lists(blocks.withColumns(places), [*keep, *places]).select(*keep, "row_no", *values)
+    # As a generator's output the values are computed once; a later filter would otherwise get copies of them.
+    computed_once = F.inline(F.array(F.struct(*values)))
+    return field_lists(blocks.withColumns(places), [*keep, *places]).select(*keep, "row_no", computed_once)
 
 
 def cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -46,7 +46,14 @@ class _StoredFile:
         # Spark leaves accented letters in a URI as they are, which Arrow does not accept.
         file_system, path = FileSystem.from_uri(quote(uri, safe="%:/@"))
         self._file = file_system.open_input_file(path)
-        self.seek, self.seekable, self.tell = self._file.seek, self._file.seekable, self._file.tell
+        self.seekable, self.tell = self._file.seekable, self._file.tell
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # The zipfile module looks before the start of a short file and expects this kind of error.
+            raise OSError(str(error)) from error
 
     def read(self, size: int = -1) -> bytes:
         left = max(self._file.size() - self.tell(), 0)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,13 +25,17 @@ def replay(log: DataFrame, order_by: str, job: StreamJob, output: str | None = N
     if warehouse.current().number:
         raise FileExistsError(f"A replay needs an unused output folder, but {warehouse.path} holds tables.")
 
-    place = F.col(order_by).cast("bigint")
-    first, last = (bound or 0 for bound in log.select(F.min(place), F.max(place)).first())
-    cuts = [first + (last + 1 - first) * part // sessions for part in range(sessions + 1)]
     landing = new_folder(spark, "landing")
-    for start, end in pairwise(cuts):
-        log.where(place.between(start, end - 1)).write.mode("append").parquet(landing.path)
+    for start, end in pairwise(_even_cuts(log, order_by, sessions)):
+        log.where((F.col(order_by) >= start) & (F.col(order_by) < end)).write.mode("append").parquet(landing.path)
         stream = spark.readStream.schema(log.schema).parquet(landing.path)
         job(stream, warehouse.path).trigger(availableNow=True).start().awaitTermination()
     landing.remove()
     return warehouse.current()
+
+
+def _even_cuts(log: DataFrame, name: str, n_parts: int) -> list[Column]:
+    """Evenly spaced values from a column's lowest to just above its highest."""
+    first, last = (bound or 0 for bound in log.select(F.min(name).cast("bigint"), F.max(name).cast("bigint")).first())
+    cuts = [first + (last + 1 - first) * part // n_parts for part in range(n_parts + 1)]
+    return [F.lit(cut).cast(log.schema[name].dataType) for cut in cuts]

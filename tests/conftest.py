@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a date taken in the session's zone shows up as a failure.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from shelfwise.columns import DESCRIPTION, EAN, LIST_PRICE, PRICE_COLUMNS, STORE_COLUMNS
 from shelfwise.operators import extract, inspection
@@ -35,7 +36,7 @@ MIXED_DOWNLOADS = {
     "día 1/precios+lunes.zip": archive(bundle(), b"not a bundle", bundle(sucursales=None)),
     "cut.zip": archive(bundle())[:100],
     "empty.zip": b"",
-    "notes.zip": zipped([("leeme.txt", "hola")]),
+    "bare.zip": zipped([]),
 }
 
 
@@ -114,6 +115,19 @@ def test_readers_keep_the_old_snapshot_until_a_load_succeeds(spark, output):
     assert files_below(output) == stored
 
 
+def test_tasks_that_die_and_are_retried_count_nothing_twice(spark, caplog):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    content = archive(*[bundle(productos=PRICES_FILE + "1|1|1|A|12,5")] * 5)
+    blocks = unpack(downloads(spark, {1: (MONDAY, content)}))
+    prices = extract.prices(blocks.mapInArrow(die_at_the_end_of_the_first_attempt, blocks.schema))
+    assert prices.count() == 15
+    assert f"Unreadable prices: {LIST_PRICE}=5," in caplog.text
+
+
 def test_a_stopped_first_load_shows_no_tables(spark, caplog):
     seen = rehearse_restart(downloads(spark, {1: (MONDAY, archive(bundle()))}), Warehouse(spark))
     expected = [("stopped", None, 0), ("restarted", MONDAY, 2), ("repeated", MONDAY, 2)]
@@ -123,7 +137,7 @@ def test_a_stopped_first_load_shows_no_tables(spark, caplog):
 
 def test_a_folder_audit_reports_bad_and_empty_downloads(spark, tmp_path):
     audit = folder_audit(spark, land(tmp_path / "landed", MIXED_DOWNLOADS))
-    entries = {"precios+lunes.zip": 3, "cut.zip": None, "empty.zip": None, "notes.zip": 1}
+    entries = {"precios+lunes.zip": 3, "cut.zip": None, "empty.zip": None, "bare.zip": 0}
     expected = zip(entries, map(len, MIXED_DOWNLOADS.values()), entries.values())
     assert_same_rows(audit.select("file_name", "n_bytes", "n_entries"), expected)
 

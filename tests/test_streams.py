@@ -12,13 +12,14 @@ from shelfwise.operators.loads import LEDGER
 from shelfwise.operators.screening import FINDINGS
 from shelfwise.plans.literals import literal_table
 from shelfwise.queries.sql import statement
+from shelfwise.sources.landing import archives_landing_in
 from shelfwise.sources.schemas import PRICES, SCHEMAS
 from shelfwise.sources.tables import Tables
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import archives, prices, shoppers
 from shelfwise.streaming.replay import replay
 from tests.support.results import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.small_feed import MONDAY, archive, bundle, prices_table, retailers_table
+from tests.support.small_feed import MONDAY, archive, bundle, land, prices_table, retailers_table
 
 
 def noon(day: int) -> datetime:
@@ -112,6 +113,13 @@ def test_a_rejected_archive_is_recorded_and_the_stream_goes_on(deliver):
     assert_same_rows(version.read(PRICES).select("archive_id", EAN), [(2, "0012"), (2, "34")])
 
 
+@pytest.mark.parametrize("by_uri", [False, True])
+def test_archives_are_picked_up_from_a_landing_folder(spark, tmp_path, output, by_uri):
+    stream = archives_landing_in(spark, land(tmp_path / "landed", {"precios_lunes.zip": archive(bundle())}), by_uri)
+    archives.ingest_archives(stream, output).trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(Warehouse(spark, output).current().read(PRICES).select(EAN), [("0012",), ("34",)])
+
+
 def test_batch_boundaries_do_not_matter(spark, awkward_dir):
     rows = Tables(spark, awkward_dir).raw("price_history")
     alerts = replay(rows, "received_at", prices.alert_on_new_lows, sessions=5).read(prices.ALERTS)
