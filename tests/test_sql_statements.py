@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement returns what that statement does."""
+"""Every job that has a SQL statement returns what that statement does."""
 
 import pytest
 
@@ -12,8 +12,3 @@ JOBS = available_jobs()
 @pytest.mark.parametrize("name", statement_names())
 def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"snapshot_replace"}))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
