@@ -10,20 +10,17 @@ MONEY_TOTAL = "decimal(28,2)"
 # Where decimals are not supported, a price is held exactly as a whole number of these units.
 UNITS_PER_PESO = 10_000
 
-_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
-_SCIENTIFIC_NUMBER = rf"\A *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"
+_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"\A *+[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})? *+\z"
+
+# Zeros that a cast cannot be trusted with: 1e-99999999 would make it build an enormous power of ten, and 0e99 fails.
+_EXTREME_ZERO = rf"\A *+[+-]?(?:{_MANTISSA}[eE]-0*+[0-9]{{5,}}|(?=[0.]++[eE]){_MANTISSA}[eE]\+?[0-9]++) *+\z"
 
 
 def parse_price(name: str) -> Column:
     """Read a text column of prices with ``.`` as their mark. Other text, or too large a number, gives null."""
-    price = f"try_cast({name} AS {MONEY})"
-    # An exponent such as e-99999999 would make the decimal cast build an enormous power of ten.
-    unless_vanishing = f"if(abs(try_cast({name} AS double)) < 1e-9, 0, {price})"
     text = F.col(name)
-    return F.when(text.rlike(_PLAIN_NUMBER), F.expr(price)).when(
-        text.rlike(_SCIENTIFIC_NUMBER), F.expr(unless_vanishing)
-    )
+    return F.coalesce(F.when(text.rlike(_NUMBER), text.try_cast(MONEY)), F.when(text.rlike(_EXTREME_ZERO), 0))
 
 
 def round_money(amount: Column) -> Column:

@@ -5,6 +5,7 @@ that chance. Products count as companions when they stand near each other in a l
 a skip-gram model, so the training work is linear in the number of items however long a list is.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,63 +13,36 @@ from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, POSITION
 from shelfwise.operators.baskets import BASKET, as_sets
+from shelfwise.operators.demand import basket_counts
+from shelfwise.operators.shaping import stack
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import leading
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
+# How many places apart two products of a list may stand to count as companions.
 _CONTEXT = 8
 
 # A pair must be seen this many standard deviations more often than chance would have it.
 _MIN_SIGNIFICANCE = 2.0
 
-# A rule must add this much to the chance. That also bounds the number of rules per product.
+# A rule that adds less than this to a product's chance is noise.
 _MIN_BOOST = 0.01
 
 # Pseudo-baskets without the companion, which tone down the rules of rarely asked products.
 _DOUBT = 5
 
 
-def fit(training: DataFrame) -> tuple[Staged, DataFrame]:
-    """From baskets as sets: each product's ``share`` of them, and the rules ``(shown, productos_ean, boost)``."""
-    items = training.select(F.posexplode("eans").alias("index", EAN))
-    counts = items.groupBy(EAN).agg(F.count("*").alias("n"), F.count_if(F.col("index") == 0).alias("n_first"))
-    popularity = stage(counts.select(EAN, "n", (F.col("n") / counts.agg(F.sum("n_first")).scalar()).alias("share")))
+@dataclass(frozen=True)
+class Recommender:
+    """What ``fit`` has learnt, as tables ready to join.
 
-    contexts = F.transform("eans", lambda ean, at: F.struct(ean, F.slice("eans", at + 2, _CONTEXT)))
-    near = training.select(F.inline(contexts).alias("a", "following")).select("a", F.explode("following").alias("b"))
-    pairs = near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("both"))
-    directed = pairs.where("both > 1").selectExpr(f"stack(2, a, b, b, a) AS (shown, {EAN})", "both")
-    measured = directed.join(popularity.for_join().selectExpr(f"{EAN} AS shown", "n"), "shown").join(
-        popularity.for_join().select(EAN, "share"), EAN
-    )
-    by_chance = F.col("n") * F.col("share")
-    surplus = F.col("both") - by_chance
-    significant = measured.where(surplus > _MIN_SIGNIFICANCE * F.sqrt(by_chance * (1 - F.col("share"))))
-    rules = significant.select("shown", EAN, ((surplus - 1) / (F.col("n") + _DOUBT)).alias("boost"))
-    return popularity, rules.where(F.col("boost") >= _MIN_BOOST)
-
-
-def recommend(open_baskets: DataFrame, popularity: Staged, rules: DataFrame, count: int = 5) -> DataFrame:
-    """Add ``recommended`` to baskets with ``basket_id`` and distinct ``eans``: the best products not yet in them."""
-    baskets = stage(spread(open_baskets, BASKET), longest=F.max(F.size("eans")))
-    shown = baskets.rows.select(BASKET, F.explode("eans").alias("shown"))
+    Attributes:
+        popularity: Per product, the ``n_baskets`` that hold it and their ``share`` of all.
+        rules: The ``boost`` that a ``shown`` product gives to another one's chance.
+    """
 
-    # Without a rule, only the most popular products can win: ``count`` more than a basket already has.
-    ranked = leading(popularity.rows, [], [F.desc("n"), EAN], count + (baskets.figures["longest"] or 0))
-    places = baskets.rows.select(BASKET, F.explode(F.sequence(F.lit(1), F.size("eans") + count)).alias(POSITION))
-    candidates = (
-        shown.join(lookup_table(rules), "shown")
-        .unionByName(places.join(lookup_table(ranked.select(POSITION, EAN)), POSITION), allowMissingColumns=True)
-        .unionByName(shown.selectExpr(BASKET, f"shown AS {EAN}", "true AS is_shown"), allowMissingColumns=True)
-    )
-    # Decimal boosts add up to the same score in any order.
-    summed = candidates.groupBy(BASKET, EAN).agg(
-        F.sum(F.col("boost").cast("decimal(8,6)")).alias("boost"), F.count("is_shown").alias("n_shown")
-    )
-    scored = summed.where("n_shown = 0").join(popularity.for_join(), EAN)
-    best = leading(scored.withColumn("score", F.expr("share + nvl(boost, 0)")), [BASKET], [F.desc("score"), EAN], count)
-    lists = best.groupBy(BASKET).agg(F.sort_array(F.collect_list(F.struct(POSITION, EAN)))[EAN].alias("recommended"))
-    return baskets.rows.join(lists, BASKET, "left").withColumn("recommended", F.coalesce("recommended", F.array()))
+    popularity: DataFrame
+    rules: DataFrame
 
 
 def evaluate_recommendations(baskets: DataFrame, train_before: datetime, count: int = 5) -> DataFrame:
@@ -78,6 +52,55 @@ def evaluate_recommendations(baskets: DataFrame, train_before: datetime, count:
     tests = sets.where(~is_training & (F.size("eans") > 1)).selectExpr(
         BASKET, "element_at(eans, -1) AS hidden_ean", "slice(eans, 1, size(eans) - 1) AS eans"
     )
-    answered = recommend(tests, *fit(sets.where(is_training)), count)
+    answered = recommend(tests, fit(sets.where(is_training)), count)
     hit = F.array_contains("recommended", F.col("hidden_ean"))
     return answered.select(BASKET, "hidden_ean", "recommended", hit.alias("hit"))
+
+
+def fit(training: DataFrame) -> Recommender:
+    """Learn from baskets as ``baskets.as_sets`` gives them."""
+    counts, n_baskets = basket_counts(training)
+    popularity = counts.for_join().select(EAN, "n_baskets", (F.col("n_baskets") / n_baskets).alias("share"))
+    of_shown = popularity.selectExpr(f"{EAN} AS shown", "n_baskets AS n_shown")
+    measured = _companions(training).join(of_shown, "shown").join(popularity, EAN)
+
+    by_chance = F.col("n_shown") * F.col("share")
+    surplus = F.col("n_together") - by_chance
+    significant = measured.where(surplus > _MIN_SIGNIFICANCE * F.sqrt(by_chance * (1 - F.col("share"))))
+    # Decimal boosts add up to the same score in any order.
+    boost = ((surplus - 1) / (F.col("n_shown") + _DOUBT)).cast("decimal(8,6)")
+    rules = significant.select("shown", EAN, boost.alias("boost")).where(F.col("boost") >= _MIN_BOOST)
+    return Recommender(popularity, lookup_table(rules))
+
+
+def recommend(open_baskets: DataFrame, model: Recommender, count: int = 5) -> DataFrame:
+    """Add ``recommended`` to baskets with ``basket_id`` and distinct ``eans``: the best products not yet in them."""
+    baskets = stage(spread(open_baskets, BASKET), longest=F.max(F.size("eans")))
+    shown = baskets.rows.select(BASKET, F.explode("eans").alias("shown"))
+    vetoes = shown.selectExpr(BASKET, f"shown AS {EAN}", "true AS is_shown")
+    scored = (
+        stack([shown.join(model.rules, "shown"), _popular_candidates(baskets, model, count), vetoes])
+        .groupBy(BASKET, EAN)
+        .agg(F.sum("boost").alias("boost"), F.count("is_shown").alias("n_vetoes"))
+        .where("n_vetoes = 0")
+        .join(model.popularity, EAN)
+        .withColumn("score", F.expr("share + coalesce(boost, 0)"))
+    )
+    best = leading(scored, [BASKET], [F.desc("score"), EAN], count)
+    lists = best.groupBy(BASKET).agg(F.sort_array(F.collect_list(F.struct(POSITION, EAN)))[EAN].alias("recommended"))
+    return baskets.rows.join(lists, BASKET, "left").withColumn("recommended", F.coalesce("recommended", F.array()))
+
+
+def _companions(training: DataFrame) -> DataFrame:
+    """The products that stood near each other more than once, in both directions, with ``n_together``."""
+    contexts = F.transform("eans", lambda ean, at: F.struct(ean, F.slice("eans", at + 2, _CONTEXT)))
+    near = training.select(F.inline(contexts).alias("a", "following")).select("a", F.explode("following").alias("b"))
+    pairs = near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+    return pairs.where("count > 1").selectExpr(f"stack(2, a, b, b, a) AS (shown, {EAN})", "count AS n_together")
+
+
+def _popular_candidates(baskets: Staged, model: Recommender, count: int) -> DataFrame:
+    """Without a rule only the most popular products can win: for a basket, ``count`` more than it already has."""
+    ranked = leading(model.popularity, [], [F.desc("n_baskets"), EAN], count + (baskets.figures["longest"] or 0))
+    places = baskets.rows.select(BASKET, F.explode(F.sequence(F.lit(1), F.size("eans") + count)).alias(POSITION))
+    return places.join(lookup_table(ranked.select(POSITION, EAN)), POSITION).select(BASKET, EAN)

@@ -3,6 +3,9 @@
 Spark gathers each product's best prices into one row, with at most one offer per chain, and each
 basket's products into one row. The combinations are then tried on a small price matrix inside the
 task, so pairs of chains never become rows that are shuffled.
+
+A matrix has a row per product and a column per chain. It holds prices exactly, as whole units, and
+0 where a chain has none.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,17 +26,50 @@ from shelfwise.operators.offers import best_prices
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.scratch import lookup_table
 
-# Matrices hold prices exactly, as whole ten-thousandths of a peso, and 0 where a chain has none.
 _UNITS_PER_CENT = UNITS_PER_PESO // 100
 
+Chains = list[str | None]
+
+# From a basket's matrix, the chains of its columns and its number of items to the result rows for it.
+Solver = Callable[[np.ndarray, Chains, int], Iterator[tuple]]
+
+
+def best_two_chains(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
+    """The baskets that two chains supply more cheaply than any one chain, with the best such pair.
+
+    ``single_total`` is null if no chain has everything.
+    """
+    columns = f"chain_a string, chain_b string, pair_total {MONEY_TOTAL}, single_total {MONEY_TOTAL}"
+    several_items = comparable(baskets.where(F.size("eans") > 1))
+    return _solve_each(several_items, _offers_by_product(prices, retailers), _best_pair, columns)
+
+
+def chain_routes(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
+    """A short route of chains for every basket, by greedy set cover.
+
+    Each stop is the chain with the most items still open; ties go to the lower sum, then the name.
+    Items that no chain prices stay in ``n_open`` to the end.
+    """
+    columns = f"stop_no int, {CHAIN} string, n_bought bigint, subtotal {MONEY_SUM}, n_open bigint"
+    return _solve_each(spread(as_sets(baskets), BASKET), _offers_by_product(prices, retailers), _greedy_stops, columns)
+
+
+def head_to_head(prices: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Every two chains on the products they share: who is cheaper how often, and the mean price ratio."""
+    counts = ["n_common", "n_a_cheaper", "n_b_cheaper", "n_equal"]
+    schema = f"chain_a string, chain_b string, {' bigint, '.join(counts)} bigint, log_ratio double"
+    tallies = _offers_by_product(prices, retailers).select("offers").mapInArrow(_pair_tallies, schema)
+    price_ratio = F.exp(F.sum("log_ratio") / F.sum("n_common")).alias("price_ratio")
+    return tallies.groupBy("chain_a", "chain_b").agg(*[F.sum(name).alias(name) for name in counts], price_ratio)
+
 
 def _offers_by_product(prices: DataFrame, retailers: DataFrame) -> DataFrame:
     offer = F.struct(F.col(CHAIN).alias("chain"), to_units(F.col(BEST_PRICE)).alias("units"))
     return best_prices(prices, retailers).groupBy(EAN).agg(F.collect_list(offer).alias("offers"))
 
 
-def _price_matrix(products: pa.ListArray) -> tuple[np.ndarray, list[str | None]]:
-    """A matrix with a row per product and a column per chain, and the chains: by code point, null last."""
+def _price_matrix(products: pa.ListArray) -> tuple[np.ndarray, Chains]:
+    """The matrix of some products' offers, and the chains of its columns: by code point, null last."""
     chains, units = products.flatten().flatten()
     names = pc.unique(chains).sort()
     matrix = np.zeros((len(products), len(names)), np.int64)
@@ -42,24 +78,24 @@ def _price_matrix(products: pa.ListArray) -> tuple[np.ndarray, list[str | None]]
     return matrix, names.to_pylist()
 
 
-def _solve_each(baskets: DataFrame, offers: DataFrame, solve: Callable[..., Iterator[tuple]], adds: str) -> DataFrame:
-    """Call ``solve(matrix, chains, n_items)`` for each basket with a priced item; it yields the ``adds`` columns."""
-    schema = StructType.fromDDL(f"{BASKET} bigint, {adds}")
+def _solve_each(baskets: DataFrame, offers: DataFrame, solve: Solver, columns: str) -> DataFrame:
+    """Call ``solve`` for each basket with a priced item; ``columns`` declares what it yields."""
+    schema = StructType.fromDDL(f"{BASKET} bigint, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, chains = _price_matrix(batch["products"].flatten())
-            pieces = np.split(matrix, np.cumsum(batch["products"].value_lengths().to_numpy())[:-1])
-            rows = [
-                dict(zip(schema.names, (basket_id, *answer)))
-                for basket_id, n_items, piece in zip(batch[BASKET].to_pylist(), batch["n_items"].to_pylist(), pieces)
-                for answer in solve(_safe_to_sum(piece), chains, n_items)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def solve_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matrix, chains = _price_matrix(batch["products"].flatten())
+        matrices = np.split(matrix, np.cumsum(batch["products"].value_lengths().to_numpy())[:-1])
+        rows = [
+            dict(zip(schema.names, (basket_id, *answer)))
+            for basket_id, n_items, of_basket in zip(batch[BASKET].to_pylist(), batch["n_items"].to_pylist(), matrices)
+            for answer in solve(_safe_to_sum(of_basket), chains, n_items)
+        ]
+        return pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     priced = items_of(baskets).join(lookup_table(offers), EAN)
-    return priced.groupBy(BASKET, "n_items").agg(F.collect_list("offers").alias("products")).mapInArrow(run, schema)
+    gathered = priced.groupBy(BASKET, "n_items").agg(F.collect_list("offers").alias("products"))
+    return gathered.mapInArrow(lambda batches: map(solve_batch, batches), schema)
 
 
 def _safe_to_sum(matrix: np.ndarray) -> np.ndarray:
@@ -67,49 +103,39 @@ def _safe_to_sum(matrix: np.ndarray) -> np.ndarray:
     return matrix if (int(matrix.max()) + UNITS_PER_PESO) * len(matrix) ** 2 < 2**62 else matrix.astype(object)
 
 
-def _best_pair(matrix: np.ndarray, chains: list, n_items: int) -> Iterator[tuple]:
+def _best_pair(matrix: np.ndarray, chains: Chains, n_items: int) -> Iterator[tuple]:
     if len(matrix) < n_items:
         return
     # A missing price costs more than any complete basket can, so incomplete choices never win.
-    dearest = matrix.max() * n_items
-    filled = np.where(matrix > 0, matrix, dearest + UNITS_PER_PESO)
-    cents = (sum(np.minimum.outer(row, row) for row in filled) + _UNITS_PER_CENT // 2) // _UNITS_PER_CENT
-    most_cents = dearest // _UNITS_PER_CENT + 1
-    single = cents.diagonal().min()
-    a, b = divmod(int(cents.argmin()), len(chains))
-    if cents[a, b] < single and cents[a, b] <= most_cents:
-        single_total = Decimal(int(single)).scaleb(-2) if single <= most_cents else None
-        yield chains[a], chains[b], Decimal(int(cents[a, b])).scaleb(-2), single_total
-
+    dearest_complete = matrix.max() * n_items + _UNITS_PER_CENT
+    filled = np.where(matrix > 0, matrix, dearest_complete + UNITS_PER_PESO)
+    exact = sum(np.minimum.outer(row, row) for row in filled)
+    totals = (exact + _UNITS_PER_CENT // 2) // _UNITS_PER_CENT * _UNITS_PER_CENT
 
-def best_two_chains(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
-    """The baskets that two chains supply more cheaply than any one chain, with the best such pair."""
-    adds = f"chain_a string, chain_b string, pair_total {MONEY_TOTAL}, single_total {MONEY_TOTAL}"
-    several = comparable(baskets.where(F.size("eans") > 1))
-    return _solve_each(several, _offers_by_product(prices, retailers), _best_pair, adds)
+    # A chain paired with itself is that chain alone, and the first minimum has the first names.
+    single = totals.diagonal().min()
+    a, b = divmod(int(totals.argmin()), len(chains))
+    if totals[a, b] < single and totals[a, b] <= dearest_complete:
+        yield chains[a], chains[b], _pesos(totals[a, b]), _pesos(single) if single <= dearest_complete else None
 
 
-def _greedy_stops(matrix: np.ndarray, chains: list, n_open: int) -> Iterator[tuple]:
+def _greedy_stops(matrix: np.ndarray, chains: Chains, n_open: int) -> Iterator[tuple]:
     stop_no = 0
     while len(matrix):
         counts, sums = (matrix > 0).sum(axis=0), matrix.sum(axis=0)
         widest = np.flatnonzero(counts == counts.max())
         choice = widest[sums[widest].argmin()]
         stop_no, n_open = stop_no + 1, n_open - int(counts[choice])
-        yield stop_no, chains[choice], int(counts[choice]), Decimal(int(sums[choice])) / UNITS_PER_PESO, n_open
+        yield stop_no, chains[choice], int(counts[choice]), _pesos(sums[choice]), n_open
         matrix = matrix[matrix[:, choice] == 0]
 
 
-def chain_routes(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
-    """A short route of chains for every basket, by greedy set cover.
-
-    Each stop is the chain with the most items still open; ties go to the lower sum, then the name.
-    """
-    adds = f"stop_no int, {CHAIN} string, n_bought bigint, subtotal {MONEY_SUM}, n_open bigint"
-    return _solve_each(spread(as_sets(baskets), BASKET), _offers_by_product(prices, retailers), _greedy_stops, adds)
+def _pesos(units: int) -> Decimal:
+    return Decimal(int(units)) / UNITS_PER_PESO
 
 
 def _pair_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts for each pair of chains, over one batch of products at a time."""
     for batch in batches:
         matrix, chains = _price_matrix(batch["offers"])
         for a, chain in enumerate(chains[:-1]):
@@ -126,12 +152,3 @@ def _pair_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     "log_ratio": np.log(own / np.where(shared, later, own)).sum(axis=0),
                 }
             ).filter(shared.any(axis=0))
-
-
-def head_to_head(prices: DataFrame, retailers: DataFrame) -> DataFrame:
-    """Every two chains on the products they share: who is cheaper how often, and the mean price ratio."""
-    counts = ["n_common", "n_a_cheaper", "n_b_cheaper", "n_equal"]
-    schema = f"chain_a string, chain_b string, {' bigint, '.join(counts)} bigint, log_ratio double"
-    tallies = _offers_by_product(prices, retailers).select("offers").mapInArrow(_pair_tallies, schema)
-    price_ratio = F.exp(F.sum("log_ratio") / F.sum("n_common")).alias("price_ratio")
-    return tallies.groupBy("chain_a", "chain_b").agg(*[F.sum(name).alias(name) for name in counts], price_ratio)

@@ -13,7 +13,16 @@ from shelfwise.functions.text import fold
 from shelfwise.operators.baskets import as_sets
 from shelfwise.plans.partitions import full_width
 from shelfwise.plans.ranking import most_voted
-from shelfwise.plans.scratch import lookup_table, stage
+from shelfwise.plans.scratch import Staged, lookup_table, stage
+
+
+def basket_counts(sets: DataFrame) -> tuple[Staged, int]:
+    """Of baskets as ``baskets.as_sets`` gives them: each product's ``n_baskets``, and how many there are in all."""
+    items = sets.select(F.posexplode("eans").alias("index", EAN))
+    # Every basket has one first item, so the same pass counts the baskets.
+    counts = items.groupBy(EAN).agg(F.count("*").alias("n_baskets"), F.count_if(F.col("index") == 0).alias("n_first"))
+    staged = stage(counts, total=F.sum("n_first"))
+    return staged, staged.figures["total"] or 0
 
 
 def popular_products(baskets: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -22,12 +31,9 @@ def popular_products(baskets: DataFrame, min_share: float = 0.01) -> DataFrame:
     The counts are exact: after retries are dropped, counting is a map-side sum that costs no more
     than a sketch would.
     """
-    items = as_sets(baskets).select(F.posexplode("eans").alias("index", EAN))
-    counts = items.groupBy(EAN).agg(F.count("*").alias("n"), F.count_if(F.col("index") == 0).alias("n_first"))
-    counted = stage(counts, n_baskets=F.sum("n_first"))
-    total = counted.figures["n_baskets"] or 0
-    return counted.rows.where(F.col("n") >= _at_least(min_share, total)).select(
-        EAN, F.col("n").alias("approx_baskets"), F.lit(total).cast("bigint").alias("total_baskets")
+    counts, total = basket_counts(as_sets(baskets))
+    return counts.rows.where(F.col("n_baskets") >= _at_least(min_share, total)).select(
+        EAN, F.col("n_baskets").alias("approx_baskets"), F.lit(total).cast("bigint").alias("total_baskets")
     )
 
 

@@ -83,7 +83,7 @@ def schema_profile(archives: DataFrame) -> DataFrame:
     values = (
         pipe_text.field_lists(blocks, ROLE_FILE)
         .select(*ROLE_FILE, F.posexplode("fields").alias("index", "field"))
-        .where(pipe_text.value_of(F.col("field")).isNotNull())
+        .where(pipe_text.value_of("field").isNotNull())
         .groupBy(*column)
         .agg(F.count("*").alias("n_filled"), F.max(_type_number(F.col("field"))).alias("widest_type"))
     )

@@ -5,25 +5,23 @@ group, and none cuts a group short:
 
 1. Barcodes with the same text are settled by an aggregation; only distinct texts go on.
 2. MinHash bands put similar texts into buckets.
-3. Each text is compared with two pivots of each of its buckets. That is all of a small bucket, and
-   in a crowd of near copies it already gives everyone a good partner.
+3. Each text is compared with two pivots of each of its buckets, which is all of a small bucket, and
+   with its neighbours in alphabetical order. In a crowd of near copies that gives everyone a partner.
 4. In larger buckets, a text then looks only for a clearly better partner. Such a partner must
    share one of its rarest trigrams (the prefix and position filters of Xiao et al., "Efficient
    similarity joins for near duplicate detection", 2008), and the better its partner so far, the
    fewer of those there are.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
-from shelfwise.columns import DESCRIPTION, EAN
+from shelfwise.columns import DESCRIPTION, EAN, POSITION
+from shelfwise.functions.minhash import is_band_needed, may_be_as_similar, minhash_summary
 from shelfwise.functions.text import letters_and_digits, substrings
 from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.partitions import spread
-from shelfwise.plans.ranking import most_voted
+from shelfwise.plans.ranking import most_voted, numbered
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 MIN_SIMILARITY = 0.8
@@ -31,103 +29,118 @@ MIN_SIMILARITY = 0.8
 # A partner is good enough if no other is better by more than this.
 TOLERANCE = 0.05
 
-# Two texts at the minimum similarity share a bucket with a probability of 98.5%.
-_BANDS = 18
-_HASHES_PER_BAND = 7
-
+# Keeps floating-point error from excluding a pair that is exactly at a bound.
 _SLACK = 1e-9
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _minhash_buckets(hashed_trigrams: pa.Array) -> pa.Array:
-    """One bucket per band for each non-empty set; as Spark expressions this would be 126 passes per row."""
-    values = hashed_trigrams.flatten().to_numpy().view(np.uint64)
-    lengths = hashed_trigrams.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    multipliers = np.random.default_rng(0).integers(2**64, size=(_BANDS, _HASHES_PER_BAND), dtype=np.uint64) | 1
-    buckets = [sum(np.minimum.reduceat(values * odd, starts) for odd in band) for band in multipliers]
-    offsets = np.arange(len(lengths) + 1, dtype=np.int32) * _BANDS
-    return pa.ListArray.from_arrays(offsets, np.column_stack(buckets).ravel().view(np.int64))
-
-
 def near_duplicates(prices: DataFrame) -> DataFrame:
     """For each barcode that has one, another barcode whose usual description is at least 80% similar."""
-    votes = where_not_null(prices, EAN, DESCRIPTION).groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))
-    usual = votes.groupBy(EAN).agg(most_voted(F.col(DESCRIPTION), F.col("n")).alias(DESCRIPTION))
-    products = stage(usual.select(EAN, letters_and_digits(F.col(DESCRIPTION)).alias("text"))).rows
-    products = products.where(F.length("text") >= 3)
-
-    # A text goes by its smallest barcode.
-    distinct = products.groupBy("text").agg(F.min(EAN).alias("id"), F.max(EAN).alias("last_ean"))
-    trigrams = substrings(F.col("text"), 3)
-    buckets = _minhash_buckets(F.transform("trigrams", lambda trigram: F.xxhash64(trigram)))
-    texts = stage(spread(distinct, "id").withColumn("trigrams", trigrams).withColumn("buckets", buckets))
-
-    partners = _best_partners(texts).where(F.col("similarity") >= MIN_SIMILARITY)
-    choices = texts.rows.select("text", "id", "last_ean").join(partners, "id", "left")
-    has_twin = F.col("id") != F.col("last_ean")
-    twin = F.when(F.col(EAN) == F.col("id"), F.col("last_ean")).otherwise(F.col("id"))
+    products = stage(_usual_texts(prices)).rows.where(F.length("text") >= 3)
+    texts = stage(_distinct_texts(products))
+
+    barcodes = texts.for_join().selectExpr("id AS other", "first_ean AS other_ean")
+    partners = _best_partners(texts).where(F.col("similarity") >= MIN_SIMILARITY).join(barcodes, "other")
+    choices = texts.rows.select("text", "id", "first_ean", "last_ean").join(partners, "id", "left")
+    has_twin = F.col("first_ean") != F.col("last_ean")
+    twin = F.when(F.col(EAN) == F.col("first_ean"), F.col("last_ean")).otherwise(F.col("first_ean"))
     return products.join(lookup_table(choices.where(has_twin | F.isnotnull("other"))), "text").select(
         EAN,
-        F.when(has_twin, twin).otherwise(F.col("other")).alias("similar_ean"),
+        F.when(has_twin, twin).otherwise(F.col("other_ean")).alias("similar_ean"),
         F.when(has_twin, 1.0).otherwise(F.col("similarity")).alias("similarity"),
     )
 
 
+def _usual_texts(prices: DataFrame) -> DataFrame:
+    votes = where_not_null(prices, EAN, DESCRIPTION).groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))
+    usual = votes.groupBy(EAN).agg(most_voted(F.col(DESCRIPTION), F.col("n")).alias(DESCRIPTION))
+    return usual.select(EAN, letters_and_digits(F.col(DESCRIPTION)).alias("text"))
+
+
+def _distinct_texts(products: DataFrame) -> DataFrame:
+    """Each text once, with two of its barcodes. Its id and trigrams are numbers, which compare much faster."""
+    texts = spread(products.groupBy("text").agg(F.min(EAN).alias("first_ean"), F.max(EAN).alias("last_ean")))
+    trigrams = F.transform(substrings(F.col("text"), 3), lambda trigram: F.xxhash64(trigram))
+    identified = texts.withColumns({"id": F.monotonically_increasing_id(), "trigrams": trigrams})
+    return identified.withColumn("minhash", minhash_summary("trigrams"))
+
+
 def _best_partners(texts: Staged) -> DataFrame:
-    postings = texts.rows.select("id", F.explode("buckets").alias("bucket"))
+    postings = texts.rows.select("id", F.posexplode("minhash.buckets").alias("band", "bucket"))
     lot = F.xxhash64("id", "bucket")
     buckets = postings.groupBy("bucket").agg(
         F.count("*").alias("n"), F.array(F.min_by("id", lot), F.max_by("id", lot)).alias("pivots")
     )
     members = stage(postings.join(lookup_table(buckets.where("n > 1")), "bucket")).rows
+    is_crowded = F.col("n") > F.size("pivots") + 1
+    crowded_members = members.where(is_crowded).select("band", "bucket", "id").hint("merge")
+    crowded_texts = stage(texts.rows.join(crowded_members, "id", "left_semi")).rows
 
-    with_pivots = members.select("id", F.explode("pivots").alias("other"))
-    so_far = stage(_best(_scored(with_pivots.union(with_pivots.select("other", "id")), texts))).rows
-    better = _possibly_better(members.where("n > 3").select("bucket", "id"), so_far, texts)
-    return _best(so_far.unionByName(_scored(better, texts)))
+    with_pivots = members.withColumn("other", F.explode("pivots"))
+    mutual = with_pivots.where(~is_crowded).select("id", "other").union(_alphabetical_neighbours(crowded_texts))
+    guesses = with_pivots.where(is_crowded).select("id", "other").union(_in_both_directions(mutual))
+    so_far = stage(_best(_scored(guesses, texts))).rows
 
+    entries = stage(_rare_trigrams(crowded_texts, so_far).join(crowded_members, "id")).rows
+    return _best(so_far.unionByName(_scored(_possibly_better(entries), texts)))
 
-def _scored(pairs: DataFrame, texts: Staged) -> DataFrame:
-    sets = texts.for_join().select("id", "trigrams")
-    both = pairs.where("id != other").distinct().join(sets, "id").join(sets.toDF("other", "theirs"), "other")
-    shared = both.withColumn("shared", F.size(F.array_intersect("trigrams", "theirs")))
-    return shared.select("id", "other", _jaccard(F.col("shared"), F.size("trigrams"), F.size("theirs")))
 
+def _in_both_directions(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, id, other, other, id) AS (id, other)")
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return (shared / (size + other_size - shared)).alias("similarity")
 
+def _alphabetical_neighbours(texts: DataFrame) -> DataFrame:
+    placed = numbered(texts.select("id", "text"), [], ["text"])
+    following = placed.select(F.col("id").alias("other"), (F.col(POSITION) - 1).alias(POSITION))
+    return placed.join(following, POSITION).select("id", "other")
 
-def _best(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("id").agg(F.max(F.struct("similarity", "other")).alias("best")).select("id", "best.*")
 
+def _rare_trigrams(texts: DataFrame, so_far: DataFrame) -> DataFrame:
+    """Of each text, the trigrams of which any partner must share one, and the similarity ``needed`` to do better.
 
-def _possibly_better(members: DataFrame, so_far: DataFrame, texts: Staged) -> DataFrame:
-    """The pairs within a bucket that could beat a text's partner so far by more than the tolerance."""
-    crowded = texts.rows.join(members, "id", "left_semi")
-    tokens = crowded.select("id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram"))
-    frequencies = lookup_table(tokens.groupBy("trigram").agg(F.count("*").alias("frequency")))
-    # Rarest first: "left" counts this trigram and all commoner ones, the most that can be shared from here on.
-    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "trigram"))
+    ``left`` counts a trigram and all commoner ones: the most that can be shared if it is the rarest shared.
+    """
+    tokens = texts.select("id", "minhash.sketch", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
+    frequencies = lookup_table(tokens.groupBy("gram").agg(F.count("*").alias("frequency")))
+    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "gram"))
     needed = F.greatest(F.lit(MIN_SIMILARITY), F.col("similarity") + TOLERANCE) - _SLACK
-    rare = (
-        tokens.join(frequencies, "trigram")
+    return (
+        tokens.join(frequencies, "gram")
         .withColumn("left", left)
         .where(F.col("left") >= F.col("size") * (MIN_SIMILARITY - _SLACK))
         .join(so_far, "id", "left")
-        .join(members, "id")
+        .select("id", "sketch", "size", "gram", "left", needed.alias("needed"))
     )
-    entries = stage(rare.select("bucket", "trigram", "id", "size", "left", needed.alias("needed"))).rows
 
+
+def _possibly_better(entries: DataFrame) -> DataFrame:
+    """The pairs with a bucket and a rare trigram in common that could reach the first one's ``needed`` similarity."""
     # The bound is tested once per shape of entry, so a crowd that cannot pass it is never enumerated.
-    shape = ["bucket", "trigram", "other_size", "other_left"]
-    others = entries.select("bucket", "trigram", "size", "left", "id").toDF(*shape, "other")
+    keyed = entries.withColumn("key", F.xxhash64("bucket", "gram"))
+    shape = ["key", "other_size", "other_left"]
+    others = keyed.select("key", "size", "left", "id", "sketch").toDF(*shape, "other", "other_sketch")
     at_best = _jaccard(F.least("left", "other_left"), F.col("size"), F.col("other_size"))
     return (
-        entries.where("left >= size * needed")
-        .join(others.select(*shape).distinct(), ["bucket", "trigram"])
+        keyed.where("left >= size * needed")
+        .where(is_band_needed(F.col("band"), F.col("needed")))
+        .join(others.select(*shape).distinct().hint("merge"), "key")
         .where(at_best >= F.col("needed"))
-        .join(others, shape)
+        .join(others.hint("merge"), shape)
+        .where(may_be_as_similar(F.col("sketch"), F.col("other_sketch"), F.col("needed")))
         .select("id", "other")
     )
+
+
+def _scored(pairs: DataFrame, texts: Staged) -> DataFrame:
+    sets = texts.for_join().select("id", "trigrams")
+    both = pairs.where("id != other").distinct().join(sets, "id").join(sets.toDF("other", "theirs"), "other")
+    shared = both.withColumn("shared", F.size(F.array_intersect("trigrams", "theirs")))
+    return shared.select("id", "other", _jaccard(F.col("shared"), F.size("trigrams"), F.size("theirs")))
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    partner = F.max_by("other", "similarity").alias("other")
+    return scored.groupBy("id").agg(partner, F.max("similarity").alias("similarity"))
+
+
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return (shared / (size + other_size - shared)).alias("similarity")

@@ -23,7 +23,7 @@ SEARCH_TEXT = "search_text"
 
 # Lengths, in bytes, of the fragments that texts are looked up by. A text uses the longest that fits
 # between its wildcards; one made only of wildcards uses the empty fragment, which is everywhere.
-_FRAGMENT_SIZES = [7, 3, 1, 0]
+_FRAGMENT_SIZES = [8, 4, 2, 1, 0]
 
 
 def with_search_text(searches: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def _catalog(prices: DataFrame, **derived: Column) -> Staged:
 
 def _candidates(texts: Staged, needs: DataFrame, catalog: Staged, postings: DataFrame) -> DataFrame:
     """Each text beside every product that has the rarest of the keys that the text needs."""
-    return candidates_by_rarest_key(needs, postings).join(texts.for_join(), "probe").join(catalog.for_join(), "entry")
+    return candidates_by_rarest_key(needs, postings).join(catalog.for_join(), "entry").join(texts.for_join(), "probe")
 
 
 def _phrase_matches(searches: DataFrame, prices: DataFrame) -> tuple[Staged, DataFrame]:

@@ -22,4 +22,5 @@ def candidates_by_rarest_key(needs: DataFrame, postings: DataFrame) -> DataFrame
         .agg(F.min_by("key", F.coalesce("n", F.lit(0))).alias("key"))
     )
     pairs = postings.join(lookup_table(rarest), "key").select("probe", "entry")
-    return spread(pairs, "probe", "entry").distinct()
+    # One shuffle serves both to drop the repeats and to join the entries' own rows afterwards.
+    return spread(pairs, "entry").distinct()

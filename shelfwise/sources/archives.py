@@ -75,7 +75,7 @@ def role_file_blocks(
     """
     routed = bundles(archives, with_content=True).withColumn("routes", routes(roles)).drop("members")
     blocks = flat_map(
-        spread(routed, *BUNDLE),
+        routed.hint("rebalance", *BUNDLE),
         partial(unzip.bundle_blocks, options=options),
         ["content", "routes"],
         f"role string, member string, {BLOCK_SCHEMA}",

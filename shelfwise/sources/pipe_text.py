@@ -40,6 +40,8 @@ NULL_TOKENS = [
     "-1.#QNAN",
 ]
 
+_VALUE = f"if({{0}} IN {tuple(NULL_TOKENS)}, NULL, {{0}})"
+
 # What can be wrong, gravest first: an archive or a bundle does not open; a file's bytes cannot be
 # unpacked or decoded; it has no header; it names a column twice; a record is too long or left open.
 FAULTS = ["archive", "zip", "encoding", "empty", "header", "record"]
@@ -87,10 +89,9 @@ def field_lists(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     return exploded.select(*keep, (F.col("first_row") + F.col("offset")).alias("row_no"), "fields")
 
 
-def value_of(field: Column) -> Column:
-    """A field's text, or null for a null token."""
-    tokens = F.expr(f"array{tuple(NULL_TOKENS)}")
-    return F.when(~F.array_contains(tokens, field), field)
+def value_of(field: str) -> Column:
+    """The text of a field, given as a SQL expression, or null for a null token."""
+    return F.expr(_VALUE.format(field))
 
 
 def records(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
@@ -100,7 +101,7 @@ def records(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], name
     header once per block. ``names``, if given, are what to call the columns in the result.
     """
     places = {f"_place_{n}": F.array_position("columns", column).cast("int") - 1 for n, column in enumerate(columns)}
-    values = [value_of(F.get("fields", place)).alias(name) for place, name in zip(places, names or columns)]
+    values = [value_of(f"get(fields, {place})").alias(name) for place, name in zip(places, names or columns)]
     # As a generator's output the values are computed once; a later filter would otherwise get copies of them.
     computed_once = F.inline(F.array(F.struct(*values)))
     return field_lists(blocks.withColumns(places), [*keep, *places]).select(*keep, "row_no", computed_once)
@@ -111,13 +112,13 @@ def cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     by_column = field_lists(blocks, [*keep, "header"]).select(
         *keep, "row_no", "fields", F.posexplode("header").alias("index", "header")
     )
-    value = value_of(F.get("fields", "index")).alias("field_value")
+    value = value_of("get(fields, index)").alias("field_value")
     return by_column.select(*keep, "row_no", (F.col("index") + 1).alias("column_pos"), "header", value)
 
 
 def value_lists(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record, with no layout imposed: ``column_names``, and as many ``field_values`` as it has."""
-    values = F.transform("fields", value_of).alias("field_values")
+    values = F.expr(f"transform(fields, field -> {_VALUE.format('field')})").alias("field_values")
     names = F.col("columns").alias("column_names")
     return field_lists(blocks, [*keep, "columns"]).select(*keep, "row_no", names, values)
 

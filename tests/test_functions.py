@@ -49,8 +49,9 @@ def test_barcode_verdicts(assert_maps):
 
 
 def test_prices_are_read_strictly_and_rounded_half_up(assert_maps):
-    readable = {" 12.5 ": "12.5", "+.5": "0.5", "7.": "7", "-1.00005": "-1.0001", "1.5E3": "1500", "1e-99999999": "0"}
-    unreadable = ["12,5", "$ 1450", "", ".", "1e", "\t4", "٤", "Infinity", "1e14", "1e99999999", None]
+    readable = {" 12.5 ": "12.5", "+.5": "0.5", "7.": "7", "-1.00005": "-1.0001", "1.5E3": "1500", "5e-0000001": "0.5"}
+    readable |= {"1e-99999999": "0", "1e-9999": "0", "0.0e99": "0"}
+    unreadable = ["12,5", "$ 1450", "", ".", "1e", "\t4", "٤", "Infinity", "1e14", "1e99999999", ".e1", None]
     expected = {written: Decimal(value) for written, value in readable.items()} | dict.fromkeys(unreadable)
     assert_maps(money.parse_price("value"), expected)
 
