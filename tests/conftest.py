@@ -2,10 +2,12 @@
 
 import os
 from contextlib import contextmanager
+from functools import cache, partial
 
 import pytest
 
 from shelfwise.session import build_session
+from tests.support.job_runs import JobRuns
 from tests.support.tables import awkward_tables, write_tables
 
 
@@ -74,3 +76,27 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """The sample feed, and then small tables full of odd rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def runs_over(spark):
+    """The ``JobRuns`` of a folder, shared by all tests."""
+    return cache(partial(JobRuns, spark))
+
+
+@pytest.fixture
+def results(request, runs_over, data_dir) -> JobRuns:
+    """The results, over ``data_dir``, of the jobs that the test's module lists in ``JOBS``."""
+    return runs_over(data_dir).including(request.module.JOBS)
+
+
+@pytest.fixture
+def sample_results(request, runs_over, sample_dir) -> JobRuns:
+    """Like ``results``, but over the sample feed only."""
+    return runs_over(sample_dir).including(request.module.JOBS)
+
+
+@pytest.fixture
+def selected_names(request) -> list[str]:
+    """The values of ``name`` with which this test runs in this session."""
+    return [test.callspec.params["name"] for test in request.session.items if test.function is request.function]

@@ -11,8 +11,8 @@ LISTED_LINES = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables_give_the_documented_columns_and_no_rows(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_empty_tables_give_the_documented_columns_and_no_rows(runs_over, empty_dir, selected_names, name):
+    result = runs_over(empty_dir).including(selected_names)[name]
     if name == "snapshot_replace":
         assert [row.n_rows for row in result.collect()] == [0, 0, 0]
     else:

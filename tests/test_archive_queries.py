@@ -18,7 +18,7 @@ from shelfwise.columns import (
     RETAILER_COLUMNS,
     STORE_COLUMNS,
 )
-from shelfwise.queries import defaults, downloads, extraction, live, loading
+from shelfwise.queries import defaults
 from tests.support.plain_feed import (
     ROLES,
     TABLE_ROLES,
@@ -31,6 +31,26 @@ from tests.support.plain_feed import (
 )
 from tests.support.results import assert_same_rows, rows_of
 
+JOBS = [
+    "archive_audit",
+    "archive_manifest",
+    "member_routing",
+    "preview_rows",
+    "feed_schema_profile",
+    "feed_schema_drift",
+    "nested_archive_scan",
+    "extract_retailers",
+    "refresh_snapshot",
+    "refresh_snapshot_restart",
+    "feed_to_basket_ranking",
+    "bundle_quarantine",
+    "backfill_dated_prices",
+    "stream_archive_ingest",
+    "extract_prices",
+    "extract_catalog",
+    "extract_stores",
+]
+
 
 def records(folder, role, day=None):
     archives = [archive for archive in read_archives(folder) if day in (None, archive.feed_date)]
@@ -46,41 +66,41 @@ def test_the_awkward_archives_have_every_fault(awkward_dir):
     assert faults == {None, "zip", "encoding", "empty", "header", "record"}
 
 
-def test_audit(spark, data_dir):
-    audit = downloads.archive_audit(spark, data_dir).selectExpr("archive_id", "ok", "n_entries", "error != ''")
+def test_audit(results, data_dir):
+    audit = results["archive_audit"].selectExpr("archive_id", "ok", "n_entries", "error != ''")
     opened = [(archive, archive.n_entries is not None) for archive in read_archives(data_dir)]
     assert_same_rows(audit, [(archive.id, ok, archive.n_entries, None if ok else True) for archive, ok in opened])
 
 
-def test_manifest(spark, data_dir):
+def test_manifest(results, data_dir):
     expected = [
         (archive.id, bundle.position, bundle.name, position, member.filename, member.file_size)
         for archive, bundle in read_bundles(data_dir)
         for position, member in enumerate(bundle.members or [], 1)
     ]
-    assert_same_rows(downloads.archive_manifest(spark, data_dir), expected)
+    assert_same_rows(results["archive_manifest"], expected)
 
 
-def test_routing(spark, data_dir):
+def test_routing(results, data_dir):
     expected = []
     for archive, bundle in read_bundles(data_dir):
         for role in ROLES if bundle.members is not None else []:
             matches = [member.filename for member in bundle.members if role in roles_of(member.filename)]
             expected.append((archive.id, bundle.position, role, matches[0] if matches else None, len(matches)))
-    assert_same_rows(downloads.member_routing(spark, data_dir), expected)
+    assert_same_rows(results["member_routing"], expected)
 
 
-def test_preview(spark, data_dir):
+def test_preview(results, data_dir):
     expected = []
     for archive, bundle in read_bundles(data_dir):
         file = read_file(bundle.contents.get("prices"), max_records=2)
         for row_no, row in enumerate([] if file.fault else file.rows, 1):
             cells = enumerate(zip(file.header, row), 1)
             expected += [(archive.id, bundle.position, row_no, column_pos, *cell) for column_pos, cell in cells]
-    assert_same_rows(downloads.preview_rows(spark, data_dir), expected)
+    assert_same_rows(results["preview_rows"], expected)
 
 
-def test_schema_profile(spark, data_dir):
+def test_schema_profile(results, data_dir):
     patterns = {"empty": "(?!)", "integer": "[+-]?[0-9]+", "decimal": r"[+-]?[0-9]+(\.[0-9]+)?", "text": "(?s).*"}
     expected = []
     for archive, bundle in read_bundles(data_dir):
@@ -89,10 +109,10 @@ def test_schema_profile(spark, data_dir):
                 values = [row[at] for row in file.rows if row[at] is not None]
                 kind = next(kind for kind, pattern in patterns.items() if all(re.fullmatch(pattern, v) for v in values))
                 expected.append((archive.id, bundle.position, role, at + 1, *names, len(file.rows), len(values), kind))
-    assert_same_rows(downloads.feed_schema_profile(spark, data_dir), expected)
+    assert_same_rows(results["feed_schema_profile"], expected)
 
 
-def test_schema_drift(spark, data_dir):
+def test_schema_drift(results, data_dir):
     layouts = defaultdict(lambda: defaultdict(set))
     for archive, bundle in read_bundles(data_dir):
         for role, file in bundle.files.items():
@@ -104,10 +124,10 @@ def test_schema_drift(spark, data_dir):
         for before, day in pairwise(sorted(days))
         for name in days[before] ^ days[day]
     ]
-    assert_same_rows(downloads.feed_schema_drift(spark, data_dir), expected)
+    assert_same_rows(results["feed_schema_drift"], expected)
 
 
-def test_scan_of_all_records(spark, data_dir):
+def test_scan_of_all_records(results, data_dir):
     expected = {
         (archive.id, bundle.position, role, row_no): (file.names, row)
         for archive, bundle in read_bundles(data_dir)
@@ -115,7 +135,7 @@ def test_scan_of_all_records(spark, data_dir):
         for role, file in bundle.files.items()
         for row_no, row in enumerate(file.rows, 1)
     }
-    scanned = rows_of(extraction.nested_archive_scan(spark, data_dir))
+    scanned = rows_of(results["nested_archive_scan"])
     padded = {tuple(key): (names, values + [None] * (len(names) - len(values))) for *key, names, values in scanned}
     assert padded == expected and len(scanned) == len(expected)
 
@@ -123,25 +143,25 @@ def test_scan_of_all_records(spark, data_dir):
 @pytest.mark.parametrize(
     ("query", "role", "columns"),
     [
-        (extraction.extract_prices, "prices", PRICE_COLUMNS),
-        (extraction.extract_catalog, "prices", CATALOG_COLUMNS),
-        (extraction.extract_stores, "stores", STORE_COLUMNS),
+        ("extract_prices", "prices", PRICE_COLUMNS),
+        ("extract_catalog", "prices", CATALOG_COLUMNS),
+        ("extract_stores", "stores", STORE_COLUMNS),
     ],
 )
-def test_extracts(spark, data_dir, query, role, columns):
+def test_extracts(results, data_dir, query, role, columns):
     expected = [(*place, *map(values.get, columns)) for place, values in records(data_dir, role)]
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query], expected)
 
 
-def test_retailer_extract_keeps_every_column(spark, data_dir):
+def test_retailer_extract_keeps_every_column(results, data_dir):
     expected = []
     for place, values in records(data_dir, "retailer"):
         others = [f"{name}={values[name]}" for name in values.keys() - RETAILER_COLUMNS if values[name] is not None]
         expected.append((*place, *map(values.get, RETAILER_COLUMNS), sorted(others)))
-    assert_same_rows(extraction.extract_retailers(spark, data_dir), expected)
+    assert_same_rows(results["extract_retailers"], expected)
 
 
-def test_daily_loads(spark, data_dir):
+def test_daily_loads(results, data_dir):
     expected = []
     for day in {archive.feed_date for archive in read_archives(data_dir)}:
         if shown := max((usable for usable in usable_days(data_dir) if usable <= day), default=None):
@@ -150,20 +170,20 @@ def test_daily_loads(spark, data_dir):
                 price_sum = total(row.get(LIST_PRICE) for row in rows) if role == "prices" else None
                 n_retailers = n_distinct(row.get(RETAILER) for row in rows)
                 expected.append((day, table, shown, len(rows), n_retailers, price_sum))
-    assert_same_rows(loading.refresh_snapshot(spark, data_dir), expected)
+    assert_same_rows(results["refresh_snapshot"], expected)
 
 
-def test_restarted_load(spark, data_dir):
+def test_restarted_load(results, data_dir):
     *_, earlier, later = usable_days(data_dir)
     expected = [
         (phase, table, day, len(records(data_dir, role, day)))
         for phase, day in {"stopped": earlier, "restarted": later, "repeated": later}.items()
         for table, role in TABLE_ROLES.items()
     ]
-    assert_same_rows(loading.refresh_snapshot_restart(spark, data_dir), expected)
+    assert_same_rows(results["refresh_snapshot_restart"], expected)
 
 
-def test_ranking_from_archives(spark, data_dir):
+def test_ranking_from_archives(results, data_dir):
     expected = []
     for day in usable_days(data_dir):
         owners, offers = defaultdict(set), defaultdict(lambda: defaultdict(list))
@@ -181,18 +201,18 @@ def test_ranking_from_archives(spark, data_dir):
         ]
         expected += [(day, position, chain, amount) for position, (amount, _, chain) in enumerate(sorted(totals), 1)]
     assert expected
-    assert_same_rows(loading.feed_to_basket_ranking(spark, data_dir), expected)
+    assert_same_rows(results["feed_to_basket_ranking"], expected)
 
 
-def test_tolerant_load(spark, data_dir):
+def test_tolerant_load(results, data_dir):
     expected = [(archive.id, 0, "archive", 0, 0, 0) for archive in read_archives(data_dir) if not archive.bundles]
     for archive, bundle in read_bundles(data_dir):
         counts = [len(bundle.files[role].rows) if role in bundle.files and not bundle.fault else 0 for role in ROLES]
         expected.append((archive.id, bundle.position, bundle.fault, *counts))
-    assert_same_rows(loading.bundle_quarantine(spark, data_dir), expected)
+    assert_same_rows(results["bundle_quarantine"], expected)
 
 
-def test_backfill_equals_one_load(spark, data_dir):
+def test_backfill_equals_one_load(results, data_dir):
     groups = defaultdict(list)
     for archive in read_archives(data_dir):
         for _, row in archive.records("prices"):
@@ -201,10 +221,10 @@ def test_backfill_equals_one_load(spark, data_dir):
     for key, rows in groups.items():
         archive_ids, eans, prices = zip(*rows)
         expected.append((*key, len(rows), n_distinct(archive_ids), n_distinct(eans), total(prices)))
-    assert_same_rows(loading.backfill_dated_prices(spark, data_dir), expected)
+    assert_same_rows(results["backfill_dated_prices"], expected)
 
 
-def test_streamed_archives(spark, data_dir):
+def test_streamed_archives(results, data_dir):
     expected = [
         (
             archive.id,
@@ -215,4 +235,4 @@ def test_streamed_archives(spark, data_dir):
         )
         for archive in read_archives(data_dir)
     ]
-    assert_same_rows(live.stream_archive_ingest(spark, data_dir), expected)
+    assert_same_rows(results["stream_archive_ingest"], expected)

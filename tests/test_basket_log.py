@@ -6,14 +6,16 @@ from decimal import Decimal
 from shelfwise.columns import BANNER, BRAND, CHAIN, DESCRIPTION, EAN, LIST_PRICE
 from shelfwise.models.substitutes import propose_substitutes
 from shelfwise.operators.demand import frequent_sets, popular_products
-from shelfwise.queries import basket_log, defaults
+from shelfwise.queries import defaults
 from tests.support.plain_tables import basket_lists, chain_prices, clean_rows, grouped
 from tests.support.results import assert_same_rows, rows_of
 
+JOBS = ["basket_chain_cover", "frequent_product_sets", "basket_recommendations", "cheaper_substitutes"]
+
 BASKETS = "basket_id bigint, eans array<string>"
 
 
-def test_routes_are_the_greedy_cover(spark, data_dir):
+def test_routes_are_the_greedy_cover(results, data_dir):
     best, expected = chain_prices(data_dir), []
     for basket_id, eans in basket_lists(data_dir).items():
         still_open = set(eans)
@@ -24,10 +26,10 @@ def test_routes_are_the_greedy_cover(spark, data_dir):
                 break
             still_open -= best[chain].keys()
             expected.append((basket_id, stop_no, chain, len(offers[chain]), sum(offers[chain]), len(still_open)))
-    assert_same_rows(basket_log.basket_chain_cover(spark, data_dir), expected)
+    assert_same_rows(results["basket_chain_cover"], expected)
 
 
-def test_frequent_sets(spark, data_dir):
+def test_frequent_sets(results, data_dir):
     lists = {basket_id: eans for basket_id, eans in basket_lists(data_dir).items() if eans}
     holders = grouped((ean, basket_id) for basket_id, eans in lists.items() for ean in eans)
 
@@ -39,7 +41,7 @@ def test_frequent_sets(spark, data_dir):
                 yield from extensions([*items, ean], shared)
 
     expected = [row for row in extensions([], set(lists)) if row[1] > 1]
-    assert_same_rows(basket_log.frequent_product_sets(spark, data_dir), expected)
+    assert_same_rows(results["frequent_product_sets"], expected)
 
 
 def test_a_share_that_is_met_exactly_counts(spark):
@@ -56,9 +58,9 @@ def split_baskets(folder):
     return popularity, {number: eans for number, eans in lists.items() if number not in early and len(eans) > 1}
 
 
-def test_recommendations_are_five_unshown_training_products(spark, data_dir):
+def test_recommendations_are_five_unshown_training_products(results, data_dir):
     popularity, tests = split_baskets(data_dir)
-    rows = rows_of(basket_log.basket_recommendations(spark, data_dir))
+    rows = rows_of(results["basket_recommendations"])
     assert sorted(row[0] for row in rows) == sorted(tests)
     for basket_id, hidden, recommended, hit in rows:
         allowed = popularity.keys() - set(tests[basket_id][:-1])
@@ -66,11 +68,11 @@ def test_recommendations_are_five_unshown_training_products(spark, data_dir):
         assert len(set(recommended) & allowed) == len(recommended) == min(5, len(allowed))
 
 
-def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
+def test_recommendations_beat_the_most_popular_products(sample_results, sample_dir):
     popularity, tests = split_baskets(sample_dir)
     ranked = sorted(popularity, key=lambda ean: (-popularity[ean], ean))
     baseline = sum(eans[-1] in [ean for ean in ranked if ean not in eans[:-1]][:5] for eans in tests.values())
-    assert basket_log.basket_recommendations(spark, sample_dir).where("hit").count() > baseline
+    assert sample_results["basket_recommendations"].where("hit").count() > baseline
 
 
 def test_substitutes_complete_and_cheapen_a_basket(spark):
@@ -98,9 +100,9 @@ def test_substitutes_complete_and_cheapen_a_basket(spark):
     assert_same_rows(propose_substitutes(baskets, prices, retailers), expected)
 
 
-def test_substitutes_are_real_offers_of_the_chain(spark, data_dir):
+def test_substitutes_are_real_offers_of_the_chain(results, data_dir):
     best, lists = chain_prices(data_dir), basket_lists(data_dir)
-    rows = rows_of(basket_log.cheaper_substitutes(spark, data_dir))
+    rows = rows_of(results["cheaper_substitutes"])
     assert len({row[:3] for row in rows}) == len(rows)
     for basket_id, chain, ean, reason, own_price, substitute, n_packs, cost, _ in rows:
         assert ean in lists[basket_id] and substitute != ean

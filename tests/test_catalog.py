@@ -12,10 +12,11 @@ from shelfwise.models.brands import brands_from_descriptions
 from shelfwise.models.categories import categorize
 from shelfwise.operators.catalog import identity_clusters
 from shelfwise.operators.near_duplicates import near_duplicates
-from shelfwise.queries import products
 from tests.support.plain_tables import clean_rows, components, grouped, most_common
 from tests.support.results import assert_same_rows, rows_of
 
+JOBS = ["product_identity_clusters", "near_duplicate_products", "brand_from_description", "product_categories"]
+
 DESCRIBED = f"{EAN} string, {DESCRIPTION} string, {BRAND} string"
 
 
@@ -28,9 +29,9 @@ def expected_clusters(rows):
     return [(ean, min(cluster), len(cluster)) for ean, cluster in components(grouped(clues).values()).items()]
 
 
-def test_identity_clusters(spark, data_dir):
+def test_identity_clusters(results, data_dir):
     expected = expected_clusters(clean_rows(data_dir, "precios"))
-    assert_same_rows(products.product_identity_clusters(spark, data_dir), expected)
+    assert_same_rows(results["product_identity_clusters"], expected)
 
 
 def test_clusters_follow_a_long_chain_but_not_blanks_or_placeholders(spark):
@@ -62,10 +63,10 @@ def assert_good_partners(result, descriptions):
     assert served and sum(served) >= 0.97 * len(served)
 
 
-def test_near_duplicates(spark, data_dir):
+def test_near_duplicates(results, data_dir):
     spellings = grouped((row[EAN], row[DESCRIPTION]) for row in clean_rows(data_dir, "precios") if row[EAN] is not None)
     usual = {ean: most_common(texts) for ean, texts in spellings.items()}
-    assert_good_partners(products.near_duplicate_products(spark, data_dir), usual)
+    assert_good_partners(results["near_duplicate_products"], usual)
 
 
 def test_the_closest_partner_is_found_within_a_crowd_of_near_copies(spark):
@@ -76,18 +77,18 @@ def test_the_closest_partner_is_found_within_a_crowd_of_near_copies(spark):
     assert_good_partners(near_duplicates(spark.createDataFrame(list(texts.items()), [EAN, DESCRIPTION])), texts)
 
 
-def test_known_brands_and_the_split(spark, data_dir):
+def test_known_brands_and_the_split(results, data_dir):
     stated = grouped((row[EAN], (row[BRAND] or "").strip(" ").upper()) for row in clean_rows(data_dir, "precios"))
     expected = [
         (ean, most_common(brand for brand in brands if brand not in ("", "S/D")), ean.endswith(("0", "5")))
         for ean, brands in stated.items()
         if ean is not None
     ]
-    assert_same_rows(products.brand_from_description(spark, data_dir).drop("predicted_brand"), expected)
+    assert_same_rows(results["brand_from_description"].drop("predicted_brand"), expected)
 
 
-def test_held_out_brands_are_predicted(spark, sample_dir):
-    rows = products.brand_from_description(spark, sample_dir).collect()
+def test_held_out_brands_are_predicted(sample_results):
+    rows = sample_results["brand_from_description"].collect()
     learnt = {row.known_brand for row in rows if not row.held_out} - {None}
     assert {row.predicted_brand for row in rows} <= learnt | {None}
     right = [row.predicted_brand == row.known_brand for row in rows if row.held_out and row.known_brand in learnt]
@@ -122,11 +123,11 @@ def test_categories_of_the_sample_feed(sample_categories, sample_dir, kind):
     assert Counter(sample_categories[ean] for ean in of_kind)[kind] >= 0.9 * len(of_kind) > 0
 
 
-@pytest.fixture(scope="module")
-def sample_categories(spark, sample_dir):
-    return dict(rows_of(products.product_categories(spark, sample_dir).select(EAN, "category")))
+@pytest.fixture
+def sample_categories(sample_results):
+    return dict(rows_of(sample_results["product_categories"].select(EAN, "category")))
 
 
-def test_every_barcode_gets_one_category_row(spark, awkward_dir):
-    eans = {row[EAN] for row in clean_rows(awkward_dir, "precios")} - {None}
-    assert_same_rows(products.product_categories(spark, awkward_dir).select(EAN), [(ean,) for ean in eans])
+def test_every_barcode_gets_one_category_row(results, data_dir):
+    eans = {row[EAN] for row in clean_rows(data_dir, "precios")} - {None}
+    assert_same_rows(results["product_categories"].select(EAN), [(ean,) for ean in eans])

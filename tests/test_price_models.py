@@ -15,23 +15,31 @@ from shelfwise.models.missing_prices import estimate_prices
 from shelfwise.models.price_changes import forecast_changes
 from shelfwise.models.store_levels import store_price_levels
 from shelfwise.models.store_segments import segment_stores
-from shelfwise.queries import market_reports, trends
 from shelfwise.sources.tables import Tables
 from tests.support.plain_tables import clean_rows, components, grouped, key, store_prices, usable_rows
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.tables import money
 
+JOBS = [
+    "approx_assortment_counts",
+    "approx_price_quantiles",
+    "store_price_levels",
+    "store_segments",
+    "missing_price_estimates",
+    "price_change_forecast",
+]
+
 LISTED = f"{' string, '.join(LISTING)} string, {LIST_PRICE} decimal(18,4)"
 
 
-def test_assortment_estimates(spark, data_dir):
+def test_assortment_estimates(results, data_dir):
     rows = [row for row in clean_rows(data_dir, "precios") if None not in key(row, LISTING)]
     levels = grouped(
         (level, row)
         for row in rows
         for level in [("banner", *key(row, BANNER)), ("retailer", row[RETAILER], None), ("feed", None, None)]
     )
-    estimates = rows_of(market_reports.approx_assortment_counts(spark, data_dir))
+    estimates = rows_of(results["approx_assortment_counts"])
     assert len(estimates) == len(levels)
     for *level, n_rows, n_products, n_stores in estimates:
         members = levels[tuple(level)]
@@ -40,9 +48,9 @@ def test_assortment_estimates(spark, data_dir):
         assert n_stores == pytest.approx(len({key(row, STORE) for row in members}), rel=0.05, abs=2)
 
 
-def test_quantiles_are_real_prices_of_nearly_the_right_rank(spark, data_dir):
+def test_quantiles_are_real_prices_of_nearly_the_right_rank(results, data_dir):
     by_ean = grouped((row[EAN], row[LIST_PRICE]) for row in usable_rows(data_dir))
-    estimates = rows_of(market_reports.approx_price_quantiles(spark, data_dir))
+    estimates = rows_of(results["approx_price_quantiles"])
     assert len(estimates) == len(by_ean)
     for ean, n_prices, *quantiles in estimates:
         prices = by_ean[ean]
@@ -73,8 +81,8 @@ def assert_least_squares_levels(result, prices):
         assert level == pytest.approx(math.exp(effects[number] - effects[list(groups[number])].mean()), rel=1e-4)
 
 
-def test_store_levels(spark, data_dir):
-    assert_least_squares_levels(market_reports.store_price_levels(spark, data_dir), store_prices(data_dir))
+def test_store_levels(results, data_dir):
+    assert_least_squares_levels(results["store_price_levels"], store_prices(data_dir))
 
 
 def weakly_connected_prices(spark):
@@ -96,7 +104,7 @@ def test_an_unconverged_fit_is_an_error(spark):
         store_price_levels(weakly_connected_prices(spark)[1], max_steps=2)
 
 
-def test_store_features(spark, data_dir):
+def test_store_features(results, data_dir):
     prices = store_prices(data_dir)
     by_product = grouped((ean, price) for (_, ean), price in prices.items())
     usual = {ean: statistics.geometric_mean(seen) for ean, seen in by_product.items()}
@@ -111,11 +119,11 @@ def test_store_features(spark, data_dir):
         )
         for store, eans in grouped(prices).items()
     ]
-    assert_same_rows(market_reports.store_segments(spark, data_dir).drop("segment"), expected)
+    assert_same_rows(results["store_segments"].drop("segment"), expected)
 
 
-def test_segments_are_as_tight_as_the_best_of_many_plain_runs(spark, sample_dir):
-    table = np.array([row[3:] for row in rows_of(market_reports.store_segments(spark, sample_dir))])
+def test_segments_are_as_tight_as_the_best_of_many_plain_runs(sample_results):
+    table = np.array([row[3:] for row in rows_of(sample_results["store_segments"])])
     points = (table[:, :3] - table[:, :3].mean(axis=0)) / table[:, :3].std(axis=0)
 
     def scatter(labels):
@@ -138,21 +146,21 @@ def test_identical_stores_share_one_segment(spark):
     assert {row.segment for row in segment_stores(prices).collect()} == {0}
 
 
-def test_price_estimates_fill_the_whole_grid(spark, data_dir):
+def test_price_estimates_fill_the_whole_grid(results, data_dir):
     cells = grouped((key(r, [RETAILER, EAN]), r[LIST_PRICE]) for r in usable_rows(data_dir) if r[RETAILER] is not None)
     actual = {cell: statistics.median_low(prices) for cell, prices in cells.items()}
     grid = [(retailer, ean) for retailer in {cell[0] for cell in cells} for ean in {cell[1] for cell in cells}]
     held_out = {cell for cell in cells if zlib.crc32("|".join(cell).encode()) % 5 == 0}
     expected = [(*cell, actual.get(cell), cell in held_out) for cell in grid]
-    estimates = market_reports.missing_price_estimates(spark, data_dir).toArrow()
+    estimates = results["missing_price_estimates"].toArrow()
     assert_same_rows(estimates.drop_columns("predicted_price"), expected)
     assert all(0 < price < math.inf for price in estimates["predicted_price"].to_pylist())
 
 
-@pytest.fixture(scope="module")
-def held_out_errors(spark, sample_dir):
+@pytest.fixture
+def held_out_errors(sample_results):
     """The median absolute log error of the model, and that of predicting each product's median."""
-    cells = market_reports.missing_price_estimates(spark, sample_dir).where("actual_price IS NOT NULL").collect()
+    cells = sample_results["missing_price_estimates"].where("actual_price IS NOT NULL").collect()
     training = grouped((cell[EAN], cell.actual_price) for cell in cells if not cell.held_out)
     tests = [cell for cell in cells if cell.held_out and cell[EAN] in training]
     model = statistics.median(abs(math.log(cell.predicted_price / float(cell.actual_price))) for cell in tests)
@@ -193,16 +201,16 @@ def change_cases(folder):
     return training, tests
 
 
-def test_forecast_covers_the_last_weeks_cases(spark, data_dir):
-    forecast = trends.price_change_forecast(spark, data_dir).toArrow()
+def test_forecast_covers_the_last_weeks_cases(results, data_dir):
+    forecast = results["price_change_forecast"].toArrow()
     _, tests = change_cases(data_dir)
     assert_same_rows(forecast.drop_columns("change_probability"), [(*case, changed) for case, changed in tests.items()])
     assert all(0 < chance < 1 for chance in forecast["change_probability"].to_pylist())
 
 
-def test_forecast_beats_the_overall_rate(spark, sample_dir):
+def test_forecast_beats_the_overall_rate(sample_results, sample_dir):
     rate = statistics.fmean(change_cases(sample_dir)[0].values())
-    rows = trends.price_change_forecast(spark, sample_dir).collect()
+    rows = sample_results["price_change_forecast"].collect()
     assert sum((r.change_probability - r.changed) ** 2 for r in rows) < 0.9 * sum((rate - r.changed) ** 2 for r in rows)
 
 

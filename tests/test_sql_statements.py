@@ -2,13 +2,11 @@
 
 import pytest
 
-from shelfwise.jobs import available_jobs
 from shelfwise.queries.sql import statement, statement_names
 from tests.support.results import assert_matches_sql
 
-JOBS = available_jobs()
-
 
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
+def test_query_matches_its_statement(runs_over, data_dir, selected_names, name):
+    result = runs_over(data_dir).including(selected_names)[name]
+    assert_matches_sql(result, statement(name), data_dir)
