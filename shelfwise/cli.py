@@ -20,8 +20,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or save its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = SparkSession.getActiveSession() or build_session(settings={"spark.log.level": args.spark_log})
     try:
-        result = args.action(SparkSession.getActiveSession() or build_session(), args)
+        result = args.action(spark, args)
     except (LookupError, ValueError) as error:
         raise SystemExit(str(error)) from error
     if args.save:
@@ -82,6 +83,7 @@ def _snapshot(spark: SparkSession, folder: str) -> snapshots.Snapshot:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwise", description="Load supermarket price feeds and compare prices.")
+    parser.add_argument("--spark-log", default="ERROR", choices=["ERROR", "WARN", "INFO"], help="Spark's own log level")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add_command(name: str, action: Callable, summary: str, **layout) -> argparse.ArgumentParser:

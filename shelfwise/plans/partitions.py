@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def full_width(spark: SparkSession) -> int:
-    """A number of partitions that keeps every core busy and follows the cluster's shuffle setting."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """A number of partitions that keeps every core busy and follows the shuffle setting, if one was made."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

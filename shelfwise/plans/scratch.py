@@ -10,67 +10,35 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.plans.sizes import bytes_setting, row_bytes
 from shelfwise.sources.folders import ScratchFolder
 
-# Parquet can hide a great many rows in a few bytes, so a broadcast is bounded in rows as well.
-MAX_BROADCAST_ROWS = 2_000_000
+_MAX_BROADCAST_BYTES = "64m"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
-    context = spark.sparkContext
-    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return configured
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, label: str) -> ScratchFolder:
-    """A fresh folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
-    return ScratchFolder(spark, _scope.get() or _application_folder(spark), label)
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove everything staged inside the block when it ends, so that long-lived jobs leave no pile."""
-    folder = new_folder(spark, "scope")
-    token = _scope.set(folder.path)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        folder.remove()
-
-
 @dataclass(frozen=True)
 class Staged:
-    """A written intermediate table and the figures that were taken while writing it."""
+    """A written intermediate table and what was measured while writing it. ``n_bytes`` is its size in memory."""
 
     rows: DataFrame
     n_rows: int
+    n_bytes: int
     figures: dict[str, Any]
     folder: ScratchFolder
 
-    @cached_property
-    def n_bytes(self) -> int:
-        """The size of the files."""
-        return self.folder.size()
-
     @property
     def is_small(self) -> bool:
-        """Whether the rows may be broadcast: their measured size is within the session's broadcast threshold."""
-        return self.n_rows <= MAX_BROADCAST_ROWS and self.n_bytes <= _broadcast_bytes(self.rows.sparkSession)
+        """Whether the rows may be broadcast: they take no more than ``spark.shelfwise.maxBroadcastBytes``."""
+        spark = self.rows.sparkSession
+        return self.n_bytes <= bytes_setting(spark, "spark.shelfwise.maxBroadcastBytes", _MAX_BROADCAST_BYTES)
 
     def for_join(self) -> DataFrame:
         """The rows as one side of a join.
@@ -80,8 +48,9 @@ class Staged:
         """
         if self.is_small:
             return F.broadcast(self.rows)
-        only_looks_small = self.n_bytes <= _broadcast_bytes(self.rows.sparkSession)
-        return self.rows.hint("merge") if only_looks_small else self.rows
+        # Spark goes by the size of the files, in which compression can hide almost anything.
+        threshold = bytes_setting(self.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        return self.rows.hint("merge") if self.folder.size() <= threshold else self.rows
 
     def release(self) -> None:
         """Free the storage early. Nothing may read ``rows`` afterwards."""
@@ -89,14 +58,17 @@ class Staged:
 
 
 def stage(rows: DataFrame, options: dict[str, Any] | None = None, **figures: Column) -> Staged:
-    """Write ``rows`` to scratch now, computing the named aggregates in the same pass."""
+    """Write ``rows`` to scratch now, with these Parquet options, computing the named aggregates in the same pass."""
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in (figures | {"_n_rows": F.count("*")}).items()]
-    rows.observe(observation, *aggregates).write.options(**options or {}).parquet(folder.path)
+    sizes = {"_n_rows": F.count("*"), "_n_bytes": F.sum(row_bytes(rows.schema))}
+    observed = rows.observe(observation, *[figure.alias(name) for name, figure in (figures | sizes).items()])
+    observed.write.options(**options or {}).parquet(folder.path)
+
     measured = dict(observation.get)
-    return Staged(spark.read.schema(rows.schema).parquet(folder.path), measured.pop("_n_rows"), measured, folder)
+    written = spark.read.schema(rows.schema).parquet(folder.path)
+    return Staged(written, measured.pop("_n_rows"), measured.pop("_n_bytes") or 0, measured, folder)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -104,6 +76,34 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return stage(rows).for_join()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove everything staged inside the block when it ends, so that long-lived jobs leave no pile."""
+    folder = new_folder(spark, "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def new_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A fresh folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    return ScratchFolder(spark, _scope.get() or _application_folder(spark), label)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+    return context.getCheckpointDir()
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
@@ -112,9 +112,3 @@ def _application_folder(spark: SparkSession) -> str:
         folder.remove_on_exit()
         _application_folders[key] = folder.path
     return _application_folders[key]
-
-
-def _broadcast_bytes(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -12,6 +12,7 @@ from tests.support.results import assert_same_rows, rows_of
 
 # Limits scaled down until these small tables are planned as huge ones would be.
 AS_IF_HUGE = {
+    "spark.shelfwise.maxBroadcastBytes": "2k",
     "spark.sql.autoBroadcastJoinThreshold": "2k",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",

@@ -4,6 +4,7 @@ import random
 import re
 import statistics
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,13 +48,24 @@ def test_a_search_reads_two_columns_and_keeps_only_its_first_rows(spark, sample_
 
 
 @pytest.mark.parametrize(
-    ("threshold", "max_rows", "join"),
-    [("10m", 1000, "BroadcastHashJoin"), ("10m", 999, "SortMergeJoin"), ("1k", 1000, "SortMergeJoin")],
+    ("value", "join"),
+    [
+        ("'short'", "BroadcastHashJoin"),
+        ("repeat('x', 2000)", "SortMergeJoin"),
+        ("array(struct(array(repeat('x', 2000), NULL)), NULL)", "SortMergeJoin"),
+    ],
 )
-def test_a_lookup_is_broadcast_only_within_bounds(spark, settings, plan_of, monkeypatch, threshold, max_rows, join):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", max_rows)
-    with settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert join in plan_of(spark.range(10**9).join(scratch.lookup_table(spark.range(1000)), "id"))
+def test_a_lookup_is_broadcast_only_if_it_is_small_in_memory(spark, settings, plan_of, value, join):
+    compressible = scratch.stage(spark.range(1000).selectExpr("id", f"{value} AS value"))
+    assert compressible.folder.size() < 200_000
+    with settings({"spark.shelfwise.maxBroadcastBytes": "1m"}):
+        assert join in plan_of(spark.range(10**9).join(compressible.for_join(), "id"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_staged_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
