@@ -59,8 +59,8 @@ def answer_by_words(searches: DataFrame, prices: DataFrame) -> DataFrame:
     catalog = _catalog(prices, words=F.array_distinct(words(F.col(DESCRIPTION))))
 
     needs = texts.rows.select("probe", F.explode("needed").alias("key"))
-    postings = catalog.rows.select("entry", F.explode("words").alias("key"))
-    tried = _candidates(texts, needs, catalog, postings)
+    postings = catalog.rows.withColumn("key", F.explode("words"))
+    tried = candidates_by_rarest_key(needs, catalog, postings).join(texts.for_join(), "probe")
     found = tried.where(F.size(F.array_except("needed", "words")) == 0).select("probe", EAN).distinct()
     reach = where_not_null(prices, EAN).groupBy(EAN).agg(F.count_distinct(RETAILER).alias("n_retailers"))
     matches = found.join(lookup_table(reach), EAN)
@@ -79,16 +79,11 @@ def _distinct_texts(searches: DataFrame) -> DataFrame:
 
 
 def _catalog(prices: DataFrame, **derived: Column) -> Staged:
-    """The distinct products under the short id ``entry``, so that no join carries a description per fragment."""
+    """The distinct products under the short id ``entry``, so that no shuffle carries a description per fragment."""
     products = spread(where_not_null(distinct_products(prices), DESCRIPTION))
     return stage(products.withColumns(derived).withColumn("entry", F.monotonically_increasing_id()))
 
 
-def _candidates(texts: Staged, needs: DataFrame, catalog: Staged, postings: DataFrame) -> DataFrame:
-    """Each text beside every product that has the rarest of the keys that the text needs."""
-    return candidates_by_rarest_key(needs, postings).join(catalog.for_join(), "entry").join(texts.for_join(), "probe")
-
-
 def _phrase_matches(searches: DataFrame, prices: DataFrame) -> tuple[Staged, DataFrame]:
     """The distinct texts, and one row per text and product whose description contains it."""
     phrase = F.col(SEARCH_TEXT)
@@ -97,25 +92,26 @@ def _phrase_matches(searches: DataFrame, prices: DataFrame) -> tuple[Staged, Dat
     size = F.array_max(F.filter(F.lit(_FRAGMENT_SIZES), lambda size: size <= longest_piece))
     prepared = {"pieces": pieces, "size": size, "pattern": wildcard_pattern(phrase)}
     texts = stage(_distinct_texts(searches).withColumns(prepared), sizes=F.collect_set("size"), most=F.max("most"))
-    catalog = _catalog(prices, lowered=F.lower(DESCRIPTION))
+    catalog = _catalog(prices, lowered=F.lower(DESCRIPTION).cast("binary"))
 
-    postings = _offered_fragments(catalog.rows, texts.figures["sizes"])
-    tried = _candidates(texts, _needed_fragments(texts.rows), catalog, postings)
-    return texts, tried.where(contains_phrase(F.col("lowered"), phrase, F.col("pattern")))
+    postings = _with_fragments(catalog.rows, texts.figures["sizes"])
+    tried = candidates_by_rarest_key(_needed_fragments(texts.rows), catalog, postings).join(texts.for_join(), "probe")
+    # A description is tried only where the fragment first occurs in it, so that no match comes twice.
+    is_first = F.expr("start = 1 OR NOT contains(substr(lowered, 1, start + size - 2), substr(lowered, start, size))")
+    return texts, tried.where(is_first & contains_phrase(F.col("lowered").cast("string"), phrase, F.col("pattern")))
 
 
 def _needed_fragments(texts: DataFrame) -> DataFrame:
     pieces = texts.select("probe", "size", F.explode("pieces").alias("piece")).where("length(piece) >= size")
     starts = pieces.withColumn("start", F.expr("explode(sequence(1, length(piece) - size + 1))"))
-    return starts.selectExpr("probe", "xxhash64(substring(piece, start, size)) AS key")
+    return starts.selectExpr("probe", "xxhash64(size, substr(piece, start, size)) AS key")
 
 
-def _offered_fragments(catalog: DataFrame, sizes: Iterable[int]) -> DataFrame:
-    """Every description's fragments of these sizes. The start just past its end gives the empty one."""
-    data = catalog.select("entry", F.col("lowered").cast("binary").alias("data"))
-    starts = data.withColumn("start", F.expr("explode(sequence(1, length(data) + 1))"))
-    keys = [F.expr(f"xxhash64(substring(data, start, {size}))") for size in sorted(set(sizes) - {0}) or [1]]
-    return starts.select("entry", F.explode(F.array(*keys)).alias("key"))
+def _with_fragments(catalog: DataFrame, sizes: Iterable[int]) -> DataFrame:
+    """Each product once per fragment of these sizes, with its ``start`` and ``key``. The empty one comes once."""
+    keys = [f"if({size} > 0 OR start = 1, xxhash64({size}, substr(lowered, start, {size})), NULL)" for size in sizes]
+    starts = catalog.withColumn("start", F.expr("explode(sequence(1, greatest(length(lowered), 1)))"))
+    return starts.withColumn("key", F.explode(F.array(*map(F.expr, keys)).cast("array<bigint>")))
 
 
 def _answers(searches: DataFrame, texts: Staged, matches: DataFrame, order: Order, columns: list[str]) -> DataFrame:

@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.plans.partitions import spread
-from shelfwise.plans.scratch import lookup_table, stage
+from shelfwise.plans.scratch import Staged, stage
 
 
-def candidates_by_rarest_key(needs: DataFrame, postings: DataFrame) -> DataFrame:
-    """The pairs ``(probe, entry)`` that may match. No true match is lost, and no pair comes twice.
+def candidates_by_rarest_key(needs: DataFrame, entries: Staged, postings: DataFrame) -> DataFrame:
+    """The postings at which a probe may match, each with that ``probe``. No true match is lost.
 
-    ``needs`` lists as ``(probe, key)`` the keys that an entry must all have to match a probe;
-    ``postings`` lists as ``(entry, key)`` the keys of each entry. Any one needed key is a
-    safe filter, so each probe joins on its rarest.
+    ``needs`` lists as ``(probe, key)`` the keys that an entry must all have to match a probe.
+    ``entries`` are identified by ``entry``, and ``postings`` repeats their rows once per ``key`` that
+    they have. Any one needed key is a safe filter, so each probe joins on its rarest.
     """
     needed = stage(needs)
     frequencies = postings.join(needed.for_join(), "key", "left_semi").groupBy("key").agg(F.count("*").alias("n"))
-    rarest = (
+    rarest = stage(
         needed.rows.join(frequencies, "key", "left")
         .groupBy("probe")
         .agg(F.min_by("key", F.coalesce("n", F.lit(0))).alias("key"))
     )
-    pairs = postings.join(lookup_table(rarest), "key").select("probe", "entry")
-    # One shuffle serves both to drop the repeats and to join the entries' own rows afterwards.
-    return spread(pairs, "entry").distinct()
+    if rarest.is_small:
+        return postings.join(rarest.for_join(), "key")
+    # Postings that must be shuffled go without their entry's columns, and only the hits get those back.
+    bare = postings.drop(*[name for name in entries.rows.columns if name != "entry"])
+    return bare.join(rarest.for_join(), "key").join(entries.for_join(), "entry")

@@ -8,6 +8,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the aggregation that follows needs a new shuffle for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Price rows compress so well that even a few megabytes are worth sharing between tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # Loads and streams run the same plans again and again; the default cache is too small to keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

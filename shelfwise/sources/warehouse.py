@@ -208,6 +208,8 @@ class Warehouse:
 
         ``partition_by`` names a date or integer column without nulls; ``cluster_by`` one to look rows up by.
         """
+        if LOAD in map(str.lower, rows.columns):
+            raise ValueError(f"A stored table cannot have a column called {LOAD}, which names its folders.")
         folder = f"{name}/{LOAD}=w{uuid4().hex}"
         partitioning = [partition_by] if partition_by else []
         if cluster_by:

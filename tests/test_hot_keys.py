@@ -1,14 +1,18 @@
 """Jobs stay balanced when one key holds a third of the rows and no table is small enough to broadcast."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.columns import BANNER, CHAIN, DESCRIPTION, EAN, LIST_PRICE, STORE, STORE_NAME, STORE_TYPE
-from shelfwise.operators import baskets, offers, quality, search, search_log
+from shelfwise.operators import baskets, extract, offers, quality, search, search_log
 from shelfwise.plans.literals import literal_table
 from shelfwise.plans.ranking import leading
+from shelfwise.sources.archives import unpack
 from tests.support.results import assert_same_rows, rows_of
+from tests.support.small_feed import MONDAY, PRICES_HEADER, archive, bundle, downloads
 
 # Limits scaled down until these small tables are planned as huge ones would be.
 AS_IF_HUGE = {
@@ -55,6 +59,16 @@ def final_plan(settings, capsys):
     return run
 
 
+def test_one_huge_member_is_parsed_by_many_tasks(spark):
+    # The file is made up for the test; random descriptions keep it from compressing to nothing.
+    rng, n_records = random.Random(10), 120_000
+    text = PRICES_HEADER + "".join(f"1|1|1|{number}|5|{rng.randbytes(70).hex()}\n" for number in range(n_records))
+    catalog = extract.catalog(unpack(downloads(spark, {1: (MONDAY, archive(bundle(productos=text)))})))
+    per_task = catalog.where(f"{EAN} = row_no - 1").select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == n_records and max(sizes) < 0.3 * n_records
+
+
 def test_a_hot_store_is_split(final_plan, prices, retailers):
     stores = prices.selectExpr(*STORE, f"'Centro' AS {STORE_NAME}", f"'Hiper' AS {STORE_TYPE}")
     assert "skew=true" in final_plan(lambda: offers.priced_offers(prices, retailers, stores))

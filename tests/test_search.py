@@ -77,7 +77,8 @@ def test_many_wildcards_do_not_backtrack_through_a_long_description(spark):
     assert [row[EAN] for row in search.search_products(products, "a%" * 15 + "b").collect()] == ["hit"]
 
 
-def test_logged_searches_find_what_trying_every_product_finds(spark):
+@pytest.mark.parametrize("max_broadcast", ["64m", "0"])
+def test_logged_searches_find_what_trying_every_product_finds(spark, settings, max_broadcast):
     rng, letters = random.Random(4), "aaabbÑñ .\\\n\N{SHOPPING TROLLEY}"
     products = [(str(number), "".join(rng.choices(letters, k=rng.randrange(30)))) for number in range(200)]
     texts = ["".join(rng.choices(letters + "%_", k=rng.randrange(6))) for _ in range(150)]
@@ -90,7 +91,8 @@ def test_logged_searches_find_what_trying_every_product_finds(spark):
         found = [product for product in in_order if is_match(text, product[1])]
         expected += [(number, position, *product) for position, product in enumerate(found[:limit], 1)]
     tables = literal_table(spark, searches, SEARCHES), literal_table(spark, products, PRODUCTS)
-    assert_same_rows(search_log.answer_searches(*tables), expected)
+    with settings({"spark.shelfwise.maxBroadcastBytes": max_broadcast}):
+        assert_same_rows(search_log.answer_searches(*tables), expected)
 
 
 def test_suggestions_are_the_nearest_words_at_any_length(spark):

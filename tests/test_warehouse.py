@@ -46,6 +46,11 @@ def test_the_slower_of_two_writers_fails(spark, output):
     assert Warehouse(spark, output).current().notes == {"writer": "first"}
 
 
+def test_a_column_that_the_folder_names_would_hide_is_refused(spark):
+    with pytest.raises(ValueError, match="called load"):
+        Warehouse(spark).replace("a", spark.range(1).toDF("Load"))
+
+
 def test_the_last_of_many_versions_is_found(spark, output):
     warehouse = Warehouse(spark, output)
     assert [warehouse.draft().publish().number for _ in range(20)] == list(range(1, 21))
