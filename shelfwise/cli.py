@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(settings={"spark.log.level": args.spark_log})
     try:
         result = args.action(spark, args)
-    except (LookupError, ValueError) as error:
+    except (FileExistsError, LookupError, ValueError) as error:
         raise SystemExit(str(error)) from error
     if args.save:
         result.write.parquet(args.save)

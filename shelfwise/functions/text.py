@@ -38,7 +38,9 @@ def wildcard_pattern(phrase: Column) -> Column:
 
 def contains_phrase(lowered: Column, phrase: Column, pattern: Column) -> Column:
     """Whether a lower-cased text contains a folded phrase, given the phrase's ``wildcard_pattern``."""
-    return F.when(pattern.isNull(), lowered.contains(phrase)).otherwise(F.rlike(lowered, pattern))
+    # Checking the length first keeps an absurdly long pattern in a log from being compiled at all.
+    is_long_enough = F.length(lowered) >= F.length(F.replace(phrase, F.lit("%")))
+    return F.when(pattern.isNull(), lowered.contains(phrase)).otherwise(is_long_enough & F.rlike(lowered, pattern))
 
 
 def matches_search(description: Column, text: str | None) -> Column:

@@ -1,6 +1,6 @@
 """A drill for the daily load: stop it while it writes, restart it, and record what readers see.
 
-Run it against the storage that production uses, to make sure that publishing is atomic there too.
+Run it in an unused folder on the storage that production uses, to see that restarts work there too.
 """
 
 from collections.abc import Callable
@@ -30,6 +30,7 @@ def rehearse_restart(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns, per ``phase`` and table, the ``snapshot_date`` and ``n_rows`` that a new reader finds.
     """
+    warehouse.require_unused()
     days = [day for day, usable in screen(role_file_blocks(archives)).usable_days.items() if usable]
     if not days:
         return literal_table(warehouse.spark, [], _REPORT_SCHEMA)

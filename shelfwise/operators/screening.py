@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import FEED_DATE
 from shelfwise.functions.names import ROLES
 from shelfwise.plans.reporting import report
-from shelfwise.plans.scratch import stage
+from shelfwise.plans.scratch import lookup_table, stage
 from shelfwise.sources.archives import ARCHIVE
 
 FINDINGS = "findings"
@@ -50,7 +50,9 @@ def screen(blocks: DataFrame) -> Screened:
     findings = judged.rows.select(*ARCHIVE, F.inline(FINDINGS))
     if judged.figures["n_findings"]:
         report("Archive finding", findings)
-    rejected = judged.for_join().where("NOT accepted").select("archive_id")
+    rejected = judged.rows.where("NOT accepted").select("archive_id")
+    # Where all verdicts are too many to broadcast, the rejected ids alone may not be.
+    rejected = F.broadcast(rejected) if judged.is_small else lookup_table(rejected)
     return Screened(
         blocks=blocks.join(rejected, "archive_id", "left_anti"),
         verdicts=judged.rows.select(*ARCHIVE, "accepted"),

@@ -21,16 +21,27 @@ def price_summaries(rows: DataFrame, keys: Sequence[str], price: str) -> DataFra
     counted = rows.groupBy(*keys, price).agg(F.count("*").alias("_n"))
     histogram = stage(counted.withColumn("_band", F.floor(F.log(price) * _BANDS_PER_LOG_UNIT))).rows
 
-    group = Window.partitionBy(*keys)
+    reached = F.sum("_n").over(Window.partitionBy(*keys, "_band").orderBy(price))
+    return (
+        histogram.join(_middle_bands(histogram, keys, price), [*keys, "_band"])
+        .withColumn("_reached", reached)
+        .where(F.col("_rank").between(F.col("_reached") - F.col("_n") + 1, F.col("_reached")))
+        .select(*keys, "n_prices", "lowest", "highest", "total", F.col(price).alias("median_price"))
+    )
+
+
+def _middle_bands(histogram: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
+    """Per group its overall figures, the band that holds its median, and the median's ``_rank`` in that band."""
     bands = histogram.groupBy(*keys, "_band").agg(
         F.sum("_n").alias("_n"),
         F.min(price).alias("lowest"),
         F.max(price).alias("highest"),
         F.sum(F.col(price) * F.col("_n")).alias("total"),
     )
+    group = Window.partitionBy(*keys)
     before_band = F.sum("_n").over(group.orderBy("_band")) - F.col("_n")
     middle_rank = F.shiftright(F.sum("_n").over(group) + 1, 1)
-    middle_bands = bands.select(
+    ranked = bands.select(
         *keys,
         "_band",
         "_n",
@@ -39,12 +50,5 @@ def price_summaries(rows: DataFrame, keys: Sequence[str], price: str) -> DataFra
         F.max("highest").over(group).alias("highest"),
         F.sum("total").over(group).alias("total"),
         (middle_rank - before_band).alias("_rank"),
-    ).where(F.col("_rank").between(1, F.col("_n")))
-
-    reached = F.sum("_n").over(Window.partitionBy(*keys, "_band").orderBy(price))
-    return (
-        histogram.join(middle_bands.drop("_n"), [*keys, "_band"])
-        .withColumn("_reached", reached)
-        .where(F.col("_rank").between(F.col("_reached") - F.col("_n") + 1, F.col("_reached")))
-        .select(*keys, "n_prices", "lowest", "highest", "total", F.col(price).alias("median_price"))
     )
+    return ranked.where(F.col("_rank").between(1, F.col("_n"))).drop("_n")

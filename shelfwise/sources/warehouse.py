@@ -158,6 +158,11 @@ class Warehouse:
         }
         return Version(self, number, tables, marker["notes"])
 
+    def require_unused(self) -> None:
+        """Refuse to go on if anything has been published here, for jobs that must not touch live tables."""
+        if self._last_number():
+            raise FileExistsError(f"This job needs an unused output folder, but {self.path} holds tables.")
+
     def draft(self) -> Draft:
         """Start the next version from the current one."""
         current = self.current()

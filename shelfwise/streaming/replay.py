@@ -22,8 +22,7 @@ def replay(log: DataFrame, order_by: str, job: StreamJob, output: str | None = N
     """
     spark = log.sparkSession
     warehouse = Warehouse(spark, output)
-    if warehouse.current().number:
-        raise FileExistsError(f"A replay needs an unused output folder, but {warehouse.path} holds tables.")
+    warehouse.require_unused()
 
     landing = new_folder(spark, "landing")
     for start, end in pairwise(_even_cuts(log, order_by, sessions)):

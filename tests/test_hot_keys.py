@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.columns import BANNER, CHAIN, DESCRIPTION, EAN, LIST_PRICE, STORE, STORE_NAME, STORE_TYPE
+from shelfwise.jobs import available_jobs
 from shelfwise.operators import baskets, extract, offers, quality, search, search_log
 from shelfwise.plans.literals import literal_table
 from shelfwise.plans.ranking import leading
@@ -69,6 +70,13 @@ def test_one_huge_member_is_parsed_by_many_tasks(spark):
     assert sum(sizes) == n_records and max(sizes) < 0.3 * n_records
 
 
+@pytest.mark.parametrize("name", ["extract_catalog", "search_to_basket", "word_search", "store_price_levels"])
+def test_jobs_with_another_plan_for_large_tables_give_the_same_rows(spark, settings, runs_over, awkward_dir, name):
+    expected = rows_of(runs_over(awkward_dir).including([name])[name])
+    with settings({"spark.shelfwise.maxBroadcastBytes": "0"}):
+        assert_same_rows(available_jobs()[name](spark, awkward_dir), expected)
+
+
 def test_a_hot_store_is_split(final_plan, prices, retailers):
     stores = prices.selectExpr(*STORE, f"'Centro' AS {STORE_NAME}", f"'Hiper' AS {STORE_TYPE}")
     assert "skew=true" in final_plan(lambda: offers.priced_offers(prices, retailers, stores))

@@ -77,6 +77,11 @@ def test_many_wildcards_do_not_backtrack_through_a_long_description(spark):
     assert [row[EAN] for row in search.search_products(products, "a%" * 15 + "b").collect()] == ["hit"]
 
 
+def test_one_absurd_text_does_not_fail_the_whole_log(spark):
+    searches = literal_table(spark, [(1, "a%" * 30_000, None), (2, "_" * 30_000, None), (3, "c_cao", None)], SEARCHES)
+    assert rows_of(search_log.answer_searches(searches, prices_table(spark))) == [(3, 1, "C", "CACAO 70% 100G")]
+
+
 @pytest.mark.parametrize("max_broadcast", ["64m", "0"])
 def test_logged_searches_find_what_trying_every_product_finds(spark, settings, max_broadcast):
     rng, letters = random.Random(4), "aaabbÑñ .\\\n\N{SHOPPING TROLLEY}"

@@ -135,6 +135,12 @@ def test_a_stopped_first_load_shows_no_tables(spark, caplog):
     assert f"The load of {MONDAY} failed" in caplog.text
 
 
+def test_the_drill_does_not_touch_a_folder_that_is_in_use(spark, output):
+    Warehouse(spark, output).draft().publish()
+    with pytest.raises(FileExistsError):
+        rehearse_restart(downloads(spark, {1: (MONDAY, archive(bundle()))}), Warehouse(spark, output))
+
+
 def test_a_folder_audit_reports_bad_and_empty_downloads(spark, tmp_path):
     audit = folder_audit(spark, land(tmp_path / "landed", MIXED_DOWNLOADS))
     entries = {"precios+lunes.zip": 3, "cut.zip": None, "empty.zip": None, "bare.zip": 0}
