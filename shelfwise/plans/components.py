@@ -17,18 +17,18 @@ def links_through(members: DataFrame, node: str, group: list[str]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge to another: ``(node, component)``, where the label is a member.
 
-    Each pass gives the nodes a fresh pseudo-random priority and merges every node into the first
-    of itself and its neighbours. A constant share of the nodes goes in each pass whatever the
-    graph's shape, so long chains need only logarithmically many passes. A node with very many
-    neighbours is just a key of an aggregation. The method is the randomised contraction of
-    Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+    Each pass merges every node into the first of itself and its neighbours, in a pseudo-random
+    order. Each fresh order removes a constant share of the nodes whatever the graph's shape, so long
+    chains need only logarithmically many passes. An order serves two passes, which finish any star.
+    A node with very many neighbours is just a key of an aggregation. The method is the randomised
+    contraction of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
     merges: list[Staged] = []
     remaining = _simplified(edges)
-    for seed in count():
+    for n_passes in count():
         if not remaining.n_rows:
             break
-        merges.append(stage(_merge_targets(remaining.rows, seed)))
+        merges.append(stage(_merge_targets(remaining.rows, seed=n_passes // 2)))
         targets = merges[-1].for_join()
         merged = remaining.rows.join(targets.toDF("a", "_a"), "a").join(targets.toDF("b", "_b"), "b")
         previous, remaining = remaining, _simplified(merged.select("_a", "_b").toDF("a", "b"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans.sizes import bytes_setting, row_bytes
 from shelfwise.sources.folders import ScratchFolder
 
-_MAX_BROADCAST_BYTES = "128m"
+_MAX_BROADCAST_BYTES = "32m"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

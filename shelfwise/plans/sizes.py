@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfwise.functions.names import quoted
 
@@ -30,7 +30,12 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
         content = f"octet_length({value})"
     elif isinstance(data_type, ArrayType):
-        content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', data_type.elementType)})"
+        item = _value_bytes("item", data_type.elementType)
+        summed = f"aggregate({value}, 0L, (total, item) -> total + {item})"
+        content = f"array_size({value}) * {_SLOT}" if item == _SLOT else summed
+    elif isinstance(data_type, MapType):
+        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
+        content = f"{_value_bytes(f'map_keys({value})', keys)} + {_value_bytes(f'map_values({value})', values)}"
     elif isinstance(data_type, StructType):
         content = " + ".join(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
     else:
