@@ -13,6 +13,10 @@ class Folder:
         self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._at()).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._file_system.exists(self._at(name))
