@@ -116,9 +116,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
 
     pairs = docs.select(document_key(), "text").join(lookup_table(candidates.select("doc", "item")), "doc")
     tiles = map_texts(partial(_tilings, min_match), _TILES, "item_text", "text")
-    tiled = spread(pairs.join(items.for_join(), "item"), "doc", "item").select("doc", "item_id", "n_words", tiles)
+    placed = spread(pairs.join(items.for_join(), "item"), "doc", "item").dropDuplicates(["doc", "item"])
+    measured = stage(placed.select("doc", "item_id", "n_words", tiles.alias("tiles"))).rows
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    measured = stage(tiled.toDF("doc", "item_id", "n_words", "tiles")).rows
     return measured.withColumn("coverage", covered / F.col("n_words")).where(F.col("coverage") >= min_coverage)
 
 
