@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 _BLOCK_CELLS = 1 << 14
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -19,6 +20,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python workers 12 MiB at a time: they hold several times their batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 12 * SLICE_BYTES)
+
+
 def map_texts(
     compute: Callable[..., pa.Array | list], returns: str, *texts: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -26,6 +33,7 @@ def map_texts(
 
     It gets rows of similar length, about ``slice_bytes`` of them at a time. A text is never cut.
     """
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
@@ -61,6 +69,7 @@ def cell_counts(docs: DataFrame, cells_of: Callable[[list[bytes]], np.ndarray],
     Each task sends on one array of counts, in blocks that are summed in parallel. What is shuffled
     per task, and what is returned, depends on ``n_cells`` alone.
     """
+    limit_batches(docs.sparkSession)
     schema = "block int, counts binary"
     n_blocks = -(-n_cells // _BLOCK_CELLS)
 

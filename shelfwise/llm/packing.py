@@ -6,29 +6,23 @@ heuristic of Panigrahy et al., "Heuristics for vector bin packing" (2011): the o
 fitting piece whose demands line up best with its remaining room.
 
 Each partition packs its own examples from a pool of bounded size, so no token is ever shuffled.
-Token ids travel as ``binary``, four little-endian bytes each, the form that training loaders read.
 """
 
-import os
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from shelfwise.llm.batches import map_texts
+from shelfwise.llm.tokens import ID_BYTES, ids_as_bytes, token_ids
+from shelfwise.plans.scratch import stage
 
-ID_BYTES = 4
-
-_CACHED_WORDS = 400_000
-_WORDS_AT_ONCE = 256
+_PIECE_LAYOUT = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
 _POOL_PIECES = 2048
 _LOSS, _NO_LOSS = "1", "0"
 
@@ -46,20 +40,6 @@ class Limits:
             raise ValueError("Every limit must be at least 1.")
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer's file, by default in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def token_ids(text: Column | str, tokenizer_path: str, by_word: bool = False) -> Column:
-    """A text's ids under a ``tokenizers`` file, without special tokens. A null text has none.
-
-    ``by_word`` encodes each distinct word once, which is several times faster. It is right only for
-    tokenizers that drop white space.
-    """
-    return map_texts(_Encoder(Path(tokenizer_path).read_text("utf-8"), by_word), "binary", text)
-
-
 def document_examples(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False) -> DataFrame:
     """An example for each row of ``(doc_id, text)``: its ids and then ``end_id``. Every token bears loss."""
     ids = _ended(token_ids("text", tokenizer_path, by_word), end_id)
@@ -93,11 +73,10 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ``loss_mask``, ``sequence_id`` and ``offset``. A sequence's pieces are adjacent rows, in order.
 
     An example with null or no ids has no piece. Null and repeated ids are packed like any others, and
-    other columns are ignored. Sequence ids are unique but not consecutive. They depend on how the
-    input is partitioned but not on its order, so a task that runs again gives the same rows.
+    other columns are ignored. Sequence ids are unique but not consecutive. The pieces are staged
+    first, so a task that runs again tokenises nothing anew and gives the same rows.
     """
-    own_columns = examples.select("example_id", "ids", "loss_mask")
-    pieces = _pieces(own_columns.sortWithinPartitions(F.xxhash64("example_id"), "ids", "loss_mask"), limits)
+    pieces = stage(_pieces(examples.select("example_id", "ids", "loss_mask"), limits), _PIECE_LAYOUT).rows
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     placed = pieces.mapInArrow(partial(_packed_partition, limits), schema)
     return placed.withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("bigint"), 33) + placed.sequence_id)
@@ -122,7 +101,7 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list
 
 
 def _ended(ids: Column, end_id: int) -> Column:
-    return F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    return F.concat(ids, F.lit(ids_as_bytes([end_id])))
 
 
 def _n_tokens() -> Column:
@@ -135,7 +114,7 @@ def _n_loss_tokens() -> Column:
 
 def _pieces(examples: DataFrame, limits: Limits) -> DataFrame:
     measured = examples.withColumns({"n_tokens": _n_tokens(), "n_loss": _n_loss_tokens()})
-    step = F.when(F.col("n_loss") <= limits.loss_tokens, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
+    step = F.least(F.lit(limits.tokens), F.when(F.col("n_loss") > limits.loss_tokens, limits.loss_tokens))
     starts = F.when(F.col("n_tokens") > 0, F.sequence(F.lit(0), F.col("n_tokens") - 1, step))
     start = F.col("start")
     cut = measured.withColumn("start", F.explode(starts)).withColumns(
@@ -169,29 +148,3 @@ def _packed_partition(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iter
         n_sequences += len(sequences)
         placed = pieces.take(np.concatenate(sequences))
         yield placed.append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offsets))
-
-
-class _Encoder:
-    """Turns texts into ids inside a task. It carries the tokenizer's definition, so executors need no file."""
-
-    def __init__(self, definition: str, by_word: bool):
-        self._definition, self._by_word = definition, by_word
-        self._tokenizer: Tokenizer | None = None
-        self._word_ids: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        if not self._by_word:
-            return self._encoded(texts)
-        if len(self._word_ids) > _CACHED_WORDS:
-            self._word_ids.clear()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._word_ids))
-        self._word_ids.update(zip(new, self._encoded(new)))
-        return [b"".join(map(self._word_ids.__getitem__, words)) for words in split]
-
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        batches = (encode(decoded[at : at + _WORDS_AT_ONCE]) for at in range(0, len(decoded), _WORDS_AT_ONCE))
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in chain.from_iterable(batches)]

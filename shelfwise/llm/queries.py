@@ -18,6 +18,7 @@ from shelfwise.llm import (
     warc,
 )
 from shelfwise.llm.batches import utf8
+from shelfwise.llm.tokens import tokenizer_file
 from shelfwise.plans.scratch import new_folder
 
 BLOCKED = ("net/", "example.com/de/")
@@ -55,7 +56,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(docs: DataFrame) -> DataFrame:
     """The pieces of these documents in sequences of 4,096 tokens, with their ``ids`` and a checksum of them."""
-    examples = packing.document_examples(docs, packing.tokenizer_file(TOKENIZER), END_ID, by_word=True)
+    examples = packing.document_examples(docs, tokenizer_file(TOKENIZER), END_ID, by_word=True)
     return packing.pack(examples).select(
         F.col("example_id").alias("doc_id"),
         "start",
@@ -76,7 +77,7 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack conversations into sequences of 4,096 tokens, 16 segments and 3,072 tokens of the assistant's."""
     turns = table(spark, data_dir, "conversations")
-    examples = packing.conversation_examples(turns, packing.tokenizer_file(TOKENIZER), END_ID, by_word=True)
+    examples = packing.conversation_examples(turns, tokenizer_file(TOKENIZER), END_ID, by_word=True)
     limits = packing.Limits(tokens=4096, segments=16, loss_tokens=3072)
     return packing.pack(examples, limits).withColumnRenamed("example_id", "conv_id")
 

@@ -9,7 +9,8 @@ from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from shelfwise.llm import packing, queries
-from shelfwise.llm.packing import Limits, conversation_examples, dot_product_bins, pack, token_ids, tokenizer_file
+from shelfwise.llm.packing import Limits, conversation_examples, dot_product_bins, pack
+from shelfwise.llm.tokens import token_ids, tokenizer_file
 from tests.llm.corpus import prose, table
 from tests.support.plain_tables import grouped
 from tests.support.results import assert_same_rows, rows_of
@@ -37,7 +38,9 @@ def sequences_of(pieces):
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_ids_are_the_tokenizers_own(spark, name, by_word):
-    encode, rows = encoder(name), list(enumerate(ODD_TEXTS))
+    rng, encode = random.Random(4), encoder(name)
+    parts = [*map(chr, range(0x180)), *"abst  .,!'" * 20, "'re", "\u0301", "<|endoftext|>"]
+    rows = list(enumerate(ODD_TEXTS + ["".join(rng.choices(parts, k=30)) for _ in range(3000)]))
     found = table(spark, rows).coalesce(1).select("doc_id", token_ids("text", tokenizer_file(name), by_word))
     assert_same_rows(found, [(doc_id, as_bytes(encode(text))) for doc_id, text in rows])
 
@@ -49,10 +52,12 @@ def test_the_heuristic_takes_what_fits_the_remaining_room_best():
 
 def test_documents_come_back_whole_with_little_padding(spark):
     rng, encode = random.Random(5), encoder()
-    texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, prose(rng, 20_000), *[prose(rng, rng.randrange(900)) for _ in range(200)]]
+    texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, prose(rng, 20_000)]
+    texts += [prose(rng, rng.randrange(900)) for _ in range(200)]
     pieces = queries.packed_documents(table(spark, list(enumerate(texts))).coalesce(1)).collect()
 
-    for doc_id, own in grouped((piece.doc_id, piece) for piece in sorted(pieces, key=lambda piece: piece.start)).items():
+    for doc_id, own in grouped((piece.doc_id, piece) for piece in pieces).items():
+        own.sort(key=lambda piece: piece.start)
         ids = [*encode(texts[doc_id]), queries.END_ID]
         assert b"".join(piece.ids for piece in own) == as_bytes(ids) and len(own) == -(-len(ids) // 4096)
         for piece in own:
