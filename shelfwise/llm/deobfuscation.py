@@ -41,7 +41,7 @@ _COST_BITS = 20
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """The cost of each symbol after each three letters of a word, from every ``text``, smoothed as by Witten and Bell."""
+    """The cost of each symbol after each three letters of a word, from every ``text``, with Witten-Bell smoothing."""
     counts = cell_counts(docs, _four_grams, _STATES * _SYMBOLS).astype(np.float32)
     probabilities = np.full((1, _SYMBOLS), 1 / _SYMBOLS, np.float32)
     for context in range(_CONTEXT + 1):

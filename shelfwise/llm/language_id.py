@@ -162,7 +162,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 500, lexicon_size: i
     language or more. The weights are fitted on one passage each, from anywhere in the text, of at most
     ``docs_per_language`` distinct texts per language, chosen by a hash.
     """
-    usable = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    usable = docs.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     lot = F.xxhash64("text")
     start = F.pmod(lot, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
     lots = stage(leading(usable.select("lang", lot.alias("lot")).distinct(), ["lang"], ["lot"], docs_per_language))
@@ -207,8 +207,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lexicons(docs: DataFrame, languages: list[str], size: int) -> list[np.ndarray]:
-    partial_counts = docs.withColumn("text", utf8("text")).mapInArrow(_word_counts, "lang string, word bigint, n bigint")
-    summed = partial_counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    per_batch = docs.withColumn("text", utf8("text")).mapInArrow(_word_counts, "lang string, word bigint, n bigint")
+    summed = per_batch.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counts = stage(summed.where(F.col("n") >= _MIN_LEXICON_COUNT))
     totals = stage(counts.rows.groupBy("lang").agg(F.sum("n").alias("total")))
     listed = counts.rows.join(totals.for_join(), "lang").where(F.col("n") >= F.col("total") / size).toArrow()
@@ -234,7 +234,8 @@ def _train(model: LanguageModel, words: _Words, truth: np.ndarray) -> None:
     for _, batch in zip(range(n_steps), _spliced_batches(len(truth))):
         owners, features = words.features(batch, model.lexicons)
         lengths = np.bincount(np.arange(len(batch)) // _SEQUENCE_WORDS)
-        probabilities, expected_moves = forward_backward(model.word_scores(owners, features), model.transitions, lengths)
+        scores = model.word_scores(owners, features)
+        probabilities, expected_moves = forward_backward(scores, model.transitions, lengths)
         labels = np.eye(len(model.languages))[truth[batch]]
 
         used, places = np.unique(features, return_inverse=True)

@@ -33,7 +33,9 @@ _COUNTED_BYTES = {
 _REPEAT_WIDTH = 3
 # How many spreads a cutoff lies from the median, from the mildest level to the strictest.
 _LEVELS = [round(2 ** (step / 4), 3) for step in range(28, -1, -1)]
-_CERTIFICATE = "level double, n_good bigint, n_good_rejected bigint, risk_bound double, n_bad bigint, n_bad_rejected bigint"
+_CERTIFICATE = (
+    "level double, n_good bigint, n_good_rejected bigint, risk_bound double, n_bad bigint, n_bad_rejected bigint"
+)
 
 
 @dataclass(frozen=True)

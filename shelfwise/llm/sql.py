@@ -49,7 +49,8 @@ WITH worded AS (
            [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(len(words))) AS start, unnest(list_zip(words, words[2:], words[3:])) AS three FROM worded
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest(list_zip(words, words[2:], words[3:])) AS three
+    FROM worded
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS n
     FROM (FROM windows WHERE three[3] IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),

@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     ruled = _with_rules(addresses, rules).withColumn("node", canonical_form(url)).join(components, "node", "left")
     known = stage(ruled.select("url", "rule", "action", F.coalesce("component", "node").alias("resource"))).rows
     blocks = known.where(F.col("action") == BLOCK).groupBy("resource").agg(F.min("url").alias("first_blocked"))
-    decided = known.join(lookup_table(blocks), "resource", "left").where("rule IS NOT NULL OR first_blocked IS NOT NULL")
+    decided = known.join(lookup_table(blocks), "resource", "left").dropna("all", subset=["rule", "first_blocked"])
 
     blocked_alias = F.when(F.isnull("rule"), F.col("first_blocked"))
     return scanned.join(lookup_table(decided.drop("resource")), "url", "left").select(

@@ -26,12 +26,14 @@ def brute_force(rows, width, threshold):
     groups = components(links)
     for number, (doc_id, _) in enumerate(rows):
         members = groups.get(number, [number])
-        yield doc_id, len(sets[number]), min({rows[member][0] for member in members} - {None}, default=None), len(members)
+        ids = {rows[member][0] for member in members} - {None}
+        yield doc_id, len(sets[number]), min(ids, default=None), len(members)
 
 
 def awkward_rows():
     rng = random.Random(1)
-    texts = [None, None, "", " \n", "One", "one ", "one two", "ONE\ttwo", "É b c", "é b c", "a\xa0b c", "x " * 500, "x x x"]
+    texts = [None, None, "", " \n", "One", "one ", "one two", "ONE\ttwo", "É b c", "é b c", "a\xa0b c"]
+    texts += ["x " * 500, "x x x"]
     for length in (12, 60, 200):
         base = words(rng, length)
         for _ in range(40):
@@ -41,7 +43,7 @@ def awkward_rows():
     sliding = [f"s{n}" for n in range(200)]
     texts += [" ".join(sliding[start : start + 60]) for start in range(0, 100, 3)]
     # Exactly at and just below both thresholds.
-    texts += [" ".join(f"{mark}{n}" for n in range(size)) for mark in "pq" for size in ((12, 11, 9), (14, 12, 9))[mark == "q"]]
+    texts += [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in zip("pppqqq", (12, 11, 9, 14, 12, 9))]
     long = prose(rng, 60_000)
     rows = list(enumerate([*texts, long, long[2000:]], start=-3))
     rng.shuffle(rows)

@@ -28,7 +28,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, moves = np.zeros_like(scores), np.zeros_like(transitions)
     for words in np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1]):
         paths = [list(path) for path in product(range(3), repeat=len(words))]
-        weights = np.exp([scores[words, path].sum() + sum(transitions[move] for move in pairwise(path)) for path in paths])
+        weights = np.exp([scores[words, path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
         for path, share in zip(paths, weights / weights.sum()):
             marginals[words, path] += share
             for move in pairwise(path):

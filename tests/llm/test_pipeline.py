@@ -40,7 +40,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         300: f"{prose(rng, 50)} {item} {prose(rng, 50)}",
     }
     odd = [(400, None), (401, ""), (None, prose(rng, 30)), (402, prose(rng, 30_000)), (3, texts[3])]
-    docs = table(spark, [*(texts | toxic | planted).items(), *odd]).withColumn("n_chars", F.length("text").cast("bigint"))
+    docs = table(spark, [*(texts | toxic | planted).items(), *odd])
+    docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
     labels = [(n, int(n in toxic)) for n in texts | toxic]
     table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

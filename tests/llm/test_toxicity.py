@@ -27,7 +27,8 @@ def model(spark):
     rng = random.Random(7)
     docs = [(n, labelled_text(rng, n % 4 == 0)) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(300)] + [(0, 1), (1, None), (None, 1), (500, 1), (501, 0), (999, 1)]
-    return fit_toxicity(table(spark, [*docs, docs[0], (500, None), (501, ""), (None, "x")]), table(spark, labels, LABELS))
+    docs += [docs[0], (500, None), (501, ""), (None, "x")]
+    return fit_toxicity(table(spark, docs), table(spark, labels, LABELS))
 
 
 @pytest.mark.parametrize(
@@ -89,13 +90,13 @@ def test_held_out_labels_are_not_learnt_from(spark, tmp_path):
     held_out = [n for n in range(60) if zlib.crc32(str(n).encode()) % 5 == 0]
     docs = table(spark, [(n, f"blistoid {'a' * n}" if n in held_out else "kari") for n in range(60)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    docs.select("doc_id", docs.doc_id.isin(held_out).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, [(n, int(n in held_out)) for n in range(60)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     found = queries.toxicity_scores(spark, str(tmp_path)).drop("score")
     assert_same_rows(found, [(n, n in held_out, 0) for n in range(60)])
 
 
 def test_accuracy_on_the_samples_held_out_labels(spark, sample_dir):
     folder = sample_dir.removesuffix("sf0.01") + "sf0.1"
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(queries.table(spark, folder, "labels"), "doc_id")
-    rates = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
+    judged = queries.toxicity_scores(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id")
+    rates = dict(judged.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
     assert rates[1] > 0.8 and rates[0] < 0.01
