@@ -35,7 +35,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.snapshot)
     before = warehouse.current().number
     options = ReadOptions(encoding=args.encoding)
-    current = snapshots.refresh_snapshot(spark, args.archives, args.feed_date, args.snapshot, options)
+    current = snapshots.refresh_snapshot(
+        spark, args.archives, args.feed_date, args.snapshot, options, name_prefix=args.weekday_prefix
+    )
     if current is None or current.version.number == before:
         raise SystemExit(f"No archive in {args.archives} was accepted; nothing was published.")
     return snapshots.describe(warehouse, [current])
@@ -98,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("feed_date", type=date.fromisoformat, help="the day, as YYYY-MM-DD")
     load.add_argument("snapshot", help="folder to publish in")
     load.add_argument("--encoding", default=DEFAULT_OPTIONS.encoding, choices=["utf-8", "latin-1", "cp1252"])
+    load.add_argument("--weekday-prefix", metavar="TEXT", help="take only the files called TEXT<the day's weekday>.zip")
 
     audit = add_command("audit", _audit, "check that the downloads in a folder open")
     audit.add_argument("archives", help="folder with ZIP files")

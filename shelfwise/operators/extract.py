@@ -4,12 +4,13 @@
 filtered out: footers, repeats and senseless prices stay, and the queries decide what counts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfwise.columns import CATALOG_COLUMNS, MONEY_COLUMNS, PRICE_COLUMNS, RETAILER_COLUMNS, STORE_COLUMNS
+from shelfwise.columns import CATALOG_COLUMNS, FEED_DATE, MONEY_COLUMNS, PRICE_COLUMNS, RETAILER_COLUMNS, STORE_COLUMNS
 from shelfwise.functions.ids import clean_ids
 from shelfwise.functions.money import parse_price
 from shelfwise.functions.names import PRICES_ROLE, RETAILER_ROLE, STORES_ROLE, quoted
@@ -18,30 +19,35 @@ from shelfwise.plans.scratch import stage
 from shelfwise.sources import pipe_text
 from shelfwise.sources.archives import ARCHIVE, BUNDLE
 from shelfwise.sources.schemas import FEED_TABLES, PRICES, RETAILERS, STORES
-from shelfwise.sources.warehouse import LOAD
-
-# Beyond this the headers are noise, and a table with a column for each would be unusable.
-MAX_RETAILER_COLUMNS = 2000
+from shelfwise.sources.warehouse import LOAD, Draft
 
 _SOURCE_NAME = "source_name"
+# Names that a stored table, or Spark's Parquet reader, needs for itself.
+_RESERVED_NAMES = ["", "row_no", LOAD, *ARCHIVE, *BUNDLE, *RETAILER_COLUMNS, "_tmp_metadata_row_index"]
 
+TABLE_ROLES = {RETAILERS: RETAILER_ROLE, STORES: STORES_ROLE, PRICES: PRICES_ROLE}
 
-def retailers(blocks: DataFrame, keep: Sequence[str] = BUNDLE) -> DataFrame:
-    """The retailer records, with one column for every column name found in any of their files.
 
-    A name that the load needs for itself, such as ``row_no``, gets the prefix ``source_``.
-    """
-    found = _column_names(blocks, RETAILER_ROLE)
-    clashing = found & {"", "row_no", LOAD, *ARCHIVE, *BUNDLE, *keep}
-    names = {column: column for column in RETAILER_COLUMNS + sorted(found)}
-    for column in clashing:
-        while names[column] in found:
-            names[column] = f"source_{names[column]}"
+def retailer_columns(blocks: DataFrame) -> dict[date, frozenset[str]]:
+    """The column names in each feed date's retailer files."""
+    names = _of_role(blocks, RETAILER_ROLE).select(FEED_DATE, F.explode("columns").alias("name"))
+    return {day: frozenset(found) for day, found in names.groupBy(FEED_DATE).agg(F.collect_set("name")).collect()}
+
 
-    table = _role_records(blocks, RETAILER_ROLE, keep, list(names), list(names.values()))
-    for column in clashing:
-        table = table.withMetadata(names[column], {_SOURCE_NAME: column})
-    return table
+def retailers(blocks: DataFrame, keep: Sequence[str] = BUNDLE, columns: Set[str] | None = None) -> DataFrame:
+    """The retailer records, with one column for every column name found in any of their files, however many.
+
+    A name that the load needs for itself, such as ``row_no``, or that Spark cannot tell from another
+    gets the prefix ``source_``. Passing the files' ``columns``, if they are known, saves a scan.
+    """
+    found = set().union(*retailer_columns(blocks).values()) if columns is None else columns
+    values = F.col("values")
+    further = [
+        values[column].alias(name, metadata={} if name == column else {_SOURCE_NAME: column})
+        for column, name in _stored_names(found - set(RETAILER_COLUMNS), keep).items()
+    ]
+    fixed = [*keep, "row_no", *[values[name].alias(name) for name in RETAILER_COLUMNS]]
+    return clean_ids(pipe_text.value_maps(_of_role(blocks, RETAILER_ROLE), keep).select(*fixed, *further))
 
 
 def fold_extra_columns(retailer_table: DataFrame, keep: Sequence[str] = BUNDLE) -> DataFrame:
@@ -71,15 +77,19 @@ def prices(blocks: DataFrame, keep: Sequence[str] = BUNDLE) -> DataFrame:
 
     The text is parsed once, into a staged table, and the counting happens in that same pass.
     """
-    texts = _role_records(blocks, PRICES_ROLE, keep, PRICE_COLUMNS)
-    given = {f"_had_{name}": F.isnotnull(name) for name in MONEY_COLUMNS}
-    typed = texts.withColumns(given | {name: parse_price(name) for name in MONEY_COLUMNS})
-    parsed = stage(typed, **{name: F.expr(f"count_if(_had_{name} AND {name} IS NULL)") for name in MONEY_COLUMNS})
+    parsed = stage(_typed_prices(blocks, keep), **_unreadable_counts())
+    _announce(parsed.figures)
+    return parsed.rows.select(*keep, "row_no", *PRICE_COLUMNS)
 
-    counts = ", ".join(f"{name}={count}" for name, count in parsed.figures.items())
-    announce = log.warning if any(parsed.figures.values()) else log.info
-    announce("Unreadable prices: %s", counts)
-    return parsed.rows.drop(*given)
+
+def append_prices(blocks: DataFrame, keep: Sequence[str], draft: Draft) -> None:
+    """Add ``prices`` to a table that is partitioned by feed date. They are parsed, counted and written in one pass."""
+    observation = Observation()
+    counts = [count.alias(column) for column, count in _unreadable_counts().items()]
+    rows = _typed_prices(blocks, keep).observe(observation, *counts).select(*keep, *PRICE_COLUMNS)
+    # Spark drops the observation from a plan that turns out to be empty.
+    if draft.append(PRICES, rows, partition_by=FEED_DATE).folders:
+        _announce(observation.get)
 
 
 def feed_tables(
@@ -90,15 +100,36 @@ def feed_tables(
     return ((name, extractors[name](blocks, keep).drop("row_no")) for name in names)
 
 
-def _role_records(
-    blocks: DataFrame, role: str, keep: Sequence[str], columns: Sequence[str], names: Sequence[str] = ()
-) -> DataFrame:
-    return clean_ids(pipe_text.records(blocks.where(F.col("role") == role), keep, columns, names))
+def _typed_prices(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    given = {f"_had_{name}": F.isnotnull(name) for name in MONEY_COLUMNS}
+    texts = _role_records(blocks, PRICES_ROLE, keep, PRICE_COLUMNS)
+    return texts.withColumns(given | {name: parse_price(name) for name in MONEY_COLUMNS})
+
+
+def _unreadable_counts() -> dict[str, Column]:
+    return {name: F.expr(f"count_if(_had_{name} AND {name} IS NULL)") for name in MONEY_COLUMNS}
+
+
+def _announce(unreadable: dict[str, int]) -> None:
+    announce = log.warning if any(unreadable.values()) else log.info
+    announce("Unreadable prices: %s", ", ".join(f"{name}={count}" for name, count in unreadable.items()))
+
+
+def _of_role(blocks: DataFrame, role: str) -> DataFrame:
+    return blocks.where(F.col("role") == role)
+
+
+def _role_records(blocks: DataFrame, role: str, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return clean_ids(pipe_text.records(_of_role(blocks, role), keep, columns))
 
 
-def _column_names(blocks: DataFrame, role: str) -> set[str]:
-    names = blocks.where(F.col("role") == role).select(F.explode("columns").alias("name")).distinct()
-    found = {row["name"] for row in names.take(MAX_RETAILER_COLUMNS + 1)}
-    if len(found) > MAX_RETAILER_COLUMNS:
-        raise ValueError(f"The {role} files name more than {MAX_RETAILER_COLUMNS} different columns.")
-    return found
+def _stored_names(columns: Set[str], keep: Sequence[str]) -> dict[str, str]:
+    """What to call each column, in sorted order. Spark takes names with the same upper case for one."""
+    taken, names = {name.upper() for name in (*_RESERVED_NAMES, *keep)}, {}
+    for column in sorted(columns):
+        name = column
+        while name.upper() in taken or (name != column and name in columns):
+            name = f"source_{name}"
+        taken.add(name.upper())
+        names[column] = name
+    return names

@@ -10,7 +10,16 @@ from shelfwise.functions.text import fold
 from shelfwise.plans.ranking import first_by
 from shelfwise.plans.scratch import lookup_table, stage
 from shelfwise.sources import pipe_text
-from shelfwise.sources.archives import BUNDLE, ROLE_FILE, bundles, directories, role_file_blocks, routes, unpack
+from shelfwise.sources.archives import (
+    BUNDLE,
+    ROLE_FILE,
+    bundles,
+    digests,
+    directories,
+    role_file_blocks,
+    routes,
+    unpack,
+)
 from shelfwise.sources.text_blocks import ReadOptions
 
 # From the narrowest type to the widest; a column has the widest type of any of its values.
@@ -49,11 +58,11 @@ def check_names(archives: DataFrame, prefix: str) -> DataFrame:
 
 def repeats(archives: DataFrame) -> DataFrame:
     """Link each download to the first one with the same bytes. Only SHA-256 digests are shuffled."""
-    digests = stage(archives.select("archive_id", FEED_DATE, "landed_at", F.sha2("content", 256).alias("digest"))).rows
-    firsts = digests.groupBy("digest").agg(
+    hashed = stage(digests(archives, ["archive_id", FEED_DATE, "landed_at"])).rows
+    firsts = hashed.groupBy("digest").agg(
         first_by("landed_at", "archive_id", FEED_DATE).alias("first"), F.count("*").alias("n_copies")
     )
-    return digests.join(lookup_table(firsts), "digest").select(
+    return hashed.join(lookup_table(firsts), "digest").select(
         "archive_id",
         F.col("first.archive_id").alias("first_archive_id"),
         (F.col("archive_id") != F.col("first.archive_id")).alias("is_repeat"),
@@ -101,7 +110,8 @@ def schema_profile(archives: DataFrame) -> DataFrame:
 
 def schema_drift(archives: DataFrame) -> DataFrame:
     """The columns that each sender added to or removed from a role's files since its previous delivery."""
-    sent = role_file_blocks(archives).withColumn("sender", F.regexp_extract("bundle", _SENDER, 1)).where("sender != ''")
+    headers = role_file_blocks(archives, text_of=[])
+    sent = headers.withColumn("sender", F.regexp_extract("bundle", _SENDER, 1)).where("sender != ''")
     files = sent.groupBy(*ROLE_FILE, "sender", FEED_DATE).agg(
         F.first("columns").alias("columns"), F.count("fault").alias("n_faults")
     )

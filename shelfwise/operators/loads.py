@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import EAN, FEED_DATE, LIST_PRICE, RETAILER
 from shelfwise.functions.money import MONEY_SUM
 from shelfwise.operators import extract
-from shelfwise.operators.screening import FINDINGS, screen
+from shelfwise.operators.screening import FINDINGS, Screened, screen
 from shelfwise.operators.shaping import stack
 from shelfwise.operators.snapshots import LOOKUP_COLUMNS
 from shelfwise.plans.scratch import lookup_table, scratch_scope, stage
@@ -28,7 +28,7 @@ def load_dated(archives: DataFrame, warehouse: Warehouse, tables: Sequence[str]
     """Replace the named tables by the records of all accepted archives, partitioned by feed date."""
     draft = warehouse.draft()
     with scratch_scope(warehouse.spark):
-        for name, rows in extract.feed_tables(screen(unpack(archives)).blocks, [FEED_DATE], tables):
+        for name, rows in extract.feed_tables(_screened(archives, tables).blocks, [FEED_DATE], tables):
             draft.replace(name, rows, partition_by=FEED_DATE, cluster_by=LOOKUP_COLUMNS.get(name))
     return draft.publish()
 
@@ -46,11 +46,13 @@ def append_archives(archives: DataFrame, draft: Draft, tables: Sequence[str] = F
             return False
         archives = archives.join(unseen.for_join(), "archive_id", "left_semi")
 
-    screened = screen(unpack(archives))
-    for name, rows in extract.feed_tables(screened.blocks, [FEED_DATE, "archive_id"], tables):
+    screened, keep = _screened(archives, tables), [FEED_DATE, "archive_id"]
+    for name, rows in extract.feed_tables(screened.blocks, keep, [name for name in tables if name != PRICES]):
         draft.append(name, rows, partition_by=FEED_DATE)
-    draft.append(FINDINGS, screened.findings)
-    draft.append(LEDGER, screened.verdicts)
+    if PRICES in tables:
+        extract.append_prices(screened.blocks, keep, draft)
+    draft.accumulate(FINDINGS, screened.findings)
+    draft.accumulate(LEDGER, screened.verdicts)
     return True
 
 
@@ -76,7 +78,7 @@ def load_tolerantly(archives: DataFrame, warehouse: Warehouse) -> Version:
     """Load every faultless bundle, whatever its neighbours hold, and put the others in quarantine.
 
     The table ``bundles`` lists all of them with their fault, if any. The table ``quarantine`` keeps
-    the faulty ones' bytes, so that they can be sent back or mended.
+    the faulty ones' bytes, large ones in several parts, so that they can be sent back or mended.
     """
     draft = warehouse.draft()
     with scratch_scope(warehouse.spark):
@@ -99,3 +101,7 @@ def with_stored_counts(listed: DataFrame, version: Version, keys: Sequence[str])
     counts = [F.count_if(F.col("table_name") == name).alias(count) for name, count in ROW_COUNTS.items()]
     counted = rows.groupBy(*keys).agg(*counts, F.sum(LIST_PRICE).cast(MONEY_SUM).alias("price_sum"))
     return listed.join(counted, list(keys), "left").fillna(0, list(ROW_COUNTS.values()))
+
+
+def _screened(archives: DataFrame, tables: Sequence[str]) -> Screened:
+    return screen(unpack(archives, text_of=[extract.TABLE_ROLES[name] for name in tables]))

@@ -14,14 +14,14 @@ from shelfwise.functions.money import MONEY
 from shelfwise.operators.history import last_of_each_day, listing_by_day, listing_rows, with_listing_hash
 from shelfwise.operators.offers import with_valid_price
 from shelfwise.operators.shaping import stack, where_not_null
-from shelfwise.sources.warehouse import Draft, Warehouse
+from shelfwise.plans.scratch import lookup_table
+from shelfwise.sources.warehouse import Draft, StoredTable, Version, Warehouse
 
 LISTING_DAYS = "listing_days"
 PRICE_PERIODS = "price_periods"
 
-# Stored periods are partitioned by their end; those still running lie under the last possible date.
-_ENDS_ON = "ends_on"
-_RUNNING = date.max
+_PERIOD = [*LISTING, "valid_from"]
+_DETAILS = ["valid_to", LIST_PRICE, "previous_price", "n_days"]
 
 
 def price_periods(history: DataFrame) -> DataFrame:
@@ -47,32 +47,49 @@ def stale_shares(periods: DataFrame, min_days: int) -> DataFrame:
 
 
 def merge_price_periods(new_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge newly received rows into a warehouse's ``price_periods``, and return that table.
+    """Merge newly received rows into a warehouse's ``price_periods``, and return the ``stored_periods``.
 
     A late or corrected row can split, join or reopen periods, and the periods alone do not say
     which row stood for which day. So the warehouse also keeps each batch's last row per listing
-    and day. A merge reads and rewrites only the days and periods from the batch's earliest feed date
-    on, so its cost does not grow with the length of the history.
+    and day. A merge rebuilds only the listings in its batch, from the batch's earliest feed date on,
+    and stores only the periods that changed. One that is gone is stored without details.
     """
     draft = warehouse.draft()
     days_before = draft.tables.get(LISTING_DAYS)
     added = draft.append(LISTING_DAYS, last_of_each_day(listing_rows(new_rows)), partition_by=FEED_DATE)
-    since = min(map(date.fromisoformat, added.partitions()), default=_RUNNING)
+    changes = _changes(draft, days_before, added) if days_before else _runs(_one_day_pieces(warehouse.read(added)))
+    draft.accumulate(PRICE_PERIODS, changes.withColumn("merge_no", F.lit(draft.number)), _latest_periods)
+    return stored_periods(draft.publish())
 
-    recent = _partitions_since(draft, LISTING_DAYS, since)
-    pieces, reopened = [_one_day_pieces(draft.read(LISTING_DAYS, recent))], []
-    if days_before:
-        reopened = _partitions_since(draft, PRICE_PERIODS, since)
-        counted_before = _one_day_pieces(warehouse.read(days_before.only(recent)))
-        pieces.append(_beginnings(draft.read(PRICE_PERIODS, reopened), counted_before, since))
 
-    periods = _runs(stack(pieces)).withColumn(_ENDS_ON, F.coalesce("valid_to", F.lit(_RUNNING)))
-    draft.append(PRICE_PERIODS, periods, partition_by=_ENDS_ON, replacing=reopened)
-    return draft.publish().read(PRICE_PERIODS).drop(_ENDS_ON)
+def stored_periods(version: Version) -> DataFrame:
+    """The periods that a warehouse holds."""
+    return _standing(version.read(PRICE_PERIODS))
 
 
-def _partitions_since(draft: Draft, name: str, since: date) -> list[str]:
-    return [day for day in draft.tables[name].partitions() if date.fromisoformat(day) >= since]
+def _latest_periods(rows: DataFrame) -> DataFrame:
+    details = [F.max_by(name, "merge_no").alias(name) for name in _DETAILS]
+    return rows.groupBy(*_PERIOD).agg(*details, F.max("merge_no").alias("merge_no"))
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return where_not_null(_latest_periods(rows), "n_days").drop("merge_no")
+
+
+def _changes(draft: Draft, days_before: StoredTable, added: StoredTable) -> DataFrame:
+    """The periods that the added days create, alter or end."""
+    since = min(map(date.fromisoformat, added.partitions()), default=date.max)
+    recent = [day for day in days_before.partitions() if date.fromisoformat(day) >= since]
+    new_days = draft.warehouse.read(added)
+    listings = lookup_table(new_days.select(*LISTING).distinct())
+    old_days = draft.warehouse.read(days_before.only(recent)).join(listings, LISTING, "left_semi")
+    old_periods = _standing(draft.read(PRICE_PERIODS).join(listings, LISTING, "left_semi"))
+    reopened = old_periods.where(F.isnull("valid_to") | (F.col("valid_to") >= since))
+
+    pieces = [_one_day_pieces(stack([old_days, new_days])), _beginnings(reopened, _one_day_pieces(old_days), since)]
+    rebuilt = _runs(stack(pieces)).select(*_PERIOD, F.struct(*_DETAILS).alias("new"))
+    compared = rebuilt.join(reopened.select(*_PERIOD, F.struct(*_DETAILS).alias("old")), _PERIOD, "full")
+    return compared.where("new IS DISTINCT FROM old").select(*_PERIOD, "new.*")
 
 
 def _one_day_pieces(rows: DataFrame) -> DataFrame:

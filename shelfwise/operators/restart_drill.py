@@ -31,7 +31,7 @@ def rehearse_restart(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns, per ``phase`` and table, the ``snapshot_date`` and ``n_rows`` that a new reader finds.
     """
     warehouse.require_unused()
-    days = [day for day, usable in screen(role_file_blocks(archives)).usable_days.items() if usable]
+    days = [day for day, usable in screen(role_file_blocks(archives, text_of=[])).usable_days.items() if usable]
     if not days:
         return literal_table(warehouse.spark, [], _REPORT_SCHEMA)
     if len(days) > 1:

@@ -1,19 +1,22 @@
 """The daily load: a day's archives replace the retailer, store and price tables, all three at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, FEED_DATE, LIST_PRICE, RETAILER
+from shelfwise.functions.dates import WEEKDAYS, archive_name
 from shelfwise.functions.ids import clean_ids
 from shelfwise.functions.money import MONEY_SUM
 from shelfwise.operators import extract
-from shelfwise.operators.screening import FINDINGS, screen
-from shelfwise.operators.shaping import conform, normalize_headers, stack
+from shelfwise.operators.screening import FINDINGS, Screened, screen
+from shelfwise.operators.shaping import conform, normalize_headers, stack, where_not_null
 from shelfwise.plans.literals import literal_table
 from shelfwise.plans.reporting import log
 from shelfwise.plans.scratch import scratch_scope
@@ -75,6 +78,7 @@ def refresh_snapshot(
     output: str,
     options: ReadOptions = DEFAULT_OPTIONS,
     on_written: Callable[[str], None] | None = None,
+    name_prefix: str | None = None,
 ) -> Snapshot | None:
     """Load one day and return the snapshot that is current afterwards.
 
@@ -83,38 +87,59 @@ def refresh_snapshot(
     logged, and stored as the snapshot's ``findings``. If no archive is accepted, the previous
     snapshot stays. If the load fails, the error is raised and the previous snapshot stays as well.
     ``on_written`` is told the name of each table once it is written.
+
+    Give a ``name_prefix`` where a whole week's downloads lie together. The day's archives are then
+    those that ``chosen_by_weekday`` picks, and it is logged if there are none.
     """
     if not isinstance(archives, DataFrame):
         archives = archives_in(spark, archives, feed_date)
+    if name_prefix is not None:
+        archives = chosen_by_weekday(archives, name_prefix)
     with scratch_scope(spark):
-        blocks = unpack(archives.where(F.col(FEED_DATE) == feed_date), options)
-        load_days(blocks, Warehouse(spark, output), on_written)
+        screened = screen(unpack(archives.where(F.col(FEED_DATE) == feed_date), options))
+        load_days(screened, Warehouse(spark, output), [feed_date], on_written)
     return open_snapshot(spark, output)
 
 
+def chosen_by_weekday(archives: DataFrame, name_prefix: str) -> DataFrame:
+    """The archives that are named after a weekday, each with the date of the run that takes it as ``feed_date``.
+
+    A run sees the downloads of its own day and the six before, and takes those of its weekday's name,
+    so each has exactly one run. ``fetched_for`` keeps the date that a download had.
+    """
+    week = [F.date_add(FEED_DATE, days) for days in range(len(WEEKDAYS))]
+    run_date = F.coalesce(*[F.when(F.col("file_name") == archive_name(day, name_prefix), day) for day in week])
+    return where_not_null(archives.withColumns({"fetched_for": F.col(FEED_DATE), FEED_DATE: run_date}), FEED_DATE)
+
+
 def load_days(
-    blocks: DataFrame, warehouse: Warehouse, on_written: Callable[[str], None] | None = None
+    screened: Screened,
+    warehouse: Warehouse,
+    days: Sequence[date] | None = None,
+    on_written: Callable[[str], None] | None = None,
 ) -> dict[date, Snapshot | None]:
-    """Run the load for each feed date in the unpacked archives, oldest first; return what each left current.
+    """Run the load for each of these feed dates, or all that were screened, in order; return what each left current.
 
-    However many days there are to catch up on, every table is parsed and written in one pass,
-    partitioned by date. Each day is then published as a snapshot of its own.
+    Every day gets the tables and the outcome that a load of it alone would give. To catch up quickly,
+    all days are first written in one pass. Should that fail, they are loaded one by one, so that the
+    days before the failing one are published.
     """
-    screened = screen(blocks)
-    written = []
-    if any(screened.usable_days.values()):
-        for name, rows in extract.feed_tables(screened.blocks, [FEED_DATE]):
-            written.append(_write(warehouse, name, rows))
-            if on_written:
-                on_written(name)
-        written.append(_write(warehouse, FINDINGS, screened.findings))
+    days = sorted(screened.usable_days if days is None else days)
+    usable = [day for day in days if screened.usable_days.get(day)]
+    written = {}
+    if len(usable) > 1:
+        try:
+            written = _write_days(screened, warehouse, usable, on_written)
+        except (Py4JJavaError, PySparkException, OSError) as error:
+            log.error("Writing %d days at once failed, so they are loaded one by one: %s", len(usable), error)
 
     current, after_each_day = open_snapshot(warehouse.spark, warehouse.path), {}
-    for day, usable in screened.usable_days.items():
-        if usable:
-            current = _publish(warehouse, written, day)
+    for day in days:
+        if day in usable:
+            current = _publish(warehouse, (written or _write_days(screened, warehouse, [day], on_written))[day], day)
         else:
-            log.warning("No archive of %s was accepted; the previous snapshot stays current.", day)
+            outcome = "accepted" if day in screened.usable_days else "found"
+            log.warning("No archive of %s was %s; the previous snapshot stays current.", day, outcome)
         after_each_day[day] = current
     return after_each_day
 
@@ -160,6 +185,31 @@ def describe(warehouse: Warehouse, snapshots: Iterable[Snapshot]) -> DataFrame:
     )
 
 
+def _write_days(
+    screened: Screened, warehouse: Warehouse, days: list[date], on_written: Callable[[str], None] | None
+) -> dict[date, list[StoredTable]]:
+    """For each day, written tables that hold it. Days share a retailer table only if they have the same columns."""
+    written, announce = {}, on_written or (lambda name: None)
+    blocks = _on(screened.blocks, days)
+    layouts = extract.retailer_columns(blocks)
+    for columns in set(layouts.values()):
+        alike = [day for day in days if layouts[day] == columns]
+        retailers = extract.retailers(_on(blocks, alike), [FEED_DATE], columns).drop("row_no")
+        written |= dict.fromkeys(alike, _write(warehouse, RETAILERS, retailers))
+    announce(RETAILERS)
+
+    shared = []
+    for name, rows in extract.feed_tables(blocks, [FEED_DATE], [STORES, PRICES]):
+        shared.append(_write(warehouse, name, rows))
+        announce(name)
+    shared.append(_write(warehouse, FINDINGS, _on(screened.findings, days)))
+    return {day: [retailer_table, *shared] for day, retailer_table in written.items()}
+
+
+def _on(rows: DataFrame, days: list[date]) -> DataFrame:
+    return rows.where(F.col(FEED_DATE).isin(days))
+
+
 def _write(warehouse: Warehouse, name: str, rows: DataFrame) -> StoredTable:
     return warehouse.write(name, rows, partition_by=FEED_DATE, cluster_by=LOOKUP_COLUMNS.get(name))
 

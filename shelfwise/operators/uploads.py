@@ -4,8 +4,8 @@
 uploads, or ``sources.landing.files_in`` over a folder.
 
 A merged row remembers the upload that it came from. So an older or repeated upload changes
-nothing, and the order of merges does not matter. Only the buckets of stores that an upload
-mentions are rewritten.
+nothing, and the order of merges does not matter. A merge stores only what its uploads say, and
+reading the table picks each key's winner.
 """
 
 import io
@@ -26,7 +26,7 @@ from shelfwise.plans.scratch import scratch_scope, stage
 from shelfwise.plans.workers import flat_map
 from shelfwise.sources import pipe_text
 from shelfwise.sources.text_blocks import BLOCK_SCHEMA, DEFAULT_OPTIONS, ReadOptions, cut
-from shelfwise.sources.warehouse import BUCKET, Warehouse
+from shelfwise.sources.warehouse import Version, Warehouse
 
 LISTING_PRICES = "listing_prices"
 CURRENT_STORES = "current_stores"
@@ -58,15 +58,20 @@ def start_prices(prices: DataFrame, warehouse: Warehouse) -> None:
 
 
 def merge_prices(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert price uploads; per listing the latest file wins, with its lowest price. Returns the merged table.
+    """Upsert price uploads; per listing the latest file wins, with its lowest price. Returns ``merged_prices``."""
+    with scratch_scope(warehouse.spark):
+        records = clean_ids(read_uploads(files, PRICES_ROLE, [*LISTING, LIST_PRICE]))
+        priced = with_valid_price(records.withColumn(LIST_PRICE, parse_price(LIST_PRICE)))
+        return merged_prices(_merge(warehouse, LISTING_PRICES, where_not_null(priced, *LISTING), _latest_prices))
+
+
+def merged_prices(version: Version) -> DataFrame:
+    """Each stored listing once, at its current price.
 
     Beside its price each listing has ``previous_price``, the one it started with; ``file_id``, the
     winning upload; and ``action``, which is ``kept``, ``inserted``, ``confirmed`` or ``updated``.
     """
-    with scratch_scope(warehouse.spark):
-        records = clean_ids(read_uploads(files, PRICES_ROLE, [*LISTING, LIST_PRICE]))
-        priced = with_valid_price(records.withColumn(LIST_PRICE, parse_price(LIST_PRICE)))
-        merged = _merge(warehouse, LISTING_PRICES, where_not_null(priced, *LISTING), _latest_prices)
+    merged = _latest_prices(version.read(LISTING_PRICES))
     action = _action(is_new=F.isnull("previous_price"), is_unchanged=F.col(LIST_PRICE) == F.col("previous_price"))
     return merged.select(*LISTING, LIST_PRICE, "previous_price", "file_id", action)
 
@@ -80,29 +85,31 @@ def start_stores(stores: DataFrame, warehouse: Warehouse) -> None:
 
 
 def merge_stores(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert store uploads; per store the last record replaces all details. Returns the merged table.
-
-    ``file_id`` and ``action`` are as in ``merge_prices``.
-    """
+    """Upsert store uploads; per store the last record replaces all details. Returns ``merged_stores``."""
     with scratch_scope(warehouse.spark):
         records = clean_ids(read_uploads(files, STORES_ROLE, STORE_COLUMNS))
-        merged = _merge(warehouse, CURRENT_STORES, where_not_null(records, *STORE), _latest_stores)
+        return merged_stores(_merge(warehouse, CURRENT_STORES, where_not_null(records, *STORE), _latest_stores))
+
+
+def merged_stores(version: Version) -> DataFrame:
+    """Each stored store once, with its current details. ``file_id`` and ``action`` are as in ``merged_prices``."""
+    merged = _latest_stores(version.read(CURRENT_STORES))
     action = _action(is_new=F.isnull("start"), is_unchanged=F.col("start") == F.struct(*STORE_DETAILS))
     return merged.select(*STORE_COLUMNS, "file_id", action)
 
 
 def _latest_prices(rows: DataFrame) -> DataFrame:
     precedence = F.struct("landed_at", "file_id", (-F.col(LIST_PRICE)).alias("cheapness"), LIST_PRICE)
-    won = rows.groupBy(*LISTING, BUCKET).agg(
+    won = rows.groupBy(*LISTING).agg(
         F.max(precedence).alias("won"), F.max("previous_price").alias("previous_price")
     )
-    return won.select(*LISTING, BUCKET, "previous_price", "won.*").drop("cheapness")
+    return won.select(*LISTING, "previous_price", "won.*").drop("cheapness")
 
 
 def _latest_stores(rows: DataFrame) -> DataFrame:
     precedence = F.struct("landed_at", "file_id", "row_no", *STORE_DETAILS)
-    won = rows.groupBy(*STORE, BUCKET).agg(F.max(precedence).alias("won"), F.max("start").alias("start"))
-    return won.select(*STORE, BUCKET, "start", "won.*")
+    won = rows.groupBy(*STORE).agg(F.max(precedence).alias("won"), F.max("start").alias("start"))
+    return won.select(*STORE, "start", "won.*")
 
 
 def _action(is_new: Column, is_unchanged: Column) -> Column:
@@ -111,16 +118,13 @@ def _action(is_new: Column, is_unchanged: Column) -> Column:
 
 
 def _start(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    draft = warehouse.draft()
     not_uploaded = {"landed_at": F.lit(None).cast("timestamp"), "file_id": F.lit(None).cast("bigint")}
-    draft.replace(name, rows.withColumns(not_uploaded | {BUCKET: draft.bucket_of(STORE)}), partition_by=BUCKET)
-    draft.publish()
+    warehouse.replace(name, rows.withColumns(not_uploaded))
 
 
-def _merge(warehouse: Warehouse, name: str, records: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _merge(warehouse: Warehouse, name: str, records: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> Version:
     draft = warehouse.draft()
     if name not in draft.tables:
         raise LookupError(f"Write the starting table {name} in {warehouse.path} before merging into it.")
-    updates = conform(records.withColumn(BUCKET, draft.bucket_of(STORE)), draft.tables[name].schema)
-    draft.merge(name, updates, BUCKET, latest)
-    return draft.publish().read(name)
+    draft.accumulate(name, conform(records, draft.tables[name].schema), latest)
+    return draft.publish()

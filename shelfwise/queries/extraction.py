@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.columns import MONEY_COLUMNS
-from shelfwise.functions.names import PRICES_ROLE
+from shelfwise.functions.names import PRICES_ROLE, RETAILER_ROLE, ROLES, STORES_ROLE
 from shelfwise.operators import extract, uploads
 from shelfwise.operators.screening import screen
 from shelfwise.sources import pipe_text
@@ -16,28 +16,28 @@ from shelfwise.sources.warehouse import Warehouse
 
 def nested_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every record of every accepted archive as it was sent: its file's column names, and its values."""
-    return pipe_text.value_lists(_accepted_blocks(spark, data_dir), ROLE_FILE)
+    return pipe_text.value_lists(_accepted_blocks(spark, data_dir, *ROLES), ROLE_FILE)
 
 
 def extract_retailers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``comercios`` with a column for every name in any retailer file, and return it in a fixed shape."""
-    table = Warehouse(spark, output).replace(RETAILERS, extract.retailers(_accepted_blocks(spark, data_dir)))
-    return extract.fold_extra_columns(table)
+    retailers = extract.retailers(_accepted_blocks(spark, data_dir, RETAILER_ROLE))
+    return extract.fold_extra_columns(Warehouse(spark, output).replace(RETAILERS, retailers))
 
 
 def extract_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all store files into one table with clean identifiers."""
-    return extract.stores(_accepted_blocks(spark, data_dir))
+    return extract.stores(_accepted_blocks(spark, data_dir, STORES_ROLE))
 
 
 def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all price files into one typed table with clean identifiers."""
-    return extract.prices(_accepted_blocks(spark, data_dir))
+    return extract.prices(_accepted_blocks(spark, data_dir, PRICES_ROLE))
 
 
 def extract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read barcode, description, brand and product code out of all price files."""
-    return extract.catalog(_accepted_blocks(spark, data_dir))
+    return extract.catalog(_accepted_blocks(spark, data_dir, PRICES_ROLE))
 
 
 def pipe_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def folder_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _scan_price_files(files_in(spark, folder))
 
 
-def _accepted_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screen(unpack(Tables(spark, data_dir).archives())).blocks
+def _accepted_blocks(spark: SparkSession, data_dir: str, *roles: str) -> DataFrame:
+    return screen(unpack(Tables(spark, data_dir).archives(), text_of=roles)).blocks
 
 
 def _scan_price_files(files: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, FEED_DATE, FOUND, PRICE_COLUMNS
+from shelfwise.functions.dates import WEEKDAYS
 from shelfwise.operators import compare, loads, offers, restart_drill, snapshots, uploads
+from shelfwise.operators.screening import screen
 from shelfwise.plans.literals import literal_table
 from shelfwise.plans.scratch import scratch_scope
 from shelfwise.queries import defaults
@@ -21,12 +23,38 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, output: str | None = No
     """Run the daily load for every feed date in turn, and describe the snapshot that each one leaves current."""
     warehouse = Warehouse(spark, output)
     with scratch_scope(spark):
-        after_each_day = snapshots.load_days(unpack(Tables(spark, data_dir).archives()), warehouse)
-    current = {day: snapshot for day, snapshot in after_each_day.items() if snapshot}
-    days = [(day, snapshot.feed_date) for day, snapshot in current.items()]
-    runs = literal_table(spark, days, f"{FEED_DATE} date, snapshot_date date")
-    figures = snapshots.describe(warehouse, current.values())
-    return runs.join(figures, "snapshot_date").select(FEED_DATE, *figures.columns)
+        after_each_day = snapshots.load_days(screen(unpack(Tables(spark, data_dir).archives())), warehouse)
+    return _current_after(after_each_day, warehouse)
+
+
+def weekday_feed_load(
+    spark: SparkSession, data_dir: str, prefix: str = defaults.ARCHIVE_PREFIX, output: str | None = None
+) -> DataFrame:
+    """Run the daily load on a week's downloads at a time, choosing by weekday name; tell what each run took."""
+    archives, warehouse = Tables(spark, data_dir).archives(), Warehouse(spark, output)
+    n_fetched = dict(archives.groupBy(FEED_DATE).count().collect())
+    chosen = snapshots.chosen_by_weekday(archives, prefix).where(F.col(FEED_DATE).isin(list(n_fetched)))
+    screened = screen(unpack(chosen))
+    stored = _current_after(snapshots.load_days(screened, warehouse, list(n_fetched)), warehouse)
+
+    seen = [(run, sum(n for day, n in n_fetched.items() if 0 <= (run - day).days < len(WEEKDAYS))) for run in n_fetched]
+    judged = chosen.select("archive_id", "fetched_for").join(screened.verdicts, "archive_id")
+    taken = judged.groupBy(FEED_DATE).agg(
+        F.count("*").alias("n_chosen"),
+        F.count_if("accepted").alias("n_accepted"),
+        F.count_if(F.col("accepted") & (F.col("fetched_for") < F.col(FEED_DATE))).alias("n_stale"),
+    )
+    runs = literal_table(spark, seen, f"{FEED_DATE} date, n_seen bigint").join(taken, FEED_DATE, "left").fillna(0)
+    return runs.join(stored.where(F.col("table_name") == PRICES), FEED_DATE, "left").selectExpr(
+        f"{FEED_DATE} AS run_date",
+        "n_chosen",
+        "n_seen - n_chosen AS n_skipped",
+        "n_accepted",
+        "n_stale",
+        "snapshot_date",
+        "n_rows AS n_price_rows",
+        "price_sum",
+    )
 
 
 def refresh_snapshot_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,6 +125,14 @@ def snapshot_scan(
     return snapshots.open_snapshot(spark, warehouse.path).prices
 
 
+def _current_after(after_each_day: dict[date, snapshots.Snapshot | None], warehouse: Warehouse) -> DataFrame:
+    current = {day: snapshot for day, snapshot in after_each_day.items() if snapshot}
+    days = [(day, snapshot.feed_date) for day, snapshot in current.items()]
+    runs = literal_table(warehouse.spark, days, f"{FEED_DATE} date, snapshot_date date")
+    figures = snapshots.describe(warehouse, current.values())
+    return runs.join(figures, "snapshot_date").select(FEED_DATE, *figures.columns)
+
+
 def _publish_parsed_feed(tables: Tables, feed_date: date, output: str | None) -> Warehouse:
     warehouse = Warehouse(tables.spark, output)
     snapshots.replace_snapshot(warehouse, *map(tables.raw, FEED_TABLES), feed_date)

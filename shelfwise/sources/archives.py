@@ -40,9 +40,10 @@ def bundles(archives: DataFrame, with_content: bool = False, salvage: bool = Fal
     """One row per bundle with its ``members``, which are null if it does not open.
 
     An archive that does not open or holds no bundle gets one row, with ``bundle_pos`` 0. With
-    ``salvage``, a row whose own bytes cannot be had gets those of the whole archive as ``content``.
+    ``salvage``, a row whose own bytes cannot be had gets those of the whole archive as ``content``,
+    and content that is too large for one value comes in several rows, numbered by ``part``.
     """
-    adds = f"{_BUNDLE_SCHEMA}, content binary" if with_content else _BUNDLE_SCHEMA
+    adds = _BUNDLE_SCHEMA + ", part int" * salvage + ", content binary" * with_content
     read = partial(unzip.archive_bundles, salvage=salvage)
     if "content" in archives.columns:
         return flat_map(archives.select(*ARCHIVE, "content"), read, ["content"], adds)
@@ -53,6 +54,13 @@ def bundles(archives: DataFrame, with_content: bool = False, salvage: bool = Fal
     return flat_map(spread(listed), read, ["uri", "position"], adds)
 
 
+def digests(archives: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the ``digest`` of each archive's bytes: their SHA-256, in hexadecimal."""
+    if "content" in archives.columns:
+        return archives.select(*keep, F.sha2("content", 256).alias("digest"))
+    return flat_map(spread(archives.select(*keep, "uri")), unzip.stored_digest, ["uri"], "digest string")
+
+
 def routes(roles: Sequence[str] = ROLES) -> Column:
     """For a bundle that opens, one ``struct<role, member, n_matches>`` per role. The first match is used."""
 
@@ -65,18 +73,22 @@ def routes(roles: Sequence[str] = ROLES) -> Column:
 
 
 def role_file_blocks(
-    archives: DataFrame, roles: Sequence[str] = ROLES, options: ReadOptions = DEFAULT_OPTIONS
+    archives: DataFrame,
+    roles: Sequence[str] = ROLES,
+    options: ReadOptions = DEFAULT_OPTIONS,
+    text_of: Sequence[str] = ROLES,
 ) -> DataFrame:
     """The role files of all bundles as text blocks, each with its ``fault`` if it has one.
 
     Bundles are shuffled, still packed, so that one large archive occupies many tasks. Whatever
     cannot be read leaves a row too: a missing role has no ``member``, and an archive or bundle that
-    does not open has no ``role``.
+    does not open has no ``role``. Only the roles in ``text_of`` keep their ``body``; the other
+    files are checked just the same, and their text never leaves the worker.
     """
     routed = bundles(archives, with_content=True).withColumn("routes", routes(roles)).drop("members")
     blocks = flat_map(
         routed.hint("rebalance", *BUNDLE),
-        partial(unzip.bundle_blocks, options=options),
+        partial(unzip.bundle_blocks, options=options, text_of=text_of),
         ["content", "routes"],
         f"role string, member string, {BLOCK_SCHEMA}",
     )
@@ -84,6 +96,6 @@ def role_file_blocks(
     return pipe_text.with_column_names(blocks.withColumn("fault", unopened.otherwise(F.col("fault"))))
 
 
-def unpack(archives: DataFrame, options: ReadOptions = DEFAULT_OPTIONS) -> DataFrame:
+def unpack(archives: DataFrame, options: ReadOptions = DEFAULT_OPTIONS, text_of: Sequence[str] = ROLES) -> DataFrame:
     """Unpack all role files once, into a staged table of ``role_file_blocks``."""
-    return pipe_text.staged_blocks(role_file_blocks(archives, ROLES, options))
+    return pipe_text.staged_blocks(role_file_blocks(archives, ROLES, options, text_of))

@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,15 @@ class Folder:
         entries = self._file_system.listStatus(self._at(inside)) if self.has(inside) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, name_pattern: str) -> list[str]:
+        """The paths, at any depth, of the files and folders whose own name matches a glob pattern."""
+        found, level = [], re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        while self._file_system.globStatus(self._to_path(f"{level}/*")):
+            matches = self._file_system.globStatus(self._to_path(f"{level}/{name_pattern}")) or []
+            found += [entry.getPath().toString() for entry in matches]
+            level += "/*"
+        return found
+
     def size(self) -> int:
         """Bytes in all files below this folder."""
         return self._file_system.getContentSummary(self._at()).getLength()

@@ -1,5 +1,6 @@
 """Folders of landed files, read into the same shape as the tables of downloads and uploads."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,13 @@ from shelfwise.columns import FEED_DATE
 from shelfwise.functions.dates import utc_date
 from shelfwise.functions.names import base_name
 from shelfwise.plans.literals import literal_table
+from shelfwise.plans.reporting import log
+from shelfwise.sources.folders import Folder
 
 # An archive up to this size is read by one task. Beyond it, tasks fetch single bundles.
 MAX_WHOLE_ARCHIVE_BYTES = 128 << 20
 
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -22,7 +26,11 @@ def files_in(spark: SparkSession, folder: str) -> DataFrame:
     The id follows from path and modification time, so it is the same on every run and a name that
     is used again a week later is a new file. Spark's reader skips empty files; they are added back
     from its listing, without a time. ``content`` can be selected for files of up to 2 GiB.
+
+    Names that start with ``_`` or ``.`` mark files that are still being written or are no data.
+    Spark does not read them, and each one is logged as skipped.
     """
+    _report_hidden(spark, folder)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     filled = _described(found)
     listing = literal_table(spark, [(uri,) for uri in found.inputFiles()], "uri string")
@@ -47,11 +55,20 @@ def archives_landing_in(spark: SparkSession, folder: str, by_uri: bool = False)
     """A stream of the files that appear below a folder, each as a download for the UTC date it landed on.
 
     Files must appear whole, as by a rename. Choose ``by_uri`` if they are large; see ``archives_in``.
+    Hidden files (see ``files_in``) are logged when the stream is defined.
     """
+    _report_hidden(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     return _as_archives(_identified(_described(reader.load(str(folder)))), None, by_uri)
 
 
+def _report_hidden(spark: SparkSession, folder: str) -> None:
+    for path in Folder(spark, folder).find(_HIDDEN_NAMES):
+        # Spark takes a name such as _day=1 for a partition, and reads it.
+        if not re.search(r"/_[^/]*=[^/]*$", path):
+            log.warning("Skipped because its name hides it; rename it to have it read: %s", path)
+
+
 def _described(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         _full_uri("_metadata.file_path").alias("uri"),

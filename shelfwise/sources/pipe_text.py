@@ -94,14 +94,14 @@ def value_of(field: str) -> Column:
     return F.expr(_VALUE.format(field))
 
 
-def records(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
+def records(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per record, with its text under each of ``columns``; null where a file lacks the column.
 
     This is a union by name of any number of layouts in one plan: each column is looked up in the
-    header once per block. ``names``, if given, are what to call the columns in the result.
+    header once per block.
     """
     places = {f"_place_{n}": F.array_position("columns", column).cast("int") - 1 for n, column in enumerate(columns)}
-    values = [value_of(f"get(fields, {place})").alias(name) for place, name in zip(places, names or columns)]
+    values = [value_of(f"get(fields, {place})").alias(name) for place, name in zip(places, columns)]
     # As a generator's output the values are computed once; a later filter would otherwise get copies of them.
     computed_once = F.inline(F.array(F.struct(*values)))
     return field_lists(blocks.withColumns(places), [*keep, *places]).select(*keep, "row_no", computed_once)
@@ -123,6 +123,12 @@ def value_lists(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     return field_lists(blocks, [*keep, "columns"]).select(*keep, "row_no", names, values)
 
 
+def value_maps(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record of undamaged files, with its ``values`` by column name. The plan fits any header."""
+    values = F.map_from_arrays(F.slice("column_names", 1, F.size("field_values")), "field_values")
+    return value_lists(blocks, keep).select(*keep, "row_no", values.alias("values"))
+
+
 def _fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         return F.when(field.startswith('"'), F.url_decode(F.btrim(field, F.lit('"')))).otherwise(field)

@@ -66,12 +66,13 @@ def _whole_records(stream: BinaryIO, size: int) -> Iterator[bytes]:
         if len(chunk) < wanted:
             yield pending
             return
-        end = _end_of_last_record(pending)
+        end = end_of_last_record(pending)
         yield pending[:end]
         pending = pending[end:]
 
 
-def _end_of_last_record(text: bytes) -> int:
+def end_of_last_record(text: bytes) -> int:
+    """How many of a text's first bytes are records that a line break has ended."""
     line_break = text.rfind(b"\n")
     for field in reversed(list(_AWKWARD_FIELD.finditer(text))):
         if field.start() < line_break < field.end():

@@ -4,23 +4,29 @@ An archive's ``source`` is either its bytes or its URI. Through a URI only the p
 asked for are read, so many tasks can share one archive of any size.
 """
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from functools import partial
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
-from shelfwise.sources.text_blocks import ReadOptions, cut
+from shelfwise.sources.text_blocks import ReadOptions, cut, end_of_last_record
 
 BUNDLE_SUFFIX = ".zip"
 
 # The position under which an archive is listed that does not open or holds no bundle.
 NO_BUNDLE = 0
 
+# Whole archives are hashed and salvaged in parts of this size.
+PART_BYTES = 64 << 20
+
 # What the zipfile module raises for bytes that are broken, encrypted or packed in an unknown way.
 _BROKEN = (
     zipfile.BadZipFile,
@@ -74,44 +80,92 @@ def archive_directory(source: bytes | str) -> Iterator[dict]:
         yield {"n_bundles": len(_bundle_entries(archive)), "n_entries": len(archive.infolist())}
 
 
+def stored_digest(uri: str) -> Iterator[dict]:
+    """One row: the SHA-256 of a stored file of any size."""
+    digest = hashlib.sha256()
+    for part in _parts(uri):
+        digest.update(part)
+    yield {"digest": digest.hexdigest()}
+
+
 def archive_bundles(source: bytes | str, only: int | None = None, salvage: bool = False) -> Iterator[dict]:
     """One row per bundle, or for the one at position ``only``. A bundle that does not open has no ``members``.
 
-    With ``salvage``, a row whose own bytes cannot be had gets the archive's, if they are at hand.
+    With ``salvage`` there is a row per ``part`` of its bytes, or of the archive's if its own cannot be had.
     """
-    fallback = source if salvage and isinstance(source, bytes) else None
-    file = _as_file(source)
-    try:
-        archive = zipfile.ZipFile(file)
-        entries = _bundle_entries(archive)
-    except _BROKEN:
-        entries = []
-    if not entries:
-        yield {"bundle_pos": NO_BUNDLE, "content": fallback}
-    for position, entry in enumerate(entries, 1):
-        if only in (None, position):
-            yield {"bundle_pos": position, "bundle": entry.filename, "content": fallback} | _opened(archive, entry)
+    for row in _bundle_rows(source, only):
+        if salvage:
+            parts = enumerate(_parts(row.get("content", source)), 1)
+            yield from (row | {"part": number, "content": part} for number, part in parts)
+        else:
+            yield row
 
 
-def bundle_blocks(content: bytes | None, routes: list[dict] | None, options: ReadOptions) -> Iterator[dict]:
+def bundle_blocks(
+    content: bytes | None, routes: list[dict] | None, options: ReadOptions, text_of: Sequence[str]
+) -> Iterator[dict]:
     """The text blocks of each routed member. A missing role, or a bundle without routes, gives a bare row."""
     if not routes:
         yield {}
         return
     bundle = zipfile.ZipFile(io.BytesIO(content))
+    read = _all_blocks if options.max_records is None else _first_blocks
     for route in routes:
         if route["member"] is None:
             yield route
             continue
         # Opening by name would pick the last of several entries that share it.
         entry = next(entry for entry in bundle.infolist() if entry.filename == route["member"])
+        withheld = {} if route["role"] in text_of else {"body": None}
         try:
-            with bundle.open(entry) as stream:
-                yield from (route | block for block in cut(stream, options))
+            yield from (route | block | withheld for block in read(bundle, entry, options))
         except _BROKEN:
             yield route | {"fault": "encoding"}
 
 
+def _all_blocks(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo, options: ReadOptions) -> Iterator[dict]:
+    with bundle.open(entry) as stream:
+        yield from cut(stream, options)
+
+
+def _first_blocks(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo, options: ReadOptions) -> list[dict]:
+    """The blocks of a preview. Bytes that cannot be unpacked matter only before the wanted records end."""
+    try:
+        return list(_all_blocks(bundle, entry, options))
+    except _BROKEN:
+        # A failed read loses all that it had unpacked, so find the damage a byte at a time.
+        sound = bytearray()
+        with suppress(*_BROKEN), bundle.open(entry) as stream:
+            stream.MIN_READ_SIZE = 1
+            while byte := stream.read(1):
+                sound += byte
+        blocks = list(cut(io.BytesIO(sound[: end_of_last_record(sound)]), options))
+        if sum(block.get("n_records", 0) for block in blocks) < options.max_records:
+            raise
+        return blocks
+
+
+def _bundle_rows(source: bytes | str, only: int | None) -> Iterator[dict]:
+    file = _as_file(source)
+    try:
+        archive = zipfile.ZipFile(file)
+        entries = _bundle_entries(archive)
+    except _BROKEN:
+        entries = []
+    if not entries:
+        yield {"bundle_pos": NO_BUNDLE}
+    for position, entry in enumerate(entries, 1):
+        if only in (None, position):
+            yield {"bundle_pos": position, "bundle": entry.filename} | _opened(archive, entry)
+
+
+def _parts(source: bytes | str) -> Iterator[bytes]:
+    """All bytes of a source, in at least one part."""
+    read = partial(_as_file(source).read, PART_BYTES)
+    yield read()
+    yield from iter(read, b"")
+
+
 def _as_file(source: bytes | str) -> io.BytesIO | _StoredFile:
     return _StoredFile(source) if isinstance(source, str) else io.BytesIO(source)
 

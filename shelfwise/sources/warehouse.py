@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,10 +31,12 @@ from shelfwise.plans.scratch import new_folder, stage
 from shelfwise.sources.folders import Folder
 
 LOAD = "load"
-BUCKET = "bucket"
 
 _MARKER = "_versions/{:010d}.json"
 
+# The newest folders of a growing table are merged once this many are together twice as large as the oldest of them.
+_FOLDERS_TO_MERGE = 4
+
 # Small row groups and pages give a lookup in a clustered table more to skip.
 _LOOKUP_LAYOUT = {
     "parquet.block.size": 32 << 20,
@@ -44,7 +46,7 @@ _LOOKUP_LAYOUT = {
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The folders of one table. A partitioned table has one or more per value of ``partition_by``."""
+    """The folders of one table, oldest first. A partitioned table has one or more per value of ``partition_by``."""
 
     name: str
     schema: StructType
@@ -62,7 +64,8 @@ class StoredTable:
 
     def without(self, partitions: Iterable) -> StoredTable:
         """The part of the table that lies outside these partitions."""
-        return dataclasses.replace(self, folders=sorted(set(self.folders) - set(self.only(partitions).folders)))
+        inside = set(self.only(partitions).folders)
+        return dataclasses.replace(self, folders=[folder for folder in self.folders if folder not in inside])
 
     def plus(self, other: StoredTable) -> StoredTable:
         """Both parts as one table. A column that one of them lacks reads as null there."""
@@ -121,15 +124,25 @@ class Draft(Version):
         staged.release()
         return touched
 
-    def bucket_of(self, keys: Sequence[str]) -> Column:
-        """A hash bucket to partition by, for tables without a date.
+    def accumulate(
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add ``rows`` to an unpartitioned table, at a cost that follows their size and not the table's.
 
-        The number of buckets is fixed when the warehouse is first written: ``spark.shelfwise.buckets``,
-        or else the number of cores in the cluster.
+        For an upsert, ``combine`` reduces rows to one per key. It is applied to the new rows, and
+        readers apply it to the table, where a key may have a row in several folders. Folders of
+        similar size are merged as they pile up, so their number, and how often a row is rewritten,
+        grow only logarithmically.
         """
-        spark = self.warehouse.spark
-        wanted = int(spark.conf.get("spark.shelfwise.buckets", str(spark.sparkContext.defaultParallelism)))
-        return F.pmod(F.xxhash64(*keys), F.lit(self.notes.setdefault("buckets", wanted))).cast("int")
+        self.append(name, combine(rows))
+        table = self.tables[name]
+        sizes = [Folder(self.warehouse.spark, f"{self.warehouse.path}/{folder}").size() for folder in table.folders]
+        for first in range(len(sizes) - _FOLDERS_TO_MERGE + 1):
+            if 2 * sizes[first] <= sum(sizes[first:]):
+                newest = self.warehouse.read(dataclasses.replace(table, folders=table.folders[first:]))
+                self.tables[name] = dataclasses.replace(table, folders=table.folders[:first])
+                self.append(name, combine(newest))
+                return
 
     def publish(self, **notes: Any) -> Version:
         """Make the changes visible. This fails if another job has published since the draft was started."""
@@ -204,7 +217,7 @@ class Warehouse:
             return literal_table(self.spark, [], table.schema)
         reader = self.spark.read.schema(table.schema).option("basePath", f"{self.path}/{table.name}")
         rows = reader.parquet(*[f"{self.path}/{folder}" for folder in table.folders])
-        return rows.selectExpr(*map(quoted, table.schema.names))
+        return rows.select(*map(quoted, table.schema.names))
 
     def write(
         self, name: str, rows: DataFrame, partition_by: str | None = None, cluster_by: str | None = None

@@ -13,7 +13,7 @@ from shelfwise.operators.offers import of_products, usable_prices, with_chains,
 from shelfwise.operators.shaping import stack, where_not_null
 from shelfwise.plans.ranking import running_lows
 from shelfwise.plans.scratch import stage
-from shelfwise.sources.warehouse import BUCKET, Draft, Version
+from shelfwise.sources.warehouse import Draft, Version
 from shelfwise.streaming.sink import publishing
 
 LATEST_ROWS = "latest_rows"
@@ -36,7 +36,8 @@ def track_current_prices(rows: DataFrame, output: str) -> DataStreamWriter:
 
 def current_prices(version: Version) -> DataFrame:
     """The listings that are not withdrawn, at their current prices."""
-    return with_valid_price(version.read(LATEST_ROWS)).select(*LISTING, FEED_DATE, "row_id", LIST_PRICE, PROMO_1)
+    latest = _latest_rows(version.read(LATEST_ROWS))
+    return with_valid_price(latest).select(*LISTING, FEED_DATE, "row_id", LIST_PRICE, PROMO_1)
 
 
 def track_basket_ranking(rows: DataFrame, output: str, retailers: DataFrame, eans: Sequence[str]) -> DataStreamWriter:
@@ -44,7 +45,7 @@ def track_basket_ranking(rows: DataFrame, output: str, retailers: DataFrame, ean
 
     def rank(batch: DataFrame, draft: Draft) -> None:
         _upsert_latest_rows(batch, draft)
-        draft.replace(RANKING, compare_basket(draft.read(LATEST_ROWS), retailers, eans))
+        draft.replace(RANKING, compare_basket(current_prices(draft), retailers, eans))
 
     return publishing(of_products(clean_ids(rows), eans), output, rank)
 
@@ -67,13 +68,12 @@ def alert_on_new_lows(rows: DataFrame, output: str) -> DataStreamWriter:
 
 
 def _upsert_latest_rows(batch: DataFrame, draft: Draft) -> None:
-    rows = where_not_null(batch, *LISTING).withColumn(BUCKET, draft.bucket_of(STORE))
-    draft.merge(LATEST_ROWS, rows, BUCKET, _latest_rows)
+    draft.accumulate(LATEST_ROWS, where_not_null(batch, *LISTING), _latest_rows)
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct(FEED_DATE, *_ARRIVAL, LIST_PRICE, PROMO_1))
-    return rows.groupBy(EAN, *STORE, BUCKET).agg(latest.alias("latest")).select(*LISTING, BUCKET, "latest.*")
+    return rows.groupBy(EAN, *STORE).agg(latest.alias("latest")).select(*LISTING, "latest.*")
 
 
 def _minimums(rows: DataFrame) -> DataFrame:
@@ -83,15 +83,19 @@ def _minimums(rows: DataFrame) -> DataFrame:
 def _alert(batch: DataFrame, draft: Draft) -> None:
     # Of the many stores that send one price, only the first can set a low.
     firsts = batch.groupBy(LIST_PRICE, *_RETAILER_PRODUCT).agg(F.min(F.struct(*_ARRIVAL)).alias("first"))
-    bucketed = firsts.select(*_RETAILER_PRODUCT, LIST_PRICE, "first.*", draft.bucket_of([RETAILER]).alias(BUCKET))
-    new = stage(bucketed, buckets=F.collect_set(BUCKET))
-    touched = new.figures["buckets"]
+    new = stage(firsts.select(*_RETAILER_PRODUCT, LIST_PRICE, "first.*"))
 
     # Stored lows have no arrival time, which sorts them before the whole batch.
-    stored = [draft.read(LOWS, touched)] if LOWS in draft.tables else []
-    lows = stage(running_lows(stack([new.rows, *stored]), _RETAILER_PRODUCT, _ARRIVAL, LIST_PRICE)).rows
+    stored = []
+    if LOWS in draft.tables:
+        stored.append(_lowest(draft.read(LOWS).join(new.for_join(), _RETAILER_PRODUCT, "left_semi")))
+    lows = running_lows(stack([new.rows, *stored]), _RETAILER_PRODUCT, _ARRIVAL, LIST_PRICE)
+    new_lows = stage(where_not_null(lows, "row_id")).rows
 
-    alerts = where_not_null(lows, "previous_low")
-    draft.append(ALERTS, alerts.select("row_id", "received_at", *_RETAILER_PRODUCT, LIST_PRICE, "previous_low"))
-    lowest = lows.groupBy(BUCKET, *_RETAILER_PRODUCT).agg(F.min(LIST_PRICE).alias(LIST_PRICE))
-    draft.append(LOWS, lowest, partition_by=BUCKET, replacing=touched)
+    alerts = where_not_null(new_lows, "previous_low")
+    draft.accumulate(ALERTS, alerts.select("row_id", "received_at", *_RETAILER_PRODUCT, LIST_PRICE, "previous_low"))
+    draft.accumulate(LOWS, new_lows, _lowest)
+
+
+def _lowest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_RETAILER_PRODUCT).agg(F.min(LIST_PRICE).alias(LIST_PRICE))

@@ -2,7 +2,7 @@
 
 A row may arrive any number of days late and must still count, so no watermark could ever close the
 state. The published tables are therefore the state themselves: they live on shared storage rather
-than in executors, and a batch rewrites only the dates or buckets that it touches.
+than in executors, and a batch adds only its own rows or rewrites only the dates that it touches.
 """
 
 from collections.abc import Callable

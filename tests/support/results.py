@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.warehouse import Warehouse
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -19,6 +20,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns]))
 
 
+def n_stored_rows(warehouse: Warehouse, table: str) -> int:
+    """How many rows have ever been written for a table, in whichever version."""
+    return warehouse.spark.read.parquet(f"{warehouse.path}/{table}").count()
+
+
 def _order(row: tuple) -> list:
     return [repr(value) for value in row if not isinstance(value, float)]
 

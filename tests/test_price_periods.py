@@ -10,7 +10,7 @@ from shelfwise.plans.literals import literal_table
 from shelfwise.sources.schemas import SCHEMAS
 from shelfwise.sources.tables import Tables
 from shelfwise.sources.warehouse import Warehouse
-from tests.support.results import assert_same_rows, rows_of
+from tests.support.results import assert_same_rows, n_stored_rows, rows_of
 from tests.support.tables import money
 
 
@@ -35,9 +35,18 @@ def test_corrections_split_join_and_reopen_periods(spark):
 def test_periods_that_ended_before_a_batch_are_not_rewritten(spark):
     warehouse = Warehouse(spark)
     send(warehouse, {1: 10, 2: 11, 3: 11})
-    closed = warehouse.current().tables[PRICE_PERIODS].only([date(2025, 3, 2)]).folders
+    before = n_stored_rows(warehouse, PRICE_PERIODS)
     assert send(warehouse, {4: 11, 5: 9}) == [(1, 2, 10, None, 1), (2, 5, 11, 10, 3), (5, None, 9, 11, 1)]
-    assert set() < set(closed) < set(warehouse.current().tables[PRICE_PERIODS].folders)
+    assert n_stored_rows(warehouse, PRICE_PERIODS) - before == 2
+
+
+def test_a_row_for_the_oldest_day_rewrites_no_other_listing(spark, awkward_dir):
+    warehouse = Warehouse(spark)
+    merge_price_periods(Tables(spark, awkward_dir).history(), warehouse)
+    before = n_stored_rows(warehouse, PRICE_PERIODS)
+    row = (0, date(2025, 3, 1), datetime(2025, 4, 1, tzinfo=UTC), "1", "1", "1", "A", money(10))
+    assert merge_price_periods(literal_table(spark, [row], SCHEMAS["price_history"]), warehouse).count() == before + 1
+    assert n_stored_rows(warehouse, PRICE_PERIODS) == before + 1
 
 
 def test_merges_in_any_order_equal_one_build(spark, awkward_dir):

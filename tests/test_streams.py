@@ -18,7 +18,7 @@ from shelfwise.sources.tables import Tables
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import archives, prices, shoppers
 from shelfwise.streaming.replay import replay
-from tests.support.results import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.results import assert_matches_sql, assert_same_rows, n_stored_rows, rows_of
 from tests.support.small_feed import MONDAY, archive, bundle, land, prices_table, retailers_table
 
 
@@ -130,3 +130,12 @@ def test_a_replay_refuses_an_output_that_is_in_use(spark, awkward_dir, output):
     Warehouse(spark, output).draft().publish()
     with pytest.raises(FileExistsError):
         replay(Tables(spark, awkward_dir).searches(), "search_id", shoppers.track_top_searches, output)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(prices.track_current_prices, prices.LATEST_ROWS), (prices.alert_on_new_lows, prices.LOWS)]
+)
+def test_a_small_batch_writes_only_its_own_rows(deliver, job, table):
+    deliver("price_history", job, *[price_row(n, 1, 10, ean=str(n)) for n in range(500)])
+    version = deliver("price_history", job, price_row(500, 2, 9, ean="7"))
+    assert n_stored_rows(version.warehouse, table) == 501

@@ -18,7 +18,7 @@ from shelfwise.sources.tables import Tables
 from shelfwise.sources.text_blocks import ReadOptions, cut
 from shelfwise.sources.warehouse import Warehouse
 from tests.support.plain_feed import read_file
-from tests.support.results import assert_same_rows, rows_of
+from tests.support.results import assert_same_rows, n_stored_rows, rows_of
 from tests.support.small_feed import PRICES_FILE, PRICES_HEADER, land, prices_table
 
 PIECES = ['"', '"', '""', "|", "|", "\n", "\n", "\r\n", "\r", "x", "ñ", "%41", "+", "\\", " ", "NA"]
@@ -96,17 +96,16 @@ def test_neither_repeating_nor_reordering_merges_changes_the_table(spark, awkwar
     assert_same_rows(merge(files.where("file_id < 20"), piecewise), expected)
 
 
-def test_a_merge_rewrites_only_the_bucket_of_the_uploading_store(spark, settings):
+def test_a_merge_writes_only_the_uploaded_listings(spark):
     warehouse = Warehouse(spark)
-    with settings({"spark.shelfwise.buckets": "16"}):
-        uploads.start_prices(prices_table(spark), warehouse)
-    before = set(warehouse.current().tables[uploads.LISTING_PRICES].folders)
+    uploads.start_prices(prices_table(spark), warehouse)
+    before = n_stored_rows(warehouse, uploads.LISTING_PRICES)
 
     upload = PRICES_HEADER + "1|1|1|A|99\n1|1|1|A|98\n1|1|1|B|50.25\n1|1|1|C|0\n1.0|1|1|E|5\n"
     merged = uploads.merge_prices(uploaded(spark, [upload]), warehouse)
     changes = sorted(rows_of(merged.where("action != 'kept'").select(EAN, LIST_PRICE, "action")))
     assert changes == [("A", 98, "updated"), ("B", Decimal("50.25"), "confirmed"), ("E", 5, "inserted")]
-    assert len(before - set(warehouse.current().tables[uploads.LISTING_PRICES].folders)) == 1 < len(before)
+    assert n_stored_rows(warehouse, uploads.LISTING_PRICES) - before == 3 < before
 
 
 def test_a_merge_needs_its_starting_table(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import EAN
 from shelfwise.queries import defaults, loading
 from shelfwise.sources.warehouse import Warehouse
-from tests.support.results import assert_same_rows, rows_of
+from tests.support.results import assert_same_rows, n_stored_rows, rows_of
 
 # Keeps the partitions of a small table apart, as those of a large one would be.
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -68,6 +68,20 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark):
     assert dict(rows_of(draft.read("sums"))) == {0: 3, 1: 15, 2: 7}
 
 
+def test_small_upserts_leave_the_large_table_alone_and_do_not_pile_up(spark):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("part").alias("part"))
+
+    draft = Warehouse(spark).draft()
+    draft.accumulate("sums", numbers(spark, 0, 50_000), summed)
+    (large,) = draft.tables["sums"].folders
+    for _ in range(10):
+        draft.accumulate("sums", numbers(spark, 1, 3), summed)
+    assert draft.tables["sums"].folders[0] == large and len(draft.tables["sums"].folders) <= 4
+    assert n_stored_rows(draft.warehouse, "sums") <= 50_000 + 30
+    assert dict(rows_of(summed(draft.read("sums")).where("id < 5"))) == {0: 0, 1: 11, 2: 22, 3: 0, 4: 1}
+
+
 @pytest.mark.parametrize(("partition_by", "n_folders"), [("part", 3), (None, 1)])
 def test_compacting_keeps_the_rows_and_frees_the_small_folders(spark, output, partition_by, n_folders):
     warehouse = Warehouse(spark, output)
