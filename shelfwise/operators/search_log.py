@@ -1,7 +1,8 @@
 """Answering a whole log of searches at once, without trying every text on every description.
 
 ``searches`` has ``search_id``, ``texto`` and ``limite``. Equal texts are matched once. Each text is
-then tried only on the descriptions that contain its rarest fragment or word.
+then tried only on the descriptions that contain its rarest fragment or word. A text made only of
+wildcards asks for nothing but a minimum length, and is answered from summaries per length.
 """
 
 from collections.abc import Iterable
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import DESCRIPTION, EAN, POSITION, RETAILER
 from shelfwise.functions.text import contains_phrase, fold, wildcard_pattern, words
 from shelfwise.operators.search import DEFAULT_LIMIT, distinct_products
-from shelfwise.operators.shaping import where_not_null
+from shelfwise.operators.shaping import stack, where_not_null
 from shelfwise.plans.blocking import candidates_by_rarest_key
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import Order, leading
@@ -22,8 +23,11 @@ from shelfwise.plans.scratch import Staged, lookup_table, stage
 SEARCH_TEXT = "search_text"
 
 # Lengths, in bytes, of the fragments that texts are looked up by. A text uses the longest that fits
-# between its wildcards; one made only of wildcards uses the empty fragment, which is everywhere.
-_FRAGMENT_SIZES = [8, 4, 2, 1, 0]
+# between its wildcards.
+_FRAGMENT_SIZES = [8, 4, 2, 1]
+
+# Texts that are asked for with a larger limit are ranked apart, so that the others are trimmed before the shuffle.
+_USUAL_LIMIT = 200
 
 
 def with_search_text(searches: DataFrame) -> DataFrame:
@@ -35,15 +39,28 @@ def answer_searches(searches: DataFrame, prices: DataFrame) -> DataFrame:
     """``search.search_products`` for every logged search. A negative limit is reported and finds nothing."""
     report("Search with a negative limit", searches.where("limite < 0").select("search_id", "limite"))
     asked = with_search_text(_wanting_results(searches))
-    texts, matches = _phrase_matches(asked, prices)
-    return _answers(asked, texts, matches, order=[DESCRIPTION, EAN], columns=[EAN, DESCRIPTION])
+    texts, catalog = _phrases(asked), _lowered_catalog(prices)
+    order = [DESCRIPTION, EAN]
+    matches = _phrase_matches(texts, catalog).select("probe", "most", *order)
+    if texts.figures["min_lengths"]:
+        shortlist = leading(_with_lengths_reached(catalog, texts), ["reached"], order, texts.figures["wildcard_most"])
+        matches = matches.unionByName(_per_wildcard_text(shortlist, texts).select(matches.columns))
+    return _answers(asked, texts, matches, order, columns=[EAN, DESCRIPTION])
 
 
 def hit_counts(searches: DataFrame, prices: DataFrame) -> DataFrame:
     """Per searched text: how often it was asked, and how many spellings and barcodes it finds."""
-    texts, matches = _phrase_matches(with_search_text(searches), prices)
-    per_product = matches.groupBy("probe", EAN).agg(F.count("*").alias("n"))
-    hits = per_product.groupBy("probe").agg(F.sum("n").alias("n_hits"), F.count("*").alias("n_products"))
+    texts, catalog = _phrases(with_search_text(searches)), _lowered_catalog(prices)
+    per_product = _phrase_matches(texts, catalog).groupBy("probe", EAN).agg(F.count("*").alias("n_hits"))
+    counts = per_product.select("probe", "n_hits", F.lit(1).alias("n_products"))
+    if texts.figures["min_lengths"]:
+        # A barcode is found by every text that its longest description satisfies.
+        measured = _with_lengths_reached(catalog, texts)
+        longest = measured.groupBy(EAN).agg(F.max("reached").alias("reached"))
+        kinds = {"n_hits": measured, "n_products": longest}
+        per_length = stack(rows.groupBy("reached").agg(F.count("*").alias(name)) for name, rows in kinds.items())
+        counts = counts.unionByName(_per_wildcard_text(per_length, texts).select(counts.columns))
+    hits = counts.groupBy("probe").agg(F.sum("n_hits").alias("n_hits"), F.sum("n_products").alias("n_products"))
     return texts.rows.join(hits, "probe", "left").select(SEARCH_TEXT, "n_searches", "n_hits", "n_products").fillna(0)
 
 
@@ -55,13 +72,13 @@ def answer_by_words(searches: DataFrame, prices: DataFrame) -> DataFrame:
     word_set = F.array_join(F.sort_array(F.array_distinct(words(F.col("texto")))), " ")
     worded = stage(_wanting_results(searches).select("search_id", "limite", word_set.alias(SEARCH_TEXT))).rows
     asked = worded.where(F.col(SEARCH_TEXT) != "")
-    texts = stage(_distinct_texts(asked).withColumn("needed", F.split(SEARCH_TEXT, " ")), most=F.max("most"))
+    texts = stage(_distinct_texts(asked).withColumn("needed", F.split(SEARCH_TEXT, " ")), **_largest_limits())
     catalog = _catalog(prices, words=F.array_distinct(words(F.col(DESCRIPTION))))
 
     needs = texts.rows.select("probe", F.explode("needed").alias("key"))
     postings = catalog.rows.withColumn("key", F.explode("words"))
     tried = candidates_by_rarest_key(needs, catalog, postings).join(texts.for_join(), "probe")
-    found = tried.where(F.size(F.array_except("needed", "words")) == 0).select("probe", EAN).distinct()
+    found = tried.where(F.size(F.array_except("needed", "words")) == 0).select("probe", "most", EAN).distinct()
     reach = where_not_null(prices, EAN).groupBy(EAN).agg(F.count_distinct(RETAILER).alias("n_retailers"))
     matches = found.join(lookup_table(reach), EAN)
     return _answers(asked, texts, matches, order=[F.desc("n_retailers"), EAN], columns=[EAN, "n_retailers"])
@@ -84,21 +101,53 @@ def _catalog(prices: DataFrame, **derived: Column) -> Staged:
     return stage(products.withColumns(derived).withColumn("entry", F.monotonically_increasing_id()))
 
 
-def _phrase_matches(searches: DataFrame, prices: DataFrame) -> tuple[Staged, DataFrame]:
-    """The distinct texts, and one row per text and product whose description contains it."""
+def _lowered_catalog(prices: DataFrame) -> Staged:
+    return _catalog(prices, lowered=F.lower(DESCRIPTION).cast("binary"))
+
+
+def _largest_limits() -> dict[str, Column]:
+    """Aggregates over distinct texts: the largest limit of all, and the largest usual one."""
+    return {"most": F.max("most"), "usual_most": F.max(F.when(F.col("most") <= _USUAL_LIMIT, F.col("most")))}
+
+
+def _phrases(searches: DataFrame) -> Staged:
+    """The distinct texts. Each has the ``size`` of its fragments or, if it is all wildcards, a ``min_length``."""
     phrase = F.col(SEARCH_TEXT)
     pieces = F.split(phrase, "[%_]").cast("array<binary>")
     longest_piece = F.array_max(F.transform(pieces, F.length))
     size = F.array_max(F.filter(F.lit(_FRAGMENT_SIZES), lambda size: size <= longest_piece))
-    prepared = {"pieces": pieces, "size": size, "pattern": wildcard_pattern(phrase)}
-    texts = stage(_distinct_texts(searches).withColumns(prepared), sizes=F.collect_set("size"), most=F.max("most"))
-    catalog = _catalog(prices, lowered=F.lower(DESCRIPTION).cast("binary"))
+    min_length = F.when(longest_piece == 0, F.length(F.replace(phrase, F.lit("%"))))
+    prepared = {"pieces": pieces, "size": size, "pattern": wildcard_pattern(phrase), "min_length": min_length}
+    return stage(
+        _distinct_texts(searches).withColumns(prepared),
+        sizes=F.collect_set("size"),
+        min_lengths=F.sort_array(F.collect_set("min_length")),
+        wildcard_most=F.max(F.when(F.isnotnull("min_length"), F.col("most"))),
+        **_largest_limits(),
+    )
+
+
+def _with_lengths_reached(catalog: Staged, texts: Staged) -> DataFrame:
+    """Add ``reached``: how many of the minimum lengths that texts ask for a product's description has."""
+    measured = catalog.rows.withColumn("length", F.length(F.col("lowered").cast("string")))
+    reached = F.filter(F.lit(texts.figures["min_lengths"]), lambda length: length <= F.col("length"))
+    return measured.select(EAN, DESCRIPTION, F.size(reached).alias("reached"))
+
+
+def _per_wildcard_text(summaries: DataFrame, texts: Staged) -> DataFrame:
+    """Each row once per text of only wildcards whose minimum length it has ``reached``."""
+    min_length = F.explode(F.slice(F.lit(texts.figures["min_lengths"]), 1, F.col("reached")))
+    return summaries.withColumn("min_length", min_length).join(texts.for_join(), "min_length")
+
 
+def _phrase_matches(texts: Staged, catalog: Staged) -> DataFrame:
+    """One row per text with a fragment and product whose description contains the text."""
     postings = _with_fragments(catalog.rows, texts.figures["sizes"])
     tried = candidates_by_rarest_key(_needed_fragments(texts.rows), catalog, postings).join(texts.for_join(), "probe")
     # A description is tried only where the fragment first occurs in it, so that no match comes twice.
     is_first = F.expr("start = 1 OR NOT contains(substr(lowered, 1, start + size - 2), substr(lowered, start, size))")
-    return texts, tried.where(is_first & contains_phrase(F.col("lowered").cast("string"), phrase, F.col("pattern")))
+    lowered = F.col("lowered").cast("string")
+    return tried.where(is_first & contains_phrase(lowered, F.col(SEARCH_TEXT), F.col("pattern")))
 
 
 def _needed_fragments(texts: DataFrame) -> DataFrame:
@@ -108,15 +157,18 @@ def _needed_fragments(texts: DataFrame) -> DataFrame:
 
 
 def _with_fragments(catalog: DataFrame, sizes: Iterable[int]) -> DataFrame:
-    """Each product once per fragment of these sizes, with its ``start`` and ``key``. The empty one comes once."""
-    keys = [f"if({size} > 0 OR start = 1, xxhash64({size}, substr(lowered, start, {size})), NULL)" for size in sizes]
+    """Each product once per fragment of these sizes, with its ``start`` and ``key``."""
+    keys = [f"xxhash64({size}, substr(lowered, start, {size}))" for size in sizes]
     starts = catalog.withColumn("start", F.expr("explode(sequence(1, greatest(length(lowered), 1)))"))
     return starts.withColumn("key", F.explode(F.array(*map(F.expr, keys)).cast("array<bigint>")))
 
 
 def _answers(searches: DataFrame, texts: Staged, matches: DataFrame, order: Order, columns: list[str]) -> DataFrame:
     """Rank each text's matches once, and give every search as many of them as its own limit allows."""
-    ranked = leading(matches.select("probe", *columns), ["probe"], order, texts.figures["most"] or 0)
+    usual_most, most = texts.figures["usual_most"] or 0, texts.figures["most"] or 0
+    is_usual = F.col("most") <= usual_most
+    tiers = [(is_usual, usual_most), (~is_usual, most)] if most > usual_most else [(is_usual, most)]
+    ranked = stack(leading(matches.where(tier).select("probe", *columns), ["probe"], order, n) for tier, n in tiers)
     wanted = ranked.join(texts.for_join(), "probe").where(F.col(POSITION) <= F.col("most"))
 
     # Joining on a position's number of digits keeps one greedy search from making the others skim its results.

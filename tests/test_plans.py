@@ -47,6 +47,11 @@ def test_a_search_reads_two_columns_and_keeps_only_its_first_rows(spark, sample_
     assert "TakeOrderedAndProject" in plan and not re.search("RLIKE|Python|InArrow", plan)
 
 
+def test_a_product_lookup_writes_nothing(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr(scratch, "new_folder")
+    assert comparison.product_detail(spark, sample_dir).count() > 0
+
+
 @pytest.mark.parametrize(
     ("value", "join"),
     [

@@ -8,6 +8,7 @@ import pytest
 from shelfwise.columns import DESCRIPTION, EAN, POSITION
 from shelfwise.operators import search, search_log
 from shelfwise.operators.spelling import suggest_spellings
+from shelfwise.plans import ranking
 from shelfwise.plans.literals import literal_table
 from shelfwise.queries import steps
 from tests.support.plain_tables import clean_rows
@@ -127,3 +128,33 @@ def test_shown_patterns_match_what_their_texts_match(spark, awkward_dir):
         for description in descriptions:
             found = re.search(pattern, description.lower()) if pattern else phrase in description.lower()
             assert bool(found) == is_match(phrase, description)
+
+
+def test_one_large_limit_leaves_the_other_texts_trimmed(spark, monkeypatch):
+    numbered_rows = []
+
+    def counting(rows, keys, order, numbered=ranking.numbered):
+        numbered_rows.append(rows.count())
+        return numbered(rows, keys, order)
+
+    monkeypatch.setattr(ranking, "numbered", counting)
+    products = literal_table(spark, [(str(n), f"leche {n:03}") for n in range(500)], PRODUCTS)
+    searches = literal_table(spark, [(1, "leche", 2), (2, "che 49", 1000), (3, "%_", 1)], SEARCHES)
+    expected = [(1, "0"), (1, "1"), *[(2, str(n)) for n in range(490, 500)], (3, "0")]
+    assert_same_rows(search_log.answer_searches(searches, products).select("search_id", EAN), expected)
+    assert numbered_rows == [10]
+
+
+def test_texts_of_only_wildcards_are_answered_without_meeting_the_catalogue(spark, monkeypatch):
+    def expect_none(*tables, candidates=search_log.candidates_by_rarest_key):
+        found = candidates(*tables)
+        assert found.isEmpty()
+        return found
+
+    monkeypatch.setattr(search_log, "candidates_by_rarest_key", expect_none)
+    products = literal_table(spark, [("1", ""), ("1", "bbbb"), ("2", "ñ"), ("2", "aaa"), ("3", None)], PRODUCTS)
+    searches = literal_table(spark, [(1, "%", 1), (2, "_%_", 5), (3, "____", 5), (4, "_____", 5)], SEARCHES)
+    answers = search_log.answer_searches(searches, products).select("search_id", POSITION, DESCRIPTION)
+    assert_same_rows(answers, [(1, 1, ""), (2, 1, "aaa"), (2, 2, "bbbb"), (3, 1, "bbbb")])
+    counts = [("%", 1, 4, 2), ("_%_", 1, 2, 2), ("____", 1, 1, 1), ("_____", 1, 0, 0)]
+    assert_same_rows(search_log.hit_counts(searches, products), counts)
