@@ -1,37 +1,40 @@
 """Questions about combinations of chains: shopping in two, shopping in several, and chain against chain.
 
 Spark gathers each product's best prices into one row, with at most one offer per chain, and each
-basket's products into one row. The combinations are then tried on a small price matrix inside the
-task, so pairs of chains never become rows that are shuffled.
+basket's products into one row. The combinations are then tried inside the task, for many baskets at
+once, so pairs of chains never become rows that are shuffled.
 
-A matrix has a row per product and a column per chain. It holds prices exactly, as whole units, and
-0 where a chain has none.
+Chains travel as numbers, in the order of their names. A matrix has a row per product and a column per
+chain. It holds prices exactly, as whole units, and 0 where a chain has none.
 """
 
 from collections.abc import Callable, Iterator
 from decimal import Decimal
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelfwise.columns import BEST_PRICE, CHAIN, EAN
+from shelfwise.columns import BEST_PRICE, CHAIN, EAN, POSITION
 from shelfwise.functions.money import MONEY_SUM, MONEY_TOTAL, UNITS_PER_PESO, to_units
 from shelfwise.operators.baskets import BASKET, as_sets, comparable, items_of
 from shelfwise.operators.offers import best_prices
 from shelfwise.plans.partitions import spread
-from shelfwise.plans.scratch import lookup_table
+from shelfwise.plans.ranking import numbered_small
+from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 _UNITS_PER_CENT = UNITS_PER_PESO // 100
+_UNIT_DIGITS = 30
+_UNITS = f"decimal({_UNIT_DIGITS},0)"
 
-Chains = list[str | None]
+# Baskets are solved together until their matrix has about this many cells, which keeps it in the cache.
+_MATRIX_CELLS = 1 << 17
 
-# From a basket's matrix, the chains of its columns and its number of items to the result rows for it.
-Solver = Callable[[np.ndarray, Chains, int], Iterator[tuple]]
+# From some baskets, the matrix of their priced items and each basket's number of rows in it to result rows.
+Solver = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
 
 
 def best_two_chains(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -39,9 +42,12 @@ def best_two_chains(baskets: DataFrame, prices: DataFrame, retailers: DataFrame)
 
     ``single_total`` is null if no chain has everything.
     """
-    columns = f"chain_a string, chain_b string, pair_total {MONEY_TOTAL}, single_total {MONEY_TOTAL}"
-    several_items = comparable(baskets.where(F.size("eans") > 1))
-    return _solve_each(several_items, _offers_by_product(prices, retailers), _best_pair, columns)
+    chains = _numbered_chains(retailers)
+    gathered = _with_offers(comparable(baskets.where(F.size("eans") > 1)), prices, retailers, chains)
+    columns = f"chain_a bigint, chain_b bigint, pair_total {_UNITS}, single_total {_UNITS}"
+    pairs = _solved(gathered.where(F.size("products") == F.col("n_items")), chains, _best_pairs, columns)
+    totals = [_pesos(name, MONEY_TOTAL) for name in ("pair_total", "single_total")]
+    return _named(pairs, chains, "chain_a", "chain_b").select(BASKET, "chain_a", "chain_b", *totals)
 
 
 def chain_routes(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -50,101 +56,145 @@ def chain_routes(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) ->
     Each stop is the chain with the most items still open; ties go to the lower sum, then the name.
     Items that no chain prices stay in ``n_open`` to the end.
     """
-    columns = f"stop_no int, {CHAIN} string, n_bought bigint, subtotal {MONEY_SUM}, n_open bigint"
-    return _solve_each(spread(as_sets(baskets), BASKET), _offers_by_product(prices, retailers), _greedy_stops, columns)
+    chains = _numbered_chains(retailers)
+    gathered = _with_offers(spread(as_sets(baskets), BASKET), prices, retailers, chains)
+    columns = f"stop_no int, {CHAIN} bigint, n_bought bigint, subtotal {_UNITS}, n_open bigint"
+    stops = _named(_solved(gathered, chains, _greedy_stops, columns), chains, CHAIN)
+    return stops.select(BASKET, "stop_no", CHAIN, "n_bought", _pesos("subtotal", MONEY_SUM), "n_open")
 
 
 def head_to_head(prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """Every two chains on the products they share: who is cheaper how often, and the mean price ratio."""
+    chains = _numbered_chains(retailers)
     counts = ["n_common", "n_a_cheaper", "n_b_cheaper", "n_equal"]
-    schema = f"chain_a string, chain_b string, {' bigint, '.join(counts)} bigint, log_ratio double"
-    tallies = _offers_by_product(prices, retailers).select("offers").mapInArrow(_pair_tallies, schema)
+    schema = f"chain_a bigint, chain_b bigint, {' bigint, '.join(counts)} bigint, log_ratio double"
+    offers = _offers_by_product(prices, retailers, chains).select("offers")
+    tallies = offers.mapInArrow(partial(_pair_tallies, chains.n_rows), schema)
     price_ratio = F.exp(F.sum("log_ratio") / F.sum("n_common")).alias("price_ratio")
-    return tallies.groupBy("chain_a", "chain_b").agg(*[F.sum(name).alias(name) for name in counts], price_ratio)
+    summed = tallies.groupBy("chain_a", "chain_b").agg(*[F.sum(name).alias(name) for name in counts], price_ratio)
+    return _named(summed, chains, "chain_a", "chain_b").select(summed.columns)
 
 
-def _offers_by_product(prices: DataFrame, retailers: DataFrame) -> DataFrame:
-    offer = F.struct(F.col(CHAIN).alias("chain"), to_units(F.col(BEST_PRICE)).alias("units"))
-    return best_prices(prices, retailers).groupBy(EAN).agg(F.collect_list(offer).alias("offers"))
+def _numbered_chains(retailers: DataFrame) -> Staged:
+    """Each chain's ``name`` and ``number``, from 0 by code point, null last."""
+    ordered = numbered_small(retailers.select(CHAIN).distinct(), [], [CHAIN])
+    return stage(ordered.select(F.col(CHAIN).alias("name"), (F.col(POSITION) - 1).alias("number")))
 
 
-def _price_matrix(products: pa.ListArray) -> tuple[np.ndarray, Chains]:
-    """The matrix of some products' offers, and the chains of its columns: by code point, null last."""
-    chains, units = products.flatten().flatten()
-    names = pc.unique(chains).sort()
-    matrix = np.zeros((len(products), len(names)), np.int64)
-    rows = np.repeat(np.arange(len(products)), products.value_lengths().to_numpy())
-    matrix[rows, pc.index_in(chains, names).to_numpy()] = units.to_numpy()
-    return matrix, names.to_pylist()
+def _named(rows: DataFrame, chains: Staged, *columns: str) -> DataFrame:
+    for column in columns:
+        rows = rows.join(chains.for_join().toDF("name", column), column).drop(column).withColumnRenamed("name", column)
+    return rows
 
 
-def _solve_each(baskets: DataFrame, offers: DataFrame, solve: Solver, columns: str) -> DataFrame:
-    """Call ``solve`` for each basket with a priced item; ``columns`` declares what it yields."""
-    schema = StructType.fromDDL(f"{BASKET} bigint, {columns}")
-    arrow_schema = to_arrow_schema(schema)
+def _pesos(units: str, data_type: str) -> Column:
+    return (F.col(units) * (1 / Decimal(UNITS_PER_PESO))).cast(data_type).alias(units)
 
-    def solve_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        matrix, chains = _price_matrix(batch["products"].flatten())
-        matrices = np.split(matrix, np.cumsum(batch["products"].value_lengths().to_numpy())[:-1])
-        rows = [
-            dict(zip(schema.names, (basket_id, *answer)))
-            for basket_id, n_items, of_basket in zip(batch[BASKET].to_pylist(), batch["n_items"].to_pylist(), matrices)
-            for answer in solve(_safe_to_sum(of_basket), chains, n_items)
-        ]
-        return pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    priced = items_of(baskets).join(lookup_table(offers), EAN)
-    gathered = priced.groupBy(BASKET, "n_items").agg(F.collect_list("offers").alias("products"))
-    return gathered.mapInArrow(lambda batches: map(solve_batch, batches), schema)
+def _offers_by_product(prices: DataFrame, retailers: DataFrame, chains: Staged) -> DataFrame:
+    banners = retailers.join(chains.for_join().toDF("_name", "_number"), F.col(CHAIN).eqNullSafe(F.col("_name")))
+    best = best_prices(prices, banners.withColumn(CHAIN, F.col("_number")))
+    return best.groupBy(EAN).agg(F.collect_list(F.struct(CHAIN, to_units(F.col(BEST_PRICE)))).alias("offers"))
 
 
-def _safe_to_sum(matrix: np.ndarray) -> np.ndarray:
-    """Switch to Python's integers when absurd prices could overflow 64 bits."""
-    return matrix if (int(matrix.max()) + UNITS_PER_PESO) * len(matrix) ** 2 < 2**62 else matrix.astype(object)
+def _with_offers(baskets: DataFrame, prices: DataFrame, retailers: DataFrame, chains: Staged) -> DataFrame:
+    """The baskets that have a priced item, with the offers for each such item as ``products``."""
+    priced = items_of(baskets).join(lookup_table(_offers_by_product(prices, retailers, chains)), EAN)
+    return priced.groupBy(BASKET, "n_items").agg(F.collect_list("offers").alias("products"))
 
 
-def _best_pair(matrix: np.ndarray, chains: Chains, n_items: int) -> Iterator[tuple]:
-    if len(matrix) < n_items:
-        return
-    # A missing price costs more than any complete basket can, so incomplete choices never win.
-    dearest_complete = matrix.max() * n_items + _UNITS_PER_CENT
-    filled = np.where(matrix > 0, matrix, dearest_complete + UNITS_PER_PESO)
-    exact = sum(np.minimum.outer(row, row) for row in filled)
-    totals = (exact + _UNITS_PER_CENT // 2) // _UNITS_PER_CENT * _UNITS_PER_CENT
+def _solved(baskets: DataFrame, chains: Staged, solve: Solver, columns: str) -> DataFrame:
+    return baskets.mapInArrow(partial(_solve_batches, solve, chains.n_rows), f"{BASKET} bigint, {columns}")
+
 
-    # A chain paired with itself is that chain alone, and the first minimum has the first names.
-    single = totals.diagonal().min()
-    a, b = divmod(int(totals.argmin()), len(chains))
-    if totals[a, b] < single and totals[a, b] <= dearest_complete:
-        yield chains[a], chains[b], _pesos(totals[a, b]), _pesos(single) if single <= dearest_complete else None
+def _solve_batches(solve: Solver, n_chains: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["products"].value_lengths().to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) * n_chains // _MATRIX_CELLS, prepend=-1, append=-1))
+        for start, end in pairwise(cuts):
+            baskets = batch[start:end]
+            matrix = _price_matrix(baskets["products"].flatten(), n_chains)
+            # Switch to Python's integers when absurd prices could overflow 64 bits.
+            is_safe = (int(matrix.max()) + UNITS_PER_PESO) * int(sizes[start:end].max()) ** 2 < 2**62
+            yield from solve(baskets, matrix if is_safe else matrix.astype(object), sizes[start:end])
 
 
-def _greedy_stops(matrix: np.ndarray, chains: Chains, n_open: int) -> Iterator[tuple]:
-    stop_no = 0
-    while len(matrix):
-        counts, sums = (matrix > 0).sum(axis=0), matrix.sum(axis=0)
-        widest = np.flatnonzero(counts == counts.max())
-        choice = widest[sums[widest].argmin()]
-        stop_no, n_open = stop_no + 1, n_open - int(counts[choice])
-        yield stop_no, chains[choice], int(counts[choice]), _pesos(sums[choice]), n_open
-        matrix = matrix[matrix[:, choice] == 0]
+def _price_matrix(products: pa.ListArray, n_chains: int) -> np.ndarray:
+    chains, units = products.flatten().flatten()
+    matrix = np.zeros((len(products), n_chains), np.int64)
+    rows = np.repeat(np.arange(len(products)), products.value_lengths().to_numpy())
+    matrix[rows, chains.to_numpy()] = units.to_numpy()
+    return matrix
 
 
-def _pesos(units: int) -> Decimal:
-    return Decimal(int(units)) / UNITS_PER_PESO
+def _per_basket(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of each basket's rows."""
+    return np.add.reduceat(values, np.cumsum(sizes) - sizes)
 
 
-def _pair_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _best_pairs(baskets: pa.RecordBatch, matrix: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    # A missing price costs more than any complete basket can, so incomplete choices never win.
+    incomplete = (int(matrix.max()) * int(sizes.max()) // UNITS_PER_PESO + 2) * UNITS_PER_PESO
+    filled = np.where(matrix > 0, matrix, np.array(incomplete, matrix.dtype))
+
+    def totals(prices: np.ndarray) -> np.ndarray:
+        return (_per_basket(prices, sizes) + _UNITS_PER_CENT // 2) // _UNITS_PER_CENT * _UNITS_PER_CENT
+
+    single = totals(filled).min(axis=1, initial=incomplete)
+    best, (chain_a, chain_b) = single.copy(), np.zeros((2, len(sizes)), np.int64)
+    # Only a lower total replaces the best so far, so a tie goes to the first names.
+    for a in range(matrix.shape[1] - 1):
+        with_later = totals(np.minimum(filled[:, [a]], filled[:, a + 1 :]))
+        better = np.flatnonzero(with_later.min(axis=1) < best)
+        partner = with_later[better].argmin(axis=1)
+        best[better], chain_a[better], chain_b[better] = with_later[better, partner], a, a + 1 + partner
+    found = {"chain_a": chain_a, "chain_b": chain_b, "pair_total": _units(best)}
+    yield pa.record_batch(
+        {BASKET: baskets[BASKET], **found, "single_total": _units(single, missing=single == incomplete)}
+    ).filter(best < single)
+
+
+def _greedy_stops(baskets: pa.RecordBatch, matrix: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    n_open = baskets["n_items"].to_numpy().astype(np.int64)
+    for stop_no in count(1):
+        shopping, sizes = np.unique(owners, return_counts=True)
+        if not len(shopping):
+            return
+        counts, sums = _per_basket(matrix > 0, sizes), _per_basket(matrix, sizes)
+        n_bought = counts.max(axis=1)
+        choice = np.where(counts == n_bought[:, None], sums, sums.max(keepdims=True) + 1).argmin(axis=1)
+        n_open[shopping] -= n_bought
+        yield pa.record_batch(
+            {
+                BASKET: baskets[BASKET].take(shopping),
+                "stop_no": np.full(len(shopping), stop_no, np.int32),
+                CHAIN: choice,
+                "n_bought": n_bought,
+                "subtotal": _units(sums[np.arange(len(shopping)), choice]),
+                "n_open": n_open[shopping],
+            }
+        )
+        still_open = matrix[np.arange(len(matrix)), np.repeat(choice, sizes)] == 0
+        matrix, owners = matrix[still_open], owners[still_open]
+
+
+def _units(values: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    exact = pa.decimal128(_UNIT_DIGITS)
+    return pa.array(values, exact if values.dtype == object else None, mask=missing).cast(exact)
+
+
+def _pair_tallies(n_chains: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts for each pair of chains, over one batch of products at a time."""
     for batch in batches:
-        matrix, chains = _price_matrix(batch["offers"])
-        for a, chain in enumerate(chains[:-1]):
+        matrix = _price_matrix(batch["offers"], n_chains)
+        for a in range(n_chains - 1):
             own, later = np.hsplit(matrix[matrix[:, a] > 0, a:], [1])
             shared = later > 0
             yield pa.record_batch(
                 {
-                    "chain_a": pa.array([chain] * later.shape[1], pa.string()),
-                    "chain_b": pa.array(chains[a + 1 :], pa.string()),
+                    "chain_a": np.full(later.shape[1], a),
+                    "chain_b": np.arange(a + 1, n_chains),
                     "n_common": shared.sum(axis=0),
                     "n_a_cheaper": (own < later).sum(axis=0),
                     "n_b_cheaper": (shared & (later < own)).sum(axis=0),
