@@ -6,7 +6,7 @@ it without recomputing it, and replaces the planner's guess at its size with a m
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -59,16 +59,14 @@ class Staged:
 
 def stage(rows: DataFrame, options: dict[str, Any] | None = None, **figures: Column) -> Staged:
     """Write ``rows`` to scratch now, with these Parquet options, computing the named aggregates in the same pass."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    observation = Observation()
-    sizes = {"_n_rows": F.count("*"), "_n_bytes": F.sum(row_bytes(rows.schema))}
-    observed = rows.observe(observation, *[figure.alias(name) for name, figure in (figures | sizes).items()])
-    observed.write.options(**options or {}).parquet(folder.path)
+    return _written(rows, new_folder(rows.sparkSession, "stage"), options, figures)
 
-    measured = dict(observation.get)
-    written = spark.read.schema(rows.schema).parquet(folder.path)
-    return Staged(written, measured.pop("_n_rows"), measured.pop("_n_bytes") or 0, measured, folder)
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], **figures: Column) -> Staged:
+    """Stage what ``build`` returns, and remove whatever it staged on the way."""
+    folder = new_folder(spark, "stage")
+    with scratch_scope(spark):
+        return _written(build(), folder, None, figures)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -104,6 +102,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _written(rows: DataFrame, folder: ScratchFolder, options: dict | None, figures: dict[str, Column]) -> Staged:
+    observation = Observation()
+    sizes = {"_n_rows": F.count("*"), "_n_bytes": F.sum(row_bytes(rows.schema))}
+    observed = rows.observe(observation, *[figure.alias(name) for name, figure in (figures | sizes).items()])
+    observed.write.options(**options or {}).parquet(folder.path)
+
+    measured = dict(observation.get)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return Staged(written, measured.pop("_n_rows"), measured.pop("_n_bytes") or 0, measured, folder)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
