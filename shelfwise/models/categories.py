@@ -1,9 +1,9 @@
 """Product categories, discovered from the descriptions with no list of categories to start from.
 
 Retailers mostly write the kind of product and then its brand: *leche entera* / *Peldilén* 1 L. So
-the openings that a brand often follows are the names of kinds. Once learnt they also place the
-descriptions that put the brand elsewhere or leave it out. An abbreviation is merged into the full
-name because the same barcodes go by both.
+the openings that a brand often follows are the names of kinds. Once learnt they are looked for
+anywhere in a description, which also places those that open with something else or leave the brand
+out. An abbreviation is merged into the full name because the same barcodes go by both.
 """
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,12 @@ from shelfwise.plans.scratch import lookup_table, stage
 
 CATEGORY = "category"
 
-_LONGEST_NAME = 6
-
 # Pseudo-sightings without a brand after them, which keep an opening seen once from looking certain.
 _DOUBT = 4
 
+# What a name counts for when it does not open the description: "dulce de leche" is no "leche".
+_LATE_WEIGHT = 0.5
+
 # A name is taken for another's abbreviation if this share of its products prefer that other name.
 _ALIAS_SHARE = 0.25
 
@@ -37,7 +38,7 @@ def categorize(prices: DataFrame) -> DataFrame:
         .withColumn("spelling", F.monotonically_increasing_id())
     ).rows
 
-    names = stage(_names_of_spellings(_openings(spellings))).rows
+    names = stage(_names_of_spellings(_sightings(_without_brands(spellings)))).rows
     preferred = stage(names.groupBy(EAN).agg(most_voted(F.col("name"), F.col("support")).alias("preferred"))).rows
     placed = preferred.join(lookup_table(_aliases(names, preferred)), "preferred", "left")
     categories = placed.select(EAN, F.coalesce("full_name", "preferred").alias(CATEGORY))
@@ -46,8 +47,8 @@ def categorize(prices: DataFrame) -> DataFrame:
     return spellings.select(EAN).distinct().join(categories.join(sizes, CATEGORY), EAN, "left")
 
 
-def _openings(spellings: DataFrame) -> DataFrame:
-    """Each spelling's possible category names, and whether its brand follows right after that name."""
+def _without_brands(spellings: DataFrame) -> DataFrame:
+    """Each spelling's other ``words``, and in ``brand_at`` how many of them stand before its brand."""
     tokens = spellings.select(EAN, "spelling", "brand_words", F.posexplode("words").alias("place", "word"))
     in_brand = F.avg(F.array_contains("brand_words", F.col("word")).cast("int"))
     brand_words = tokens.groupBy("word").agg((in_brand >= 0.5).alias("is_brand")).where("is_brand")
@@ -57,18 +58,35 @@ def _openings(spellings: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.isnull("is_brand"), F.struct("place", "word"))))["word"].alias("words"),
         F.min(F.when(F.col("is_brand"), F.col("place"))).alias("brand_at"),
     )
-    lengths = F.sequence(F.lit(1), F.least(F.size("words"), F.lit(_LONGEST_NAME)))
-    openings = plain.where(F.size("words") > 0).withColumn("length", F.explode(lengths))
-    name = F.array_join(F.slice("words", 1, F.col("length")), " ")
-    before_brand = F.col("length").eqNullSafe(F.col("brand_at"))
-    return stage(openings.select(EAN, "spelling", "length", name.alias("name"), before_brand.alias("ends"))).rows
+    return stage(plain.where(F.size("words") > 0)).rows
+
+
+def _sightings(plain: DataFrame) -> DataFrame:
+    """Each spelling's possible names, and whether a name is its whole opening, which the brand ``ends``.
+
+    They are its first word, and every run of its words that is the opening of any spelling. A run is
+    cut out only where an opening with that first word and that length is known.
+    """
+    openings = plain.where("brand_at > 0").select(F.col("words")[0].alias("word"), F.col("brand_at").alias("length"))
+    tokens = plain.select("spelling", F.posexplode("words").alias("place", "word"))
+    run = F.struct("place", "length")
+    runs = tokens.join(lookup_table(openings.distinct()), "word").groupBy("spelling").agg(F.collect_list(run))
+    first_word = F.array(F.struct(F.lit(0).alias("place"), F.lit(1).alias("length")))
+    with_runs = plain.join(runs.toDF("spelling", "runs"), "spelling", "left")
+    cut = with_runs.select("*", F.inline(F.array_union(F.coalesce("runs", first_word), first_word)))
+    name = F.array_join(F.slice("words", F.col("place") + 1, F.col("length")), " ")
+    ends = (F.col("place") == 0) & F.col("length").eqNullSafe(F.col("brand_at"))
+    return stage(cut.select(EAN, "spelling", "place", "length", name.alias("name"), ends.alias("ends"))).rows
 
 
-def _names_of_spellings(openings: DataFrame) -> DataFrame:
+def _names_of_spellings(sightings: DataFrame) -> DataFrame:
     """The names that each barcode goes by, and their ``support``: in its own spellings, times in the whole feed."""
-    evidence = openings.groupBy("name").agg(F.count_if("ends").alias("n_ends"), F.count("*").alias("n"))
-    scored = openings.join(lookup_table(evidence.where("n_ends > 0")), "name", "left").fillna(0, ["n_ends", "n"])
-    merit = F.struct(F.col("n_ends") / (F.col("n") + _DOUBT), -F.col("length"), "name", "n_ends")
+    at_start = sightings.where("place = 0")
+    evidence = at_start.groupBy("name").agg(F.count_if("ends").alias("n_ends"), F.count("*").alias("n"))
+    scored = sightings.join(lookup_table(evidence.where("n_ends > 0")), "name", "left").fillna(0, ["n_ends", "n"])
+    weight = F.when(F.col("place") == 0, 1).otherwise(_LATE_WEIGHT)
+    likelihood = weight * F.col("n_ends") / (F.col("n") + _DOUBT)
+    merit = F.struct(likelihood, -F.col("place"), -F.col("length"), "name", "n_ends")
     chosen = scored.groupBy(EAN, "spelling").agg(F.max(merit).alias("best"))
     return chosen.groupBy(EAN, "best.name").agg(F.sum(F.col("best.n_ends") + 1).alias("support"))
 

@@ -1,14 +1,15 @@
 """Suggesting products for a basket that is being filled.
 
 A product's score is its share of all baskets, plus what each product already in the basket adds to
-that chance. Products count as companions when they stand near each other in a list, as words do in
-a skip-gram model, so the training work is linear in the number of items however long a list is.
+that chance. Products are companions when the same baskets hold them, wherever they stand in the
+lists. MinHash over each product's baskets proposes a bounded number of partners for it, and each such
+pair is then counted in all baskets. So the work is linear in the number of items however long a list is.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, POSITION
@@ -19,8 +20,8 @@ from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import leading
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
-# How many places apart two products of a list may stand to count as companions.
-_CONTEXT = 8
+# Each hash proposes two products with a probability near the share of their baskets that hold both.
+_HASHES = 64
 
 # A pair must be seen this many standard deviations more often than chance would have it.
 _MIN_SIGNIFICANCE = 2.0
@@ -92,10 +93,21 @@ def recommend(open_baskets: DataFrame, model: Recommender, count: int = 5) -> Da
 
 
 def _companions(training: DataFrame) -> DataFrame:
-    """The products that stood near each other more than once, in both directions, with ``n_together``."""
-    contexts = F.transform("eans", lambda ean, at: F.struct(ean, F.slice("eans", at + 2, _CONTEXT)))
-    near = training.select(F.inline(contexts).alias("a", "following")).select("a", F.explode("following").alias("b"))
-    pairs = near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+    """Products with similar sets of baskets, in both directions, and in how many they are: ``n_together``."""
+    items = stage(training.select(BASKET, F.explode("eans").alias(EAN))).rows
+    minimums = F.array(*[F.expr(f"min(hash({seed}, {BASKET}))") for seed in range(_HASHES)])
+    products = items.groupBy(EAN).agg(F.count("*").alias("n"), minimums.alias("minimums")).where("n > 1")
+    product = F.struct("n", EAN).alias("product")
+    hashed = products.select(product, "minimums", F.posexplode("minimums").alias("seed", "minimum"))
+    postings = hashed.withColumn("next", F.col("minimums")[(F.col("seed") + 1) % _HASHES]).drop("minimums")
+
+    # The products with one minimum are of one basket. Sorted by a second hash, the most alike are neighbours.
+    neighbour = F.lead("product").over(Window.partitionBy("seed", "minimum").orderBy("next", F.hash("seed", "product")))
+    met = postings.withColumn("neighbour", neighbour).where(F.isnotnull("neighbour"))
+    rarer_first = [end("product", "neighbour")[EAN] for end in (F.least, F.greatest)]
+    proposed = lookup_table(met.select(rarer_first).toDF("a", "b").distinct())
+    together = items.toDF(BASKET, "a").join(proposed, "a").join(items.toDF(BASKET, "b"), [BASKET, "b"], "left_semi")
+    pairs = together.groupBy("a", "b").count()
     return pairs.where("count > 1").selectExpr(f"stack(2, a, b, b, a) AS (shown, {EAN})", "count AS n_together")
 
 

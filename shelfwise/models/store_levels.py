@@ -2,15 +2,17 @@
 
 The model is log price = store effect + product effect, fitted by least squares. Given the store
 effects, a product's effect is just a mean, which leaves one linear system in the stores. Conjugate
-gradients solve it; every vector is a DataFrame, and one step costs two joins and two aggregations.
+gradients solve it; every vector is a DataFrame. The cells are partitioned by product once, and a
+step then scans them once and shuffles only sums per store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, LIST_PRICE, STORE
 from shelfwise.operators.offers import store_prices
 from shelfwise.plans.components import connected_components
+from shelfwise.plans.partitions import spread
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 # The error of any effect is at most the summed residuals times the number of steps between two stores.
@@ -36,7 +38,12 @@ def store_price_levels(prices: DataFrame, max_steps: int = 2000) -> DataFrame:
     cells = stage(shared.selectExpr("store", "product", "hub", "log_price - mean AS excess")).rows
 
     groups = connected_components(cells.selectExpr("store AS a", "hub AS b")).toDF("store", "group")
-    effects = stage(_solve(cells, products, max_steps).join(groups, "store")).rows
+    # The cached layout is only a copy: what an executor loses is rebuilt from the staged cells.
+    by_product = spread(cells.drop("hub"), "product").sortWithinPartitions("product").persist()
+    try:
+        effects = stage(_solve(by_product, max_steps).join(groups, "store")).rows
+    finally:
+        by_product.unpersist()
     centres = lookup_table(effects.groupBy("group").agg(F.avg("effect").alias("centre")))
     levels = effects.join(centres, "group").selectExpr("store", "exp(effect - centre) AS price_level")
     return stores.rows.join(levels, "store", "left").drop("store").fillna(1.0, "price_level")
@@ -54,7 +61,7 @@ def _shared_products(listings: DataFrame) -> DataFrame:
     return products.where("n_stores > 1").withColumn("product", F.monotonically_increasing_id())
 
 
-def _solve(cells: DataFrame, products: Staged, max_steps: int) -> DataFrame:
+def _solve(cells: DataFrame, max_steps: int) -> DataFrame:
     """Conjugate gradients, preconditioned by each store's size, in the form of Chronopoulos and Gear (1989).
 
     That form needs its two inner products at the same moment, so both are taken while the step's
@@ -67,7 +74,7 @@ def _solve(cells: DataFrame, products: Staged, max_steps: int) -> DataFrame:
     state, length, energy = current.for_join(), 1.0, float("inf")
 
     for _ in range(max_steps):
-        previous, current = current, _with_image(state, cells, products)
+        previous, current = current, _with_image(state, cells)
         previous.release()
         if (current.figures["error"] or 0) <= tolerance:
             return current.rows.select("store", "effect")
@@ -91,14 +98,13 @@ def _advanced(state: DataFrame, turn: float, length: float) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, cells: DataFrame, products: Staged) -> Staged:
+def _with_image(state: DataFrame, cells: DataFrame) -> Staged:
     """Apply the system's matrix to the scaled residual: how far each store would stand out on its own products."""
     scaled = F.col("residual") / F.col("n_cells")
-    by_product = cells.join(state.select("store", scaled.alias("scaled")), "store").groupBy("product")
-    means = by_product.agg(F.avg("scaled").alias("mean"))
-    # There is one mean per product, so the measured table of products bounds their size.
-    means = F.broadcast(means) if products.is_small else lookup_table(means)
-    pulls = cells.join(means, "product").groupBy("store").agg(F.sum("mean").alias("pull"))
+    # A product has at most one cell per store, which bounds its window.
+    mean = F.avg(scaled).over(Window.partitionBy("product"))
+    means = cells.join(state.select("store", "residual", "n_cells"), "store").select("store", mean.alias("mean"))
+    pulls = means.groupBy("store").agg(F.sum("mean").alias("pull"))
     # The image is n_cells * scaled - pull, and the first term is the residual again.
     return stage(
         pulls.join(state, "store").withColumn("image", F.col("residual") - F.col("pull")).drop("pull"),

@@ -27,16 +27,22 @@ _IMPLAUSIBLE_FACTOR = 10
 
 
 def propose_substitutes(
-    baskets: DataFrame, prices: DataFrame, retailers: DataFrame, min_saving: float = 0.1
+    baskets: DataFrame,
+    prices: DataFrame,
+    retailers: DataFrame,
+    min_saving: float = 0.1,
+    categories: DataFrame | None = None,
 ) -> DataFrame:
     """One row per basket, chain and item that the chain lacks or could supply for ``min_saving`` less.
 
     ``reason`` is ``missing`` or ``cheaper``. ``total_carrito`` is what the basket costs at the chain
-    with all its proposals taken; it is null if something is still missing then.
+    with all its proposals taken; it is null if something is still missing then. ``categories`` is a
+    stored result of ``categorize``; without one they are learnt from the prices.
     """
     sets = as_sets(baskets)
     asked = sets.select(F.explode("eans").alias(EAN)).distinct()
-    options = lookup_table(_supply_options(asked, prices, retailers, min_saving))
+    products = stage(_products(prices, categories)).rows
+    options = lookup_table(_supply_options(asked, best_prices(prices, retailers), products, min_saving))
     supplied = items_of(spread(sets, BASKET)).join(options, EAN)
 
     at_chain = Window.partitionBy(BASKET, CHAIN)
@@ -45,19 +51,19 @@ def propose_substitutes(
     return proposals.select(BASKET, CHAIN, EAN, "reason", BEST_PRICE, "substitute_ean", "n_packs", "cost", TOTAL)
 
 
-def _products(prices: DataFrame) -> DataFrame:
+def _products(prices: DataFrame, categories: DataFrame | None) -> DataFrame:
     """Each real barcode with its category and the pack size that most of its rows state."""
     real = prices.where(F.col(EAN) != PLACEHOLDER_EAN)
     sized = where_not_null(with_pack_size(real.groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))), "measure")
     votes = sized.groupBy(EAN, F.struct("measure", "quantity").alias("pack")).agg(F.sum("n").alias("n"))
     packs = votes.groupBy(EAN).agg(most_voted(F.col("pack"), F.col("n")).alias("pack")).select(EAN, "pack.*")
-    return packs.join(where_not_null(categorize(real), CATEGORY), EAN).select(EAN, *_PACK)
+    known = categorize(real) if categories is None else categories
+    return packs.join(where_not_null(known.select(EAN, CATEGORY), CATEGORY), EAN).select(EAN, *_PACK)
 
 
-def _supply_options(asked: DataFrame, prices: DataFrame, retailers: DataFrame, min_saving: float) -> DataFrame:
+def _supply_options(asked: DataFrame, offers: DataFrame, products: DataFrame, min_saving: float) -> DataFrame:
     """Per asked barcode and chain, the way to supply it: the product itself, or a substitute and why."""
-    best = stage(best_prices(prices, retailers)).rows
-    products = stage(_products(prices)).rows
+    best = stage(offers).rows
     wanted = products.join(asked, EAN, "left_semi")
     swaps = wanted.join(lookup_table(_cheapest_equivalents(wanted, best.join(products, EAN))), _PACK)
 

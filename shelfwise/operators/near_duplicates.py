@@ -10,7 +10,8 @@ group, and none cuts a group short:
 4. In larger buckets, a text then looks only for a clearly better partner. Such a partner must
    share one of its rarest trigrams (the prefix and position filters of Xiao et al., "Efficient
    similarity joins for near duplicate detection", 2008), and the better its partner so far, the
-   fewer of those there are.
+   fewer of those there are. Where many texts share both, further hashes split them into small
+   cells. Each bucket and trigram splits a crowd differently, so close texts still meet in some cell.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,8 @@ TOLERANCE = 0.05
 # Keeps floating-point error from excluding a pair that is exactly at a bound.
 _SLACK = 1e-9
 
+_CELL_TEXTS = 4
+
 
 def near_duplicates(prices: DataFrame) -> DataFrame:
     """For each barcode that has one, another barcode whose usual description is at least 80% similar."""
@@ -80,7 +83,7 @@ def _best_partners(texts: Staged) -> DataFrame:
     guesses = with_pivots.where(is_crowded).select("id", "other").union(_in_both_directions(mutual))
     so_far = stage(_best(_scored(guesses, texts))).rows
 
-    entries = stage(_rare_trigrams(crowded_texts, so_far).join(crowded_members, "id")).rows
+    entries = stage(_in_cells(_rare_trigrams(crowded_texts, so_far).join(crowded_members, "id"))).rows
     return _best(so_far.unionByName(_scored(_possibly_better(entries), texts)))
 
 
@@ -99,7 +102,7 @@ def _rare_trigrams(texts: DataFrame, so_far: DataFrame) -> DataFrame:
 
     ``left`` counts a trigram and all commoner ones: the most that can be shared if it is the rarest shared.
     """
-    tokens = texts.select("id", "minhash.sketch", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
+    tokens = texts.select("id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
     frequencies = lookup_table(tokens.groupBy("gram").agg(F.count("*").alias("frequency")))
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "gram"))
     needed = F.greatest(F.lit(MIN_SIMILARITY), F.col("similarity") + TOLERANCE) - _SLACK
@@ -108,24 +111,32 @@ def _rare_trigrams(texts: DataFrame, so_far: DataFrame) -> DataFrame:
         .withColumn("left", left)
         .where(F.col("left") >= F.col("size") * (MIN_SIMILARITY - _SLACK))
         .join(so_far, "id", "left")
-        .select("id", "sketch", "size", "gram", "left", needed.alias("needed"))
+        .join(texts.select("id", "minhash.*"), "id")
+        .select("id", "sketch", "buckets", "size", "gram", "left", needed.alias("needed"))
     )
 
 
+def _in_cells(entries: DataFrame) -> DataFrame:
+    """Give the texts with one bucket and one trigram a ``cell``, a few at a time, ordered by further hashes."""
+    shift = F.pmod(F.col("band") + F.pmod("gram", F.size("buckets") - 1) + 1, F.size("buckets")).cast("int")
+    further = F.struct(*[F.col("buckets")[(shift + step) % F.size("buckets")] for step in range(3)])
+    keyed = entries.withColumns({"key": F.xxhash64("bucket", "gram"), "further": further}).drop("buckets", "bucket")
+    lot = F.transform("sketch", lambda word: word.bitwiseAND(F.col("key")))
+    placed = numbered(keyed, ["key"], ["further", lot, F.xxhash64("key", "sketch")])
+    cell = F.xxhash64("key", F.floor((F.col(POSITION) - 1) / _CELL_TEXTS))
+    return placed.select(cell.alias("cell"), "id", "band", "sketch", "size", "left", "needed")
+
+
 def _possibly_better(entries: DataFrame) -> DataFrame:
-    """The pairs with a bucket and a rare trigram in common that could reach the first one's ``needed`` similarity."""
-    # The bound is tested once per shape of entry, so a crowd that cannot pass it is never enumerated.
-    keyed = entries.withColumn("key", F.xxhash64("bucket", "gram"))
-    shape = ["key", "other_size", "other_left"]
-    others = keyed.select("key", "size", "left", "id", "sketch").toDF(*shape, "other", "other_sketch")
+    """The pairs within a cell that could reach the first one's ``needed`` similarity."""
+    others = entries.selectExpr("cell", "id AS other", "size AS other_size", "left AS other_left", "sketch AS theirs")
     at_best = _jaccard(F.least("left", "other_left"), F.col("size"), F.col("other_size"))
     return (
-        keyed.where("left >= size * needed")
+        entries.where("left >= size * needed")
         .where(is_band_needed(F.col("band"), F.col("needed")))
-        .join(others.select(*shape).distinct().hint("merge"), "key")
+        .join(others.hint("merge"), "cell")
         .where(at_best >= F.col("needed"))
-        .join(others.hint("merge"), shape)
-        .where(may_be_as_similar(F.col("sketch"), F.col("other_sketch"), F.col("needed")))
+        .where(may_be_as_similar(F.col("sketch"), F.col("theirs"), F.col("needed")))
         .select("id", "other")
     )
 

@@ -50,9 +50,15 @@ def basket_chain_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_mixes.chain_routes(*_baskets_and_feed(spark, data_dir))
 
 
-def cheaper_substitutes(spark: SparkSession, data_dir: str, min_saving: float = 0.1) -> DataFrame:
-    """Propose, per basket and chain, equivalent products for the items that are missing or dear."""
-    return substitutes.propose_substitutes(*_baskets_and_feed(spark, data_dir), min_saving)
+def cheaper_substitutes(
+    spark: SparkSession, data_dir: str, min_saving: float = 0.1, categories: str | None = None
+) -> DataFrame:
+    """Propose, per basket and chain, equivalent products for the items that are missing or dear.
+
+    ``categories`` is the path of a saved result of ``product_categories``, which spares learning them again.
+    """
+    stored = spark.read.parquet(categories) if categories else None
+    return substitutes.propose_substitutes(*_baskets_and_feed(spark, data_dir), min_saving, stored)
 
 
 def basket_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

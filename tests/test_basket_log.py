@@ -1,9 +1,11 @@
 """Basket jobs that have no SQL statement, against brute force and held-out baskets."""
 
+import random
 from collections import Counter
 from decimal import Decimal
 
 from shelfwise.columns import BANNER, BRAND, CHAIN, DESCRIPTION, EAN, LIST_PRICE
+from shelfwise.models.recommendations import fit, recommend
 from shelfwise.models.substitutes import propose_substitutes
 from shelfwise.operators.demand import frequent_sets, popular_products
 from shelfwise.queries import defaults
@@ -75,6 +77,15 @@ def test_recommendations_beat_the_most_popular_products(sample_results, sample_d
     assert sample_results["basket_recommendations"].where("hit").count() > baseline
 
 
+def test_companions_are_learnt_however_far_apart_they_stand(spark):
+    rng = random.Random(0)
+    fillers = [[str(ean) for ean in rng.sample(range(120), 50)] for _ in range(300)]
+    lists = [["mate", *own, "bombilla"] if number < 50 else own for number, own in enumerate(fillers)]
+    model = fit(spark.createDataFrame(list(enumerate(lists)), BASKETS))
+    answered = recommend(spark.createDataFrame([(1, ["mate"])], BASKETS), model, count=1)
+    assert rows_of(answered.select("recommended")) == [(["bombilla"],)]
+
+
 def test_substitutes_complete_and_cheapen_a_basket(spark):
     offers = [
         ("1", "milk", "leche Sol 1 l", "Sol", 100),

@@ -10,6 +10,7 @@ import pytest
 from shelfwise.columns import BRAND, DESCRIPTION, EAN, PRODUCT_CODE, RETAILER
 from shelfwise.models.brands import brands_from_descriptions
 from shelfwise.models.categories import categorize
+from shelfwise.operators import near_duplicates as matching
 from shelfwise.operators.catalog import identity_clusters
 from shelfwise.operators.near_duplicates import near_duplicates
 from tests.support.plain_tables import clean_rows, components, grouped, most_common
@@ -77,6 +78,27 @@ def test_the_closest_partner_is_found_within_a_crowd_of_near_copies(spark):
     assert_good_partners(near_duplicates(spark.createDataFrame(list(texts.items()), [EAN, DESCRIPTION])), texts)
 
 
+def test_comparisons_grow_in_step_with_a_crowd(spark, monkeypatch):
+    n_pairs = []
+
+    def counting(pairs, texts, scored=matching._scored):
+        n_pairs[-1] += pairs.distinct().count()
+        return scored(pairs, texts)
+
+    monkeypatch.setattr(matching, "_scored", counting)
+    for size in (4000, 16_000):
+        lots = random.Random(size).sample(range(10**6), size)
+        rows = [(str(lot), f"galletitas dulces rellenas sabor vainilla 300 g lote {lot:06}") for lot in lots]
+        n_pairs.append(0)
+        found = dict(rows_of(near_duplicates(spark.createDataFrame(rows, [EAN, DESCRIPTION])).drop("similar_ean")))
+    assert n_pairs[1] < 4.6 * n_pairs[0]
+
+    sets = {ean: trigrams(text) for ean, text in rows}
+    tried = list(sets.items())[:60]
+    best = {ean: sorted(len(own & other) / len(own | other) for other in sets.values())[-2] for ean, own in tried}
+    assert sum(found[ean] >= top - 0.05 for ean, top in best.items()) >= 0.9 * len(best)
+
+
 def test_known_brands_and_the_split(results, data_dir):
     stated = grouped((row[EAN], (row[BRAND] or "").strip(" ").upper()) for row in clean_rows(data_dir, "precios"))
     expected = [
@@ -116,6 +138,15 @@ def test_categories_survive_word_order_abbreviations_and_missing_brands(spark):
     assert_same_rows(categories, [(ean, kind, kind and 24) for ean, kind in expected.items()])
 
 
+def test_a_kind_is_found_late_in_a_description_and_may_have_any_length(spark):
+    long_kind = "polvo para preparar postre de dulce de leche"
+    kinds = "yerba mate", long_kind
+    rows = [(f"{kind}{n}", f"{kind} marca{n % 3}", f"marca{n % 3}") for kind in kinds for n in range(12)]
+    rows.append(("late", "solo por hoy llevando dos paga uno en yerba mate marca1", "marca1"))
+    expected = [(ean, long_kind, 12) if ean.startswith("polvo") else (ean, "yerba mate", 13) for ean, _, _ in rows]
+    assert_same_rows(categorize(spark.createDataFrame(rows, DESCRIBED)), expected)
+
+
 @pytest.mark.parametrize("kind", ["yerba mate", "dulce de leche", "leche descremada", "detergente"])
 def test_categories_of_the_sample_feed(sample_categories, sample_dir, kind):
     rows = clean_rows(sample_dir, "precios")
