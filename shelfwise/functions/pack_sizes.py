@@ -31,7 +31,27 @@ def last_size(description: Column) -> Column:
 
 def read_size(size: Column) -> Column:
     """Turn a size's text into ``struct<measure, quantity>``; null for no size or an amount of zero."""
+    measure, parts = _unit_of(size)
+    amount = _amount_of(size).try_cast("double")
+    return F.when(amount > 0, F.struct(measure.alias("measure"), (amount / parts).alias("quantity")))
+
+
+def exact_quantity(size: Column) -> Column:
+    """A value that orders the sizes of one measure exactly, however many digits they have: ``1,1 L`` is ``1100 CC``."""
+    amount = _amount_of(size)
+    whole = F.substring_index(amount, ".", 1)
+    decimals = F.concat(F.split_part(amount, F.lit("."), F.lit(2)), F.lit("000"))
+    # Counted in thousandths of the measure, an amount of whole measures has three more digits before its mark.
+    shift = F.when(_unit_of(size)[1] == 1, 3).otherwise(0)
+    digits = F.ltrim(F.concat(whole, F.left(decimals, shift)), F.lit("0"))
+    return F.struct(F.length(digits), digits, F.rtrim(F.substr(decimals, shift + 1), F.lit("0")))
+
+
+def _amount_of(size: Column) -> Column:
+    return F.translate(F.regexp_extract(size, _AMOUNT, 0), ",", ".")
+
+
+def _unit_of(size: Column) -> list[Column]:
+    """A size's entry in ``UNITS``."""
     unit = F.regexp_extract(F.lower(size), "[a-z]+", 0)
-    amount = F.translate(F.regexp_extract(size, _AMOUNT, 0), ",", ".").try_cast("double")
-    measures, parts = (F.map_from_arrays(F.lit(list(UNITS)), F.lit(list(values))) for values in zip(*UNITS.values()))
-    return F.when(amount > 0, F.struct(measures[unit].alias("measure"), (amount / parts[unit]).alias("quantity")))
+    return [F.map_from_arrays(F.lit(list(UNITS)), F.lit(list(values)))[unit] for values in zip(*UNITS.values())]

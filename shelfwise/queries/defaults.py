@@ -16,3 +16,4 @@ PARSED_FEED_DATE = date(2025, 3, 31)
 # Where the logs are cut into an earlier and a later part, for incremental builds and for testing models.
 LOG_CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 LANDING_CUTOFF = datetime(2025, 4, 6, tzinfo=UTC)
+LISTING_CUTOFF = date(2024, 12, 1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.models import missing_prices, store_levels
+from shelfwise.models.price_zones import zone_stores
 from shelfwise.models.store_segments import segment_stores
 from shelfwise.operators import chain_mixes, market
 from shelfwise.sources.tables import Tables
@@ -60,3 +61,8 @@ def store_segments(spark: SparkSession, data_dir: str, n_segments: int = 4) -> D
 def missing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every product's price at every retailer, also where it is not listed."""
     return missing_prices.estimate_prices(Tables(spark, data_dir).prices())
+
+
+def price_zones(spark: SparkSession, data_dir: str, n_zones: int = 4) -> DataFrame:
+    """Discover which stores of a banner share a price list."""
+    return zone_stores(Tables(spark, data_dir).prices(), n_zones)

@@ -1,13 +1,14 @@
 """Prices from day to day."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.columns import FEED_DATE
 from shelfwise.models import price_changes
-from shelfwise.operators import history, price_periods
+from shelfwise.operators import gate, history, price_periods, shelf_changes
 from shelfwise.queries import defaults
 from shelfwise.sources.tables import Tables
 from shelfwise.sources.warehouse import Warehouse
@@ -64,6 +65,30 @@ def price_validity_intervals(
     return price_periods.merge_price_periods(rows.where(~early), warehouse)
 
 
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods in which a store kept reporting but had no price for a product that it sold before."""
+    return shelf_changes.stockout_spells(Tables(spark, data_dir).history())
+
+
+def price_leadership(spark: SparkSession, data_dir: str, max_lag: int = 3) -> DataFrame:
+    """Tell for every two retailers how often and how soon one follows the other's price moves."""
+    return shelf_changes.price_leadership(Tables(spark, data_dir).history(), max_lag)
+
+
+def shrinking_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the packs that got smaller while their price stayed."""
+    return shelf_changes.shrinking_packs(Tables(spark, data_dir).listing_history())
+
+
+def delivery_gate(
+    spark: SparkSession, data_dir: str, first_run_before: date = defaults.LISTING_CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Publish each retailer's deliveries unless they look cut short or wrongly scaled; tell what is served."""
+    rows, warehouse = Tables(spark, data_dir).listing_history(), Warehouse(spark, output)
+    gate.apply_deliveries(rows.where(F.col(FEED_DATE) < first_run_before), warehouse)
+    return gate.describe(gate.apply_deliveries(rows, warehouse))
+
+
 def price_change_forecast(spark: SparkSession, data_dir: str, test_days: int = 7) -> DataFrame:
     """Give each listing's probability of a price change on the last days, learnt from the days before."""
     return price_changes.forecast_changes(Tables(spark, data_dir).history(), test_days)

@@ -39,6 +39,10 @@ SCHEMAS = {
         "row_id bigint, feed_date date, received_at timestamp, "
         f"{_typed(LISTING, 'string')}, {_typed([LIST_PRICE, PROMO_1], MONEY)}"
     ),
+    "listing_history": (
+        "row_id bigint, feed_date date, received_at timestamp, "
+        f"{_typed([*LISTING, DESCRIPTION], 'string')}, {LIST_PRICE} {MONEY}"
+    ),
     "baskets": "basket_id bigint, created_at timestamp, eans array<string>",
     "searches": "search_id bigint, searched_at timestamp, texto string, limite int",
 }

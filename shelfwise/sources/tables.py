@@ -54,6 +54,10 @@ class Tables:
         """The daily price rows, with clean identifiers. ``eans`` is as for ``prices``."""
         return self._product_rows("price_history", eans)
 
+    def listing_history(self) -> DataFrame:
+        """The weekly price rows with their descriptions, with clean identifiers."""
+        return clean_ids(self.raw("listing_history"))
+
     def _product_rows(self, name: str, eans: Sequence[str] | None) -> DataFrame:
         rows = self.raw(name)
         return clean_ids(rows if eans is None else rows.where(F.col(EAN).isin(*raw_spellings(eans))))

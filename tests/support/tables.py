@@ -195,4 +195,20 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "price_history": history,
         "baskets": baskets + rng.choices(baskets, k=30),
         "searches": [(n, moment(march_day(), 24), rng.choice(SEARCHES), rng.choice(limits)) for n in range(300)],
+        "listing_history": _weekly_rows(rng),
     }
+
+
+def _weekly_rows(rng: random.Random) -> list[tuple]:
+    sizes = ["1,1 L", "1100 cc", "1.10000000000000001 l", "900ml", "0.9 kg", "900 G", "2 u 1 k", "0 l", "grande", None]
+    rows = []
+    for week in (0, 1, 2, 3, 4, 6, 7, 8, 9, 10):
+        day = date(2024, 11, 4) + timedelta(weeks=week)
+        for retailer in ("1", "2.0", "3", "nan"):
+            factor = rng.choice([1, 1, 1, 2, 100])
+            for _ in range(rng.choice([0, 3, 25, 25])):
+                listing = retailer, "1", rng.choice(STORES), rng.choice(STAPLES[:3])
+                received = datetime(2025, 2, rng.choice([1, 2]), tzinfo=UTC)
+                price = money(rng.choice([10, 10, 10, 10, 19, 0]) * factor)
+                rows.append((len(rows), day, received, *listing, rng.choice(sizes), price))
+    return rows
