@@ -23,7 +23,7 @@ from shelfwise.llm.batches import cell_counts, list_array, map_texts, struct_arr
 from shelfwise.llm.documents import document_key, keyed
 from shelfwise.llm.linking import SKETCH_BITS, link_groups, nodes_of, regrouped, with_ends, with_nodes
 from shelfwise.llm.words import distinct, mixed, window_hashes, word_hashes
-from shelfwise.plans.scratch import Staged, lookup_table, stage
+from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
 
 _SIGNATURE = "struct<size bigint, digest binary, bits array<bigint>, prefix array<bigint>, others array<array<int>>>"
 # Keeps rounding in the filters' bounds on the safe side.
@@ -56,9 +56,13 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Rows without words link with nothing, so they all stay.
     """
-    grouped = _grouped(docs, width, threshold, n_orders, n_cells).where("component_size > 1")
-    per_key = grouped.groupBy("doc", (F.col("doc") == F.col("first_doc")).alias("stays")).count()
-    exceptions = stage(per_key.where("NOT stays OR count > 1"), n_repeated=F.count_if("stays"))
+
+    def losing_rows() -> DataFrame:
+        grouped = _grouped(docs, width, threshold, n_orders, n_cells).where("component_size > 1")
+        per_key = grouped.groupBy("doc", (F.col("doc") == F.col("first_doc")).alias("stays")).count()
+        return per_key.where("NOT stays OR count > 1")
+
+    exceptions = stage_outcome(docs.sparkSession, losing_rows, n_repeated=F.count_if("stays"))
     kept = keyed(docs).join(exceptions.for_join(), "doc", "left_anti")
     if exceptions.figures["n_repeated"]:
         repeated = keyed(docs).join(exceptions.for_join().where("stays"), "doc", "left_semi")

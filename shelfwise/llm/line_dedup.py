@@ -20,7 +20,7 @@ from shelfwise.llm.batches import map_texts, struct_array
 from shelfwise.llm.documents import document_key, keyed, unpacked
 from shelfwise.llm.linking import SKETCH_BITS, SKETCH_WORDS, link_groups, nodes_of, regrouped, with_ends, with_nodes
 from shelfwise.llm.words import distinct, folded, positions
-from shelfwise.plans.scratch import Staged, lookup_table, stage
+from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
 
 _LINES = "array<struct<line_no int, size int, digest binary, bits array<bigint>>>"
 _ZEROED = bytes.maketrans(b"123456789", b"000000000")
@@ -81,6 +81,12 @@ def _rewritten(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFra
     """``(row, text, n_lines, n_removed_lines)`` for each document."""
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
+    removals = stage_outcome(docs.sparkSession, lambda: _removals(docs, min_similarity, max_bits))
+    return _without_lines(keyed(docs).join(removals.for_join(), "doc", "left"))
+
+
+def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
+    """``(doc, removed)``: the numbers of the lines that each document loses."""
     describe = partial(_described_lines, _hyperplanes())
     lines = with_nodes(docs.select(document_key(), F.inline(map_texts(describe, _LINES, "text"))))
     leaders = lines.where("is_leader")
@@ -92,8 +98,7 @@ def _rewritten(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFra
     places = regrouped(lines.select("node", F.struct("doc", "line_no").alias("place")), groups)
     ends = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     later = places.join(lookup_table(ends.where("n > 1").drop("n")), "group").where("place != first")
-    removals = later.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("removed"))
-    return _without_lines(keyed(docs).join(lookup_table(removals), "doc", "left"))
+    return later.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("removed"))
 
 
 def _blocks(bits: Column) -> Column:
