@@ -28,6 +28,8 @@ from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
 _SIGNATURE = "struct<size bigint, digest binary, bits array<bigint>, prefix array<bigint>, others array<array<int>>>"
 # Keeps rounding in the filters' bounds on the safe side.
 _MARGIN = 1e-3
+# Sets meet only within classes of sizes, each this much wider than the one before.
+_SIZE_CLASS_RATIO = 1.25
 
 
 def similar_groups(
@@ -81,14 +83,10 @@ def _grouped(docs: DataFrame, width: int, threshold: float, n_orders: int, n_cel
     sets = with_nodes(signed.select("doc", "signature.*"))
     leaders = sets.where("is_leader AND size > 0")
 
-    # Sets that share nothing before this place overlap in at most the rest, which limits the partner's size.
-    size, needed_share = F.col("size"), float(least / (1 + least))
-    reach = (size - F.col("place")) / needed_share - size + _MARGIN
-    postings = leaders.select("node", "size", F.posexplode("prefix").alias("place", "key"))
     # Each shingle flips one bit of the sketch, so sketches differ in no more bits than their sets in shingles.
-    sketches = leaders.select("node", "bits", (size * (1 - 2 * needed_share) + _MARGIN).alias("slack"))
-    verified = partial(_verified, docs, leaders, width, least)
-    groups = link_groups(postings.select("key", "node", "size", reach.alias("reach")), sketches, verified)
+    slack = F.col("size") * float((1 - least) / (1 + least)) + _MARGIN
+    sketches = leaders.select("node", "bits", slack.alias("slack"))
+    groups = link_groups(_postings(leaders, least), sketches, partial(_verified, docs, leaders, width, least))
 
     members = regrouped(sets.select("doc", "size", "node"), groups)
     components = members.where("size > 0").groupBy("group").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
@@ -97,6 +95,17 @@ def _grouped(docs: DataFrame, width: int, threshold: float, n_orders: int, n_cel
     )
 
 
+def _postings(leaders: DataFrame, least: Fraction) -> DataFrame:
+    """Each prefix shingle, keyed with every class of sizes from its set's own up to that of its largest partner."""
+    size = F.col("size")
+    # Sets that share nothing before this place overlap in at most the rest, which limits the partner's size.
+    reach = (size - F.col("place")) * float((1 + least) / least) - size + _MARGIN
+    placed = leaders.select("node", "size", F.posexplode("prefix").alias("place", "shingle")).withColumn("reach", reach)
+    own, last = (F.floor(F.log(_SIZE_CLASS_RATIO, end)) for end in (size, F.greatest(size, "reach")))
+    classed = placed.withColumn("size_class", F.explode(F.sequence(own, last)))
+    return classed.select(F.xxhash64("shingle", "size_class").alias("key"), "node", "size", "reach")
+
+
 def _verified(docs: DataFrame, leaders: DataFrame, width: int, least: Fraction, candidates: Staged) -> DataFrame:
     prefixes = leaders.join(nodes_of(candidates), "node", "left_semi").select("node", "others")
     overlaps = F.zip_with("left.others", "right.others", lambda left, right: F.arrays_overlap(left, right))
