@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from shelfwise.llm.batches import list_array, map_texts, struct_array
 from shelfwise.llm.deobfuscation import fit_character_model, restored, restored_codes
 from shelfwise.llm.words import by_character, code_points, distinct, places_in, runs, span_hashes
-from shelfwise.plans.ranking import leading
 from shelfwise.plans.scratch import lookup_table, stage
 
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = (4, 5, 6)
 _HITS = "struct<n_words bigint, cues array<int>, counts array<int>>"
+_LOTS = 1 << 52
 _MIN_TOXIC_DOCS = 2
 _EM_STEPS = 100
 # Priors: each cue also stood in so many clean documents, and without evidence a text is probably clean.
@@ -59,8 +59,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max
     """
     characters = fit_character_model(docs)
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    present = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = leading(present, [], [F.xxhash64("doc_id"), "doc_id"], max_docs).select("doc_id", "toxic")
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    present = stage(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
+    chosen = present.rows.where(lot * present.n_rows < max_docs).orderBy(lot, "doc_id").limit(max_docs)
     labelled = docs.select("doc_id", "text").join(lookup_table(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
@@ -165,7 +167,7 @@ def _logistic(inputs: np.ndarray, curve: np.ndarray) -> np.ndarray:
 
 
 def _fitted_curve(inputs: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression drawn towards the prior curve. Steps use a fixed bound on the curvature, so none overshoots."""
+    """Logistic regression drawn towards the prior curve. A fixed bound on the curvature keeps steps safe."""
     curve = _PRIOR_CURVE
     step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(len(curve)))
     for _ in range(5 * _EM_STEPS):
