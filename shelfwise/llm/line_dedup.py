@@ -28,7 +28,7 @@ _BLOCK_BITS = 32
 # Grams are first summed with random signs into this many cells, so that one matrix product gives all the bits.
 _CELL_BITS = 8
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
-_LINES_AT_ONCE = 2048
+_LINES_AT_ONCE = 256
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = 72) -> DataFrame:
@@ -52,15 +52,21 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits:
     rewritten = _rewritten(docs, min_similarity, max_bits)
     # A generator filters without building each text a second time, as a pushed-down condition would.
     stays = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
-    return unpacked(rewritten.select("row", F.explode(F.when(stays, F.array("text"))).alias("left")), text=F.col("left"))
+    staying = rewritten.select("row", F.explode(F.when(stays, F.array("text"))).alias("rest"))
+    return unpacked(staying, text=F.col("rest"))
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one text into the other.
 
-    Ukkonen's method follows each diagonal of the edit table as far as each number of edits reaches,
-    so near copies cost little however long they are.
+    Retyping the words that differ is one way to edit, and often cheap enough. Otherwise Ukkonen's
+    method follows each diagonal of the edit table as far as each number of edits reaches, so near
+    copies cost little however long they are.
     """
+    if left.count(" ") == right.count(" "):
+        aligned = zip(left.split(" "), right.split(" "))
+        if sum(max(len(one), len(other)) for one, other in aligned if one != other) <= limit:
+            return True
     goal = len(right) - len(left)
     reached = {0: -1}
     for edits in range(limit + 1):

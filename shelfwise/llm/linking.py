@@ -17,6 +17,8 @@ from shelfwise.plans.scratch import Staged, lookup_table, stage
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
 
+# Hashes hardly repeat, so Parquet need not try to build dictionaries of them.
+_PLAIN = {"parquet.enable.dictionary": False}
 _TILE_ROWS = 1024
 # Further hubs are tried while more comparisons than this are open per member, and each try cuts them to this share.
 _OPEN_PER_MEMBER = 2
@@ -25,12 +27,12 @@ _USEFUL_SHRINKAGE = 0.7
 
 def with_nodes(items: DataFrame) -> DataFrame:
     """Stage items and give those with equal ``digest`` one ``node``. ``is_leader`` marks one item of each node."""
-    numbered = stage(items.withColumn("item", F.monotonically_increasing_id()))
+    numbered = stage(items.withColumn("item", F.monotonically_increasing_id()), _PLAIN)
     ends = numbered.rows.groupBy("digest").agg(F.min("item").alias("first"), F.max("item").alias("last"))
     joined = numbered.rows.join(lookup_table(ends.where("first < last").drop("last")), "digest", "left")
     node = F.coalesce("first", "item")
     placed = joined.withColumns({"node": node, "is_leader": node == F.col("item")})
-    staged = stage(placed.drop("digest", "first", "item"))
+    staged = stage(placed.drop("digest", "first", "item"), _PLAIN)
     numbered.release()
     return staged.rows
 

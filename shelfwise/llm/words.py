@@ -17,7 +17,7 @@ _SHORT_SPAN_BYTES = 64
 _ASCII_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum() and chr(code) != "\n")
 _BLANKED = bytes.maketrans(_ASCII_PUNCTUATION, b" " * len(_ASCII_PUNCTUATION))
 # The blocks of Latin-1 signs, general punctuation and CJK punctuation.
-_OTHER_PUNCTUATION = re.compile("[\u0080-¿ -⁯　-〿]")
+_OTHER_PUNCTUATION = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -29,8 +29,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values, ascending. On hashes a plain sort is several times faster than ``np.unique``."""
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    ordered, is_new = np.sort(values), np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    return ordered[is_new]
 
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -59,7 +59,7 @@ def fingerprint_blocks(lines):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text("abé", max_size=12), st.text("abé", max_size=12), st.integers(0, 13))
+@given(st.text("abé ", max_size=12), st.text("abé ", max_size=12), st.integers(0, 13))
 def test_the_banded_distance_equals_the_full_table(left, right, limit):
     assert within_edits(left, right, limit) == (edit_distance(left, right) <= limit)
 
