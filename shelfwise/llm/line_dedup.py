@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import map_texts, struct_array
 from shelfwise.llm.documents import document_key, keyed, unpacked
+from shelfwise.llm.edit_distance import within_edits
 from shelfwise.llm.linking import SKETCH_BITS, SKETCH_WORDS, link_groups, nodes_of, regrouped, with_ends, with_nodes
 from shelfwise.llm.words import distinct, folded, positions
 from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
@@ -56,33 +57,6 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits:
     return unpacked(staying, text=F.col("rest"))
 
 
-def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one text into the other.
-
-    Retyping the words that differ is one way to edit, and often cheap enough. Otherwise Ukkonen's
-    method follows each diagonal of the edit table as far as each number of edits reaches, so near
-    copies cost little however long they are.
-    """
-    if left.count(" ") == right.count(" "):
-        aligned = zip(left.split(" "), right.split(" "))
-        if sum(max(len(one), len(other)) for one, other in aligned if one != other) <= limit:
-            return True
-    goal = len(right) - len(left)
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        before, reached = reached, {}
-        spare = limit - edits
-        for diagonal in range(max(-edits, goal - spare, -len(left)), min(edits, goal + spare, len(right)) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            end = min(len(left), len(right) - diagonal)
-            while row < end and left[row] == right[row + diagonal]:
-                row += 1
-            reached[diagonal] = min(row, end)
-        if reached.get(goal) == len(left):
-            return True
-    return False
-
-
 def _rewritten(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
     """``(row, text, n_lines, n_removed_lines)`` for each document."""
     if not 0 < min_similarity <= 1:

@@ -5,11 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from shelfwise.llm import line_dedup
-from shelfwise.llm.line_dedup import dedup_lines, drop_repeated_lines, within_edits
+from shelfwise.llm.edit_distance import within_edits
+from shelfwise.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpus import CLASHING_NAMES, prose, table
 from tests.support.plain_tables import components
 from tests.support.results import assert_same_rows, rows_of
@@ -45,25 +44,10 @@ def result(spark):
     return dedup_lines(table(spark, ROWS)).toArrow()
 
 
-def edit_distance(left, right):
-    row = list(range(len(right) + 1))
-    for number, one in enumerate(left, 1):
-        previous, row = row, [number]
-        for at, other in enumerate(right):
-            row.append(min(previous[at] + (one != other), previous[at + 1] + 1, row[-1] + 1))
-    return row[-1]
-
-
 def fingerprint_blocks(lines):
     return line_dedup._simhashes(line_dedup._hyperplanes(), lines).view(np.uint32).reshape(len(lines), -1)
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.text("abé ", max_size=12), st.text("abé ", max_size=12), st.integers(0, 13))
-def test_the_banded_distance_equals_the_full_table(left, right, limit):
-    assert within_edits(left, right, limit) == (edit_distance(left, right) <= limit)
-
-
 def test_the_first_occurrence_stays_and_odd_rows_pass(result):
     expected = [
         (1, f"Page 1 of 9\n\n---\n{FOOTER}\nfirst", 6, 1),
