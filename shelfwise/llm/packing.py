@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.columns import POSITION
 from shelfwise.llm.tokens import ID_BYTES, ids_as_bytes, token_ids
+from shelfwise.plans.ranking import numbered
 from shelfwise.plans.scratch import stage
 
 _PIECE_LAYOUT = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
@@ -32,7 +34,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 64
+    segments: int = 256
     loss_tokens: int = 4096
 
     def __post_init__(self):
@@ -47,20 +49,30 @@ def document_examples(docs: DataFrame, tokenizer_path: str, end_id: int, by_word
 
 
 def conversation_examples(
-    turns: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False, loss_role: str = "assistant"
+    turns: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    by_word: bool = False,
+    loss_role: str = "assistant",
+    max_turns: int = 1000,
 ) -> DataFrame:
-    """An example for each conversation of ``(conv_id, turn, role, text)``, with ``end_id`` after every turn.
+    """The conversations of ``(conv_id, turn, role, text)`` as examples, with ``end_id`` after every turn.
 
-    Only the turns of ``loss_role`` bear loss. Turns go by number, nulls first, and repeated turns all
-    stay. A turn without a conversation is an example by itself.
+    Only the turns of ``loss_role`` bear loss. An example's id is ``(conv_id, part)``: a conversation has
+    one part, from 0, for every ``max_turns`` turns. Turns go by number, nulls last, and repeated turns
+    all stay. A turn without a conversation is a part by itself.
     """
     ids = _ended(token_ids("text", tokenizer_path, by_word), end_id).alias("ids")
-    mark = F.when(F.col("role") == loss_role, _LOSS).otherwise(_NO_LOSS)
-    encoded = turns.select(F.col("conv_id").alias("example_id"), "turn", mark.alias("mark"), ids)
-    turn = F.struct("turn", "ids", F.repeat("mark", _n_tokens()).alias("loss_mask"))
-    stray = F.when(F.isnull("example_id"), F.xxhash64("turn", "mark", "ids"))
-    grouped = encoded.groupBy("example_id", stray).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    all_ids = F.unhex(F.array_join(F.transform("turns.ids", lambda part: F.hex(part)), ""))
+    mark = F.when(F.col("role") == loss_role, _LOSS).otherwise(_NO_LOSS).alias("mark")
+    encoded = turns.select(F.struct("conv_id").alias("conversation"), "turn", mark, ids)
+    ordered = numbered(encoded, ["conversation"], ["turn", "mark", "ids"])
+
+    conv_id = F.col("conversation.conv_id")
+    part = F.floor((F.col(POSITION) - 1) / F.when(conv_id.isNull(), 1).otherwise(max_turns))
+    turn = F.struct(POSITION, "ids", F.repeat("mark", _n_tokens()).alias("loss_mask"))
+    example_id = F.struct(conv_id.alias("conv_id"), part.alias("part")).alias("example_id")
+    grouped = ordered.groupBy(example_id).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    all_ids = F.unhex(F.array_join(F.transform("turns.ids", lambda own: F.hex(own)), ""))
     return grouped.select("example_id", all_ids.alias("ids"), F.array_join("turns.loss_mask", "").alias("loss_mask"))
 
 

@@ -79,7 +79,7 @@ def conversation_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     turns = table(spark, data_dir, "conversations")
     examples = packing.conversation_examples(turns, tokenizer_file(TOKENIZER), END_ID, by_word=True)
     limits = packing.Limits(tokens=4096, segments=16, loss_tokens=3072)
-    return packing.pack(examples, limits).withColumnRenamed("example_id", "conv_id")
+    return packing.pack(examples, limits).select("example_id.*", "*").drop("example_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

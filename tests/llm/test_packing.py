@@ -92,12 +92,13 @@ def test_all_three_limits_hold_across_pools_and_retries(spark, monkeypatch):
 
 
 def test_only_the_assistants_turns_bear_loss(spark):
-    turns = [(1, 1, "assistant", "b c"), (1, 0, "user", "a"), (2, None, None, None), (None, 0, "assistant", "a")]
+    turns = [(1, 1, "assistant", "b c"), (1, 0, "user", "a"), (1, None, None, None), *[(None, 0, "assistant", "a")] * 2]
     conversations = table(spark, turns, "conv_id bigint, turn bigint, role string, text string").coalesce(1)
     a, b, c = encoder()("a b c")
-    examples = conversation_examples(conversations, tokenizer_file(queries.TOKENIZER), end_id=2)
-    expected = [(1, as_bytes([a, 2, b, c, 2]), "00111"), (2, as_bytes([2]), "0"), (None, as_bytes([a, 2]), "11")]
-    assert_same_rows(examples, expected)
+    examples = conversation_examples(conversations, tokenizer_file(queries.TOKENIZER), end_id=2, max_turns=2)
+    expected = [(1, 0, [a, 2, b, c, 2], "00111"), (1, 1, [2], "0"), *[(None, part, [a, 2], "11") for part in (0, 1)]]
+    found = examples.select("example_id.*", "ids", "loss_mask")
+    assert_same_rows(found, [(conv_id, part, as_bytes(ids), mask) for conv_id, part, ids, mask in expected])
 
 
 def test_the_sample_conversations_keep_their_limits(spark, sample_dir):
