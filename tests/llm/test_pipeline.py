@@ -8,24 +8,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import queries
+from shelfwise.llm.__main__ import corpus_jobs
 from shelfwise.plans.scratch import stage
 from tests.llm.corpus import prose, table
 
-JOBS = [
-    corpus_pipeline.run,
-    queries.url_verdicts,
-    queries.toxicity_scores,
-    queries.document_packing,
-    queries.conversation_packing,
-    queries.document_languages,
-    queries.deduplicated_lines,
-    queries.similar_documents,
-    queries.benchmark_leaks,
-    queries.document_shards,
-    queries.quality_verdicts,
-    queries.archived_pages,
-]
+JOBS = [corpus_pipeline.run, *corpus_jobs().values()]
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
