@@ -18,7 +18,7 @@ from shelfwise.plans.ranking import leading, most_voted
 from shelfwise.plans.scratch import lookup_table, stage
 
 _CORE_PRODUCTS = 999
-_SHAKES = 24
+_SHAKES = 16
 _PASSES = 2
 
 

@@ -35,7 +35,8 @@ def apply_deliveries(history: DataFrame, warehouse: Warehouse) -> Version:
     that passed and ``quarantine`` those that did not.
     """
     draft = warehouse.draft()
-    is_new = F.col(FEED_DATE) > date.fromisoformat(draft.notes["judged_through"]) if draft.tables else F.lit(True)
+    judged_through = draft.notes.get("judged_through")
+    is_new = F.col(FEED_DATE) > date.fromisoformat(judged_through) if judged_through else F.lit(True)
     dates = sorted(day for (day,) in history.where(is_new).select(FEED_DATE).distinct().collect())
     if draft.tables and not dates:
         return warehouse.current()
@@ -48,7 +49,7 @@ def apply_deliveries(history: DataFrame, warehouse: Warehouse) -> Version:
         judged, passed = arrived.join(verdicts, [RETAILER, FEED_DATE]), F.col("verdict") == PUBLISHED
         draft.append(PUBLISHED_PRICES, judged.where(passed).select(_PRICE_ROW), partition_by=FEED_DATE)
         draft.append(QUARANTINE, judged.where(~passed).select(*_PRICE_ROW, "verdict"), partition_by=FEED_DATE)
-    return draft.publish(judged_through=max(dates, default=date.min).isoformat())
+    return draft.publish(judged_through=dates[-1].isoformat() if dates else None)
 
 
 def served_prices(version: Version) -> DataFrame:

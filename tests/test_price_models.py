@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 import zlib
 from datetime import date, timedelta
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.columns import BANNER, EAN, FEED_DATE, LIST_PRICE, LISTING, PROMO_1, PROMO_2, RETAILER, STORE
+from shelfwise.models import store_levels
 from shelfwise.models.missing_prices import estimate_prices
 from shelfwise.models.price_changes import forecast_changes
 from shelfwise.models.store_levels import store_price_levels
@@ -99,6 +101,22 @@ def test_store_levels_of_weakly_connected_groups(spark):
     assert_least_squares_levels(store_price_levels(table), prices)
 
 
+def test_solver_steps_do_not_shuffle_the_cells_again(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, stage=store_levels.stage, **figures):
+        if "image" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, **figures)
+
+    monkeypatch.setattr(store_levels, "stage", recording)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        store_price_levels(weakly_connected_prices(spark)[1], max_steps=2)
+    for plan in plans:
+        assert re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan) == ["store"]
+    assert len(plans) == 2
+
+
 def test_an_unconverged_fit_is_an_error(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         store_price_levels(weakly_connected_prices(spark)[1], max_steps=2)
