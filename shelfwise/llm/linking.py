@@ -75,7 +75,8 @@ def link_groups(postings: DataFrame, sketches: DataFrame, verified: Callable[[St
         # In a bucket of two, the pair with the hub was the only one.
         previous, members = members, stage(regrouped(members.rows.where("bucket_size > 2").drop("group"), groups))
         previous.release()
-        open_before = still_open
+        # The central hub may be a stranger to its whole crowd, so random ones always get a try.
+        open_before = still_open if attempt else open_before
 
 
 def regrouped(items: DataFrame, groups: DataFrame) -> DataFrame:

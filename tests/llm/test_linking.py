@@ -37,3 +37,9 @@ def test_a_crowd_costs_a_few_comparisons_per_member(spark):
     groups, n_asked = link(spark, {node: [0, 1] for node in range(3000)}, "hash(least(a, b), greatest(a, b)) % 2 = 0")
     assert groups == {frozenset(range(3000))}
     assert n_asked < 10 * 3000
+
+
+def test_a_stranger_at_the_centre_does_not_make_a_crowd_pair_up(spark):
+    groups, n_asked = link(spark, {node: [0] for node in range(2000)} | {-1: [0, 1], -2: [1]}, "a >= 0 AND b >= 0")
+    assert groups == {frozenset(range(2000))}
+    assert n_asked < 4 * 2000
