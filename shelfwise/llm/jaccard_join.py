@@ -76,8 +76,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float, n_orders: int, n_cel
     if not (0 < threshold <= 1 and width >= 1 and n_orders >= 2):
         raise ValueError("The threshold must be above 0 and at most 1, the width at least 1 and the orders at least 2.")
     least = Fraction(str(threshold))
-    counts = cell_counts(docs, lambda texts: np.concatenate(_shingle_sets(texts, width)) % n_cells, n_cells)
-    commonness = np.searchsorted(distinct(counts), counts).clip(max=np.iinfo(np.uint16).max).astype(np.uint16)
+    commonness = _commonness(docs, width, n_cells)
     sign = partial(_signatures, width, least, n_orders, commonness, int(np.median(commonness)))
     signed = docs.select(document_key(), map_texts(sign, _SIGNATURE, "text").alias("signature"))
     sets = with_nodes(signed.select("doc", "signature.*"))
@@ -95,6 +94,13 @@ def _grouped(docs: DataFrame, width: int, threshold: float, n_orders: int, n_cel
     )
 
 
+def _commonness(docs: DataFrame, width: int, n_cells: int) -> np.ndarray:
+    """For each cell of hashed shingles, how far its count lies above the lowest, as far as 16 bits go."""
+    counts = cell_counts(docs, lambda texts: np.concatenate(_shingle_sets(texts, width)) % n_cells, n_cells)
+    counts -= counts.min()
+    return counts.clip(max=np.iinfo(np.uint16).max, out=counts).astype(np.uint16)
+
+
 def _postings(leaders: DataFrame, least: Fraction) -> DataFrame:
     """Each prefix shingle, keyed with every class of sizes from its set's own up to that of its largest partner."""
     size = F.col("size")
