@@ -63,6 +63,11 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return by_window(in_small).unionByName(_numbered_in_slices(in_large, keys, order)).select(*rows.columns, POSITION)
 
 
+def numbered_throughout(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``position`` (bigint), from 1 over a whole table that is expected to be large. The rows are read twice."""
+    return _numbered_in_slices(rows, [], order)
+
+
 def leading(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Keep the first ``count`` rows of each group of any size, with their ``position`` (int).
 
