@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import POSITION
 from shelfwise.llm.documents import unpacked
 from shelfwise.plans.components import links_through
-from shelfwise.plans.ranking import numbered
+from shelfwise.plans.ranking import numbered, numbered_throughout
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 
@@ -45,7 +45,7 @@ def assign_shards(
 
     # Dealing by degree starts the hubs in different shards.
     degrees = edges.rows.groupBy("node").agg(F.count("*").alias("degree")).join(nodes, "node")
-    dealt = numbered(degrees, [], [F.desc("degree"), F.xxhash64("node"), "node"])
+    dealt = numbered_throughout(degrees, [F.desc("degree"), F.xxhash64("node"), "node"])
     placed = stage(dealt.withColumn("shard", ((F.col(POSITION) - 1) % n_shards).cast("int")).drop(POSITION))
     for sweep in range(max_sweeps):
         requests = stage(_requests(edges.rows, placed, sweep))
@@ -60,7 +60,7 @@ def assign_shards(
             break
 
     joined = rows.rows.join(placed.for_join().select("row_no", "shard"), "row_no", "left")
-    unlinked = numbered(joined.where("shard IS NULL"), [], [F.xxhash64("doc_id"), "doc_id", "row_no"])
+    unlinked = numbered_throughout(joined.where("shard IS NULL"), [F.xxhash64("doc_id"), "doc_id", "row_no"])
     filled = unlinked.withColumn("shard", _first_reaching(F.col(POSITION), _room(placed.rows, capacities)))
     sharded = joined.where("shard IS NOT NULL").unionByName(filled.drop(POSITION))
     slotted = numbered(sharded, ["shard"], [F.xxhash64("shard", "doc_id"), "doc_id", "row_no"])
