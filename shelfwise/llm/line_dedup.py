@@ -41,7 +41,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = 72
     the longer one's length. Equal lines always link. A group is what links connect.
 
     Every row comes back with its ``text`` rewritten, and with ``n_lines`` and ``n_removed_lines``,
-    which replace columns of these names. Lines without a letter or digit always stay, and a null text
+    which replace columns of these names. Lines of only punctuation always stay, and a null text
     stays null. Null ids come last. Rows with the same id and text are one document and get one result.
     """
     rewritten = _rewritten(docs, min_similarity, max_bits)
