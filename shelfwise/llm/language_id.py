@@ -20,7 +20,7 @@ from shelfwise.llm.batches import SLICE_BYTES, map_texts, slices_of, struct_arra
 from shelfwise.llm.documents import unpacked
 from shelfwise.llm.words import by_character, code_points, mixed, places_in, positions, runs, span_hashes
 from shelfwise.plans.ranking import leading
-from shelfwise.plans.scratch import stage
+from shelfwise.plans.scratch import lookup_table, stage
 
 UNDETERMINED = "und"
 
@@ -28,6 +28,7 @@ _LABELS = "struct<lang_pred string, score double, spans array<struct<start int,
 _FEATURE_BITS = 18
 _AFFIX_LENGTHS = (3, 4)
 _MIN_LEXICON_COUNT = 3
+_LOTS = 1 << 52
 _PASSAGE_CHARS = 600
 _MAX_SPAN_WORDS = 24
 _SEQUENCE_WORDS = 64
@@ -163,10 +164,10 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 500, lexicon_size: i
     ``docs_per_language`` distinct texts per language, chosen by a hash.
     """
     usable = docs.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    lot = F.xxhash64("text")
-    start = F.pmod(lot, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    lots = stage(leading(usable.select("lang", lot.alias("lot")).distinct(), ["lang"], ["lot"], docs_per_language))
-    drawn = usable.withColumn("lot", lot).join(lots.for_join(), ["lang", "lot"], "left_semi")
+    lot = F.pmod(F.xxhash64("text"), F.lit(_LOTS))
+    start = (lot % (F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(0)) + 1)).cast("int") + 1
+    lots = _lowest_lots(usable.select("lang", lot.alias("lot")), docs_per_language)
+    drawn = usable.withColumn("lot", lot).join(lookup_table(lots), ["lang", "lot"], "left_semi")
     passages = drawn.select("lot", "lang", utf8(F.substring("text", start, _PASSAGE_CHARS))).distinct()
     sample = sorted((lot, lang, bytes(passage)) for lot, lang, passage in passages.collect())
 
@@ -197,6 +198,14 @@ def _letter_unit(character: str) -> int:
     return ord(character.lower()[0]) % 0xFFFF + 1 if unicodedata.category(character)[0] in "LM" else 0
 
 
+def _lowest_lots(lots: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` distinct lots of each language. Lots are spread evenly, so only the lowest few are ranked."""
+    distinct = stage(lots.distinct()).rows
+    sizes = lookup_table(distinct.groupBy("lang").agg(F.count("*").alias("n")))
+    low = distinct.join(sizes, "lang").where(F.col("lot") / _LOTS * F.col("n") < count)
+    return leading(low, ["lang"], ["lot"], count).select("lang", "lot")
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
