@@ -1,12 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Each distinct normalised line gets a 512-bit SimHash of its set of four-byte grams, cut into 16
-blocks. Lines that share a block are candidates: by the pigeonhole principle these include all lines
-whose fingerprints differ in up to 15 bits, and most that differ in up to 45. Blocks of 32 bits keep
-chance meetings rare among billions of lines. An exact edit distance has the last word.
+Each distinct normalised line gets a 512-bit SimHash of its grams, cut into 16 blocks. Lines that share
+a block are candidates: by the pigeonhole principle these include all lines whose fingerprints differ in
+up to 15 bits, and most that differ in up to 100, since an edit's damage gathers in some blocks (see
+``simhash``). Blocks of 32 bits keep chance meetings rare. An exact edit distance has the last word.
 """
 
-import hashlib
 from fractions import Fraction
 from functools import partial
 
@@ -19,20 +18,18 @@ from pyspark.sql import functions as F
 from shelfwise.llm.batches import map_texts, struct_array
 from shelfwise.llm.documents import document_key, keyed, unpacked
 from shelfwise.llm.edit_distance import within_edits
-from shelfwise.llm.linking import SKETCH_BITS, SKETCH_WORDS, link_groups, nodes_of, regrouped, with_ends, with_nodes
-from shelfwise.llm.words import distinct, folded, positions
+from shelfwise.llm.linking import SKETCH_WORDS, link_groups, nodes_of, regrouped, with_ends, with_nodes
+from shelfwise.llm.simhash import BLOCK_BITS, fingerprints
+from shelfwise.llm.words import folded
 from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
 
 _LINES = "array<struct<line_no int, size int, digest binary, bits array<bigint>>>"
 _ZEROED = bytes.maketrans(b"123456789", b"000000000")
-_BLOCK_BITS = 32
-# Grams are first summed with random signs into this many cells, so that one matrix product gives all the bits.
-_CELL_BITS = 8
-_GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
-_LINES_AT_ONCE = 256
+# Lines at a tenth of their length from one another seldom differ in more bits; strangers do in about 256.
+_MAX_BITS = 144
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = 72) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = _MAX_BITS) -> DataFrame:
     """Keep only the first occurrence of each group of similar lines: by ``doc_id``, then by position.
 
     Lines end at line feeds and are compared in lower case, with every digit as 0 and one space for
@@ -48,7 +45,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = 72
     return unpacked(rewritten, **{name: F.col(name) for name in ("text", "n_lines", "n_removed_lines")})
 
 
-def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = 72) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = _MAX_BITS) -> DataFrame:
     """Like ``dedup_lines``, but add no columns, and drop the documents that the removals leave blank."""
     rewritten = _rewritten(docs, min_similarity, max_bits)
     # A generator filters without building each text a second time, as a pushed-down condition would.
@@ -67,8 +64,7 @@ def _rewritten(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFra
 
 def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
     """``(doc, removed)``: the numbers of the lines that each document loses."""
-    describe = partial(_described_lines, _hyperplanes())
-    lines = with_nodes(docs.select(document_key(), F.inline(map_texts(describe, _LINES, "text"))))
+    lines = with_nodes(docs.select(document_key(), F.inline(map_texts(_described_lines, _LINES, "text"))))
     leaders = lines.where("is_leader")
     reach = F.ceil(F.col("size") / min_similarity).alias("reach")
     postings = leaders.select(F.explode(_blocks(F.col("bits"))).alias("key"), "node", "size", reach)
@@ -83,9 +79,9 @@ def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFram
 
 def _blocks(bits: Column) -> Column:
     """The fingerprint's blocks, each tagged with its number."""
-    shifted = [F.shiftright(bits[word], shift) for word in range(SKETCH_WORDS) for shift in range(0, 64, _BLOCK_BITS)]
-    mask = (1 << _BLOCK_BITS) - 1
-    return F.array(*[block.bitwiseAND(mask) + (number << _BLOCK_BITS) for number, block in enumerate(shifted)])
+    shifted = [F.shiftright(bits[word], shift) for word in range(SKETCH_WORDS) for shift in range(0, 64, BLOCK_BITS)]
+    mask = (1 << BLOCK_BITS) - 1
+    return F.array(*[block.bitwiseAND(mask) + (number << BLOCK_BITS) for number, block in enumerate(shifted)])
 
 
 def _verified(docs: DataFrame, leaders: DataFrame, tolerance: Fraction, pairs: Staged) -> DataFrame:
@@ -114,35 +110,14 @@ def _normalised_lines(text: bytes) -> list[bytes]:
     return [b" ".join(line.split()) for line in folded(text).translate(_ZEROED).split(b"\n")]
 
 
-def _hyperplanes() -> np.ndarray:
-    """A fixed matrix of random signs, one column per bit."""
-    noise = np.frombuffer(hashlib.shake_128(b"simhash").digest(SKETCH_BITS << _CELL_BITS), np.int8)
-    return np.where(noise < 0, -1, 1).astype(np.float32).reshape(-1, SKETCH_BITS)
-
-
-def _simhashes(hyperplanes: np.ndarray, lines: list[bytes]) -> np.ndarray:
-    """The words of the lines' fingerprints, line after line. Each line is read with two spaces around it."""
-    data = b"  " + b"  ".join(lines) + b"  "
-    n_grams = np.array([len(line) + 1 for line in lines])
-    gram_at = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)) * _GRAM_MULTIPLIER
-    gram_at = (gram_at ^ gram_at >> 15) * _GRAM_MULTIPLIER
-    grams = gram_at[positions(np.cumsum(n_grams + 1) - (n_grams + 1), n_grams)]
-    grams_by_line = distinct(np.repeat(np.arange(len(lines)) << 32, n_grams) | grams)
-    # A gram's first bits choose its cell, and the next one its sign.
-    votes = np.bincount(grams_by_line >> (31 - _CELL_BITS), minlength=2 * len(lines) << _CELL_BITS)
-    cells = (votes[::2] - votes[1::2]).astype(np.float32).reshape(len(lines), -1)
-    return np.packbits(cells @ hyperplanes > 0).view(np.int64)
-
-
-def _described_lines(hyperplanes: np.ndarray, texts: list[bytes]) -> pa.Array:
+def _described_lines(texts: list[bytes]) -> pa.Array:
     per_text = [[(line_no, line) for line_no, line in enumerate(_normalised_lines(text)) if line] for text in texts]
     lines = [line for numbered in per_text for _, line in numbered]
-    bits = [_simhashes(hyperplanes, lines[at : at + _LINES_AT_ONCE]) for at in range(0, len(lines), _LINES_AT_ONCE)]
     described = struct_array(
         line_no=[line_no for numbered in per_text for line_no, _ in numbered],
         size=[len(line.decode()) for line in lines],
         digest=[xxhash.xxh3_128_digest(line) for line in lines],
-        bits=pa.FixedSizeListArray.from_arrays(np.concatenate([np.zeros(0, np.int64), *bits]), SKETCH_WORDS),
+        bits=pa.FixedSizeListArray.from_arrays(fingerprints(lines).ravel().view(np.int64), SKETCH_WORDS),
     )
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, per_text)], dtype=np.int32), described)
 

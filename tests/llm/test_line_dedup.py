@@ -9,6 +9,7 @@ import pytest
 from shelfwise.llm import line_dedup
 from shelfwise.llm.edit_distance import within_edits
 from shelfwise.llm.line_dedup import dedup_lines, drop_repeated_lines
+from shelfwise.llm.simhash import fingerprints
 from tests.llm.corpus import CLASHING_NAMES, prose, table
 from tests.support.plain_tables import components
 from tests.support.results import assert_same_rows, rows_of
@@ -44,10 +45,6 @@ def result(spark):
     return dedup_lines(table(spark, ROWS)).toArrow()
 
 
-def fingerprint_blocks(lines):
-    return line_dedup._simhashes(line_dedup._hyperplanes(), lines).view(np.uint32).reshape(len(lines), -1)
-
-
 def test_the_first_occurrence_stays_and_odd_rows_pass(result):
     expected = [
         (1, f"Page 1 of 9\n\n---\n{FOOTER}\nfirst", 6, 1),
@@ -69,11 +66,11 @@ def test_removals_equal_those_of_comparing_all_pairs(result):
     normalised = {doc_id: line_dedup._normalised_lines((text or "").encode()) for doc_id, text in ordered}
     places = [(doc_id, number) for doc_id, lines in normalised.items() for number, line in enumerate(lines) if line]
     lines = [normalised[doc_id][number] for doc_id, number in places]
-    blocks = fingerprint_blocks(lines)
+    blocks = fingerprints(lines)
 
     def linked(a, b):
         differences = np.bitwise_count(blocks[a] ^ blocks[b])
-        if differences.all() or differences.sum() > 72:
+        if differences.all() or differences.sum() > 144:
             return False
         left, right = lines[a].decode(), lines[b].decode()
         return within_edits(left, right, max(len(left), len(right)) // 10)
@@ -89,8 +86,8 @@ def test_removals_equal_those_of_comparing_all_pairs(result):
 
 def test_slightly_changed_lines_share_a_block_and_unrelated_ones_do_not():
     lines = ["".join(RNG.choices("etaoinshrdlu  ", k=500)) for _ in range(200)]
-    originals = fingerprint_blocks([line.encode() for line in lines])
-    changed = fingerprint_blocks([mistyped(line, 1).encode() for line in lines])
+    originals = fingerprints([line.encode() for line in lines])
+    changed = fingerprints([mistyped(line, 1).encode() for line in lines])
     assert (originals == changed).any(axis=1).mean() >= 0.9
     assert not (originals[1:] == originals[:-1]).any()
 
@@ -99,3 +96,11 @@ def test_documents_that_are_left_blank_are_dropped(spark):
     rows = [(1, "a\nb"), (2, "b\n\na"), (3, "c\na"), (4, " "), (5, None)]
     expected = [(1, "a\nb"), (3, "c"), (4, " "), (5, None)]
     assert_same_rows(drop_repeated_lines(table(spark, rows)), [(*row, *CLASHING_NAMES) for row in expected])
+
+
+def test_short_lines_with_a_typing_error_go_and_those_beyond_the_threshold_stay(spark):
+    lines = ["".join(RNG.choices("etaoinshrdlu", k=60)) for _ in range(100)]
+    near, far = [mistyped(line, 1) for line in lines], [line[:-8] + "zzzzzzzz" for line in lines]
+    docs = table(spark, [(n, "\n".join(text)) for n, text in enumerate([lines, near, far])])
+    n_removed = dict(rows_of(dedup_lines(docs).select("doc_id", "n_removed_lines")))
+    assert n_removed[0] == n_removed[2] == 0 and n_removed[1] >= 92
