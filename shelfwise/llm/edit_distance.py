@@ -7,6 +7,25 @@ import numpy as np
 # After a difference, two texts are back in step where they share this many characters.
 _ANCHOR = 20
 _STEP = 32
+_MAX_BAND_LIMIT = 200
+_PAIRS_AT_ONCE = 512
+
+
+def each_within_edits(pairs: list[tuple[str, str, int]]) -> np.ndarray:
+    """``within_edits`` for many ``(left, right, limit)``. Those in doubt are measured side by side."""
+    within, doubtful = np.zeros(len(pairs), bool), []
+    for number, (left, right, limit) in enumerate(pairs):
+        if limit > _MAX_BAND_LIMIT or abs(len(left) - len(right)) > limit:
+            within[number] = within_edits(left, right, limit)
+        elif _greedy_edits(left, right, limit) <= limit:
+            within[number] = True
+        else:
+            doubtful.append(number)
+    doubtful.sort(key=lambda number: len(pairs[number][0]))
+    for at in range(0, len(doubtful), _PAIRS_AT_ONCE):
+        some = doubtful[at : at + _PAIRS_AT_ONCE]
+        within[some] = _within_band(*zip(*[pairs[number] for number in some]))
+    return within
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
@@ -39,6 +58,35 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _within_band(lefts: tuple[str, ...], rights: tuple[str, ...], limits: tuple[int, ...]) -> np.ndarray:
+    """Fill only the diagonals of the distance tables that the limits can reach, with a column per pair.
+
+    A cell holds its distance less its diagonal's number, which turns insertions into a running minimum.
+    """
+    reach, lengths = max(limits), np.array([len(left) for left in lefts])
+    n_rows, width = lengths.max(), 2 * reach + 1
+    left_codes = _code_columns(lefts, n_rows + 1)
+    right_codes = _code_columns([" " * reach + right for right in rights], n_rows + width)
+    cells = np.zeros((width, len(lefts)), np.int16 if n_rows < 30_000 else np.int32)
+    cells[:reach] = width
+    last_rows = cells.copy()
+    for row in range(n_rows):
+        deleted = cells[1:] + 2
+        cells += right_codes[row : row + width] != left_codes[row]
+        np.minimum(cells[:-1], deleted, out=cells[:-1])
+        for power in range((width - 1).bit_length()):
+            cells[1 << power :] = np.minimum(cells[1 << power :], cells[: -(1 << power)])
+        if len(ending := np.flatnonzero(lengths == row + 1)):
+            last_rows[:, ending] = cells[:, ending]
+    diagonals = [len(right) for right in rights] - lengths
+    return last_rows[diagonals + reach, np.arange(len(lefts))] + diagonals <= limits
+
+
+def _code_columns(texts: list[str] | tuple[str, ...], length: int) -> np.ndarray:
+    codes = np.frombuffer("".join(text.ljust(length) for text in texts).encode("utf-32-le"), np.uint32)
+    return codes.astype(np.min_scalar_type(codes.max())).reshape(len(texts), length).T.copy()
+
+
 def _greedy_edits(left: str, right: str, limit: int) -> int:
     """An upper bound in linear time, given up beyond ``limit``: retype from each difference to the next anchor."""
     i = j = edits = 0

@@ -6,6 +6,7 @@ up to 15 bits, and most that differ in up to 100, since an edit's damage gathers
 ``simhash``). Blocks of 32 bits keep chance meetings rare. An exact edit distance has the last word.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import map_texts, struct_array
 from shelfwise.llm.documents import document_key, keyed, unpacked
-from shelfwise.llm.edit_distance import within_edits
+from shelfwise.llm.edit_distance import each_within_edits
 from shelfwise.llm.linking import SKETCH_WORDS, link_groups, nodes_of, regrouped, with_ends, with_nodes
-from shelfwise.llm.simhash import BLOCK_BITS, fingerprints
-from shelfwise.llm.words import folded
+from shelfwise.llm.simhash import BLOCK_BITS, N_BLOCKS, fingerprints
+from shelfwise.llm.words import distinct, folded
 from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
 
 _LINES = "array<struct<line_no int, size int, digest binary, bits array<bigint>>>"
 _ZEROED = bytes.maketrans(b"123456789", b"000000000")
 # Lines at a tenth of their length from one another seldom differ in more bits; strangers do in about 256.
 _MAX_BITS = 144
+_KEYS_PER_RANGE = 1 << 20
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = _MAX_BITS) -> DataFrame:
@@ -66,14 +68,19 @@ def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFram
     """``(doc, removed)``: the numbers of the lines that each document loses."""
     lines = with_nodes(docs.select(document_key(), F.inline(map_texts(_described_lines, _LINES, "text"))))
     leaders = lines.where("is_leader")
-    reach = F.ceil(F.col("size") / min_similarity).alias("reach")
-    postings = leaders.select(F.explode(_blocks(F.col("bits"))).alias("key"), "node", "size", reach)
-    sketches = leaders.select("node", "bits", F.lit(max_bits / 2).alias("slack"))
-    groups = link_groups(postings, sketches, partial(_verified, docs, leaders, 1 - Fraction(str(min_similarity))))
-
-    places = regrouped(lines.select("node", F.struct("doc", "line_no").alias("place")), groups)
-    ends = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    later = places.join(lookup_table(ends.where("n > 1").drop("n")), "group").where("place != first")
+    blocks = leaders.select(F.explode(_blocks(F.col("bits"))).alias("key"), "node", "size")
+    shared = stage(blocks.join(lookup_table(_shared_blocks(leaders)), "key", "left_semi")).rows
+    postings = _distinct_buckets(shared).withColumn("reach", F.ceil(F.col("size") / min_similarity))
+    involved = stage(leaders.join(lookup_table(postings.select("node").distinct()), "node", "left_semi")).rows
+    sketches = involved.select("node", "bits", F.lit(max_bits / 2).alias("slack"))
+    texts, tolerance = _line_texts(docs, involved), 1 - Fraction(str(min_similarity))
+    groups = link_groups(postings, sketches, partial(_verified, texts, tolerance))
+
+    grouped = regrouped(lines.select("node", "is_leader", F.struct("doc", "line_no").alias("place")), groups)
+    repeated = grouped.where("NOT is_leader OR node != group").select("group").distinct()
+    places = grouped.join(lookup_table(repeated), "group", "left_semi")
+    firsts = places.groupBy("group").agg(F.min("place").alias("first"))
+    later = places.join(lookup_table(firsts), "group").where("place != first")
     return later.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("removed"))
 
 
@@ -84,25 +91,62 @@ def _blocks(bits: Column) -> Column:
     return F.array(*[block.bitwiseAND(mask) + (number << BLOCK_BITS) for number, block in enumerate(shifted)])
 
 
-def _verified(docs: DataFrame, leaders: DataFrame, tolerance: Fraction, pairs: Staged) -> DataFrame:
-    involved = leaders.join(nodes_of(pairs), "node", "left_semi")
+def _shared_blocks(leaders: DataFrame) -> DataFrame:
+    """The ``key`` of each block that several lines have. Few do, so keys travel as sorted runs and not as rows."""
+    span = (N_BLOCKS << BLOCK_BITS) // (N_BLOCKS * leaders.count() // _KEYS_PER_RANGE + 1)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = np.sort(_block_rows(batch["bits"]) + (np.arange(N_BLOCKS) << BLOCK_BITS), axis=None)
+            # Two of a kind are proof enough, so a crowd's key is no burden to its range.
+            keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+            starts = np.flatnonzero(np.diff(keys // span, prepend=-1))
+            runs = [run.tobytes() for run in np.split(keys, starts[1:])]
+            yield pa.record_batch({"range": keys[starts] // span, "keys": runs})
+
+    def repeated(runs: pa.Table) -> pa.Table:
+        keys = np.sort(np.frombuffer(b"".join(runs["keys"].to_pylist()), np.int64))
+        return pa.table({"key": distinct(keys[1:][keys[1:] == keys[:-1]])})
+
+    runs = leaders.select("bits").mapInArrow(cut, "range bigint, keys binary")
+    return runs.groupBy("range").applyInArrow(repeated, "key bigint")
+
+
+def _distinct_buckets(postings: DataFrame) -> DataFrame:
+    """Near copies meet in many buckets. Of buckets with the same members, only the first is needed."""
+    members = [F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("members")]
+    keys = postings.groupBy("key").agg(*members).groupBy("first", "members").agg(F.min("key").alias("key"))
+    return postings.join(lookup_table(keys.select("key")), "key", "left_semi")
+
+
+def _block_rows(bits: pa.Array) -> np.ndarray:
+    return bits.flatten().to_numpy().view(np.uint32).reshape(-1, N_BLOCKS)
+
+
+def _line_texts(docs: DataFrame, involved: DataFrame) -> DataFrame:
+    """``(node, line)`` for the lines that may be compared, fetched in one pass over the documents."""
     wanted = involved.groupBy("doc").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     found = docs.select(document_key(), "text").join(lookup_table(wanted), "doc")
     picked = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    texts = stage(picked.select("node", F.col("lines")[F.col("line_no")].alias("line")).distinct())
+    return stage(picked.select("node", F.col("lines")[F.col("line_no")].alias("line")).distinct()).rows
+
+
+def _verified(texts: DataFrame, tolerance: Fraction, pairs: Staged) -> DataFrame:
     are_similar = map_texts(partial(_are_similar, tolerance), "boolean", "left.line", "right.line")
-    return with_ends(pairs.rows, texts.rows).where(are_similar).select("a", "b")
+    return with_ends(pairs.rows, texts.join(nodes_of(pairs), "node", "left_semi")).where(are_similar).select("a", "b")
 
 
 def _without_lines(docs: DataFrame) -> DataFrame:
-    split = docs.select("row", F.split("row.text", "\n").alias("lines"), F.coalesce("removed", F.array()).alias("gone"))
-    n_lines = F.array_size("lines")
-    staying = F.array_except(F.sequence(F.lit(0), n_lines - 1), "gone")
+    """Only the texts that lose a line are taken apart."""
+    split = docs.select("row", "removed", F.when(F.isnotnull("removed"), F.split("row.text", "\n")).alias("lines"))
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
+    rest = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
+    n_line_feeds = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
     return split.select(
         "row",
-        F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n").alias("text"),
-        F.zeroifnull(n_lines).alias("n_lines"),
-        F.array_size("gone").alias("n_removed_lines"),
+        F.coalesce(rest, "row.text").alias("text"),
+        F.coalesce(F.array_size("lines"), n_line_feeds + 1, F.lit(0)).alias("n_lines"),
+        F.zeroifnull(F.array_size("removed")).alias("n_removed_lines"),
     )
 
 
@@ -122,6 +166,8 @@ def _described_lines(texts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, per_text)], dtype=np.int32), described)
 
 
-def _are_similar(tolerance: Fraction, lefts: list[bytes], rights: list[bytes]) -> list[bool]:
-    pairs = ([_normalised_lines(line)[0].decode() for line in pair] for pair in zip(lefts, rights))
-    return [within_edits(left, right, int(tolerance * max(len(left), len(right)))) for left, right in pairs]
+def _are_similar(tolerance: Fraction, lefts: list[bytes], rights: list[bytes]) -> np.ndarray:
+    plain = {line: _normalised_lines(line)[0].decode() for line in {*lefts, *rights}}
+    edits, per_length = tolerance.as_integer_ratio()
+    pairs = zip(map(plain.get, lefts), map(plain.get, rights))
+    return each_within_edits([(a, b, max(len(a), len(b)) * edits // per_length) for a, b in pairs])
