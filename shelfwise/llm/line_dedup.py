@@ -9,6 +9,7 @@ up to 15 bits, and most that differ in up to 100, since an edit's damage gathers
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import map_texts, struct_array
+from shelfwise.llm.batches import map_texts, struct_array, utf8
 from shelfwise.llm.documents import document_key, keyed, unpacked
 from shelfwise.llm.edit_distance import each_within_edits
-from shelfwise.llm.linking import SKETCH_WORDS, link_groups, nodes_of, regrouped, with_ends, with_nodes
+from shelfwise.llm.linking import SKETCH_WORDS, TILE, link_groups, nodes_of, regrouped, with_ends, with_nodes
 from shelfwise.llm.simhash import BLOCK_BITS, N_BLOCKS, fingerprints
 from shelfwise.llm.words import distinct, folded
 from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
@@ -29,6 +30,8 @@ _ZEROED = bytes.maketrans(b"123456789", b"000000000")
 # Lines at a tenth of their length from one another seldom differ in more bits; strangers do in about 256.
 _MAX_BITS = 144
 _KEYS_PER_RANGE = 1 << 20
+_LOAD_BYTES, _POSTING_BYTES = 4 << 20, 200
+_PAIRS_AT_ONCE = 20_000
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.9, max_bits: int = _MAX_BITS) -> DataFrame:
@@ -74,7 +77,8 @@ def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFram
     involved = stage(leaders.join(lookup_table(postings.select("node").distinct()), "node", "left_semi")).rows
     sketches = involved.select("node", "bits", F.lit(max_bits / 2).alias("slack"))
     texts, tolerance = _line_texts(docs, involved), 1 - Fraction(str(min_similarity))
-    groups = link_groups(postings, sketches, partial(_verified, texts, tolerance))
+    in_tiles = partial(_links_in_tiles, texts, tolerance, max_bits)
+    groups = link_groups(postings, sketches, partial(_verified, texts, tolerance), in_tiles)
 
     grouped = regrouped(lines.select("node", "is_leader", F.struct("doc", "line_no").alias("place")), groups)
     repeated = grouped.where("NOT is_leader OR node != group").select("group").distinct()
@@ -136,6 +140,54 @@ def _verified(texts: DataFrame, tolerance: Fraction, pairs: Staged) -> DataFrame
     return with_ends(pairs.rows, texts.join(nodes_of(pairs), "node", "left_semi")).where(are_similar).select("a", "b")
 
 
+def _links_in_tiles(
+    texts: DataFrame, tolerance: Fraction, max_bits: int, outsiders: DataFrame, everyone: DataFrame
+) -> DataFrame:
+    """Bring the lines to their tiles and compare them there. Small tiles share a load of a few megabytes."""
+    left, right = (
+        side.select(F.xxhash64(*TILE).alias("tile"), F.lit(name == "left").alias("is_left"), "key", f"{name}.*")
+        for name, side in (("left", outsiders), ("right", everyone))
+    )
+    members = stage(left.union(right), weight=F.sum(F.col("size") + _POSTING_BYTES))
+    load = F.pmod("tile", F.lit(members.figures["weight"] // _LOAD_BYTES + 1))
+    loaded = members.rows.join(texts.hint("merge"), "node").withColumns({"load": load, "line": utf8("line")})
+    return loaded.groupBy("load").applyInArrow(lambda rows: _links(tolerance, max_bits, rows), "a bigint, b bigint")
+
+
+def _links(tolerance: Fraction, max_bits: int, load: pa.Table) -> pa.Table:
+    """Enough links to connect whatever is similar in these tiles, which is fewer than they have members."""
+    load = load.sort_by([("tile", "ascending"), ("is_left", "descending")])
+    nodes, groups, lines = (load[name].to_pylist() for name in ("node", "group", "line"))
+    parents, links, candidates = dict(zip(groups, groups)), [], _candidates(max_bits, load)
+
+    def root(row: int) -> int:
+        group = groups[row]
+        while parents[group] != group:
+            parents[group] = group = parents[parents[group]]
+        return group
+
+    while pairs := list(islice(((a, b) for a, b in candidates if root(a) != root(b)), _PAIRS_AT_ONCE)):
+        for a, b in compress(pairs, _are_similar(tolerance, *[[lines[row] for row in side] for side in zip(*pairs)])):
+            if root(a) != root(b):
+                parents[root(a)] = root(b)
+                links.append({"a": nodes[a], "b": nodes[b]})
+    return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+
+def _candidates(max_bits: int, load: pa.Table) -> Iterator[tuple[int, int]]:
+    """The pairs of rows whose fingerprints are close. A pair belongs to the bucket of the first block it shares."""
+    names = ("tile", "key", "node", "is_left", "is_outside")
+    tiles, keys, nodes, is_left, is_outside = (load[name].to_numpy() for name in names)
+    blocks = _block_rows(load["bits"].combine_chunks())
+    for rows in np.split(np.arange(len(load)), np.flatnonzero(np.diff(tiles)) + 1):
+        lefts, rights = rows[is_left[rows]], rows[~is_left[rows]]
+        differences = np.bitwise_count(blocks[lefts, None] ^ blocks[rights])
+        is_own = differences.argmin(axis=2) == keys[rows[0]] >> BLOCK_BITS
+        is_first_meeting = (nodes[lefts, None] < nodes[rights]) | ~is_outside[rights]
+        a, b = np.nonzero(is_own & is_first_meeting & (differences.sum(axis=2, dtype=np.uint16) <= max_bits))
+        yield from zip(lefts[a].tolist(), rights[b].tolist())
+
+
 def _without_lines(docs: DataFrame) -> DataFrame:
     """Only the texts that lose a line are taken apart."""
     split = docs.select("row", "removed", F.when(F.isnotnull("removed"), F.split("row.text", "\n")).alias("lines"))

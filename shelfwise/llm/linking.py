@@ -16,10 +16,12 @@ from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
+TILE = ["key", "tile_row", "tile_column"]
 
 # Hashes hardly repeat, so Parquet need not try to build dictionaries of them.
 _PLAIN = {"parquet.enable.dictionary": False}
-_TILE_ROWS = 1024
+# A side of a tile has about so many members, or fewer where their sizes would add up to more than this.
+_TILE_ROWS, _TILE_SIZE = 1024, 1 << 23
 # Further hubs are tried while more comparisons than this are open per member, and each try cuts them to this share.
 _OPEN_PER_MEMBER = 2
 _USEFUL_SHRINKAGE = 0.7
@@ -49,12 +51,20 @@ def with_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return pairs.join(packed.toDF("a", "left"), "a").join(packed.toDF("b", "right"), "b")
 
 
-def link_groups(postings: DataFrame, sketches: DataFrame, verified: Callable[[Staged], DataFrame]) -> DataFrame:
+def link_groups(
+    postings: DataFrame,
+    sketches: DataFrame,
+    verified: Callable[[Staged], DataFrame],
+    links_in_tiles: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``(node, group)`` for the nodes that have a link, where a group is a connected set named by a member.
 
     ``postings`` are ``(key, node, size, reach)`` and ``sketches`` are ``(node, bits, slack)``. Two
     nodes are linked if they have postings with the same key and neither size is above the other's
     reach, their sketches differ in no more bits than their two slacks, and ``verified`` keeps the pair.
+
+    Where many near misses pass the sketches, their pairs should never become rows. ``links_in_tiles`` then
+    decides what the hubs leave open: it takes the two sides of ``_tiles`` and returns links ``(a, b)``.
     """
     members = stage(_shared(postings))
     affordable = _OPEN_PER_MEMBER * members.n_rows
@@ -67,6 +77,8 @@ def link_groups(postings: DataFrame, sketches: DataFrame, verified: Callable[[St
         still_open = buckets.figures["open"]
         is_last = attempt > 0 and not affordable < still_open < _USEFUL_SHRINKAGE * open_before
         contested = members.rows.join(buckets.for_join(), "key")
+        if is_last and links_in_tiles:
+            return lookup_table(_merged(groups, links_in_tiles(*_tiles(contested, sketches))))
         pairs = stage((_remaining_pairs if is_last else _hub_pairs)(contested, sketches))
         if pairs.n_rows:
             groups = lookup_table(_merged(groups, verified(pairs)))
@@ -111,24 +123,31 @@ def _hub_pairs(contested: DataFrame, sketches: DataFrame) -> DataFrame:
     return with_ends(pairs, sketches).where(_sketches_agree()).select("a", "b")
 
 
-def _remaining_pairs(contested: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Each member outside its bucket's main group meets the other groups there, in tiles of bounded size."""
-    rows = stage(contested.drop("hub").join(sketches, "node")).rows
+def _tiles(contested: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the buckets into tiles of bounded size, in which members outside the main group meet everyone.
+
+    Both sides have the columns of ``TILE`` and a posting: the outsiders as ``left``, everyone as ``right``.
+    """
+    side = F.least(F.lit(_TILE_ROWS), F.ceil(_TILE_SIZE / F.col("hub.size")))
+    rows = stage(contested.withColumn("side", side).drop("hub").join(sketches, "node")).rows
     is_outside = F.col("group") != F.col("main_group")
     posting = F.struct("node", "group", "size", "reach", "bits", "slack", is_outside.alias("is_outside"))
 
     def own_stripe(n_rows: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(n_rows) / _TILE_ROWS))
+        return F.pmod(F.xxhash64("node"), F.ceil(F.col(n_rows) / F.col("side")))
 
     def every_stripe(n_rows: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_rows) / _TILE_ROWS) - 1))
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_rows) / F.col("side")) - 1))
 
-    tile = ["key", "tile_row", "tile_column"]
     outsiders = rows.where(is_outside).select("key", own_stripe("n_outside"), every_stripe("n_members"), posting)
     everyone = rows.select("key", every_stripe("n_outside"), own_stripe("n_members"), posting)
+    return outsiders.toDF(*TILE, "left"), everyone.toDF(*TILE, "right")
+
+
+def _remaining_pairs(contested: DataFrame, sketches: DataFrame) -> DataFrame:
+    outsiders, everyone = _tiles(contested, sketches)
     return (
-        outsiders.toDF(*tile, "left")
-        .join(everyone.toDF(*tile, "right").hint("merge"), tile)
+        outsiders.join(everyone.hint("merge"), TILE)
         .where("left.group != right.group AND (left.node < right.node OR NOT right.is_outside)")
         .where("left.size <= right.reach AND right.size <= left.reach")
         .where(_sketches_agree())

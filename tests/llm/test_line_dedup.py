@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfwise.llm import line_dedup
+from shelfwise.llm import line_dedup, linking
 from shelfwise.llm.edit_distance import within_edits
 from shelfwise.llm.line_dedup import dedup_lines, drop_repeated_lines
 from shelfwise.llm.simhash import fingerprints
@@ -38,11 +38,16 @@ PLAIN_ROWS = [
 ]
 ROWS = PLAIN_ROWS + [(10 + n, f"{prose(RNG, 20)}\n{mistyped(FOOTER, n % 12)}") for n in range(80)]
 ROWS += [(100 + n, "la " * n + "\n" + "la " * n + "di " * (40 - n)) for n in range(2, 40, 3)]
+# A crowd of near misses, in which each line is similar only to its twin, so that no hub connects them.
+STEM, *ENDINGS = ("".join(RNG.choices("etaoinshrdlu", k=length)) for length in [200] + [40] * 60)
+ROWS += [(200 + n, f"{STEM}{ending}\n{STEM}{mistyped(ending, 10)}") for n, ending in enumerate(ENDINGS)]
 
 
 @pytest.fixture(scope="module")
 def result(spark):
-    return dedup_lines(table(spark, ROWS)).toArrow()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(linking, "_TILE_ROWS", 8)
+        return dedup_lines(table(spark, ROWS)).toArrow()
 
 
 def test_the_first_occurrence_stays_and_odd_rows_pass(result):
