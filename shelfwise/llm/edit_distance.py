@@ -7,17 +7,21 @@ import numpy as np
 # After a difference, two texts are back in step where they share this many characters.
 _ANCHOR = 20
 _STEP = 32
-_MAX_BAND_LIMIT = 200
+# Up to the first limit a band of the table is cheaper than a greedy try, and up to the second than a whole table.
+_CHEAP_BAND_LIMIT, _MAX_BAND_LIMIT = 70, 200
 _PAIRS_AT_ONCE = 512
 
 
 def each_within_edits(pairs: list[tuple[str, str, int]]) -> np.ndarray:
     """``within_edits`` for many ``(left, right, limit)``. Those in doubt are measured side by side."""
+    pairs = [(*_differing_parts(left, right), limit) for left, right, limit in pairs]
     within, doubtful = np.zeros(len(pairs), bool), []
     for number, (left, right, limit) in enumerate(pairs):
-        if limit > _MAX_BAND_LIMIT or abs(len(left) - len(right)) > limit:
+        if max(len(left), len(right)) <= limit:
+            within[number] = True
+        elif limit > _MAX_BAND_LIMIT or abs(len(left) - len(right)) > limit:
             within[number] = within_edits(left, right, limit)
-        elif _greedy_edits(left, right, limit) <= limit:
+        elif limit > _CHEAP_BAND_LIMIT and _greedy_edits(left, right, limit) <= limit:
             within[number] = True
         else:
             doubtful.append(number)
@@ -58,28 +62,40 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _differing_parts(left: str, right: str) -> tuple[str, str]:
+    """Two texts without the bulk of their common beginning and end, which leaves their distance as it is."""
+    start, i, j = 0, len(left), len(right)
+    n_spare = min(i, j) // _STEP
+    while n_spare and left[start : start + _STEP] == right[start : start + _STEP]:
+        start, n_spare = start + _STEP, n_spare - 1
+    while n_spare and left[i - _STEP : i] == right[j - _STEP : j]:
+        i, j, n_spare = i - _STEP, j - _STEP, n_spare - 1
+    return left[start:i], right[start:j]
+
+
 def _within_band(lefts: tuple[str, ...], rights: tuple[str, ...], limits: tuple[int, ...]) -> np.ndarray:
     """Fill only the diagonals of the distance tables that the limits can reach, with a column per pair.
 
     A cell holds its distance less its diagonal's number, which turns insertions into a running minimum.
     """
-    reach, lengths = max(limits), np.array([len(left) for left in lefts])
-    n_rows, width = lengths.max(), 2 * reach + 1
+    lengths = np.array([len(left) for left in lefts])
+    diagonals = [len(right) for right in rights] - lengths
+    # A path that strays below the main diagonal pays for the way back too.
+    below = (limits - diagonals) // 2
+    n_rows, width = lengths.max(), max(limits) + 1
     left_codes = _code_columns(lefts, n_rows + 1)
-    right_codes = _code_columns([" " * reach + right for right in rights], n_rows + width)
-    cells = np.zeros((width, len(lefts)), np.int16 if n_rows < 30_000 else np.int32)
-    cells[:reach] = width
-    last_rows = cells.copy()
+    right_codes = _code_columns([" " * n + right for n, right in zip(below.tolist(), rights)], n_rows + width)
+    cells = np.where(np.arange(width)[:, None] < below, 2 * width, 0).astype(np.int16 if n_rows < 30_000 else np.int32)
+    last_rows, ends = cells.copy(), set(lengths.tolist())
     for row in range(n_rows):
         deleted = cells[1:] + 2
         cells += right_codes[row : row + width] != left_codes[row]
         np.minimum(cells[:-1], deleted, out=cells[:-1])
         for power in range((width - 1).bit_length()):
             cells[1 << power :] = np.minimum(cells[1 << power :], cells[: -(1 << power)])
-        if len(ending := np.flatnonzero(lengths == row + 1)):
-            last_rows[:, ending] = cells[:, ending]
-    diagonals = [len(right) for right in rights] - lengths
-    return last_rows[diagonals + reach, np.arange(len(lefts))] + diagonals <= limits
+        if row + 1 in ends:
+            np.copyto(last_rows, cells, where=lengths == row + 1)
+    return last_rows[diagonals + below, np.arange(len(lefts))] + diagonals <= limits
 
 
 def _code_columns(texts: list[str] | tuple[str, ...], length: int) -> np.ndarray:

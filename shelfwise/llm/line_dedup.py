@@ -22,12 +22,12 @@ from shelfwise.llm.documents import document_key, keyed, unpacked
 from shelfwise.llm.edit_distance import each_within_edits
 from shelfwise.llm.linking import SKETCH_WORDS, TILE, link_groups, nodes_of, regrouped, with_ends, with_nodes
 from shelfwise.llm.simhash import BLOCK_BITS, N_BLOCKS, fingerprints
-from shelfwise.llm.words import distinct, folded
+from shelfwise.llm.words import SPACE, distinct, folded
 from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
 
 _LINES = "array<struct<line_no int, size int, digest binary, bits array<bigint>>>"
 _ZEROED = bytes.maketrans(b"123456789", b"000000000")
-# Lines at a tenth of their length from one another seldom differ in more bits; strangers do in about 256.
+# Similar lines that share a block seldom differ in more bits; strangers do in about 256.
 _MAX_BITS = 144
 _KEYS_PER_RANGE = 1 << 20
 _LOAD_BYTES, _POSTING_BYTES = 4 << 20, 200
@@ -203,7 +203,9 @@ def _without_lines(docs: DataFrame) -> DataFrame:
 
 
 def _normalised_lines(text: bytes) -> list[bytes]:
-    return [b" ".join(line.split()) for line in folded(text).translate(_ZEROED).split(b"\n")]
+    codes = np.frombuffer(b" " + folded(text).translate(_ZEROED), np.uint8)
+    is_solid = codes != SPACE
+    return [line.strip() for line in codes[1:][is_solid[1:] | is_solid[:-1]].tobytes().split(b"\n")]
 
 
 def _described_lines(texts: list[bytes]) -> pa.Array:

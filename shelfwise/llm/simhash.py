@@ -16,7 +16,8 @@ _SEATS = _VOTERS * N_BLOCKS
 _NOBODY = np.uint32(0xFFFFFFFF)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PADDING = b"  "
-_LINES_AT_ONCE = 512
+# Few enough for the seats, and then for the grams, to stay in the processor's cache.
+_LINES_AT_ONCE, _LINES_SEATED_AT_ONCE = 1024, 96
 
 # Long lines share many narrow grams by chance. Each block turns to wide ones at a length of its own,
 # and these lie far enough apart for lines of similar length to disagree about one block at most.
@@ -43,7 +44,14 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def _voters(lines: list[bytes], width: int) -> np.ndarray:
-    """The hash of the gram in each seat of each line. A hash names its seat, and the lowest hash takes it."""
+    """The hash of the gram in each seat of each line."""
+    step = _LINES_SEATED_AT_ONCE
+    seated = np.concatenate([_seated(lines[at : at + step], width) for at in range(0, len(lines), step)])
+    return _filled(seated).reshape(len(lines), _SEATS)
+
+
+def _seated(lines: list[bytes], width: int) -> np.ndarray:
+    """The seats, line after line. A gram's hash names its seat, and the lowest hash takes it."""
     lengths = np.array([len(line) + len(_PADDING) for line in lines])
     ends = np.cumsum(lengths)
     data = _PADDING.join([b"", *lines, bytes(width)])
@@ -53,7 +61,7 @@ def _voters(lines: list[bytes], width: int) -> np.ndarray:
     grams[ends[:, None] - np.arange(1, width - len(_PADDING))] = _NOBODY
     seated = np.full(len(lines) * _SEATS, _NOBODY)
     np.minimum.at(seated, np.repeat(np.arange(len(lines)) * _SEATS, lengths) + ((grams >> 8) * _SEATS >> 24), grams)
-    return _filled(seated).reshape(len(lines), _SEATS)
+    return seated
 
 
 # For each seat, the ways to all seats in a fixed random order, an attempt per row.
@@ -65,10 +73,10 @@ def _filled(seated: np.ndarray) -> np.ndarray:
     voters, empty = seated.copy(), np.flatnonzero(seated == _NOBODY)
     seats = empty % _SEATS
     for detours in _DETOURS:
-        voters[empty] = found = seated[empty + detours[seats]]
+        voters[empty] = found = seated.take(empty + detours.take(seats))
         if not len(still := np.flatnonzero(found == _NOBODY)):
             break
-        empty, seats = empty[still], seats[still]
+        empty, seats = empty.take(still), seats.take(still)
     return voters
 
 
