@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import list_array, map_texts
-from shelfwise.llm.documents import document_key, keyed
+from shelfwise.llm.documents import document_key, keyed, keyed_texts
 from shelfwise.llm.words import distinct, folded, window_hashes, word_hashes
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.scratch import Staged, lookup_table, stage
@@ -110,7 +110,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     index = _seed_index(items.rows, min_match, min_coverage)
 
     seeds = map_texts(partial(_seeds, min_match, _screen(index)), "array<bigint>", "text")
-    shared = docs.select(document_key(), F.explode(seeds).alias("seed")).join(index.for_join(), "seed")
+    shared = keyed_texts(docs).select("doc", F.explode(seeds).alias("seed")).join(index.for_join(), "seed")
     # Every word under a tile lies in a shared seed, and a seed has only so many words.
     candidates = shared.groupBy("doc", "item", "needed").count().where(F.col("count") * min_match >= F.col("needed"))
 

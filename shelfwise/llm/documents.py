@@ -12,6 +12,11 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``(doc, text)``, to be exploded. Beside a generator, the key would hash the whole text for every row made."""
+    return docs.select(document_key(), "text")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``(doc, row)``. Packed into ``row``, a document's own columns cannot clash with those that a join adds."""
     return docs.select(document_key(), F.struct("*").alias("row"))

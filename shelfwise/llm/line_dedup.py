@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import map_texts, struct_array, utf8
-from shelfwise.llm.documents import document_key, keyed, unpacked
+from shelfwise.llm.documents import keyed, keyed_texts, unpacked
 from shelfwise.llm.edit_distance import each_within_edits
 from shelfwise.llm.linking import SKETCH_WORDS, TILE, link_groups, nodes_of, regrouped, with_ends, with_nodes
 from shelfwise.llm.simhash import BLOCK_BITS, N_BLOCKS, fingerprints
@@ -69,7 +69,7 @@ def _rewritten(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFra
 
 def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
     """``(doc, removed)``: the numbers of the lines that each document loses."""
-    lines = with_nodes(docs.select(document_key(), F.inline(map_texts(_described_lines, _LINES, "text"))))
+    lines = with_nodes(keyed_texts(docs).select("doc", F.inline(map_texts(_described_lines, _LINES, "text"))))
     leaders = lines.where("is_leader")
     blocks = leaders.select(F.explode(_blocks(F.col("bits"))).alias("key"), "node", "size")
     shared = stage(blocks.join(lookup_table(_shared_blocks(leaders)), "key", "left_semi")).rows
@@ -130,7 +130,7 @@ def _block_rows(bits: pa.Array) -> np.ndarray:
 def _line_texts(docs: DataFrame, involved: DataFrame) -> DataFrame:
     """``(node, line)`` for the lines that may be compared, fetched in one pass over the documents."""
     wanted = involved.groupBy("doc").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-    found = docs.select(document_key(), "text").join(lookup_table(wanted), "doc")
+    found = keyed_texts(docs).join(lookup_table(wanted), "doc")
     picked = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     return stage(picked.select("node", F.col("lines")[F.col("line_no")].alias("line")).distinct()).rows
 
