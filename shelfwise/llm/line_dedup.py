@@ -14,7 +14,7 @@ from itertools import compress, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import map_texts, struct_array, utf8
@@ -22,14 +22,15 @@ from shelfwise.llm.documents import keyed, keyed_texts, unpacked
 from shelfwise.llm.edit_distance import each_within_edits
 from shelfwise.llm.linking import SKETCH_WORDS, TILE, link_groups, nodes_of, regrouped, with_ends, with_nodes
 from shelfwise.llm.simhash import BLOCK_BITS, N_BLOCKS, fingerprints
-from shelfwise.llm.words import SPACE, distinct, folded
+from shelfwise.llm.words import SPACE, folded, places_in
 from shelfwise.plans.scratch import Staged, lookup_table, stage, stage_outcome
 
-_LINES = "array<struct<line_no int, size int, digest binary, bits array<bigint>>>"
+_LINES = "array<struct<line_no int, size int, digest binary, fingerprint binary>>"
 _ZEROED = bytes.maketrans(b"123456789", b"000000000")
 # Similar lines that share a block seldom differ in more bits; strangers do in about 256.
 _MAX_BITS = 144
-_KEYS_PER_RANGE = 1 << 20
+_POSTING = np.dtype([("key", np.int64), ("node", np.int64), ("size", np.int32)])
+_KEYS_PER_RANGE = 1 << 19
 _LOAD_BYTES, _POSTING_BYTES = 4 << 20, 200
 _PAIRS_AT_ONCE = 20_000
 
@@ -71,10 +72,11 @@ def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFram
     """``(doc, removed)``: the numbers of the lines that each document loses."""
     lines = with_nodes(keyed_texts(docs).select("doc", F.inline(map_texts(_described_lines, _LINES, "text"))))
     leaders = lines.where("is_leader")
-    blocks = leaders.select(F.explode(_blocks(F.col("bits"))).alias("key"), "node", "size")
-    shared = stage(blocks.join(lookup_table(_shared_blocks(leaders)), "key", "left_semi")).rows
+    shared = stage(_shared_blocks(leaders)).rows
     postings = _distinct_buckets(shared).withColumn("reach", F.ceil(F.col("size") / min_similarity))
-    involved = stage(leaders.join(lookup_table(postings.select("node").distinct()), "node", "left_semi")).rows
+    meeting = leaders.join(lookup_table(postings.select("node").distinct()), "node", "left_semi")
+    bits = F.arrow_udf(_sketch_words, "array<bigint>")("fingerprint")
+    involved = stage(meeting.select("node", "doc", "line_no", bits.alias("bits"))).rows
     sketches = involved.select("node", "bits", F.lit(max_bits / 2).alias("slack"))
     texts, tolerance = _line_texts(docs, involved), 1 - Fraction(str(min_similarity))
     in_tiles = partial(_links_in_tiles, texts, tolerance, max_bits)
@@ -88,32 +90,47 @@ def _removals(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFram
     return later.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("removed"))
 
 
-def _blocks(bits: Column) -> Column:
-    """The fingerprint's blocks, each tagged with its number."""
-    shifted = [F.shiftright(bits[word], shift) for word in range(SKETCH_WORDS) for shift in range(0, 64, BLOCK_BITS)]
-    mask = (1 << BLOCK_BITS) - 1
-    return F.array(*[block.bitwiseAND(mask) + (number << BLOCK_BITS) for number, block in enumerate(shifted)])
-
-
 def _shared_blocks(leaders: DataFrame) -> DataFrame:
-    """The ``key`` of each block that several lines have. Few do, so keys travel as sorted runs and not as rows."""
+    """``(key, node, size)`` wherever several lines have a block. Few do, so postings travel in runs and not as rows."""
     span = (N_BLOCKS << BLOCK_BITS) // (N_BLOCKS * leaders.count() // _KEYS_PER_RANGE + 1)
+    runs = leaders.select("node", "size", "fingerprint").mapInArrow(partial(_runs, span), "range bigint, run binary")
+    return runs.groupBy("range").applyInArrow(_shared_postings, "key bigint, node bigint, size int")
+
+
+def _runs(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's postings by range of keys, where a key is a block tagged with its number.
+
+    Two of a kind prove a key shared. The rest go to a negative range of the batch's own, so a crowd burdens no range.
+    """
+    for batch in filter(len, batches):
+        blocks = _joined(batch["fingerprint"], np.uint32).reshape(-1, N_BLOCKS)
+        keys = (blocks + (np.arange(N_BLOCKS) << BLOCK_BITS)).ravel()
+        order = np.argsort(keys)
+        keys, rows = keys.take(order), order // N_BLOCKS
+        nodes, sizes = (batch[name].to_numpy().take(rows) for name in ("node", "size"))
+        ranges = keys // span
+        ranges[2:][keys[2:] == keys[:-2]] = -1 - nodes[0]
+        cuts = np.flatnonzero(ranges[1:] != ranges[:-1]) + 1
+        postings = np.frombuffer(np.rec.fromarrays([keys, nodes, sizes], _POSTING), np.uint8)
+        runs = [run.tobytes() for run in np.split(postings, cuts * _POSTING.itemsize)]
+        yield pa.record_batch({"range": ranges[np.append(0, cuts)], "run": runs})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            keys = np.sort(_block_rows(batch["bits"]) + (np.arange(N_BLOCKS) << BLOCK_BITS), axis=None)
-            # Two of a kind are proof enough, so a crowd's key is no burden to its range.
-            keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
-            starts = np.flatnonzero(np.diff(keys // span, prepend=-1))
-            runs = [run.tobytes() for run in np.split(keys, starts[1:])]
-            yield pa.record_batch({"range": keys[starts] // span, "keys": runs})
 
-    def repeated(runs: pa.Table) -> pa.Table:
-        keys = np.sort(np.frombuffer(b"".join(runs["keys"].to_pylist()), np.int64))
-        return pa.table({"key": distinct(keys[1:][keys[1:] == keys[:-1]])})
+def _shared_postings(runs: pa.Table) -> pa.Table:
+    postings = _joined(runs["run"], _POSTING)
+    if runs["range"][0].as_py() >= 0:
+        keys = np.sort(postings["key"])
+        shared, _ = places_in(keys[1:][keys[1:] == keys[:-1]], postings["key"])
+        postings = postings[shared]
+    return pa.table({name: postings[name].copy() for name in _POSTING.names})
 
-    runs = leaders.select("bits").mapInArrow(cut, "range bigint, keys binary")
-    return runs.groupBy("range").applyInArrow(repeated, "key bigint")
+
+def _sketch_words(packed: pa.Array) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(_joined(packed, np.int64), SKETCH_WORDS).cast(pa.list_(pa.int64()))
+
+
+def _joined(binaries: pa.Array | pa.ChunkedArray, dtype: type | np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(binaries.to_pylist()), dtype)
 
 
 def _distinct_buckets(postings: DataFrame) -> DataFrame:
@@ -123,10 +140,6 @@ def _distinct_buckets(postings: DataFrame) -> DataFrame:
     return postings.join(lookup_table(keys.select("key")), "key", "left_semi")
 
 
-def _block_rows(bits: pa.Array) -> np.ndarray:
-    return bits.flatten().to_numpy().view(np.uint32).reshape(-1, N_BLOCKS)
-
-
 def _line_texts(docs: DataFrame, involved: DataFrame) -> DataFrame:
     """``(node, line)`` for the lines that may be compared, fetched in one pass over the documents."""
     wanted = involved.groupBy("doc").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
@@ -178,7 +191,7 @@ def _candidates(max_bits: int, load: pa.Table) -> Iterator[tuple[int, int]]:
     """The pairs of rows whose fingerprints are close. A pair belongs to the bucket of the first block it shares."""
     names = ("tile", "key", "node", "is_left", "is_outside")
     tiles, keys, nodes, is_left, is_outside = (load[name].to_numpy() for name in names)
-    blocks = _block_rows(load["bits"].combine_chunks())
+    blocks = load["bits"].combine_chunks().flatten().to_numpy().view(np.uint32).reshape(-1, N_BLOCKS)
     for rows in np.split(np.arange(len(load)), np.flatnonzero(np.diff(tiles)) + 1):
         lefts, rights = rows[is_left[rows]], rows[~is_left[rows]]
         differences = np.bitwise_count(blocks[lefts, None] ^ blocks[rights])
@@ -215,7 +228,7 @@ def _described_lines(texts: list[bytes]) -> pa.Array:
         line_no=[line_no for numbered in per_text for line_no, _ in numbered],
         size=[len(line.decode()) for line in lines],
         digest=[xxhash.xxh3_128_digest(line) for line in lines],
-        bits=pa.FixedSizeListArray.from_arrays(fingerprints(lines).ravel().view(np.int64), SKETCH_WORDS),
+        fingerprint=[blocks.tobytes() for blocks in fingerprints(lines)],
     )
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, per_text)], dtype=np.int32), described)
 

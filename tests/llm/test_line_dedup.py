@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against brute force. The typing errors are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -97,6 +98,18 @@ def test_slightly_changed_lines_share_a_block_and_unrelated_ones_do_not():
     assert not (originals[1:] == originals[:-1]).any()
 
 
+def test_every_posting_of_a_shared_block_is_found_across_batches_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_KEYS_PER_RANGE", 500)
+    blocks = np.random.default_rng(0).integers(1 << 32, size=(300, 16), dtype=np.uint32)
+    blocks[:100, 3] = blocks[299, 3] = 0xFFFFFFFF
+    blocks[[0, 150], 15], blocks[[7, 8], 0], blocks[9, 1] = 0xFFFFFFFF, 0, 0
+    postings = [(n << 32 | int(block), node, node + 1) for (node, n), block in np.ndenumerate(blocks)]
+    counts = Counter(key for key, _, _ in postings)
+    rows = [(node, node + 1, row.tobytes()) for node, row in enumerate(blocks)]
+    found = line_dedup._shared_blocks(spark.createDataFrame(rows, "node bigint, size int, fingerprint binary"))
+    assert_same_rows(found, [posting for posting in postings if counts[posting[0]] > 1])
+
+
 def test_documents_that_are_left_blank_are_dropped(spark):
     rows = [(1, "a\nb"), (2, "b\n\na"), (3, "c\na"), (4, " "), (5, None)]
     expected = [(1, "a\nb"), (3, "c"), (4, " "), (5, None)]
