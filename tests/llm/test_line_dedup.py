@@ -11,7 +11,7 @@ from shelfwise.llm import line_dedup, linking
 from shelfwise.llm.edit_distance import within_edits
 from shelfwise.llm.line_dedup import dedup_lines, drop_repeated_lines
 from shelfwise.llm.simhash import fingerprints
-from tests.llm.corpus import CLASHING_NAMES, prose, table
+from tests.llm.corpus import CLASHING_NAMES, NO_BROADCASTS, prose, table
 from tests.support.plain_tables import components
 from tests.support.results import assert_same_rows, rows_of
 
@@ -116,6 +116,13 @@ def test_documents_that_are_left_blank_are_dropped(spark):
     assert_same_rows(drop_repeated_lines(table(spark, rows)), [(*row, *CLASHING_NAMES) for row in expected])
 
 
+def test_a_text_of_very_many_lines_is_shortened_without_broadcasts(spark, settings):
+    rows = [(1, "again\n" * 200_000 + FOOTER), (2, f"{FOOTER}s\nkept\nAgain!"), (None, "kept"), (3, None)]
+    expected = [(1, f"again\n{FOOTER}", 199_999), (2, "kept", 2), (None, "", 1), (3, None, 0)]
+    with settings(NO_BROADCASTS):
+        assert_same_rows(dedup_lines(table(spark, rows)).select("doc_id", "text", "n_removed_lines"), expected)
+
+
 def test_short_lines_with_a_typing_error_go_and_those_beyond_the_threshold_stay(spark):
     lines = ["".join(RNG.choices("etaoinshrdlu", k=60)) for _ in range(100)]
     near, far = [mistyped(line, 1) for line in lines], [line[:-8] + "zzzzzzzz" for line in lines]
