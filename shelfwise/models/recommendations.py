@@ -2,14 +2,15 @@
 
 A product's score is its share of all baskets, plus what each product already in the basket adds to
 that chance. Products are companions when the same baskets hold them, wherever they stand in the
-lists. MinHash over each product's baskets proposes a bounded number of partners for it, and each such
-pair is then counted in all baskets. So the work is linear in the number of items however long a list is.
+lists. Every pair that could make a rule is counted exactly. A rule needs several baskets, so a product
+meets all its companions outside its few longest ones, and in those it only looks them up (a prefix filter).
+An outsize list is thus not paired with itself; any other list costs the square of its length.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, POSITION
@@ -17,12 +18,9 @@ from shelfwise.operators.baskets import BASKET, as_sets
 from shelfwise.operators.demand import basket_counts
 from shelfwise.operators.shaping import stack
 from shelfwise.plans.partitions import spread
-from shelfwise.plans.ranking import leading
+from shelfwise.plans.ranking import leading, numbered
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
-# Each hash proposes two products with a probability near the share of their baskets that hold both.
-_HASHES = 64
-
 # A pair must be seen this many standard deviations more often than chance would have it.
 _MIN_SIGNIFICANCE = 2.0
 
@@ -32,6 +30,9 @@ _MIN_BOOST = 0.01
 # Pseudo-baskets without the companion, which tone down the rules of rarely asked products.
 _DOUBT = 5
 
+# More than rounding can add to a boost.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -63,7 +64,7 @@ def fit(training: DataFrame) -> Recommender:
     counts, n_baskets = basket_counts(training)
     popularity = counts.for_join().select(EAN, "n_baskets", (F.col("n_baskets") / n_baskets).alias("share"))
     of_shown = popularity.selectExpr(f"{EAN} AS shown", "n_baskets AS n_shown")
-    measured = _companions(training).join(of_shown, "shown").join(popularity, EAN)
+    measured = _companions(training, popularity).join(of_shown, "shown").join(popularity, EAN)
 
     by_chance = F.col("n_shown") * F.col("share")
     surplus = F.col("n_together") - by_chance
@@ -92,23 +93,30 @@ def recommend(open_baskets: DataFrame, model: Recommender, count: int = 5) -> Da
     return baskets.rows.join(lists, BASKET, "left").withColumn("recommended", F.coalesce("recommended", F.array()))
 
 
-def _companions(training: DataFrame) -> DataFrame:
-    """Products with similar sets of baskets, in both directions, and in how many they are: ``n_together``."""
-    items = stage(training.select(BASKET, F.explode("eans").alias(EAN))).rows
-    minimums = F.array(*[F.expr(f"min(hash({seed}, {BASKET}))") for seed in range(_HASHES)])
-    products = items.groupBy(EAN).agg(F.count("*").alias("n"), minimums.alias("minimums")).where("n > 1")
-    product = F.struct("n", EAN).alias("product")
-    hashed = products.select(product, "minimums", F.posexplode("minimums").alias("seed", "minimum"))
-    postings = hashed.withColumn("next", F.col("minimums")[(F.col("seed") + 1) % _HASHES]).drop("minimums")
-
-    # The products with one minimum are of one basket. Sorted by a second hash, the most alike are neighbours.
-    neighbour = F.lead("product").over(Window.partitionBy("seed", "minimum").orderBy("next", F.hash("seed", "product")))
-    met = postings.withColumn("neighbour", neighbour).where(F.isnotnull("neighbour"))
-    rarer_first = [end("product", "neighbour")[EAN] for end in (F.least, F.greatest)]
-    proposed = lookup_table(met.select(rarer_first).toDF("a", "b").distinct())
-    together = items.toDF(BASKET, "a").join(proposed, "a").join(items.toDF(BASKET, "b"), [BASKET, "b"], "left_semi")
-    pairs = together.groupBy("a", "b").count()
-    return pairs.where("count > 1").selectExpr(f"stack(2, a, b, b, a) AS (shown, {EAN})", "count AS n_together")
+def _companions(training: DataFrame, popularity: DataFrame) -> DataFrame:
+    """All pairs of products that could make a rule, and how many baskets hold both: ``n_together``."""
+    items = stage(_items(training, popularity))
+    contents = items.for_join().select(BASKET, EAN)
+    shown = spread(items.rows.select(BASKET, F.col(EAN).alias("shown"), "is_outsize"))
+    met = shown.where("NOT is_outsize").join(contents, BASKET).where(F.col("shown") != F.col(EAN))
+    pairs = stage(met.groupBy("shown", EAN).count()).rows
+    outsize = lookup_table(shown.where("is_outsize"))
+    looked_up = pairs.join(outsize, "shown").join(contents, [BASKET, EAN], "left_semi")
+    together = pairs.union(looked_up.select("shown", EAN, F.lit(1))).groupBy("shown", EAN)
+    return together.agg(F.sum("count").alias("n_together")).where("n_together > 1")
+
+
+def _items(training: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The items of products in several baskets, and whether the basket ``is_outsize`` for the product.
+
+    A product's outsize baskets are too few to make a rule by themselves, and each is longer than those in which it
+    must meet its companions are together, so that looking these up is cheaper than reading the list.
+    """
+    items = training.select(BASKET, F.size("eans").alias("length"), F.explode("eans").alias(EAN))
+    ranked = numbered(items.join(popularity, EAN).where("n_baskets > 1"), [EAN], [F.desc("length"), BASKET])
+    is_spare = F.col(POSITION) <= 1 + (_MIN_BOOST - _ROUNDING) * (F.col("n_baskets") + _DOUBT)
+    others = lookup_table(ranked.where(~is_spare).groupBy(EAN).agg(F.sum("length").alias("n_met")))
+    return ranked.join(others, EAN).select(BASKET, EAN, (F.col("length") > F.col("n_met")).alias("is_outsize"))
 
 
 def _popular_candidates(baskets: Staged, model: Recommender, count: int) -> DataFrame:

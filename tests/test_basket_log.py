@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import permutations
+
+import pytest
 
 from shelfwise.columns import BANNER, BRAND, CHAIN, DESCRIPTION, EAN, LIST_PRICE
 from shelfwise.models.recommendations import fit, recommend
@@ -86,6 +89,32 @@ def test_companions_are_learnt_however_far_apart_they_stand(spark):
     assert rows_of(answered.select("recommended")) == [(["bombilla"],)]
 
 
+def test_a_rare_product_leads_to_the_staple_that_it_always_comes_with(spark):
+    rare = [f"filter {number}" for number in range(10)]
+    lists = [[ean, "coffee"] for ean in rare] * 10 + [["coffee"]] * 5000 + [["bread"]] * 6000
+    model = fit(spark.createDataFrame(list(enumerate(lists)), BASKETS))
+    answered = recommend(spark.createDataFrame([(n, [ean]) for n, ean in enumerate(rare)], BASKETS), model, count=1)
+    assert rows_of(answered.select("recommended")) == [(["coffee"],)] * len(rare)
+
+
+def test_the_rules_are_those_of_counting_all_pairs(spark, settings):
+    rng = random.Random(1)
+    lists = [{str(int(rng.paretovariate(0.5)) % 300) for _ in range(4)} for _ in range(600)]
+    lists += [{str(ean) for ean in range(length)} for length in (150, 150, 400)]
+    n_baskets = Counter(ean for eans in lists for ean in eans)
+    expected = {}
+    for (shown, ean), n_together in Counter(pair for eans in lists for pair in permutations(eans, 2)).items():
+        share = n_baskets[ean] / len(lists)
+        surplus = n_together - n_baskets[shown] * share
+        boost = (surplus - 1) / (n_baskets[shown] + 5)
+        if surplus > 2 * (n_baskets[shown] * share * (1 - share)) ** 0.5 and round(boost, 6) >= 0.01:
+            expected[shown, ean] = boost
+    with settings({"spark.shelfwise.maxBroadcastBytes": "0"}):
+        rules = rows_of(fit(spark.createDataFrame(list(enumerate(map(sorted, lists))), BASKETS)).rules)
+    assert len(rules) == len({rule[:2] for rule in rules}) == len(expected)
+    assert [float(boost) for *_, boost in rules] == pytest.approx([expected[rule[:2]] for rule in rules], abs=1e-6)
+
+
 def test_substitutes_complete_and_cheapen_a_basket(spark):
     offers = [
         ("1", "milk", "leche Sol 1 l", "Sol", 100),
