@@ -2,10 +2,13 @@
 
 This is k-modes clustering. A zone's price for a product is the most frequent one, and the grouping
 should leave few prices off their zone's. Plain k-modes stalls in poor optima, so each banner first gets
-a thorough search on a core of bounded size: its widest stores and most contested products. Passes over
-all stores and all products then place the other stores, and can only improve on the core's grouping.
+a thorough search on a core of bounded size: its widest stores and most contested products. That is only
+the start. Over all stores and all products, stores then move to better zones, and an unused or the weakest
+zone is founded anew for a price list that has none, for as long as either leaves fewer prices off.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,18 +16,26 @@ from pyspark.sql import functions as F
 
 from shelfwise.columns import BANNER, EAN, LIST_PRICE, STORE, STORE_ID
 from shelfwise.operators.offers import store_prices
+from shelfwise.operators.shaping import stack
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import leading, most_voted
-from shelfwise.plans.scratch import lookup_table, stage
+from shelfwise.plans.scratch import lookup_table, stage, stage_outcome
 
 _CORE_PRODUCTS = 999
 _SHAKES = 16
-_PASSES = 2
 
 
 def zone_stores(prices: DataFrame, n_zones: int = 4, core_stores: int = 96) -> DataFrame:
     """Per store its ``zone`` within its banner, its ``n_products``, and in ``n_off`` those not at the zone's price."""
     cells = stage(store_prices(prices)).rows
+    graded = _after_moves(cells, _first_zones(cells, n_zones, core_stores))
+    if n_zones > 1:
+        graded = _improved(graded, "n_off > 0", lambda stores: _after_moves(cells, _refounded(cells, stores, n_zones)))
+    return graded.select(*STORE, "zone", "n_products", "n_off")
+
+
+def _first_zones(cells: DataFrame, n_zones: int, core_stores: int) -> DataFrame:
+    """Every store in the nearest zone of its banner's core."""
     stores = stage(cells.groupBy(*STORE).agg(F.count("*").alias("n_products"))).rows
     widest = lookup_table(leading(stores, BANNER, [F.desc("n_products"), STORE_ID], core_stores).select(STORE))
     of_widest = cells.join(widest, STORE)
@@ -34,12 +45,75 @@ def zone_stores(prices: DataFrame, n_zones: int = 4, core_stores: int = 96) -> D
     cores = spread(of_widest.join(products, [*BANNER, EAN]), *BANNER).groupBy(*BANNER)
     schema = f"{' string, '.join(STORE)} string, zone int"
     zones = lookup_table(cores.applyInPandas(lambda core: _core_zones(core, n_zones), schema))
-
-    for _ in range(_PASSES):
-        zones = lookup_table(_nearest_zones(cells, stores, zones))
-    zoned = cells.join(zones, STORE).join(_zone_prices(cells, zones), [*BANNER, "zone", EAN])
-    n_off = F.count_if(F.col(LIST_PRICE) != F.col("zone_price"))
-    return zoned.groupBy(*STORE, "zone").agg(F.count("*").alias("n_products"), n_off.alias("n_off"))
+    return _nearest_zones(cells, stores, zones)
+
+
+def _improved(graded: DataFrame, has_hope: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat ``step`` on each banner in which a store ``has_hope``, for as long as that lowers its sum of ``n_off``."""
+    active = graded
+    while (hopeful := stage(active.where(has_hope).select(*BANNER).distinct())).n_rows:
+        before = active.join(hopeful.for_join(), BANNER, "left_semi")
+        after = step(before)
+        changes = stack([before.select(*BANNER, "n_off"), after.select(*BANNER, (-F.col("n_off")).alias("n_off"))])
+        better = stage(changes.groupBy(*BANNER).agg(F.sum("n_off").alias("saved")).where("saved > 0"))
+        if not better.n_rows:
+            break
+        active = after.join(better.for_join(), BANNER, "left_semi")
+        graded = stage(graded.join(better.for_join(), BANNER, "left_anti").unionByName(active)).rows
+    return graded
+
+
+def _after_moves(cells: DataFrame, zones: DataFrame) -> DataFrame:
+    """The graded stores, once moving them to their rival zones no longer pays."""
+    moved = F.when(F.col("gain") > 0, F.col("rival")).otherwise(F.col("zone"))
+    return _improved(_graded(cells, zones), "gain > 0", lambda stores: _graded(cells, stores.withColumn("zone", moved)))
+
+
+def _graded(cells: DataFrame, zones: DataFrame) -> DataFrame:
+    """The stores with ``n_products``, ``n_off``, the best other zone as ``rival``, and the ``gain`` of going there.
+
+    Only products that a rival prices count towards the gain, or else a zone would attract stores by being narrow.
+    """
+
+    def build() -> DataFrame:
+        placed = lookup_table(zones.select(*STORE, "zone"))
+        usual = _zone_prices(cells, placed)
+        offered = usual.withColumnsRenamed({"zone": "rival", "zone_price": "rival_price"})
+        met = cells.join(placed, STORE).join(usual, [*BANNER, "zone", EAN]).join(offered, [*BANNER, EAN])
+        here, there = (F.count_if(F.col(LIST_PRICE) != F.col(price)) for price in ("zone_price", "rival_price"))
+        options = met.groupBy(*STORE, "zone", "rival").agg(
+            F.count("*").alias("n_shared"), here.alias("n_off"), (here - there).alias("gain")
+        )
+        best = F.max(F.when(F.col("rival") != F.col("zone"), F.struct("gain", "n_shared", "rival")))
+        # A store's own zone prices all of its products, so it has the highest counts.
+        counts = [F.max("n_shared").alias("n_products"), F.max("n_off").alias("n_off")]
+        return options.groupBy(*STORE, "zone").agg(*counts, *[best[name].alias(name) for name in ("rival", "gain")])
+
+    return stage_outcome(cells.sparkSession, build).rows
+
+
+def _refounded(cells: DataFrame, graded: DataFrame, n_zones: int) -> DataFrame:
+    """Empty the zone of each banner whose stores lose least by leaving, an unused one first, and give it a founder.
+
+    That is the store with the most prices off. Each counts once for every store that is off with the same price,
+    so that a list which many narrow stores share outweighs one wide store's oddities.
+    """
+    placed = lookup_table(graded.select(*STORE, "zone"))
+    zoned = cells.join(placed, STORE).join(_zone_prices(cells, placed), [*BANNER, "zone", EAN])
+    off = zoned.where(F.col(LIST_PRICE) != F.col("zone_price"))
+    alike = lookup_table(off.groupBy(*BANNER, EAN, LIST_PRICE).count())
+    weights = off.join(alike, [*BANNER, EAN, LIST_PRICE]).groupBy(*STORE).agg(F.sum("count").alias("weight"))
+    founders = weights.groupBy(*BANNER).agg(most_voted(F.col(STORE_ID), F.col("weight")).alias("founder"))
+
+    options = graded.withColumn("option", F.explode(F.sequence(F.lit(0), F.lit(n_zones - 1))))
+    is_member = F.col("zone") == F.col("option")
+    losses = options.groupBy(*BANNER, "option").agg(
+        F.zeroifnull(F.sum(F.when(is_member, -F.col("gain")))).alias("loss"), F.bool_or(is_member).alias("is_used")
+    )
+    weakest = losses.groupBy(*BANNER).agg(F.min(F.struct("is_used", "loss", "option"))["option"].alias("freed"))
+    leaving = F.when(F.col("zone") == F.col("freed"), F.col("rival"))
+    zone = F.coalesce(F.when(F.col(STORE_ID) == F.col("founder"), F.col("freed")), leaving, "zone")
+    return graded.join(lookup_table(founders.join(weakest, BANNER)), BANNER).select(*STORE, zone.alias("zone"))
 
 
 def _zone_prices(cells: DataFrame, zones: DataFrame) -> DataFrame:

@@ -48,3 +48,21 @@ def test_stores_beyond_the_core_join_their_zone(spark):
     cells = {("1", "1", str(n), str(ean)): 10 * ean + n % 4 + 1 for n in range(80) for ean in rng.sample(range(30), 15)}
     rows = zoned(spark, cells, core_stores=24)
     assert len({(int(row[2]) % 4, row[3]) for row in rows}) == 4 and not any(row[-1] for row in rows)
+
+
+def price_list(stores, n_products, price):
+    return {("1", "1", str(store), str(ean)): price for store in stores for ean in range(n_products)}
+
+
+def test_lists_that_only_narrow_stores_use_get_their_own_zones(spark):
+    cells = price_list(range(96), 12, 1) | price_list(range(96, 296), 6, 2) | price_list(range(296, 330), 4, 3)
+    rows = zoned(spark, cells)
+    assert sorted(Counter(row[3] for row in rows).values()) == [34, 96, 200] and not any(row[-1] for row in rows)
+
+
+def test_a_list_of_many_narrow_stores_takes_the_zone_of_an_odd_wide_one(spark):
+    cells = price_list(range(6), 20, 1) | price_list(range(20, 25), 10, 2)
+    for store in range(10, 15):
+        cells |= price_list([store], 20, store)
+    # Ten products have seven prices and ten have six, of which four zones can hold four.
+    assert sum(row[-1] for row in zoned(spark, cells, core_stores=11)) == 10 * 3 + 10 * 2
