@@ -19,21 +19,16 @@ _PADDING = b"  "
 # Few enough for the seats, and then for the grams, to stay in the processor's cache.
 _LINES_AT_ONCE, _LINES_SEATED_AT_ONCE = 1024, 96
 
-# Long lines share many narrow grams by chance. Each block turns to wide ones at a length of its own,
-# and these lie far enough apart for lines of similar length to disagree about one block at most.
-_NARROW_BYTES, _WIDE_BYTES = 5, 8
-_WIDE_FROM = 800 * 1.12 ** np.arange(N_BLOCKS)
+# Wider grams would spare long lines some chance meetings, but each wrong letter would spoil more of them.
+_GRAM_BYTES = 5
 
 
 def fingerprints(lines: list[bytes]) -> np.ndarray:
     """A row of blocks for each non-empty line. A fingerprint does not depend on the other lines."""
     blocks = np.zeros((len(lines), N_BLOCKS), np.uint32)
-    is_wide = np.array([len(line) for line in lines]).reshape(-1, 1) > _WIDE_FROM
-    for width, wanted in ((_NARROW_BYTES, ~is_wide), (_WIDE_BYTES, is_wide)):
-        rows = np.flatnonzero(wanted.any(axis=1))
-        for at in range(0, len(rows), _LINES_AT_ONCE):
-            some = rows[at : at + _LINES_AT_ONCE]
-            blocks[some] |= _majority(_voters([lines[row] for row in some.tolist()], width)) * wanted[some]
+    for at in range(0, len(lines), _LINES_AT_ONCE):
+        some = slice(at, at + _LINES_AT_ONCE)
+        blocks[some] = _majority(_voters(lines[some], _GRAM_BYTES))
     return blocks
 
 

@@ -32,6 +32,15 @@ def test_edited_lines_share_a_block(length, n_letters, n_places, least_recall):
     assert (fingerprints(lines) == edited).any(axis=1).mean() >= least_recall
 
 
+@pytest.mark.parametrize("length", [700, 2000, 5000])
+@pytest.mark.parametrize(("spacing", "least_recall"), [(50, 0.92), (25, 0.35)])
+def test_scattered_errors_are_found_in_long_lines_as_in_short_ones(length, spacing, least_recall):
+    rng = random.Random(length)
+    lines = random_lines(rng, length)
+    edited = fingerprints([retyped(rng, line, 1, length // spacing) for line in lines])
+    assert (fingerprints(lines) == edited).any(axis=1).mean() >= least_recall
+
+
 @pytest.mark.parametrize("length", [30, 300, 3000])
 def test_strangers_share_no_block_and_half_of_their_bits(length):
     blocks = fingerprints(random_lines(random.Random(1), length))
