@@ -6,7 +6,7 @@ are granted, best first, as far as they cancel out or the target has room, so no
 without links care for no shard, and fill the room that is left. Only built-in functions are used.
 """
 
-from itertools import accumulate
+from itertools import accumulate, count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,14 +24,12 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return links_through(stage(digests).rows, "doc_id", ["digest"])
 
 
-def assign_shards(
-    docs: DataFrame, links: DataFrame, n_shards: int, max_sweeps: int = 12, min_gain: float = 0.005
-) -> DataFrame:
+def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, max_sweeps: int | None = None) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, gapless from 0 within a shard in a pseudo-random order.
 
     The shards' row counts are at most one apart. ``links`` are undirected pairs ``(a, b)`` of ``doc_id``.
-    Moving stops after ``max_sweeps``, or when a sweep gains less than ``min_gain`` of the links. All
-    columns are shuffled with their rows, so leave out wide ones; ``shard`` and ``slot`` are replaced.
+    Moving stops when a sweep of each kind of precedence has gained no link, or after ``max_sweeps`` if given.
+    All columns are shuffled with their rows, so leave out wide ones; ``shard`` and ``slot`` are replaced.
 
     Every row gets a slot of its own. Rows with a null id have no links, and of rows that share an id
     one carries its links. Repeated links count once; those with a null, unknown or equal end not at all.
@@ -47,16 +45,20 @@ def assign_shards(
     degrees = edges.rows.groupBy("node").agg(F.count("*").alias("degree")).join(nodes, "node")
     dealt = numbered_throughout(degrees, [F.desc("degree"), F.xxhash64("node"), "node"])
     placed = stage(dealt.withColumn("shard", ((F.col(POSITION) - 1) % n_shards).cast("int")).drop(POSITION))
-    for sweep in range(max_sweeps):
+    fewest_cut, n_idle = _n_cut(edges.rows, placed), 0
+    for sweep in islice(count(), max_sweeps):
         requests = stage(_requests(edges.rows, placed, sweep))
         if not requests.n_rows:
             break
-        moves = stage(_granted(requests.rows, _room(placed.rows, capacities)), gain=F.sum("gain"))
+        moves = stage(_granted(requests.rows, _room(placed.rows, capacities)))
         moved = placed.rows.join(moves.for_join(), "node", "left").withColumn("shard", F.coalesce("target", "shard"))
         previous, placed = placed, stage(moved.select(placed.rows.columns))
         for used in (previous, requests, moves):
             used.release()
-        if (moves.figures["gain"] or 0) <= min_gain * edges.n_rows / 2:
+        # Moves made at once can undo each other, so only counting the links ensures an end.
+        n_cut = _n_cut(edges.rows, placed)
+        fewest_cut, n_idle = min(n_cut, fewest_cut), 0 if n_cut < fewest_cut else n_idle + 1
+        if not n_cut or n_idle == 2:
             break
 
     joined = rows.rows.join(placed.for_join().select("row_no", "shard"), "row_no", "left")
@@ -81,6 +83,13 @@ def _room(placed: DataFrame, capacities: list[int]) -> list[int]:
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
+def _n_cut(edges: DataFrame, placed: Staged) -> int:
+    """How many edges lead from one shard to another."""
+    shards = placed.for_join().select("node", "shard")
+    ends = edges.join(shards, "node").join(shards.toDF("neighbour", "their_shard"), "neighbour")
+    return ends.where("shard != their_shard").count()
+
+
 def _requests(edges: DataFrame, placed: Staged, sweep: int) -> DataFrame:
     """``(node, shard, target, gain)`` for the nodes that have more neighbours in another shard than in their own.
 
@@ -114,7 +123,7 @@ def _granted(requests: DataFrame, room: list[int]) -> DataFrame:
     left = F.lit(room)[F.col("target")] - F.zeroifnull(F.sum(surplus).over(earlier))
     quotas = both.select(*route, (swapped + F.greatest(F.lit(0), F.least(surplus, left))).alias("quota"))
     queued = numbered(requests, route, [F.desc("gain"), F.xxhash64("node"), "node"])
-    return queued.join(lookup_table(quotas), route).where(f"{POSITION} <= quota").select("node", "target", "gain")
+    return queued.join(lookup_table(quotas), route).where(f"{POSITION} <= quota").select("node", "target")
 
 
 def _first_reaching(position: Column, sizes: list[int]) -> Column:

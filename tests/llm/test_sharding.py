@@ -41,6 +41,14 @@ def test_a_group_larger_than_a_shard_and_odd_rows_keep_the_balance(spark, settin
     assert max(Counter(row.shard for row in rows if row.text == "hot").values()) >= 26
 
 
+def test_a_hot_group_does_not_end_the_moves_of_small_ones(spark):
+    texts = ["hot"] * 8000 + [f"copy {n}" for n in range(300) for _ in range(2)] + [None] * 11_400
+    docs = table(spark, list(enumerate(texts)))
+    rows = assign_shards(docs, equal_text_links(docs), 10).collect()
+    assert_even_and_gapless(rows, 10)
+    assert len({(row.text, row.shard) for row in rows if row.text not in ("hot", None)}) == 300
+
+
 def test_the_samples_equal_texts_share_a_shard(spark, sample_dir):
     texts = dict(queries.table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     sharded = queries.document_shards(spark, sample_dir)
