@@ -1,7 +1,7 @@
 """Barcodes with nearly equal descriptions, as candidates for merging catalogue entries.
 
-Similarity is the Jaccard index of two texts' character trigrams. No step pairs everything within a
-group, and none cuts a group short:
+Similarity is the Jaccard index of two texts' character trigrams. MinHash buckets and sketches miss
+a few similar pairs by chance; no limit on a text's number of comparisons loses any:
 
 1. Barcodes with the same text are settled by an aggregation; only distinct texts go on.
 2. MinHash bands put similar texts into buckets.
@@ -10,8 +10,10 @@ group, and none cuts a group short:
 4. In larger buckets, a text then looks only for a clearly better partner. Such a partner must
    share one of its rarest trigrams (the prefix and position filters of Xiao et al., "Efficient
    similarity joins for near duplicate detection", 2008), and the better its partner so far, the
-   fewer of those there are. Where many texts share both, further hashes split them into small
-   cells. Each bucket and trigram splits a crowd differently, so close texts still meet in some cell.
+   fewer of those there are. It first tries the few texts that further hashes put into its cell,
+   which is cheap and finds most such partners.
+5. With the bar thus raised, it meets every text of its bucket and trigram that could still pass it.
+   That is quadratic in a crowd that the filters cannot tell apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,8 +85,10 @@ def _best_partners(texts: Staged) -> DataFrame:
     guesses = with_pivots.where(is_crowded).select("id", "other").union(_in_both_directions(mutual))
     so_far = stage(_best(_scored(guesses, texts))).rows
 
-    entries = stage(_in_cells(_rare_trigrams(crowded_texts, so_far).join(crowded_members, "id"))).rows
-    return _best(so_far.unionByName(_scored(_possibly_better(entries), texts)))
+    entries = stage(_in_cells(_rare_trigrams(crowded_texts).join(crowded_members, "id"))).rows
+    for within in ("cell", "key"):
+        so_far = stage(_best(so_far.unionByName(_scored(_possibly_better(entries, so_far, within), texts)))).rows
+    return so_far
 
 
 def _in_both_directions(pairs: DataFrame) -> DataFrame:
@@ -97,22 +101,20 @@ def _alphabetical_neighbours(texts: DataFrame) -> DataFrame:
     return placed.join(following, POSITION).select("id", "other")
 
 
-def _rare_trigrams(texts: DataFrame, so_far: DataFrame) -> DataFrame:
-    """Of each text, the trigrams of which any partner must share one, and the similarity ``needed`` to do better.
+def _rare_trigrams(texts: DataFrame) -> DataFrame:
+    """Of each text, the trigrams of which any partner must share one.
 
     ``left`` counts a trigram and all commoner ones: the most that can be shared if it is the rarest shared.
     """
     tokens = texts.select("id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
     frequencies = lookup_table(tokens.groupBy("gram").agg(F.count("*").alias("frequency")))
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "gram"))
-    needed = F.greatest(F.lit(MIN_SIMILARITY), F.col("similarity") + TOLERANCE) - _SLACK
     return (
         tokens.join(frequencies, "gram")
         .withColumn("left", left)
         .where(F.col("left") >= F.col("size") * (MIN_SIMILARITY - _SLACK))
-        .join(so_far, "id", "left")
         .join(texts.select("id", "minhash.*"), "id")
-        .select("id", "sketch", "buckets", "size", "gram", "left", needed.alias("needed"))
+        .select("id", "sketch", "buckets", "size", "gram", "left")
     )
 
 
@@ -124,18 +126,24 @@ def _in_cells(entries: DataFrame) -> DataFrame:
     lot = F.transform("sketch", lambda word: word.bitwiseAND(F.col("key")))
     placed = numbered(keyed, ["key"], ["further", lot, F.xxhash64("key", "sketch")])
     cell = F.xxhash64("key", F.floor((F.col(POSITION) - 1) / _CELL_TEXTS))
-    return placed.select(cell.alias("cell"), "id", "band", "sketch", "size", "left", "needed")
+    return placed.select("key", cell.alias("cell"), "id", "band", "sketch", "size", "left")
 
 
-def _possibly_better(entries: DataFrame) -> DataFrame:
-    """The pairs within a cell that could reach the first one's ``needed`` similarity."""
-    others = entries.selectExpr("cell", "id AS other", "size AS other_size", "left AS other_left", "sketch AS theirs")
+def _possibly_better(entries: DataFrame, so_far: DataFrame, within: str) -> DataFrame:
+    """The pairs ``within`` a cell or a key that could clearly beat the first one's partner ``so_far``."""
+    needed = F.greatest(F.lit(MIN_SIMILARITY), F.col("similarity") + TOLERANCE) - _SLACK
+    # The bound is tested once per shape of entry, so a crowd that cannot pass it is never enumerated.
+    shape = [within, "other_size", "other_left"]
+    others = entries.select(within, "size", "left", "id", "sketch").toDF(*shape, "other", "theirs")
     at_best = _jaccard(F.least("left", "other_left"), F.col("size"), F.col("other_size"))
     return (
-        entries.where("left >= size * needed")
+        entries.join(so_far.select("id", "similarity"), "id", "left")
+        .withColumn("needed", needed)
+        .where("left >= size * needed")
         .where(is_band_needed(F.col("band"), F.col("needed")))
-        .join(others.hint("merge"), "cell")
+        .join(others.select(*shape).distinct().hint("merge"), within)
         .where(at_best >= F.col("needed"))
+        .join(others.hint("merge"), shape)
         .where(may_be_as_similar(F.col("sketch"), F.col("theirs"), F.col("needed")))
         .select("id", "other")
     )

@@ -4,6 +4,7 @@ import random
 import string
 import unicodedata
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -78,6 +79,19 @@ def test_the_closest_partner_is_found_within_a_crowd_of_near_copies(spark):
     assert_good_partners(near_duplicates(spark.createDataFrame(list(texts.items()), [EAN, DESCRIPTION])), texts)
 
 
+def test_the_closest_partner_is_found_where_no_trigram_is_rare(spark):
+    # Made-up variants. Codes with a right check digit differ in two places; a mistyped one is one place from five.
+    shared = "galletitas dulces rellenas sabor vainilla con chips de chocolate en paquete familiar"
+    codes = list(product(range(7), repeat=5))
+    mistyped = random.Random(0).sample([code for code in codes if sum(code) % 7], 60)
+    listed = [code for code in codes if sum(code) % 7 == 0] + mistyped
+    texts = {str(code): "{} aa{} bb{} cc{} dd{} ee{} gr".format(shared, *code) for code in listed}
+    result = near_duplicates(spark.createDataFrame(list(texts.items()), [EAN, DESCRIPTION]))
+    found, sets = dict(rows_of(result.drop("similar_ean"))), {ean: trigrams(text) for ean, text in texts.items()}
+    for ean, other in product(texts, map(str, mistyped)):
+        assert ean == other or found[ean] >= len(sets[ean] & sets[other]) / len(sets[ean] | sets[other]) - 0.05
+
+
 def test_comparisons_grow_in_step_with_a_crowd(spark, monkeypatch):
     n_pairs = []
 
