@@ -26,6 +26,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 12 * SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its largest size.
+
+    Arrow has an allocator of its own. The system's is the one that NumPy and Python's larger objects use.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     compute: Callable[..., pa.Array | list], returns: str, *texts: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -36,12 +45,17 @@ def map_texts(
     limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def compute_batch(*columns: pa.Array) -> pa.Array:
+    def compute_slices(columns: Sequence[pa.Array]) -> pa.Array:
         slices = slices_of(columns, slice_bytes)
         parts = (compute(*[column.take(rows).to_pylist() for column in columns]) for rows in slices)
         values = pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
         return values.take(np.argsort(np.concatenate(slices)))
 
+    def compute_batch(*columns: pa.Array) -> pa.Array:
+        values = compute_slices(columns)
+        release_memory()
+        return values
+
     return F.arrow_udf(compute_batch, returns)(*map(utf8, texts))
 
 
@@ -81,6 +95,7 @@ def cell_counts(docs: DataFrame, cells_of: Callable[[list[bytes]], np.ndarray],
         return np.frombuffer(pa.decompress(counts.as_py(), 8 * _BLOCK_CELLS, "zstd"), np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         counts = np.zeros((n_blocks, _BLOCK_CELLS), np.int64)
         for batch in batches:
             for rows in slices_of(batch.columns):

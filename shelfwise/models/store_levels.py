@@ -3,7 +3,7 @@
 The model is log price = store effect + product effect, fitted by least squares. Given the store
 effects, a product's effect is just a mean, which leaves one linear system in the stores. Conjugate
 gradients solve it; every vector is a DataFrame. The cells are partitioned by product once, and a
-step then scans them once and shuffles only sums per store.
+step then scans them once, sends them one number per store and shuffles only sums per store.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -71,16 +71,16 @@ def _solve(cells: DataFrame, max_steps: int) -> DataFrame:
     state = state.withColumns({name: F.lit(0.0) for name in ("effect", "direction", "direction_image")})
     current = stage(state, error=F.sum(F.abs("residual")))
     tolerance = max(_RESIDUAL_TOLERANCE, (current.figures["error"] or 0) * _RELATIVE_PRECISION)
-    state, length, energy = current.for_join(), 1.0, float("inf")
+    state, lookup, length, energy = current.rows, current.for_join(), 1.0, float("inf")
 
     for _ in range(max_steps):
-        previous, current = current, _with_image(state, cells)
+        previous, current = current, _with_image(state, lookup, cells)
         previous.release()
         if (current.figures["error"] or 0) <= tolerance:
             return current.rows.select("store", "effect")
         turn, energy = current.figures["energy"] / energy, current.figures["energy"]
         length = energy / (current.figures["curvature"] - turn * energy / length)
-        state = _advanced(current.for_join(), turn, length)
+        state, lookup = _advanced(current.rows, turn, length), _advanced(current.for_join(), turn, length)
     raise RuntimeError(f"The store effects did not converge in {max_steps} steps.")
 
 
@@ -98,16 +98,21 @@ def _advanced(state: DataFrame, turn: float, length: float) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, cells: DataFrame) -> Staged:
-    """Apply the system's matrix to the scaled residual: how far each store would stand out on its own products."""
+def _with_image(state: DataFrame, lookup: DataFrame, cells: DataFrame) -> Staged:
+    """Apply the system's matrix to the scaled residual: how far each store would stand out on its own products.
+
+    ``lookup`` is the state as one side of a join. Only its scaled residual goes to the cells. The other
+    vectors join the sums in their shuffle, so they never pass through a broadcast.
+    """
     scaled = F.col("residual") / F.col("n_cells")
     # A product has at most one cell per store, which bounds its window.
-    mean = F.avg(scaled).over(Window.partitionBy("product"))
-    means = cells.join(state.select("store", "residual", "n_cells"), "store").select("store", mean.alias("mean"))
-    pulls = means.groupBy("store").agg(F.sum("mean").alias("pull"))
+    mean = F.avg("scaled").over(Window.partitionBy("product"))
+    pulls = cells.join(lookup.select("store", scaled.alias("scaled")), "store").select("store", mean.alias("pull"))
+    both = pulls.unionByName(state, allowMissingColumns=True)
+    summed = both.groupBy("store").agg(*[F.sum(name).alias(name) for name in both.columns if name != "store"])
     # The image is n_cells * scaled - pull, and the first term is the residual again.
     return stage(
-        pulls.join(state, "store").withColumn("image", F.col("residual") - F.col("pull")).drop("pull"),
+        summed.withColumn("image", F.col("residual") - F.col("pull")).drop("pull"),
         error=F.sum(F.abs("residual")),
         energy=F.sum(scaled * F.col("residual")),
         curvature=F.sum(scaled * F.col("image")),

@@ -5,14 +5,15 @@ more than twice the other. A substitute is bought in as many whole packs as it t
 least the amount that was asked for.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.columns import BEST_PRICE, CHAIN, DESCRIPTION, EAN, TOTAL
-from shelfwise.functions.money import MONEY_SUM, round_money
+from shelfwise.functions.money import MONEY_SUM
 from shelfwise.models.categories import CATEGORY, categorize
-from shelfwise.operators.baskets import BASKET, as_sets, items_of
+from shelfwise.operators.baskets import BASKET, as_sets, stage_lists, with_offers
 from shelfwise.operators.catalog import PLACEHOLDER_EAN, with_pack_size
+from shelfwise.operators.offer_lists import CHAIN_NO, collect_prices, list_offers, number_chains, totals_by_chain
 from shelfwise.operators.offers import best_prices
 from shelfwise.operators.shaping import where_not_null
 from shelfwise.plans.partitions import spread
@@ -21,6 +22,7 @@ from shelfwise.plans.scratch import lookup_table, stage
 
 _KIND = [CATEGORY, "measure"]
 _PACK = [*_KIND, "quantity"]
+_SUPPLY = [BEST_PRICE, "substitute_ean", "n_packs", "cost"]
 
 # An offer this many times below its kind's usual unit price is a misplaced decimal mark, not a bargain.
 _IMPLAUSIBLE_FACTOR = 10
@@ -39,15 +41,24 @@ def propose_substitutes(
     with all its proposals taken; it is null if something is still missing then. ``categories`` is a
     stored result of ``categorize``; without one they are learnt from the prices.
     """
-    sets = as_sets(baskets)
-    asked = sets.select(F.explode("eans").alias(EAN)).distinct()
+    sets, chains = stage_lists(as_sets(baskets)), number_chains(retailers)
+    asked = stage(sets.rows.select(F.explode("eans").alias(EAN)).distinct())
     products = stage(_products(prices, categories)).rows
-    options = lookup_table(_supply_options(asked, best_prices(prices, retailers), products, min_saving))
-    supplied = items_of(spread(sets, BASKET)).join(options, EAN)
-
-    at_chain = Window.partitionBy(BASKET, CHAIN)
-    total = F.when(F.count("*").over(at_chain) == F.col("n_items"), round_money(F.sum("cost").over(at_chain)))
-    proposals = where_not_null(supplied.withColumn(TOTAL, total), "reason")
+    ways = spread(_ways(asked.rows, best_prices(prices, retailers), products), EAN, n_rows=asked.n_rows * chains.n_rows)
+    options = list_offers(_supply_options(ways, min_saving), chains)
+
+    # Totals are taken while a basket is still one row, so its many proposals are neither shuffled nor sorted.
+    item = F.struct(EAN, CHAIN_NO, *_SUPPLY)
+    supplied = (
+        with_offers(sets, options)
+        .groupBy(BASKET, "n_items")
+        .agg(F.collect_list(item).alias("items"), collect_prices("cost").alias("costs"))
+        .withColumn("totals", F.when(F.size("costs") == F.col("n_items"), totals_by_chain("costs")))
+        .select(BASKET, "totals", F.inline("items"))
+    )
+    reason = F.when(F.isnull(BEST_PRICE), "missing").otherwise("cheaper")
+    swapped = where_not_null(options.per_chain(supplied, *_SUPPLY), "substitute_ean")
+    proposals = swapped.withColumns({"reason": reason, TOTAL: F.col("totals")[F.col(CHAIN_NO)]})
     return proposals.select(BASKET, CHAIN, EAN, "reason", BEST_PRICE, "substitute_ean", "n_packs", "cost", TOTAL)
 
 
@@ -61,21 +72,24 @@ def _products(prices: DataFrame, categories: DataFrame | None) -> DataFrame:
     return packs.join(where_not_null(known.select(EAN, CATEGORY), CATEGORY), EAN).select(EAN, *_PACK)
 
 
-def _supply_options(asked: DataFrame, offers: DataFrame, products: DataFrame, min_saving: float) -> DataFrame:
-    """Per asked barcode and chain, the way to supply it: the product itself, or a substitute and why."""
+def _ways(asked: DataFrame, offers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per asked barcode and chain up to two rows: one with its own best price, and one with its cheapest ``swap``."""
     best = stage(offers).rows
     wanted = products.join(asked, EAN, "left_semi")
     swaps = wanted.join(lookup_table(_cheapest_equivalents(wanted, best.join(products, EAN))), _PACK)
 
     # A union, unlike a join, keeps the chain without a name together.
-    both = swaps.select(EAN, CHAIN, "swap").unionByName(best.join(asked, EAN, "left_semi"), allowMissingColumns=True)
-    options = both.groupBy(EAN, CHAIN).agg(F.max("swap").alias("swap"), F.max(BEST_PRICE).alias(BEST_PRICE))
+    return swaps.select(EAN, CHAIN, "swap").unionByName(best.join(asked, EAN, "left_semi"), allowMissingColumns=True)
+
+
+def _supply_options(ways: DataFrame, min_saving: float) -> DataFrame:
+    """Per asked barcode and chain, the way to supply it: the product itself, or a substitute."""
+    options = ways.groupBy(EAN, CHAIN).agg(F.max("swap").alias("swap"), F.max(BEST_PRICE).alias(BEST_PRICE))
     saves = (F.col("swap.offer") != F.col(EAN)) & (F.col("swap.cost") < F.col(BEST_PRICE) * (1 - min_saving))
-    swapped = F.isnotnull("reason")
-    return options.withColumn("reason", F.when(F.isnull(BEST_PRICE), "missing").when(saves, "cheaper")).select(
+    swapped = F.col("swapped")
+    return options.withColumn("swapped", F.isnull(BEST_PRICE) | saves).select(
         EAN,
         CHAIN,
-        "reason",
         BEST_PRICE,
         F.when(swapped, F.col("swap.offer")).alias("substitute_ean"),
         F.when(swapped, F.col("swap.n_packs")).alias("n_packs"),

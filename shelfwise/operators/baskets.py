@@ -2,7 +2,8 @@
 
 ``baskets`` has ``basket_id``, ``created_at`` and ``eans``; a retried request is an identical row
 and counts once. Barcodes are taken as written. Items meet only the chains' best prices, never the
-price rows, so the work per item is bounded by the number of chains.
+price rows, so the work per item is bounded by the number of chains. An item takes those prices along
+as one list, and rows per basket and chain arise only in the task that holds the whole basket.
 """
 
 from collections.abc import Sequence
@@ -14,13 +15,24 @@ from shelfwise.columns import BEST_PRICE, CHAIN, EAN, FEED_DATE, FOUND, LIST_PRI
 from shelfwise.functions.dates import utc_day
 from shelfwise.functions.money import round_money
 from shelfwise.operators.compare import cheapest_first
+from shelfwise.operators.offer_lists import (
+    CHAIN_NO,
+    OfferLists,
+    collect_prices,
+    list_offers,
+    number_chains,
+    totals_by_chain,
+)
 from shelfwise.operators.offers import best_prices, usable_prices, with_chains
 from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import first_by, running_lows
-from shelfwise.plans.scratch import lookup_table
+from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 BASKET = "basket_id"
 
+# So many offers in a list take about the room of one row.
+_OFFERS_PER_ROW = 4
+
 
 def distinct_eans() -> Column:
     """A list's distinct non-null barcodes, in order of first appearance."""
@@ -34,7 +46,7 @@ def is_comparable() -> Column:
 
 def comparable(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each comparable basket once, spread over the cluster before its items fan out to the chains."""
-    return spread(baskets.where(is_comparable()).select(BASKET, *keep, "eans").distinct(), BASKET)
+    return spread(_comparable_lists(baskets, keep), BASKET)
 
 
 def as_sets(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,48 +60,66 @@ def items_of(baskets: DataFrame) -> DataFrame:
     return sized.select(*[name for name in sized.columns if name != "eans"], F.posexplode("eans").alias("index", EAN))
 
 
+def stage_lists(baskets: DataFrame) -> Staged:
+    """Stage distinct baskets for ``with_offers``, counting their items."""
+    return stage(baskets, n_items=F.zeroifnull(F.sum(F.array_size("eans"))))
+
+
+def with_offers(lists: Staged, offers: OfferLists) -> DataFrame:
+    """The items that any chain offers, with their offer lists, partitioned by basket into tasks of bounded size."""
+    items = items_of(lists.rows).join(offers.products.for_join(), EAN)
+    return spread(items, BASKET, n_rows=lists.figures["n_items"] * offers.chains.n_rows // _OFFERS_PER_ROW)
+
+
+def best_offers(prices: DataFrame, retailers: DataFrame, **others: Column) -> OfferLists:
+    """The result of ``offers.best_prices``, gathered by barcode."""
+    return list_offers(best_prices(prices, retailers, **others), number_chains(retailers))
+
+
 def compare_baskets(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """For every basket, the chains that stock all of it, cheapest first."""
-    return cheapest_first(_totals(baskets, lookup_table(best_prices(prices, retailers))), [BASKET])
+    return cheapest_first(_totals(_comparable_lists(baskets), best_offers(prices, retailers)), [BASKET])
 
 
-def quote_baskets(requests: DataFrame, best: DataFrame) -> DataFrame:
+def quote_baskets(requests: DataFrame, best: DataFrame | OfferLists) -> DataFrame:
     """Add to each request its ``status`` and, if it is ``quoted``, the cheapest chain.
 
-    ``requests`` has one row per basket, and ``best`` is the result of ``offers.best_prices``.
+    ``requests`` has one row per basket, and ``best`` is the result of ``offers.best_prices``. To
+    quote many batches of requests, pass that of ``best_offers``, which is then gathered only once.
     """
+    offers = best if isinstance(best, OfferLists) else list_offers(best, number_chains(best))
     status = (
         F.when(F.isnull("eans") | (F.size("eans") == 0), "empty")
         .when(~is_comparable(), "invalid")
         .when(F.isnull("n_chains"), "uncovered")
         .otherwise("quoted")
     )
-    answered = requests.join(_winners(_totals(requests, best)), BASKET, "left")
+    answered = requests.join(_winners(_totals(_comparable_lists(requests), offers)), BASKET, "left")
     return answered.withColumn("status", status).fillna(0, "n_chains")
 
 
 def with_quantities(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """Every covered basket's cheapest chain when a repeated barcode means a further pack and nulls are ignored."""
     lists = baskets.select(BASKET, F.array_compact("eans").alias("eans")).distinct()
-    offers = items_of(spread(lists, BASKET)).join(lookup_table(best_prices(prices, retailers)), EAN)
-    return _winners(_covering_totals(offers), keep=[FOUND]).withColumnRenamed(FOUND, "n_packs")
+    return _winners(_totals(lists, best_offers(prices, retailers)), keep=[FOUND]).withColumnRenamed(FOUND, "n_packs")
 
 
 def break_down(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """Every item of every covered basket at its cheapest chain, beside the item's lowest price in any chain."""
     lowest = F.min(BEST_PRICE).over(Window.partitionBy(EAN))
-    best = lookup_table(best_prices(prices, retailers).withColumn("lowest_anywhere", lowest))
-    winners = _winners(_totals(baskets, best)).select(BASKET, F.col(CHAIN).alias("winner"))
+    best = stage(best_prices(prices, retailers).withColumn("lowest_anywhere", lowest))
+    offers = list_offers(best.rows.drop("lowest_anywhere"), number_chains(retailers))
+    winners = _winners(_totals(_comparable_lists(baskets), offers)).select(BASKET, F.col(CHAIN).alias("winner"))
     bought = items_of(comparable(baskets).join(winners, BASKET)).withColumnRenamed(EAN, "item")
-    priced = bought.join(best, (F.col("item") == F.col(EAN)) & F.col("winner").eqNullSafe(F.col(CHAIN)))
+    priced = bought.join(best.for_join(), (F.col("item") == F.col(EAN)) & F.col("winner").eqNullSafe(F.col(CHAIN)))
     return priced.select(BASKET, (F.col("index") + 1).alias("item_pos"), EAN, CHAIN, BEST_PRICE, "lowest_anywhere")
 
 
 def with_promotions(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """Every covered basket's cheapest chain and total, by list prices and when promotion prices count too."""
     lowest_ticket = F.least(LIST_PRICE, *[F.when(F.col(promo) > 0, F.col(promo)) for promo in (PROMO_1, PROMO_2)])
-    best = best_prices(prices, retailers, promo_price=lowest_ticket)
-    totals = _covering_totals(items_of(comparable(baskets)).join(lookup_table(best), EAN), promo_total="promo_price")
+    offers = best_offers(prices, retailers, promo_price=lowest_ticket)
+    totals = _totals(_comparable_lists(baskets), offers, promo_total="promo_price")
     won = totals.groupBy(BASKET).agg(
         first_by(TOTAL, CHAIN).alias("listed"), first_by("promo_total", CHAIN).alias("promoted")
     )
@@ -119,21 +149,24 @@ def win_shares(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> D
 
 def narrow_losses(baskets: DataFrame, prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """Per chain and barcode, the baskets that the chain misses for want of that one product."""
-    items = items_of(comparable(baskets.where(F.size("eans") > 1)))
+    lists = stage_lists(_comparable_lists(baskets.where(F.size("eans") > 1)))
+    offers = list_offers(best_prices(prices, retailers).drop(BEST_PRICE), number_chains(retailers))
     stocked = (
-        items.join(lookup_table(best_prices(prices, retailers).drop(BEST_PRICE)), EAN)
-        .groupBy(BASKET, "n_items", CHAIN)
+        with_offers(lists, offers)
+        .withColumn(CHAIN_NO, F.explode(CHAIN_NO))
+        .groupBy(BASKET, "n_items", CHAIN_NO)
         .agg((F.col("n_items") - F.count("*")).alias("n_missing"), F.sum("index").alias("index_sum"))
         .where("n_missing <= 1")
         .withColumn("unserved", F.min("n_missing").over(Window.partitionBy(BASKET)) > 0)
     )
     # The one missing index is what the sum of the stocked ones lacks of 0 + 1 + ... + (n - 1).
     lost = stocked.where("n_missing = 1").selectExpr(
-        BASKET, CHAIN, "unserved", "int(bigint(n_items) * (n_items - 1) div 2 - index_sum) AS index"
+        BASKET, CHAIN_NO, "unserved", "int(bigint(n_items) * (n_items - 1) div 2 - index_sum) AS index"
     )
     return (
-        lost.join(items, [BASKET, "index"])
-        .groupBy(CHAIN, EAN)
+        lost.join(lists.rows.hint("merge"), BASKET)
+        .join(offers.chains.for_join(), CHAIN_NO)
+        .groupBy(CHAIN, F.get("eans", "index").alias(EAN))
         .agg(F.count("*").alias("n_baskets"), F.count_if("unserved").alias("n_unserved"))
     )
 
@@ -184,15 +217,29 @@ def price_as_of(baskets: DataFrame, history: DataFrame, retailers: DataFrame) ->
     return _winners(_covering_totals(offers))
 
 
-def _covering_totals(offers: DataFrame, **more_totals: str) -> DataFrame:
+def _comparable_lists(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return baskets.where(is_comparable()).select(BASKET, *keep, "eans").distinct()
+
+
+def _covering_totals(offers: DataFrame) -> DataFrame:
     """Sum the offers for each basket's items per chain, and keep the chains that have every item."""
-    totals = [round_money(F.sum(price)).alias(name) for name, price in ({TOTAL: BEST_PRICE} | more_totals).items()]
-    summed = offers.groupBy(BASKET, "n_items", CHAIN).agg(*totals, F.count("*").alias(FOUND))
+    total = round_money(F.sum(BEST_PRICE)).alias(TOTAL)
+    summed = offers.groupBy(BASKET, "n_items", CHAIN).agg(total, F.count("*").alias(FOUND))
     return summed.where(F.col(FOUND) == F.col("n_items")).drop("n_items")
 
 
-def _totals(baskets: DataFrame, best: DataFrame) -> DataFrame:
-    return _covering_totals(items_of(comparable(baskets)).join(best, EAN))
+def _totals(baskets: DataFrame, offers: OfferLists, **more_totals: str) -> DataFrame:
+    """For distinct baskets, the total at each chain that has every item. ``more_totals`` sum further prices."""
+    prices = {TOTAL: BEST_PRICE} | more_totals
+    summed = (
+        with_offers(stage_lists(baskets), offers)
+        .groupBy(BASKET, "n_items")
+        .agg(F.count("*").alias(FOUND), *[collect_prices(price).alias(price) for price in prices.values()])
+        .where(F.col(FOUND) == F.col("n_items"))
+        .select(BASKET, FOUND, *[totals_by_chain(price).alias(name) for name, price in prices.items()])
+    )
+    listed = summed.withColumns({CHAIN_NO: F.map_keys(TOTAL)} | {name: F.map_values(name) for name in prices})
+    return offers.per_chain(listed, *prices).where(F.isnotnull(TOTAL)).select(BASKET, CHAIN, *prices, FOUND)
 
 
 def _winners(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

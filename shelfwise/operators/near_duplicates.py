@@ -62,11 +62,15 @@ def _usual_texts(prices: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(products: DataFrame) -> DataFrame:
-    """Each text once, with two of its barcodes. Its id and trigrams are numbers, which compare much faster."""
+    """Each text once, with a number as its ``id``, two of its barcodes and its MinHash summary."""
     texts = spread(products.groupBy("text").agg(F.min(EAN).alias("first_ean"), F.max(EAN).alias("last_ean")))
-    trigrams = F.transform(substrings(F.col("text"), 3), lambda trigram: F.xxhash64(trigram))
-    identified = texts.withColumns({"id": F.monotonically_increasing_id(), "trigrams": trigrams})
-    return identified.withColumn("minhash", minhash_summary("trigrams"))
+    identified = _with_trigrams(texts.withColumn("id", F.monotonically_increasing_id()))
+    return identified.withColumn("minhash", minhash_summary("trigrams")).drop("trigrams")
+
+
+def _with_trigrams(texts: DataFrame) -> DataFrame:
+    """Add the trigrams as numbers. They take eight times the room of their text, so they are not stored."""
+    return texts.withColumn("trigrams", F.transform(substrings(F.col("text"), 3), lambda trigram: F.xxhash64(trigram)))
 
 
 def _best_partners(texts: Staged) -> DataFrame:
@@ -83,11 +87,12 @@ def _best_partners(texts: Staged) -> DataFrame:
     with_pivots = members.withColumn("other", F.explode("pivots"))
     mutual = with_pivots.where(~is_crowded).select("id", "other").union(_alphabetical_neighbours(crowded_texts))
     guesses = with_pivots.where(is_crowded).select("id", "other").union(_in_both_directions(mutual))
-    so_far = stage(_best(_scored(guesses, texts))).rows
+    bare = lookup_table(texts.rows.select("id", "text"))
+    so_far = stage(_best(_scored(guesses, bare))).rows
 
     entries = stage(_in_cells(_rare_trigrams(crowded_texts).join(crowded_members, "id"))).rows
     for within in ("cell", "key"):
-        so_far = stage(_best(so_far.unionByName(_scored(_possibly_better(entries, so_far, within), texts)))).rows
+        so_far = stage(_best(so_far.unionByName(_scored(_possibly_better(entries, so_far, within), bare)))).rows
     return so_far
 
 
@@ -106,7 +111,7 @@ def _rare_trigrams(texts: DataFrame) -> DataFrame:
 
     ``left`` counts a trigram and all commoner ones: the most that can be shared if it is the rarest shared.
     """
-    tokens = texts.select("id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
+    tokens = _with_trigrams(texts).select("id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
     frequencies = lookup_table(tokens.groupBy("gram").agg(F.count("*").alias("frequency")))
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "gram"))
     return (
@@ -119,14 +124,19 @@ def _rare_trigrams(texts: DataFrame) -> DataFrame:
 
 
 def _in_cells(entries: DataFrame) -> DataFrame:
-    """Give the texts with one bucket and one trigram a ``cell``, a few at a time, ordered by further hashes."""
+    """Give the texts with one bucket and one trigram a ``cell``, a few at a time, ordered by further hashes.
+
+    An entry that has its bucket and trigram to itself can meet no other, and is left out.
+    """
     shift = F.pmod(F.col("band") + F.pmod("gram", F.size("buckets") - 1) + 1, F.size("buckets")).cast("int")
     further = F.struct(*[F.col("buckets")[(shift + step) % F.size("buckets")] for step in range(3)])
     keyed = entries.withColumns({"key": F.xxhash64("bucket", "gram"), "further": further}).drop("buckets", "bucket")
     lot = F.transform("sketch", lambda word: word.bitwiseAND(F.col("key")))
-    placed = numbered(keyed, ["key"], ["further", lot, F.xxhash64("key", "sketch")])
+    placed = numbered(keyed.drop("gram"), ["key"], ["further", lot, F.xxhash64("key", "sketch")])
     cell = F.xxhash64("key", F.floor((F.col(POSITION) - 1) / _CELL_TEXTS))
-    return placed.select("key", cell.alias("cell"), "id", "band", "sketch", "size", "left")
+    last = F.max(POSITION).over(Window.partitionBy("key", "cell"))
+    in_company = placed.withColumn("cell", cell).withColumn("last", last).where("last > 1")
+    return in_company.select("key", "cell", "id", "band", "sketch", "size", "left")
 
 
 def _possibly_better(entries: DataFrame, so_far: DataFrame, within: str) -> DataFrame:
@@ -149,11 +159,12 @@ def _possibly_better(entries: DataFrame, so_far: DataFrame, within: str) -> Data
     )
 
 
-def _scored(pairs: DataFrame, texts: Staged) -> DataFrame:
-    sets = texts.for_join().select("id", "trigrams")
-    both = pairs.where("id != other").distinct().join(sets, "id").join(sets.toDF("other", "theirs"), "other")
-    shared = both.withColumn("shared", F.size(F.array_intersect("trigrams", "theirs")))
-    return shared.select("id", "other", _jaccard(F.col("shared"), F.size("trigrams"), F.size("theirs")))
+def _scored(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The similarity of each distinct pair. The ``(id, text)`` rows are cut into trigrams only after the joins."""
+    both = pairs.where("id != other").distinct().join(texts, "id").join(texts.toDF("other", "theirs"), "other")
+    sets = both.withColumns({name: substrings(F.col(name), 3) for name in ("text", "theirs")})
+    shared = sets.withColumn("shared", F.size(F.array_intersect("text", "theirs")))
+    return shared.select("id", "other", _jaccard(F.col("shared"), F.size("text"), F.size("theirs")))
 
 
 def _best(scored: DataFrame) -> DataFrame:

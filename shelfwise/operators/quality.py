@@ -21,6 +21,7 @@ from shelfwise.operators.catalog import with_pack_size
 from shelfwise.operators.offers import usable_prices, with_valid_price
 from shelfwise.operators.shaping import stack, where_not_null
 from shelfwise.plans.medians import price_summaries
+from shelfwise.plans.partitions import spread
 from shelfwise.plans.ranking import most_voted
 from shelfwise.plans.scratch import lookup_table
 from shelfwise.sources.schemas import PRICES
@@ -104,7 +105,9 @@ def restore_numeric_barcodes(rows: DataFrame) -> DataFrame:
 def conflicting_prices(prices: DataFrame) -> DataFrame:
     """Listings that one feed gives at more than one list price."""
     listed = where_not_null(with_valid_price(prices), *LISTING)
-    counted = listed.groupBy(*LISTING, LIST_PRICE).agg(F.count("*").alias("n"))
+    # Nearly every row is a listing of its own, so grouping ahead of the shuffle would fill memory and save nothing.
+    by_listing = spread(listed.select(*LISTING, LIST_PRICE), *LISTING, n_rows=prices.count())
+    counted = by_listing.groupBy(*LISTING, LIST_PRICE).agg(F.count("*").alias("n"))
     return (
         counted.groupBy(*LISTING)
         .agg(

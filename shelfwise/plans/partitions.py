@@ -1,27 +1,42 @@
 """Placing rows in partitions."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_TASK_ROWS = 500_000
+
 
 def full_width(spark: SparkSession) -> int:
     """A number of partitions that keeps every core busy and follows the shuffle setting, if one was made."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def task_rows(spark: SparkSession) -> int:
+    """How many rows a task should sort or group at a time: ``spark.shelfwise.taskRows``."""
+    return int(spark.conf.get("spark.shelfwise.taskRows", str(_TASK_ROWS)))
+
+
+def spread(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
     """Partition distinct rows, by ``keys`` if given, ahead of a step that costs far more than their size suggests.
 
     The explicit count stops adaptive execution from merging the small partitions into one. Spark
     ignores it when the rows were just grouped by the same keys, so leave the keys out in that case.
+    Given the ``n_rows`` that the step must hold in all, a larger input gets more tasks, not larger ones.
     """
-    return rows.repartition(full_width(rows.sparkSession), *(keys or [F.xxhash64(*rows.columns)]))
+    width = max(full_width(rows.sparkSession), math.ceil(n_rows / task_rows(rows.sparkSession)))
+    return rows.repartition(width, *(keys or [F.xxhash64(*rows.columns)]))
 
 
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort into partitions with narrow key ranges, so that Parquet statistics let a lookup skip the rest.
 
-    A row's partition of origin breaks ties, which spreads a hot key over neighbouring files.
+    A row's partition of origin breaks ties, which spreads a hot key over neighbouring files. The rows are
+    counted first, since adaptive execution goes by compressed sizes and never adds partitions to a sort.
     """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(rows.count() / task_rows(spark))
+    width = [max(n_tasks, spark.sparkContext.defaultParallelism)] if n_tasks > 1 else []
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
+    return tagged.repartitionByRange(*width, *keys, "_origin").drop("_origin").sortWithinPartitions(*keys)

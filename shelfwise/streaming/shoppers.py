@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.columns import CHAIN, POSITION, TOTAL
 from shelfwise.functions.dates import utc_date
-from shelfwise.operators.baskets import BASKET, quote_baskets
-from shelfwise.operators.offers import best_prices
+from shelfwise.operators.baskets import BASKET, best_offers, quote_baskets
 from shelfwise.operators.search_log import SEARCH_TEXT, with_search_text
 from shelfwise.plans.ranking import leading
-from shelfwise.plans.scratch import lookup_table, stage
+from shelfwise.plans.scratch import stage
 from shelfwise.sources.warehouse import Draft
 from shelfwise.streaming.sink import publishing
 
@@ -27,7 +26,7 @@ def quote_requests(requests: DataFrame, output: str, prices: DataFrame, retailer
 
     A retry carries its request's ``created_at``, so only that date's answers are searched for it.
     """
-    best = lookup_table(best_prices(prices, retailers))
+    best = best_offers(prices, retailers)
 
     def answer(batch: DataFrame, draft: Draft) -> None:
         arrived = stage(batch.distinct(), dates=F.collect_set(REQUEST_DATE))
