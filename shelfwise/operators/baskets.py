@@ -67,7 +67,8 @@ def stage_lists(baskets: DataFrame) -> Staged:
 
 def with_offers(lists: Staged, offers: OfferLists) -> DataFrame:
     """The items that any chain offers, with their offer lists, partitioned by basket into tasks of bounded size."""
-    items = items_of(lists.rows).join(offers.products.for_join(), EAN)
+    # Lists compress so well that Spark would otherwise send all their items to every task.
+    items = items_of(lists.rows).hint("merge").join(offers.products.for_join(), EAN)
     return spread(items, BASKET, n_rows=lists.figures["n_items"] * offers.chains.n_rows // _OFFERS_PER_ROW)
 
 
