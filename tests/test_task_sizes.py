@@ -62,3 +62,10 @@ def test_a_log_is_not_broadcast_in_place_of_a_large_catalogue(spark, settings, p
     with settings({"spark.shelfwise.maxBroadcastBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "20k"}):
         lists, offers = baskets.stage_lists(log_of(spark, "p1", "p2")), baskets.best_offers(catalogue, retailers)
         assert "Broadcast" not in plan_of(baskets.with_offers(lists, offers))
+
+
+def test_a_long_log_is_ranked_by_more_tasks(spark, settings, prices, retailers):
+    with settings(SMALL_TASKS):
+        result = baskets.compare_baskets(log_of(spark, "p1", "p2"), prices, retailers)
+    assert widest_shuffle(result) == 20
+    assert sorted(rows_of(result)) == in_every_basket(*[(n + 1, f"c{n}", 20 + 2 * n, 2) for n in range(4)])
