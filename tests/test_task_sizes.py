@@ -69,3 +69,10 @@ def test_a_long_log_is_ranked_by_more_tasks(spark, settings, prices, retailers):
         result = baskets.compare_baskets(log_of(spark, "p1", "p2"), prices, retailers)
     assert widest_shuffle(result) == 20
     assert sorted(rows_of(result)) == in_every_basket(*[(n + 1, f"c{n}", 20 + 2 * n, 2) for n in range(4)])
+
+
+def test_further_packs_are_summed_by_more_tasks(spark, settings, prices, retailers):
+    with settings(SMALL_TASKS):
+        result = baskets.with_quantities(log_of(spark, "p1", None, "p1", "p2"), prices, retailers)
+    assert widest_shuffle(result) == 30
+    assert sorted(rows_of(result)) == in_every_basket((3, 4, "c0", 30))
