@@ -76,3 +76,10 @@ def test_further_packs_are_summed_by_more_tasks(spark, settings, prices, retaile
         result = baskets.with_quantities(log_of(spark, "p1", None, "p1", "p2"), prices, retailers)
     assert widest_shuffle(result) == 30
     assert sorted(rows_of(result)) == in_every_basket((3, 4, "c0", 30))
+
+
+def test_promotion_totals_are_not_shuffled_per_chain(spark, settings, prices, retailers):
+    with settings(ONLY_CHAINS_BROADCAST):
+        result = baskets.with_promotions(log_of(spark, "p1", "p2"), prices, retailers)
+        assert not re.search(f"Exchange hashpartitioning.*({CHAIN}|chain_no)", plan_of(result))
+        assert sorted(rows_of(result)) == in_every_basket(("c0", 20, "c3", 10))
