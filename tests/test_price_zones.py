@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 
 from shelfwise.columns import EAN, LIST_PRICE, STORE
+from shelfwise.models import price_zones
 from shelfwise.models.price_zones import zone_stores
 from shelfwise.plans.literals import literal_table
 from tests.support.plain_tables import grouped, most_common, store_prices
@@ -66,3 +67,17 @@ def test_a_list_of_many_narrow_stores_takes_the_zone_of_an_odd_wide_one(spark):
         cells |= price_list([store], 20, store)
     # Ten products have seven prices and ten have six, of which four zones can hold four.
     assert sum(row[-1] for row in zoned(spark, cells, core_stores=11)) == 10 * 3 + 10 * 2
+
+
+def test_passes_read_a_banner_as_a_few_blocks_and_lose_no_price(spark, settings, monkeypatch):
+    n_blocks = []
+
+    def counting(blocks, *rest, tallies=price_zones._tallies):
+        n_blocks.append(blocks.count())
+        return tallies(blocks, *rest)
+
+    monkeypatch.setattr(price_zones, "_tallies", counting)
+    with settings({"spark.shelfwise.taskRows": 100}):
+        rows = zoned(spark, price_list(range(7), 30, 1) | price_list(range(7, 10), 30, 2), n_zones=1)
+    assert set(n_blocks) == {3}
+    assert sorted(rows) == [("1", "1", str(store), 0, 30, 30 * (store >= 7)) for store in range(10)]
