@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.columns import CHAIN, DESCRIPTION, EAN, LIST_PRICE, PROMO_1, PROMO_2
+from shelfwise.models.substitutes import propose_substitutes
 from shelfwise.operators import baskets
 from tests.support.results import rows_of
 
@@ -83,3 +84,11 @@ def test_promotion_totals_are_not_shuffled_per_chain(spark, settings, prices, re
         result = baskets.with_promotions(log_of(spark, "p1", "p2"), prices, retailers)
         assert not re.search(f"Exchange hashpartitioning.*({CHAIN}|chain_no)", plan_of(result))
         assert sorted(rows_of(result)) == in_every_basket(("c0", 20, "c3", 10))
+
+
+def test_proposals_get_their_totals_without_a_window(spark, prices, retailers):
+    stocked = prices.where(f"{EAN} = 'p2' OR ({EAN} = 'p1' AND id_comercio != '3')")
+    categories = prices.selectExpr(EAN, "'leche' AS category").distinct()
+    result = propose_substitutes(log_of(spark, "p1", "p2"), stocked, retailers, categories=categories)
+    assert "Window" not in plan_of(result)
+    assert sorted(rows_of(result)) == in_every_basket(("c3", "p1", "missing", None, "p2", 1, 13, 26))
