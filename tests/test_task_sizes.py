@@ -92,3 +92,10 @@ def test_proposals_get_their_totals_without_a_window(spark, prices, retailers):
     result = propose_substitutes(log_of(spark, "p1", "p2"), stocked, retailers, categories=categories)
     assert "Window" not in plan_of(result)
     assert sorted(rows_of(result)) == in_every_basket(("c3", "p1", "missing", None, "p2", 1, 13, 26))
+
+
+def test_a_long_log_is_searched_for_losses_by_more_tasks(spark, settings, prices, retailers):
+    with settings(SMALL_TASKS):
+        result = baskets.narrow_losses(log_of(spark, "p1", "unknown"), prices, retailers)
+    assert widest_shuffle(result) == 20
+    assert sorted(rows_of(result)) == [(f"c{n}", "unknown", N_BASKETS, N_BASKETS) for n in range(4)]
