@@ -1,6 +1,7 @@
 """Larger tables get more tasks instead of larger ones, and rows that multiply are not shuffled."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from shelfwise.columns import CHAIN, DESCRIPTION, EAN, LIST_PRICE, PROMO_1, PROMO_2
 from shelfwise.models.substitutes import propose_substitutes
 from shelfwise.operators import baskets
+from shelfwise.operators.snapshots import replace_snapshot
+from shelfwise.sources.warehouse import Warehouse
 from tests.support.results import rows_of
 
 N_BASKETS = 40
@@ -99,3 +102,14 @@ def test_a_long_log_is_searched_for_losses_by_more_tasks(spark, settings, prices
         result = baskets.narrow_losses(log_of(spark, "p1", "unknown"), prices, retailers)
     assert widest_shuffle(result) == 20
     assert sorted(rows_of(result)) == [(f"c{n}", "unknown", N_BASKETS, N_BASKETS) for n in range(4)]
+
+
+def assert_written_in_parts(stored, n_rows, at_most):
+    sizes = [size for _, size in stored.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) <= at_most
+
+
+def test_a_large_snapshot_is_sorted_by_more_tasks(spark, settings, output, prices, retailers):
+    with settings({"spark.shelfwise.taskRows": 16}):
+        snapshot = replace_snapshot(Warehouse(spark, output), retailers, retailers, prices, date(2025, 3, 31))
+    assert_written_in_parts(snapshot.prices, 200, at_most=20)
