@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import CHAIN, DESCRIPTION, EAN, LIST_PRICE, PROMO_1, PROMO_2
 from shelfwise.models.substitutes import propose_substitutes
 from shelfwise.operators import baskets
+from shelfwise.operators.quality import conflicting_prices
 from shelfwise.operators.snapshots import replace_snapshot
 from shelfwise.sources.warehouse import Warehouse
 from tests.support.results import rows_of
@@ -113,3 +114,11 @@ def test_a_large_snapshot_is_sorted_by_more_tasks(spark, settings, output, price
     with settings({"spark.shelfwise.taskRows": 16}):
         snapshot = replace_snapshot(Warehouse(spark, output), retailers, retailers, prices, date(2025, 3, 31))
     assert_written_in_parts(snapshot.prices, 200, at_most=20)
+
+
+def test_many_listings_are_compared_by_more_tasks(settings, prices):
+    raised = prices.where(f"{EAN} = 'p1'").withColumn(LIST_PRICE, F.col(LIST_PRICE) + 1)
+    with settings({"spark.shelfwise.taskRows": 12}):
+        result = conflicting_prices(prices.union(raised))
+    assert widest_shuffle(result) == 17
+    assert sorted(rows_of(result)) == [(str(n), "1", "1", "p1", 2, 2, 10 + n, 11 + n) for n in range(4)]
