@@ -122,3 +122,10 @@ def test_many_listings_are_compared_by_more_tasks(settings, prices):
         result = conflicting_prices(prices.union(raised))
     assert widest_shuffle(result) == 17
     assert sorted(rows_of(result)) == [(str(n), "1", "1", "p1", 2, 2, 10 + n, 11 + n) for n in range(4)]
+
+
+def test_a_snapshot_of_one_hot_product_is_read_back_from_many_parts(spark, settings, output, prices, retailers):
+    hot = prices.withColumn(EAN, F.lit("hot")).repartition(10)
+    with settings({"spark.shelfwise.taskRows": 20}):
+        snapshot = replace_snapshot(Warehouse(spark, output), retailers, retailers, hot, date(2025, 3, 31))
+    assert_written_in_parts(snapshot.prices, 200, at_most=20)
