@@ -237,3 +237,17 @@ def test_forecast_does_not_see_the_day_that_it_predicts(spark, awkward_dir):
     on_last_day = (F.col(FEED_DATE) == date(2025, 3, 25)) & (F.col(LIST_PRICE) > 0)
     altered = history.withColumn(LIST_PRICE, F.when(on_last_day, 777).otherwise(F.col(LIST_PRICE)))
     assert_same_rows(forecast_changes(altered).drop("changed"), rows_of(forecast_changes(history).drop("changed")))
+
+
+def test_a_solver_step_broadcasts_one_number_per_store(spark, monkeypatch):
+    plans = []
+
+    def recording(rows, stage=store_levels.stage, **figures):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, **figures)
+
+    monkeypatch.setattr(store_levels, "stage", recording)
+    cells = spark.range(0, 4, 1, 1).selectExpr("id % 2 AS store", "id div 2 AS product", "id % 2 - 0.5D AS excess")
+    store_levels._solve(cells, max_steps=3)
+    (broadcast,) = re.findall(r"BroadcastExchange.*\n(.*)", plans[-1])
+    assert re.search(r"Project \[store#\w+, .* AS scaled#\d+\]", broadcast) and broadcast.count(" AS ") == 1
