@@ -129,3 +129,11 @@ def test_a_snapshot_of_one_hot_product_is_read_back_from_many_parts(spark, setti
     with settings({"spark.shelfwise.taskRows": 20}):
         snapshot = replace_snapshot(Warehouse(spark, output), retailers, retailers, hot, date(2025, 3, 31))
     assert_written_in_parts(snapshot.prices, 200, at_most=20)
+
+
+def test_wins_in_a_long_log_are_counted_by_more_tasks(spark, settings, prices, retailers):
+    with settings(SMALL_TASKS):
+        result = baskets.win_shares(log_of(spark, "p1", "p2"), prices, retailers)
+    assert widest_shuffle(result) == 20
+    expected = [(f"c{n}", N_BASKETS, N_BASKETS * (n == 0), float(n == 0), N_BASKETS * 2 * n) for n in range(4)]
+    assert sorted(rows_of(result)) == expected
