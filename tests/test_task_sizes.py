@@ -137,3 +137,9 @@ def test_wins_in_a_long_log_are_counted_by_more_tasks(spark, settings, prices, r
     assert widest_shuffle(result) == 20
     expected = [(f"c{n}", N_BASKETS, N_BASKETS * (n == 0), float(n == 0), N_BASKETS * 2 * n) for n in range(4)]
     assert sorted(rows_of(result)) == expected
+
+
+def test_a_large_table_is_clustered_by_more_tasks(spark, settings, output, prices):
+    with settings({"spark.shelfwise.taskRows": 16}):
+        stored = Warehouse(spark, output).replace("precios", prices, cluster_by=EAN)
+    assert_written_in_parts(stored, 200, at_most=20)
