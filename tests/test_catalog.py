@@ -176,3 +176,16 @@ def sample_categories(sample_results):
 def test_every_barcode_gets_one_category_row(results, data_dir):
     eans = {row[EAN] for row in clean_rows(data_dir, "precios")} - {None}
     assert_same_rows(results["product_categories"].select(EAN), [(ean,) for ean in eans])
+
+
+def test_texts_are_stored_without_their_trigrams(spark, monkeypatch):
+    stored = set()
+
+    def recording(rows, stage=matching.stage):
+        stored.update(rows.columns)
+        return stage(rows)
+
+    monkeypatch.setattr(matching, "stage", recording)
+    result = near_duplicates(spark.createDataFrame([("1", "abcdefghijk"), ("2", "abcdefghijkl")], [EAN, DESCRIPTION]))
+    assert "text" in stored and "trigrams" not in stored
+    assert_same_rows(result, [("1", "2", 0.9), ("2", "1", 0.9)])
