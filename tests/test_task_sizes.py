@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.columns import CHAIN, DESCRIPTION, EAN, LIST_PRICE, PROMO_1, PROMO_2
 from shelfwise.models.substitutes import propose_substitutes
 from shelfwise.operators import baskets
+from shelfwise.operators.offers import best_prices
 from shelfwise.operators.quality import conflicting_prices
 from shelfwise.operators.snapshots import replace_snapshot
 from shelfwise.sources.warehouse import Warehouse
@@ -143,3 +144,10 @@ def test_a_large_table_is_clustered_by_more_tasks(spark, settings, output, price
     with settings({"spark.shelfwise.taskRows": 16}):
         stored = Warehouse(spark, output).replace("precios", prices, cluster_by=EAN)
     assert_written_in_parts(stored, 200, at_most=20)
+
+
+def test_quotes_are_not_shuffled_per_chain(spark, settings, prices, retailers):
+    with settings(ONLY_CHAINS_BROADCAST):
+        result = baskets.quote_baskets(log_of(spark, "p1", "p2"), best_prices(prices, retailers)).drop("eans")
+        assert not re.search(f"Exchange hashpartitioning.*({CHAIN}|chain_no)", plan_of(result))
+        assert sorted(rows_of(result)) == in_every_basket((4, "c0", 20, "quoted"))
