@@ -1,5 +1,7 @@
 """Running NumPy code over a text column, in slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -29,10 +31,12 @@ def limit_batches(spark: SparkSession) -> None:
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its largest size.
 
-    Arrow has an allocator of its own. The system's is the one that NumPy and Python's larger objects use.
+    Arrow has an allocator of its own. NumPy and Python's larger objects use the C library's, and glibc
+    keeps whatever was freed below a live object until it is asked to trim.
     """
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def map_texts(
