@@ -7,6 +7,7 @@ from itertools import product
 from shelfwise.columns import EAN, LIST_PRICE, STORE
 from shelfwise.models import price_zones
 from shelfwise.models.price_zones import zone_stores
+from shelfwise.plans import scratch
 from shelfwise.plans.literals import literal_table
 from tests.support.plain_tables import grouped, most_common, store_prices
 from tests.support.results import assert_same_rows, rows_of
@@ -81,3 +82,24 @@ def test_passes_read_a_banner_as_a_few_blocks_and_lose_no_price(spark, settings,
         rows = zoned(spark, price_list(range(7), 30, 1) | price_list(range(7, 10), 30, 2), n_zones=1)
     assert set(n_blocks) == {3}
     assert sorted(rows) == [("1", "1", str(store), 0, 30, 30 * (store >= 7)) for store in range(10)]
+
+
+def test_a_pass_stores_one_table_while_banners_end_at_different_times(spark, monkeypatch):
+    n_tables = []
+
+    def passing(*arguments, tallies=price_zones._tallies):
+        n_tables.append(0)
+        return tallies(*arguments)
+
+    def storing(*arguments, written=scratch._written):
+        if n_tables:
+            n_tables[-1] += 1
+        return written(*arguments)
+
+    monkeypatch.setattr(price_zones, "_tallies", passing)
+    monkeypatch.setattr(scratch, "_written", storing)
+    uniform = {("2", *key[1:]): price for key, price in price_list(range(5), 3, 1).items()}
+    varied = price_list(range(4), 6, 1) | price_list(range(4, 7), 4, 2) | price_list(range(7, 9), 2, 3)
+    rows = zoned(spark, uniform | varied, core_stores=4)
+    assert sorted(Counter((row[0], row[3]) for row in rows).values()) == [2, 3, 4, 5]
+    assert not any(row[-1] for row in rows) and max(n_tables) == 1
