@@ -8,7 +8,7 @@ least the amount that was asked for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.columns import BEST_PRICE, CHAIN, DESCRIPTION, EAN, TOTAL
+from shelfwise.columns import BEST_PRICE, BRAND, CHAIN, DESCRIPTION, EAN, TOTAL
 from shelfwise.functions.money import MONEY_SUM
 from shelfwise.models.categories import CATEGORY, categorize
 from shelfwise.operators.baskets import BASKET, as_sets, stage_lists, with_offers
@@ -65,10 +65,13 @@ def propose_substitutes(
 def _products(prices: DataFrame, categories: DataFrame | None) -> DataFrame:
     """Each real barcode with its category and the pack size that most of its rows state."""
     real = prices.where(F.col(EAN) != PLACEHOLDER_EAN)
-    sized = where_not_null(with_pack_size(real.groupBy(EAN, DESCRIPTION).agg(F.count("*").alias("n"))), "measure")
+    # Many stores repeat each label, so packs and categories are both read from one count of the labels.
+    label = [EAN, DESCRIPTION, BRAND] if categories is None else [EAN, DESCRIPTION]
+    labels = stage(real.groupBy(*label).agg(F.count("*").alias("n"))).rows
+    sized = where_not_null(with_pack_size(labels), "measure")
     votes = sized.groupBy(EAN, F.struct("measure", "quantity").alias("pack")).agg(F.sum("n").alias("n"))
     packs = votes.groupBy(EAN).agg(most_voted(F.col("pack"), F.col("n")).alias("pack")).select(EAN, "pack.*")
-    known = categorize(real) if categories is None else categories
+    known = categorize(labels) if categories is None else categories
     return packs.join(where_not_null(known.select(EAN, CATEGORY), CATEGORY), EAN).select(EAN, *_PACK)
 
 

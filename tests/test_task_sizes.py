@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.columns import CHAIN, DESCRIPTION, EAN, LIST_PRICE, PROMO_1, PROMO_2
+from shelfwise.columns import BRAND, CHAIN, DESCRIPTION, EAN, LIST_PRICE, PROMO_1, PROMO_2
 from shelfwise.models.substitutes import propose_substitutes
 from shelfwise.operators import baskets
 from shelfwise.operators.offers import best_prices
@@ -99,6 +99,21 @@ def test_proposals_get_their_totals_without_a_window(spark, prices, retailers):
     assert sorted(rows_of(result)) == in_every_basket(("c3", "p1", "missing", None, "p2", 1, 13, 26))
 
 
+def test_substitutes_read_each_rows_description_once(spark, prices, retailers):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def described(ean):
+        n_read.add(1)
+        return "leche sol 1 l"
+
+    stocked = prices.where(f"{EAN} = 'p2' OR ({EAN} = 'p1' AND id_comercio != '3')")
+    labelled = stocked.withColumns({DESCRIPTION: described(EAN), BRAND: F.lit("Sol")})
+    result = propose_substitutes(log_of(spark, "p1", "p2"), labelled, retailers)
+    assert sorted(rows_of(result)) == in_every_basket(("c3", "p1", "missing", None, "p2", 1, 13, 26))
+    assert n_read.value == 7
+
+
 def test_a_long_log_is_searched_for_losses_by_more_tasks(spark, settings, prices, retailers):
     with settings(SMALL_TASKS):
         result = baskets.narrow_losses(log_of(spark, "p1", "unknown"), prices, retailers)
