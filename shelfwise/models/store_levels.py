@@ -2,17 +2,25 @@
 
 The model is log price = store effect + product effect, fitted by least squares. Given the store
 effects, a product's effect is just a mean, which leaves one linear system in the stores. Conjugate
-gradients solve it; every vector is a DataFrame. The cells are partitioned by product once, and a
-step then scans them once, sends them one number per store and shuffles only sums per store.
+gradients solve it; every vector is a DataFrame. The cells are packed once into blocks of whole
+products. A step shuffles one number per store to each block that has the store, and one sum back,
+so the cells stay where they are and no vector passes through a broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.columns import EAN, LIST_PRICE, STORE
 from shelfwise.operators.offers import store_prices
 from shelfwise.plans.components import connected_components
-from shelfwise.plans.partitions import spread
+from shelfwise.plans.partitions import spread, task_rows
 from shelfwise.plans.scratch import Staged, lookup_table, stage
 
 # The error of any effect is at most the summed residuals times the number of steps between two stores.
@@ -21,6 +29,26 @@ _RESIDUAL_TOLERANCE = 1e-5
 # What floating point can resolve, relative to the first residuals.
 _RELATIVE_PRECISION = 1e-12
 
+# So many packed cells take about the room of one row.
+_CELLS_PER_ROW = 8
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """``packed`` has one row per block of cells. ``routes`` pairs each store with the blocks that have it."""
+
+    packed: DataFrame
+    n_blocks: int
+    routes: DataFrame
+    n_stores: int
+
+    def pulls(self, vector: DataFrame) -> DataFrame:
+        """Per block and ``store``, the sum over the store's products of the mean ``scaled`` of their stores."""
+        by_store = spread(vector, "store", n_rows=self.n_stores).hint("shuffle_hash")
+        sent = self.routes.join(by_store, "store").repartitionById(self.n_blocks, "block")
+        met = self.packed.drop("stores").groupBy("block").cogroup(sent.groupBy("block"))
+        return met.applyInArrow(_block_pulls, "store bigint, pull double")
+
 
 def store_price_levels(prices: DataFrame, max_steps: int = 2000) -> DataFrame:
     """Per store, ``n_products`` and ``price_level``: 1.05 is 5% dearer than the stores it can be compared with.
@@ -38,15 +66,10 @@ def store_price_levels(prices: DataFrame, max_steps: int = 2000) -> DataFrame:
     cells = stage(shared.selectExpr("store", "product", "hub", "log_price - mean AS excess")).rows
 
     groups = connected_components(cells.selectExpr("store AS a", "hub AS b")).toDF("store", "group")
-    # The cached layout is only a copy: what an executor loses is rebuilt from the staged cells.
-    by_product = spread(cells.drop("hub"), "product").sortWithinPartitions("product").persist()
-    try:
-        effects = stage(_solve(by_product, max_steps).join(groups, "store")).rows
-    finally:
-        by_product.unpersist()
+    effects = stage(_solve(cells.drop("hub"), max_steps).join(groups.hint("merge"), "store")).rows
     centres = lookup_table(effects.groupBy("group").agg(F.avg("effect").alias("centre")))
     levels = effects.join(centres, "group").selectExpr("store", "exp(effect - centre) AS price_level")
-    return stores.rows.join(levels, "store", "left").drop("store").fillna(1.0, "price_level")
+    return stores.rows.join(levels.hint("merge"), "store", "left").drop("store").fillna(1.0, "price_level")
 
 
 def _shared_products(listings: DataFrame) -> DataFrame:
@@ -69,18 +92,19 @@ def _solve(cells: DataFrame, max_steps: int) -> DataFrame:
     """
     state = cells.groupBy("store").agg(F.count("*").alias("n_cells"), F.sum("excess").alias("residual"))
     state = state.withColumns({name: F.lit(0.0) for name in ("effect", "direction", "direction_image")})
-    current = stage(state, error=F.sum(F.abs("residual")))
+    current = stage(state, error=F.sum(F.abs("residual")), n_cells=F.zeroifnull(F.sum("n_cells")))
     tolerance = max(_RESIDUAL_TOLERANCE, (current.figures["error"] or 0) * _RELATIVE_PRECISION)
-    state, lookup, length, energy = current.rows, current.for_join(), 1.0, float("inf")
-
-    for _ in range(max_steps):
-        previous, current = current, _with_image(state, lookup, cells)
-        previous.release()
-        if (current.figures["error"] or 0) <= tolerance:
-            return current.rows.select("store", "effect")
-        turn, energy = current.figures["energy"] / energy, current.figures["energy"]
-        length = energy / (current.figures["curvature"] - turn * energy / length)
-        state, lookup = _advanced(current.rows, turn, length), _advanced(current.for_join(), turn, length)
+    state, length, energy = current.rows, 1.0, float("inf")
+
+    with _in_blocks(cells, current.figures["n_cells"], current.n_rows) as blocks:
+        for _ in range(max_steps):
+            previous, current = current, _with_image(state, blocks)
+            previous.release()
+            if (current.figures["error"] or 0) <= tolerance:
+                return current.rows.select("store", "effect")
+            turn, energy = current.figures["energy"] / energy, current.figures["energy"]
+            length = energy / (current.figures["curvature"] - turn * energy / length)
+            state = _advanced(current.rows, turn, length)
     raise RuntimeError(f"The store effects did not converge in {max_steps} steps.")
 
 
@@ -98,16 +122,13 @@ def _advanced(state: DataFrame, turn: float, length: float) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, lookup: DataFrame, cells: DataFrame) -> Staged:
+def _with_image(state: DataFrame, blocks: _Blocks) -> Staged:
     """Apply the system's matrix to the scaled residual: how far each store would stand out on its own products.
 
-    ``lookup`` is the state as one side of a join. Only its scaled residual goes to the cells. The other
-    vectors join the sums in their shuffle, so they never pass through a broadcast.
+    Only the scaled residual goes to the blocks. The other vectors join the sums in their shuffle.
     """
     scaled = F.col("residual") / F.col("n_cells")
-    # A product has at most one cell per store, which bounds its window.
-    mean = F.avg("scaled").over(Window.partitionBy("product"))
-    pulls = cells.join(lookup.select("store", scaled.alias("scaled")), "store").select("store", mean.alias("pull"))
+    pulls = blocks.pulls(state.select("store", scaled.alias("scaled")))
     both = pulls.unionByName(state, allowMissingColumns=True)
     summed = both.groupBy("store").agg(*[F.sum(name).alias(name) for name in both.columns if name != "store"])
     # The image is n_cells * scaled - pull, and the first term is the residual again.
@@ -117,3 +138,44 @@ def _with_image(state: DataFrame, lookup: DataFrame, cells: DataFrame) -> Staged
         energy=F.sum(scaled * F.col("residual")),
         curvature=F.sum(scaled * F.col("image")),
     )
+
+
+@contextmanager
+def _in_blocks(cells: DataFrame, n_cells: int, n_stores: int) -> Iterator[_Blocks]:
+    """Keep the cells in blocks of bounded size. A product, which lies in one block, has at most one cell per store."""
+    spark = cells.sparkSession
+    n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / _CELLS_PER_ROW / task_rows(spark)))
+    dealt = cells.select(F.pmod(F.hash("product"), n_blocks).alias("block"), "store", "product")
+    grouped = dealt.repartitionById(n_blocks, "block").groupBy("block")
+    packed = grouped.applyInArrow(_pack_block, "block int, stores array<bigint>, slots binary, sizes binary")
+    # The cached layouts are only copies: what an executor loses is rebuilt from staged rows.
+    with _cached(packed.repartitionById(n_blocks, "block").sortWithinPartitions("block")) as by_block:
+        routes = stage(by_block.select("block", F.explode("stores").alias("store"))).rows
+        with _cached(spread(routes, "store", n_rows=n_stores)) as by_store:
+            yield _Blocks(by_block, n_blocks, by_store, n_stores)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows at once, since Spark makes use of their partitioning only after that."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _pack_block(cells: pa.Table) -> pa.Table:
+    """A block's ``stores`` in order, each product's number of cells in ``sizes``, and their stores as ``slots``."""
+    by_product = cells.sort_by("product")
+    stores, slots = np.unique(by_product["store"].to_numpy(), return_inverse=True)
+    _, sizes = np.unique(by_product["product"].to_numpy(), return_counts=True)
+    packed = {"slots": [slots.astype(np.int32).tobytes()], "sizes": [sizes.astype(np.int32).tobytes()]}
+    return pa.table({"block": cells["block"][:1], "stores": [stores]} | packed)
+
+
+def _block_pulls(block: pa.Table, vector: pa.Table) -> pa.Table:
+    slots, sizes = (np.frombuffer(block[name][0].as_py(), np.int32) for name in ("slots", "sizes"))
+    by_store = vector.sort_by("store")
+    means = np.add.reduceat(by_store["scaled"].to_numpy()[slots], np.cumsum(sizes) - sizes) / sizes
+    return pa.table({"store": by_store["store"], "pull": np.bincount(slots, np.repeat(means, sizes))})

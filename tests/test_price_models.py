@@ -249,5 +249,23 @@ def test_a_solver_step_broadcasts_one_number_per_store(spark, monkeypatch):
     monkeypatch.setattr(store_levels, "stage", recording)
     cells = spark.range(0, 4, 1, 1).selectExpr("id % 2 AS store", "id div 2 AS product", "id % 2 - 0.5D AS excess")
     store_levels._solve(cells, max_steps=3)
-    (broadcast,) = re.findall(r"BroadcastExchange.*\n(.*)", plans[-1])
-    assert re.search(r"Project \[store#\w+, .* AS scaled#\d+\]", broadcast) and broadcast.count(" AS ") == 1
+    assert "BroadcastExchange" not in plans[-1]
+    (sent,) = re.findall(r"Exchange hashpartitioning\(store#.*\n(.*scaled.*)", plans[-1])
+    assert re.search(r"Project \[store#\w+, .* AS scaled#\d+\]", sent) and sent.count(" AS ") == 1
+
+
+def test_many_stores_are_fitted_in_more_blocks_that_stay_in_place(spark, settings, monkeypatch):
+    plans = []
+
+    def recording(rows, stage=store_levels.stage, **figures):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, **figures)
+
+    monkeypatch.setattr(store_levels, "stage", recording)
+    cells = spark.range(0, 160, 1, 1).selectExpr("id % 4 AS store", "id div 4 AS product", "id % 4 - 1.5D AS excess")
+    with settings({"spark.shelfwise.maxBroadcastBytes": "0", "spark.shelfwise.taskRows": 1}):
+        effects = dict(rows_of(store_levels._solve(cells, max_steps=3)))
+    assert effects == pytest.approx({store: store - 1.5 for store in range(4)})
+    assert re.findall(r"Exchange .*\((\w+)#.*ENSURE_REQUIREMENTS", plans[-1]) == ["store"]
+    n_blocks = max(20, spark.sparkContext.defaultParallelism)
+    assert set(re.findall(r"Exchange .*block#\d+\), (\d+)\)", plans[-1])) == {str(n_blocks)}
