@@ -37,6 +37,9 @@ _SLACK = 1e-9
 
 _CELL_TEXTS = 4
 
+# The leading bits of three further hashes fit into one number.
+_FURTHER_BITS = 21
+
 
 def near_duplicates(prices: DataFrame) -> DataFrame:
     """For each barcode that has one, another barcode whose usual description is at least 80% similar."""
@@ -82,17 +85,18 @@ def _best_partners(texts: Staged) -> DataFrame:
     members = stage(postings.join(lookup_table(buckets.where("n > 1")), "bucket")).rows
     is_crowded = F.col("n") > F.size("pivots") + 1
     crowded_members = members.where(is_crowded).select("band", "bucket", "id").hint("merge")
-    crowded_texts = stage(texts.rows.join(crowded_members, "id", "left_semi")).rows
+    crowded_texts = stage(texts.rows.select("id", "text").join(crowded_members, "id", "left_semi"))
 
     with_pivots = members.withColumn("other", F.explode("pivots"))
-    mutual = with_pivots.where(~is_crowded).select("id", "other").union(_alphabetical_neighbours(crowded_texts))
+    mutual = with_pivots.where(~is_crowded).select("id", "other").union(_alphabetical_neighbours(crowded_texts.rows))
     guesses = with_pivots.where(is_crowded).select("id", "other").union(_in_both_directions(mutual))
     bare = lookup_table(texts.rows.select("id", "text"))
     so_far = stage(_best(_scored(guesses, bare))).rows
 
-    entries = stage(_in_cells(_rare_trigrams(crowded_texts).join(crowded_members, "id"))).rows
-    for within in ("cell", "key"):
-        so_far = stage(_best(so_far.unionByName(_scored(_possibly_better(entries, so_far, within), bare)))).rows
+    rare = _rare_trigrams(crowded_texts).join(texts.rows.select("id", "minhash.*"), "id")
+    entries = stage(_in_cells(rare.join(crowded_members, "id"))).rows
+    for within, compared in (("cell", entries), ("key", _of_divided_keys(entries))):
+        so_far = stage(_best(so_far.unionByName(_scored(_possibly_better(compared, so_far, within), bare)))).rows
     return so_far
 
 
@@ -106,37 +110,52 @@ def _alphabetical_neighbours(texts: DataFrame) -> DataFrame:
     return placed.join(following, POSITION).select("id", "other")
 
 
-def _rare_trigrams(texts: DataFrame) -> DataFrame:
+def _rare_trigrams(texts: Staged) -> DataFrame:
     """Of each text, the trigrams of which any partner must share one.
 
     ``left`` counts a trigram and all commoner ones: the most that can be shared if it is the rarest shared.
     """
-    tokens = _with_trigrams(texts).select("id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
-    frequencies = lookup_table(tokens.groupBy("gram").agg(F.count("*").alias("frequency")))
+    frequencies = lookup_table(_tokens(texts.rows).groupBy("gram").agg(F.count("*").alias("frequency")))
+    # Texts go to their tasks whole, so that their trigrams, at most one per byte, are ranked where they arise.
+    tokens = _tokens(spread(texts.rows, "id", n_rows=texts.n_bytes))
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "gram"))
     return (
         tokens.join(frequencies, "gram")
         .withColumn("left", left)
         .where(F.col("left") >= F.col("size") * (MIN_SIMILARITY - _SLACK))
-        .join(texts.select("id", "minhash.*"), "id")
-        .select("id", "sketch", "buckets", "size", "gram", "left")
+        .select("id", "size", "gram", "left")
     )
 
 
+def _tokens(texts: DataFrame) -> DataFrame:
+    return _with_trigrams(texts).select("id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("gram"))
+
+
 def _in_cells(entries: DataFrame) -> DataFrame:
     """Give the texts with one bucket and one trigram a ``cell``, a few at a time, ordered by further hashes.
 
     An entry that has its bucket and trigram to itself can meet no other, and is left out.
     """
     shift = F.pmod(F.col("band") + F.pmod("gram", F.size("buckets") - 1) + 1, F.size("buckets")).cast("int")
-    further = F.struct(*[F.col("buckets")[(shift + step) % F.size("buckets")] for step in range(3)])
+    further = F.lit(0).cast("bigint")
+    for step in range(3):
+        bucket = F.col("buckets")[(shift + step) % F.size("buckets")]
+        further = F.shiftleft(further, _FURTHER_BITS) + F.shiftright(bucket, 64 - _FURTHER_BITS)
     keyed = entries.withColumns({"key": F.xxhash64("bucket", "gram"), "further": further}).drop("buckets", "bucket")
     lot = F.transform("sketch", lambda word: word.bitwiseAND(F.col("key")))
     placed = numbered(keyed.drop("gram"), ["key"], ["further", lot, F.xxhash64("key", "sketch")])
     cell = F.xxhash64("key", F.floor((F.col(POSITION) - 1) / _CELL_TEXTS))
     last = F.max(POSITION).over(Window.partitionBy("key", "cell"))
     in_company = placed.withColumn("cell", cell).withColumn("last", last).where("last > 1")
-    return in_company.select("key", "cell", "id", "band", "sketch", "size", "left")
+    return in_company.select("key", "cell", "last", "id", "band", "sketch", "size", "left")
+
+
+def _of_divided_keys(entries: DataFrame) -> DataFrame:
+    """The entries whose key has several cells. The others have met their whole key in their cell."""
+    # Only the final cell of a key can be short.
+    in_question = entries.where(F.col("last") >= _CELL_TEXTS)
+    divided = in_question.where(F.col("last") > _CELL_TEXTS).select("key").distinct()
+    return in_question.join(lookup_table(divided), "key", "left_semi")
 
 
 def _possibly_better(entries: DataFrame, so_far: DataFrame, within: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Catalogue jobs, against brute force and held-out labels."""
 
 import random
+import re
 import string
 import unicodedata
 from collections import Counter
@@ -189,3 +190,23 @@ def test_texts_are_stored_without_their_trigrams(spark, monkeypatch):
     result = near_duplicates(spark.createDataFrame([("1", "abcdefghijk"), ("2", "abcdefghijkl")], [EAN, DESCRIPTION]))
     assert "text" in stored and "trigrams" not in stored
     assert_same_rows(result, [("1", "2", 0.9), ("2", "1", 0.9)])
+
+
+def test_a_small_crowd_is_compared_once_and_its_trigrams_are_not_shuffled(spark, monkeypatch):
+    n_entries, plans = {}, []
+
+    def counting(entries, so_far, within, possibly_better=matching._possibly_better):
+        n_entries[within] = entries.count()
+        return possibly_better(entries, so_far, within)
+
+    def recording(texts, rare_trigrams=matching._rare_trigrams):
+        rare = rare_trigrams(texts)
+        plans.append(rare._jdf.queryExecution().executedPlan().toString())
+        return rare
+
+    monkeypatch.setattr(matching, "_possibly_better", counting)
+    monkeypatch.setattr(matching, "_rare_trigrams", recording)
+    texts = {str(n): string.ascii_lowercase + string.digits[: 7 + n] for n in range(4)}
+    assert_good_partners(near_duplicates(spark.createDataFrame(list(texts.items()), [EAN, DESCRIPTION])), texts)
+    assert n_entries["cell"] > 0 and n_entries["key"] == 0
+    assert re.findall(r"Generate|Exchange hashpartitioning", plans[0]) == ["Generate", "Exchange hashpartitioning"]
